@@ -1,7 +1,8 @@
 """The queries restated as plain DuckDB SQL, which the tests hold the Spark code to.
 
-Each `sql/<name>.sql` lies beside the code it describes and is written to be obviously right, not to scale. It
-may build on others by listing them in a line `-- uses: a, b`.
+Each `sql/<name>.sql` lies beside the code it describes and is written to be obviously right, not to scale.
+`-- uses: a, b` lets a file read the results of others by name. `-- like: a with x for y` makes it the same as
+`a`, but reading `x` wherever that reads `y`.
 """
 
 import re
@@ -10,21 +11,31 @@ from pathlib import Path
 
 
 @cache
-def _files() -> dict[str, Path]:
-    return {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+def _texts() -> dict[str, str]:
+    return {path.stem: path.read_text() for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
 def names() -> list[str]:
-    return sorted(_files())
+    return sorted(_texts())
 
 
 def statement(name: str) -> str:
     """One self-contained statement over the tables of a data folder."""
-    steps = ",\n".join(f"{step} AS (\n{_files()[step].read_text()})" for step in dict.fromkeys(_steps(name)))
-    return f"WITH {steps}\nSELECT * FROM {name}"
+    steps = [f"{step} AS MATERIALIZED (\n{_body(step)})" for step in dict.fromkeys(_steps(name))]
+    return f"WITH {', '.join(steps)}\nSELECT * FROM {name}"
 
 
 def _steps(name: str) -> list[str]:
-    listed = re.search(r"^-- uses: (.*)$", _files()[name].read_text(), re.MULTILINE)
+    listed = re.search(r"^-- uses: (.*)$", _texts()[name], re.MULTILINE)
     used = listed[1].split(", ") if listed else []
     return [*(step for other in used for step in _steps(other)), name]
+
+
+def _body(name: str) -> str:
+    like = re.search(r"^-- like: (\w+) with (.*)", _texts()[name], re.MULTILINE | re.DOTALL)
+    if not like:
+        return _texts()[name]
+    body = _texts()[like[1]]
+    for new, old in re.findall(r"(\w+) for (\w+)", like[2]):
+        body = re.sub(rf"\b{old}\b", new, body)
+    return body
