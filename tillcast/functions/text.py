@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from tillcast.functions.clock import from_second_number
 from tillcast.functions.columns import ColumnOrName, column
 
-_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
-_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
-_INTEGER = r"[+-]?\d+"
+_DATE = r"(?!0000)\d\d\d\d-\d\d-\d\d"
+_MINUTE = r"\d\d:\d\d"
+_INTEGER = r"[+-]?+\d++"
 _DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 _FIELD_AFTER_SEMICOLON = r';((?:[^;"]++|"[^"]*+"?)*+)'
 
@@ -34,7 +34,7 @@ def parse_timestamp(text: ColumnOrName, other_formats: Sequence[str] = ()) -> Co
     `other_formats` are Spark datetime patterns to try next, such as `dd/MM/yyyy HH:mm`. None is ever guessed.
     """
     text = F.trim(text)
-    iso = _cast_matching(text, rf"{_DATE}(?:[T ]{_MINUTE}(?::[0-5]\d)?)?", "timestamp_ntz")
+    iso = _cast_matching(text, rf"{_DATE}(?:[T ]{_MINUTE}(?::\d\d)?+)?+", "timestamp_ntz")
     as_utc = [F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{form} X")) for form in other_formats]
     return F.coalesce(iso, *[from_second_number(F.unix_seconds(instant)) for instant in as_utc])
 
@@ -76,16 +76,24 @@ def empty_to_null(text: ColumnOrName) -> Column:
 
 def split_fields(line: ColumnOrName) -> Column:
     """Split at semicolons outside double quotes. The fields keep their quotes."""
-    line = column(line)
-    quoted = F.regexp_extract_all(F.concat(F.lit(";"), line), F.lit(_FIELD_AFTER_SEMICOLON))
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ";"))
+    return F.regexp_extract_all(F.concat(F.lit(";"), line), F.lit(_FIELD_AFTER_SEMICOLON))
+
+
+def field_at(line: ColumnOrName, position: ColumnOrName) -> Column:
+    """The unquoted field at a position counted from 1; empty or null where the line has none, and at 0.
+
+    Nearly all lines have no quotes, and their field is cut straight from the bytes without splitting them.
+    """
+    line, position = column(line), column(position)
+    up_to_field = F.call_function("substring_index", F.concat(line, F.lit(";")), F.lit(";"), position)
+    quoted = unquote(F.get(split_fields(line), position - 1))
+    return F.when(line.contains('"'), quoted).otherwise(F.trim(F.substring_index(up_to_field, ";", -1)))
 
 
 def unquote(field: ColumnOrName) -> Column:
-    """Drop surrounding spaces and enclosing quotes; inside quotes, a doubled quote stands for one."""
-    field = F.trim(field)
-    inner = F.replace(F.regexp_replace(field, r'(?s)\A"(.*)"\z', "$1"), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), F.trim(inner)).otherwise(field)
+    """Drop surrounding spaces and enclosing quotes. A doubled quote stands for one."""
+    inner = F.regexp_replace(F.trim(field), r'(?s)\A"(.*)"\z', "$1")
+    return F.trim(F.replace(inner, F.lit('""'), F.lit('"')))
 
 
 def strip_white_space(text: ColumnOrName) -> Column:

@@ -14,12 +14,7 @@ from tillcast.models import (
 )
 from tillcast.operators.evaluation import new_work_folder
 from tillcast.sources.tables import read_table, read_tables
-from tillcast.transforms.queries import analysed_days, till_exports, weather_days
-
-
-def _history(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-    revenue, calendar, holidays = read_tables(spark, data_dir, "revenue_daily", "calendar_days", "holidays")
-    return revenue, weather_days(spark, data_dir), calendar, holidays
+from tillcast.transforms.folder import analysed_days, model_inputs, till_exports, weather_days
 
 
 def rain_effect_interval(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,23 +44,23 @@ def site_weather_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue model's predictions for the last two weeks, which it has not seen."""
-    return revenue_model.backtest(*_history(spark, data_dir), f"{new_work_folder(spark)}/model").rows
+    return revenue_model.backtest(*model_inputs(spark, data_dir), f"{new_work_folder(spark)}/model").rows
 
 
 def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's predicted revenue for the next two weeks."""
     folder = new_work_folder(spark)
-    return revenue_model.forecast_revenue(*_history(spark, data_dir), f"{folder}/model", f"{folder}/predictions")
+    return revenue_model.forecast_revenue(*model_inputs(spark, data_dir), f"{folder}/model", f"{folder}/predictions")
 
 
 def revenue_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each day's departure from usual revenue is due to rain, heat, weekday, holiday and payday."""
-    return revenue_model.explain_revenue(*_history(spark, data_dir))
+    return revenue_model.explain_revenue(*model_inputs(spark, data_dir))
 
 
 def slow_day_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance of a slow day for the last two weeks, which the model has not seen."""
-    return slow_days.slow_day_risk(*_history(spark, data_dir), f"{new_work_folder(spark)}/model").rows
+    return slow_days.slow_day_risk(*model_inputs(spark, data_dir), f"{new_work_folder(spark)}/model").rows
 
 
 def unknown_condition_labels(spark: SparkSession, data_dir: str) -> DataFrame:

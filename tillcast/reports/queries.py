@@ -14,7 +14,7 @@ from tillcast.reports import (
     weather_effects,
 )
 from tillcast.sources.tables import read_table, read_tables
-from tillcast.transforms.queries import analysed_days, checked_payloads, till_exports, weather_days
+from tillcast.transforms.folder import analysed_days, checked_payloads, till_exports, weather_days
 
 
 def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:

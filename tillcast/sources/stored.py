@@ -34,6 +34,8 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 NO_PERIOD = "none"
+# A load often writes just one or two periods, so each is dealt into lanes that can be written side by side.
+LANES_PER_PERIOD = 8
 
 Marks = Mapping[str, Any]
 
@@ -192,10 +194,12 @@ class StoredTable:
         layout = self.layout
         folder = f"_data/{self.version + 1}-{uuid.uuid4().hex[:12]}"
         typed = rows.select(*[F.col(f.name).cast(f.dataType) for f in layout.schema])
+        lane = F.pmod(F.hash(*(layout.order or typed.columns)), F.lit(LANES_PER_PERIOD))
         (
-            typed.withColumn("period", layout.period())
-            # Rebalancing merges small periods into one task and splits large ones over many.
-            .hint("rebalance", "period")
+            typed.withColumns({"period": layout.period(), "lane": lane})
+            # Rebalancing merges small lanes into one task and splits large ones over many.
+            .hint("rebalance", "period", "lane")
+            .drop("lane")
             .sortWithinPartitions("period", *layout.order)
             .write.save(f"{self.path}/{folder}", layout.file_format, partitionBy="period", **layout.options)
         )

@@ -123,31 +123,32 @@ def flatten_hours(checked: DataFrame, keep_repeats: bool = True) -> DataFrame:
 
     Without `keep_repeats`, a time that a response lists more than once keeps only its last position.
     """
-    own = [name for name in checked.columns if name not in ("payload", "outcome", "hourly", "times")]
+    own = _own_columns(checked)
     arrays = [F.col("hourly")[variable].alias(name) for variable, name in VARIABLES.items()]
     forecasts = checked.where(is_ok()).select(*own, "times", *arrays)
-    hours = with_columns_once(forecasts, _repeats=_overruled_positions()).select(
-        *own,
-        "_repeats",
-        F.posexplode(F.arrays_zip("times", *VARIABLES.values())).alias("_index", "_hour"),
-    )
-    position = F.col("_index") + 1
-    if not keep_repeats:
-        hours = hours.where(~F.array_contains("_repeats", position))
+    positions = _all_positions() if keep_repeats else _last_positions()
+    hours = with_columns_once(forecasts, position=positions).withColumn("position", F.explode("position"))
     return hours.select(
         *own,
-        position.alias("position"),
-        F.col("_hour.times").alias("ts"),
-        *[finite(F.col("_hour")[name]).alias(name) for name in VARIABLES.values()],
+        "position",
+        F.try_element_at("times", "position").alias("ts"),
+        *[finite(F.try_element_at(name, "position")).alias(name) for name in VARIABLES.values()],
     )
 
 
-def _overruled_positions() -> Column:
-    """The positions of `times` whose time comes again later. Found within the row, this saves a shuffle."""
+def _all_positions() -> Column:
+    return F.sequence(F.lit(1), F.size("times"))
+
+
+def _last_positions() -> Column:
+    """The last position of each distinct entry of `times`. Finding them within the row saves a shuffle."""
     count, distinct = F.size("times"), F.array_distinct("times")
     last = F.transform(distinct, lambda ts: (count + 1 - F.array_position(F.reverse("times"), ts)).cast("int"))
-    overruled = F.array_except(F.sequence(F.lit(1), count), last)
-    return F.when(F.size(distinct) < count, overruled).otherwise(F.array())
+    return F.when(F.size(distinct) < count, last).otherwise(_all_positions())
+
+
+def _own_columns(checked: DataFrame) -> list[str]:
+    return [name for name in checked.columns if name not in ("payload", "outcome", "hourly", "times")]
 
 
 def decode_weather_codes(hours: DataFrame, codes: DataFrame) -> DataFrame:
@@ -167,24 +168,23 @@ def forecast_day_rain(checked: DataFrame) -> DataFrame:
 
     The sums are taken within the response's row, so this needs no shuffle and also works on a stream.
     """
-    own = [name for name in checked.columns if name not in ("payload", "outcome", "hourly", "times")]
-    rain = F.col("hourly.precipitation")
-    hours = F.transform(
-        "times",
-        lambda ts, index: F.when(
-            in_trading_hours(ts) & ~F.array_contains("_repeats", index + 1),
-            F.struct(day_of(ts).alias("day"), millionths(finite(rain[index])).alias("rain")),
-        ),
-    )
+
+    def trading_hour(position: Column) -> Column:
+        ts, rain = F.element_at("times", position), finite(F.element_at("hourly.precipitation", position))
+        return F.when(in_trading_hours(ts), F.struct(day_of(ts).alias("day"), millionths(rain).alias("rain")))
+
+    known = F.filter(F.transform(_last_positions(), trading_hour), lambda hour: hour["rain"].isNotNull())
     total = F.aggregate(
-        F.filter("_hours", lambda hour: hour["day"] == F.col("local_date")),
-        F.lit(None).cast("double"),
-        lambda so_far, hour: F.zeroifnull(so_far) + hour["rain"],
+        F.filter("_wet", lambda hour: hour["day"] == F.col("local_date")), F.lit(0.0), lambda mm, hour: mm + hour["rain"]
+    )
+    forecasts = with_columns_once(
+        with_columns_once(checked.where(is_ok()), _known=known),
+        _days=F.array_distinct("_known.day"),
+        _wet=F.filter("_known", lambda hour: hour["rain"] != 0),
     )
-    forecasts = with_columns_once(checked.where(is_ok()), _repeats=_overruled_positions())
-    forecasts = with_columns_once(forecasts, _hours=F.filter(hours, lambda hour: hour["rain"].isNotNull()))
-    days = forecasts.select(*own, "_hours", F.explode(covered_dates()).alias("local_date"))
-    return with_columns_once(days, total_rain=from_millionths(total)).drop("_hours")
+    days = forecasts.select(*_own_columns(checked), "_days", "_wet", F.explode(covered_dates()).alias("local_date"))
+    total_rain = F.when(F.array_contains("_days", F.col("local_date")), from_millionths(total))
+    return with_columns_once(days, total_rain=total_rain).drop("_days", "_wet")
 
 
 def forecasts_against_final(checked: DataFrame, measures: tuple[str, ...] = schemas.MEASURES) -> DataFrame:

@@ -15,6 +15,7 @@ from tillcast.functions.clock import day_of, month_of
 from tillcast.functions.columns import ColumnOrName
 from tillcast.functions.text import (
     empty_to_null,
+    field_at,
     parse_amount,
     parse_timestamp,
     split_fields,
@@ -101,17 +102,16 @@ class TillExports:
             "site_id",
             "exported_at",
             "usable",
-            F.when(F.col("usable"), _index_of(F.lit(DATE_COLUMN))).alias("_date"),
-            _index_of(F.col("amount_column")).alias("_amount"),
-            _index_of(F.lit(NUMBER_COLUMN)).alias("_number"),
-            _index_of(F.lit(TYPE_COLUMN)).alias("_type"),
+            F.when(F.col("usable"), _position_of(F.lit(DATE_COLUMN))).alias("_date"),
+            _position_of(F.col("amount_column")).alias("_amount"),
+            _position_of(F.lit(NUMBER_COLUMN)).alias("_number"),
+            _position_of(F.lit(TYPE_COLUMN)).alias("_type"),
         )
         if only is not None:
             layouts = layouts.join(only, "export_id")
         lines = join_lines_to_files(self.lines.drop("site_id"), layouts, "export_id", self._few_exports)
         fields = ("_date", "_amount", "_number", "_type")
-        split = with_columns_once(lines, _fields=split_fields("line_text"))
-        texts = split.withColumns({name: unquote(F.get("_fields", F.col(name))) for name in fields})
+        texts = lines.withColumns({name: field_at("line_text", name) for name in fields})
         dated = with_columns_once(texts, ordered_at=parse_timestamp("_date", self.date_formats))
         return dated.withColumns(
             {
@@ -122,7 +122,7 @@ class TillExports:
                 "order_no": empty_to_null("_number"),
                 "order_type": F.lower(empty_to_null("_type")),
             }
-        ).drop("_fields", *fields)
+        ).drop(*fields)
 
     def orders(self, only: DataFrame | None = None) -> DataFrame:
         """The lines with a readable order time, repeats included. Exports that are not usable have none."""
@@ -154,6 +154,6 @@ class TillExports:
         return self.snapshot_summary(["local_date"]).drop("order_count")
 
 
-def _index_of(name: Column) -> Column:
-    """Where the header first has `name`, counted from 0; -1 if it does not."""
-    return (F.array_position("column_names", name) - 1).cast("int")
+def _position_of(name: Column) -> Column:
+    """Where the header first has `name`, counted from 1; 0 if it does not."""
+    return F.array_position("column_names", name).cast("int")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.sources.tables import read_table, read_tables
 from tillcast.transforms import analysis, calendar, forecasts, orders, revenue, weather
+from tillcast.transforms.folder import checked_payloads, till_exports, weather_days
 
 DEFAULT_RUN_DATE = date(2026, 1, 19)
 
@@ -21,23 +22,6 @@ MONTHLY_OVERVIEW = """
 """
 
 
-def till_exports(spark: SparkSession, data_dir: str) -> orders.TillExports:
-    return orders.TillExports(*read_tables(spark, data_dir, "order_exports", "export_lines"))
-
-
-def checked_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return forecasts.check_payloads(read_table(spark, data_dir, "forecast_payloads"))
-
-
-def weather_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    return weather.daily_weather(read_table(spark, data_dir, "weather_hourly"))
-
-
-def analysed_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    stored, days = read_tables(spark, data_dir, "revenue_daily", "calendar_days")
-    return analysis.revenue_analysis(stored, weather_days(spark, data_dir), days)
-
-
 def daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register and read the view of each site's afternoon and evening weather per day."""
     analysis.register_daily_weather(read_table(spark, data_dir, "weather_hourly"))
