@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast import plain_sql
@@ -24,9 +25,9 @@ def run_sql(folder: str | Path, name: str) -> tuple[list[str], list[tuple]]:
         return list(result.columns), result.fetchall()
 
 
-def sql_records(folder: str | Path, name: str) -> list[dict]:
+def sql_frame(folder: str | Path, name: str) -> pd.DataFrame:
     columns, rows = run_sql(folder, name)
-    return [dict(zip(columns, row, strict=True)) for row in rows]
+    return pd.DataFrame(rows, columns=columns)
 
 
 def rows_of(frame: DataFrame) -> list[tuple]:

@@ -1,4 +1,7 @@
-"""Accept a column or its name, as Spark's own functions do."""
+"""Small helpers for working with columns by name."""
+
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,3 +11,8 @@ ColumnOrName = Column | str
 
 def column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
+
+
+def all_known(*names: str) -> Column:
+    """True where none of the columns is null. Unlike `dropna`, this is pushed through joins and into scans."""
+    return reduce(and_, [F.col(name).isNotNull() for name in names])

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.clock import HOURS_PER_DAY, TRADING_HOURS
+from tillcast.functions.columns import all_known
 from tillcast.models.fit import Fit, reported_fit
 from tillcast.operators.evaluation import pinned, run_together
 from tillcast.transforms.orders import TillExports
@@ -28,7 +29,7 @@ def with_clusters(rows: DataFrame, point: str, name: str, groups: int, starts: i
 
 def weather_regimes(weather: DataFrame, revenue: DataFrame, regimes: int = 4) -> Fit:
     """Sort the days of all sites into kinds by their standardised weather, and set revenue beside them."""
-    days = pinned(weather.select(*SITE_DAY, *REGIME_MEASURES).dropna())
+    days = pinned(weather.select(*SITE_DAY, *REGIME_MEASURES).where(all_known(*REGIME_MEASURES)))
     scales = days.agg(*[F.array(F.avg(name), F.stddev_pop(name)) for name in REGIME_MEASURES]).first()
     standardised = [
         (F.col(name) - mean) / deviation if deviation else F.lit(0.0)

@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillcast.functions.columns import all_known
 from tillcast.functions.labels import DAY_TYPES, RAIN_CATEGORIES, TEMP_CATEGORIES
 from tillcast.models.fit import Fit, reported_fit
 from tillcast.operators.evaluation import cached
@@ -25,7 +26,7 @@ _LONGEST_STEP = 2.0
 
 def fit_revenue_factors(analysis: DataFrame, tolerance: float = 1e-10, max_iterations: int = 100) -> Fit:
     """Each label's multiplier, relative to the most frequent label of its factor."""
-    days = trading(analysis).dropna(subset=["is_weekend", "total_rain", "avg_temp"])
+    days = trading(analysis).where(all_known("is_weekend", "total_rain", "avg_temp"))
     per_site = days.groupBy("site_id", *FACTORS).agg(
         F.count("*").alias("days"), F.sum(F.col("revenue").cast("double")).alias("revenue")
     )

@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.functions.columns import all_known
 from tillcast.transforms.analysis import reported
 
 TYPICAL_TEMP_C = 27
@@ -23,7 +24,7 @@ def site_weather_regression(analysis: DataFrame, min_days: int = 20) -> DataFram
     """
     predictors = [F.col("total_rain"), F.col("avg_temp") - TYPICAL_TEMP_C, F.col("is_day_off").cast("double")]
     moments = (
-        analysis.dropna(subset=["revenue", "total_rain", "avg_temp", "is_day_off"])
+        analysis.where(all_known("revenue", "total_rain", "avg_temp", "is_day_off"))
         .groupBy("site_id")
         .agg(
             F.count("*").alias("day_count"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillcast import schemas
 from tillcast.functions.clock import day_of
+from tillcast.functions.columns import all_known
 from tillcast.models.fit import Fit, reported_fit
 from tillcast.operators.evaluation import pinned
 from tillcast.transforms.forecasts import UNKNOWN_CONDITION, check_payloads, forecasts_against_final
@@ -69,7 +70,7 @@ def correct_temperature_bias(payloads: DataFrame, test_days: int = 3) -> Fit:
     pairs = pinned(
         forecasts_against_final(check_payloads(payloads), ("temperature",))
         .withColumnsRenamed({"temperature": "forecast_temp", "final_temperature": "final_temp"})
-        .dropna()
+        .where(all_known("forecast_temp", "final_temp"))
         .withColumn("is_test", days_old < test_days)
     )
     error = F.col("forecast_temp") - F.col("final_temp")

@@ -4,7 +4,7 @@ Each runs the real job on the input of a data folder, against its own copy of th
 folder under `spark.checkpoint.dir`. The data folder itself is only read.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,10 +96,12 @@ def forecast_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replay(spark: SparkSession, data_dir: str) -> tuple[date, date, RecordedService]:
-    """The first and last recorded run date, and a service that gives the recorded answers."""
+    """The span of recorded run dates, which may be empty, and a service that gives the recorded answers."""
     recording = read_table(spark, data_dir, "forecast_payloads")
     first, last = recording.agg(F.min("run_date"), F.max("run_date")).first()
-    return first or date.max, last or date.min, RecordedService(recording)
+    if first is None:
+        first, last = date.today(), date.today() - timedelta(days=1)
+    return first, last, RecordedService(recording)
 
 
 def forecast_fetch(spark: SparkSession, data_dir: str) -> DataFrame:

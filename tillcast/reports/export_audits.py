@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.clock import day_of, month_of
+from tillcast.functions.columns import all_known
 from tillcast.operators.evaluation import pinned, run_together
 from tillcast.transforms import calendar, revenue
 from tillcast.transforms.orders import (
@@ -79,7 +80,7 @@ def snapshot_changes(tills: TillExports) -> DataFrame:
     compared = (
         tills.orders_in(_linked_snapshots(tills))
         .select("site_id", "order_no", "line_no", "ordered_at", "amount", F.inline(F.array(as_new, as_old)))
-        .dropna(subset=["order_no", "export_id", "previous_export_id"])
+        .where(all_known("order_no", "export_id", "previous_export_id"))
         .groupBy("export_id", "order_no", "site_id", "previous_export_id", "previous_exported_at")
         .agg(
             on_last_line("amount", ~F.col("is_new")).alias("old_amount"),

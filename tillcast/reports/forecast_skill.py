@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillcast import schemas
 from tillcast.functions.clock import day_of
+from tillcast.functions.columns import all_known
 from tillcast.functions.labels import rain_category
 from tillcast.operators.evaluation import pinned
 from tillcast.transforms.forecasts import flatten_hours, forecast_day_rain, forecasts_against_final
@@ -62,7 +63,7 @@ def day_ahead_rain_skill(checked: DataFrame) -> DataFrame:
             rain_category(F.max_by("total_rain", arrived_in_time), keep_nulls=True).alias("expected_category"),
             rain_category(F.max_by("total_rain", same_day), keep_nulls=True).alias("final_category"),
         )
-        .dropna()
+        .where(all_known("expected_category", "final_category"))
         .groupBy("expected_category", "final_category")
         .agg(F.count("*").alias("site_days"))
         .withColumn("share_of_expected", F.col("site_days") / of_expected)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillcast.functions.columns import all_known
 from tillcast.functions.labels import day_type, falls_on_weekend, rain_category, temp_category
 from tillcast.operators.evaluation import pinned
 from tillcast.operators.ranking import first_rows
@@ -49,7 +50,7 @@ def similar_days(weather: DataFrame, revenue: DataFrame, count: int = 5) -> Data
     point = F.struct(*[(F.rint(F.col(name) * 100) * weight).alias(name) for name, weight in _WEIGHTS.items()])
     along_axis = Window.partitionBy(peers).orderBy("axis", "local_date")
     days = pinned(
-        weather.dropna(subset=list(_WEIGHTS))
+        weather.where(all_known(*_WEIGHTS))
         .join(revenue, SITE_DAY, "left")
         .select(*SITE_DAY, "revenue", falls_on_weekend("local_date").alias("is_weekend"), point.alias("point"))
         .withColumn("axis", sum(F.col("point")[name] for name in _WEIGHTS))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.functions.columns import all_known
 from tillcast.functions.geo import AXES, grid_cell, position
 from tillcast.operators.components import with_components
 from tillcast.operators.evaluation import pinned
@@ -36,7 +37,7 @@ def weather_quartiles(weather: DataFrame, sites: DataFrame) -> DataFrame:
     return (
         with_area(days, sites)
         .unpivot("area", ["avg_temp", "total_rain"], "measure", "value")
-        .dropna()
+        .where(all_known("value"))
         .groupBy("area", "measure")
         .agg(
             F.count("*").alias("day_count"),
@@ -48,7 +49,7 @@ def weather_quartiles(weather: DataFrame, sites: DataFrame) -> DataFrame:
 def borrowed_weather(revenue: DataFrame, weather: DataFrame, sites: DataFrame, radius_m: int = 25_000) -> DataFrame:
     """For each revenue day without weather, that of the nearest site within `radius_m` that has it."""
     places = located_sites(sites).withColumns(position()).select("site_id", *AXES)
-    known = pinned(weather.select(*SITE_DAY, "avg_temp", "total_rain").dropna())
+    known = pinned(weather.where(all_known("avg_temp", "total_rain")).select(*SITE_DAY, "avg_temp", "total_rain"))
     lacking = revenue.select(SITE_DAY).join(known, SITE_DAY, "left_anti")
     donors = nearest_within(
         lacking.join(places, "site_id").withColumnRenamed("site_id", "seeker_id"),

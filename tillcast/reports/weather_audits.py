@@ -15,6 +15,7 @@ from tillcast.functions.clock import (
     hour_number,
     on_the_hour,
 )
+from tillcast.functions.columns import all_known
 from tillcast.functions.exact import exact_sum, rounded_sum
 from tillcast.functions.labels import rain_category
 from tillcast.operators.series import with_date_spine, with_spine
@@ -63,7 +64,7 @@ def feed_freshness(sites: DataFrame, hourly: DataFrame, revenue: DataFrame, max_
 def weather_quality(hourly: DataFrame) -> DataFrame:
     """Missing hours and surplus, incomplete or impossible rows for every day from a site's first to its last."""
     timed = hourly.where(F.col("ts").isNotNull())
-    incomplete = reduce(or_, [F.isnull(name) for name in schemas.MEASURES])
+    incomplete = ~all_known(*schemas.MEASURES)
     impossible = reduce(or_, [~F.col(name).between(*bounds) for name, bounds in POSSIBLE.items()])
     days = timed.groupBy("site_id", day_of("ts").alias("local_date")).agg(
         F.count("*").alias("stored_rows"),

@@ -7,6 +7,7 @@ the calendar bounds every window over a site, however many orders or readings th
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillcast.functions.columns import all_known
 from tillcast.functions.labels import DRY, or_no_label
 from tillcast.transforms.analysis import reported
 from tillcast.transforms.weather import SITE_DAY
@@ -56,7 +57,7 @@ def rain_effect_by_site(analysis: DataFrame) -> DataFrame:
     is_dry = F.col("rain_category") == DRY
     dry_mean = F.max(F.when(is_dry, F.col("avg_revenue"))).over(Window.partitionBy("site_id", "day_type"))
     return (
-        analysis.dropna(subset=["revenue", "total_rain"])
+        analysis.where(all_known("revenue", "total_rain"))
         .groupBy("site_id", "day_type", "rain_category")
         .agg(F.count("*").alias("day_count"), F.avg("revenue").alias("avg_revenue"))
         .withColumn("dry_avg_revenue", dry_mean)
@@ -79,7 +80,7 @@ def weather_revenue_correlation(revenue: DataFrame, weather: DataFrame) -> DataF
         # Shuffled while a day is still one row; both rankings and the aggregate reuse this partitioning.
         .repartition("site_id")
         .select("site_id", "revenue", F.inline(measures))
-        .dropna()
+        .where(all_known("value"))
         .withColumns({"value_rank": _mean_rank("value"), "revenue_rank": _mean_rank("revenue")})
         .groupBy("site_id", "measure")
         .agg(

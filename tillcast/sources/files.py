@@ -15,6 +15,7 @@ from tillcast import schemas
 from tillcast.functions.clock import DEFAULT_TIME_ZONE, wall_clock
 from tillcast.functions.text import strip_white_space
 from tillcast.operators.evaluation import pinned
+from tillcast.operators.ranking import with_total_before
 from tillcast.sources import filesystem
 from tillcast.sources.stored import Layout, StoredTable
 from tillcast.sources.tables import find_table, read_table, spread
@@ -101,7 +102,16 @@ def _read_delivered_csv(spark: SparkSession, path: str, schema: StructType) -> D
         value = F.get("record", position - 1).try_cast(schema[name].dataType)
         return F.when(position > 0, value).otherwise(F.col(name)) if name in lines.columns else value
 
-    return lines.select(*[declared(name).alias(name) for name in schema.names])
+    if id_name in schema.names:
+        return lines.select(*[declared(name).alias(name) for name in schema.names])
+    return _as_one_file(lines.select(id_name, *[declared(name).alias(name) for name in schema.names]), id_name)
+
+
+def _as_one_file(lines: DataFrame, id_name: str) -> DataFrame:
+    """Let each file's line numbers go on from those of the file before it."""
+    files = lines.groupBy(id_name).agg(F.max("line_no").alias("length"))
+    shifted = lines.join(with_total_before(files, [], [id_name], F.col("length"), "shift"), id_name)
+    return shifted.withColumn("line_no", F.col("line_no") + F.col("shift")).drop(id_name, "length", "shift")
 
 
 def _split_off_headers(scan: DataFrame, record: Column, id_name: str) -> tuple[DataFrame, DataFrame]:
