@@ -227,8 +227,9 @@ def _revenue_daily(dice: random.Random) -> list[dict]:
 
 
 def _holidays() -> list[dict]:
-    names = ("", "Cuti Bersama A", "cuti bersama b", "Hari, \"Cuti Bersama\"", "\N{HOT BEVERAGE}" * 100, "x" * 101, " a\nb ")
-    listed = [{"local_date": date(2025, 10, 3) + timedelta(3 * n), "holiday_name": name} for n, name in enumerate(names)]
+    at_the_limit, too_long = "\N{HOT BEVERAGE}" * 100, "x" * 101
+    names = ("", "Cuti Bersama A", "cuti bersama b", 'Hari, "Cuti Bersama"', at_the_limit, too_long, " a\nb ")
+    listed = [{"local_date": date(2025, 10, 3 + 3 * n), "holiday_name": name} for n, name in enumerate(names)]
     return [*listed, {"local_date": date(2028, 2, 29), "holiday_name": "y" * 101}]
 
 

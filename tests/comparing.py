@@ -1,18 +1,16 @@
 """Run the plain SQL in DuckDB and compare rows regardless of order."""
 
 import math
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tillcast import plain_sql
 from tillcast.sources.tables import LAYOUTS
 
-Query = Callable[[SparkSession, str], DataFrame]
-
 
 def run_sql(folder: str | Path, name: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of the named plain SQL over a data folder."""

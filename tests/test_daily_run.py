@@ -25,7 +25,8 @@ EVENING = body(
 
 @pytest.fixture
 def inputs(tmp_path):
-    write_file(tmp_path / "in/forecast_payloads/part.parquet", "forecast_payloads", [response(1, "2026-05-14", EVENING)])
+    landed = [response(1, "2026-05-14", EVENING)]
+    write_file(tmp_path / "in/forecast_payloads/part.parquet", "forecast_payloads", landed)
     return tmp_path / "in"
 
 
@@ -38,7 +39,8 @@ def test_a_failed_load_is_retried_and_the_view_is_served(spark, inputs, tmp_path
         "revenue_daily": 1,
         "calendar_days": 365,
     }
-    shown = "revenue, day_type, is_day_off, avg_temp, dominant_condition, dominant_description, rain_category, temp_category"
+    labels = "dominant_condition, dominant_description, rain_category, temp_category"
+    shown = f"revenue, day_type, is_day_off, avg_temp, {labels}"
     assert spark.sql(f"SELECT {shown} FROM revenue_analysis ORDER BY local_date").collect() == [
         (45000, "Weekday", True, 27.03, "Clouds", "Gerimis", "Hujan Ringan", "Normal"),
         (5, "Weekend", True, None, None, None, "Hujan Lebat", "Panas"),
@@ -60,19 +62,23 @@ def test_unknown_weather_can_be_left_unlabelled(spark):
 
 
 def test_dashboard_sql_binds_parameters_and_keeps_its_order(spark, small_data):
-    statement = "WITH a AS (SELECT * FROM revenue_analysis) SELECT local_date FROM a WHERE site_id = :site ORDER BY 1 DESC;"
+    statement = """
+        WITH days AS (SELECT * FROM revenue_analysis)
+        SELECT local_date FROM days WHERE site_id = :site ORDER BY 1 DESC;
+    """
     dates = [row[0] for row in dashboard_sql(spark, small_data, statement, {"site": 1}).collect()]
     assert dates == sorted(set(dates), reverse=True) != []
 
 
-@pytest.mark.parametrize("statement", ["DROP VIEW daily_weather", "SET spark.sql.ansi.enabled=false", "SELECT 1); SELECT (2"])
+@pytest.mark.parametrize("statement", ["DROP VIEW daily_weather", "SET some.option=1", "SELECT 1); SELECT (2"])
 def test_dashboard_sql_only_reads(spark, statement):
     with pytest.raises(ParseException):
         analysis.ask(spark, statement)
 
 
 def test_publishing_notices_and_mends_rows_that_were_inserted_twice(spark, tmp_path, monkeypatch):
-    hourly = [reading(1, "2025-10-05T02:30", weather_condition="Émbun"), reading(2, "2025-10-06T14:00"), reading(3, None)]
+    skipped_hour = reading(1, "2025-10-05T02:30", weather_condition="Émbun")
+    hourly = [skipped_hour, reading(2, "2025-10-06T14:00"), reading(3, None)]
     folder = write_folder(tmp_path, weather_hourly=hourly, revenue_daily=[taking("2026-01-05", 7)])
     replace_rows, mishaps = Database.replace_rows, ["revenue_daily", "revenue_daily"]
 
@@ -94,7 +100,7 @@ def test_publishing_notices_and_mends_rows_that_were_inserted_twice(spark, tmp_p
 
 
 def test_jobs_and_queries_run_from_the_command_line(spark, tmp_path):
-    places = [f"--{name}={tmp_path / folder}" for name, folder in (("staging", "s"), ("table", "calendar_days"), ("quarantine", "q"))]
+    places = [f"--staging={tmp_path}/staging", f"--table={tmp_path}/calendar_days", f"--quarantine={tmp_path}/refused"]
     cli.main(["refresh-calendar", *places, "--years", "2023", "2024"])
     cli.main(["query", "--name=calendar_summary", f"--data={tmp_path}", f"--output={tmp_path / 'summary'}"])
     assert spark.read.parquet(str(tmp_path / "summary")).agg(F.sum("day_count")).first()[0] == 731

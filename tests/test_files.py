@@ -2,6 +2,8 @@
 
 import json
 import os
+import time
+from functools import partial
 
 import pytest
 
@@ -10,12 +12,15 @@ from tests.comparing import assert_same_rows
 from tests.conditions import settings
 from tillcast.sources import layouts
 from tillcast.sources.files import SINGLE_SITE, read_csv, read_exports, read_payloads
+from tillcast.sources.stored import StoredTable
 from tillcast.transforms.orders import TillExports
 
 
 def test_each_export_is_read_by_its_own_header(spark, tmp_path):
-    write_text(tmp_path / "site_id=7/export_id=1.csv", "Order Date;Total Amount;Net Amount", "2026-01-05;9;", "", "2026-01-06;9;8")
-    write_text(tmp_path / "site_id=8/export_id=2.csv", '\N{BYTE ORDER MARK}"TOTAL AMOUNT";order date\r', '"1,5";2026-01-07\r')
+    both_amounts = ["Order Date;Total Amount;Net Amount", "2026-01-05;9;", "", "2026-01-06;9;8"]
+    write_text(tmp_path / "site_id=7/export_id=1.csv", *both_amounts)
+    from_windows = ['\N{BYTE ORDER MARK}"TOTAL AMOUNT";order date\r', '"1,5";2026-01-07\r']
+    write_text(tmp_path / "site_id=8/export_id=2.csv", *from_windows)
     write_text(tmp_path / "site_id=8/export_id=3.csv", "order date;total amount")
     os.utime(tmp_path / "site_id=8/export_id=3.csv", (0, 86_400))
     tills = TillExports(*read_exports(spark, str(tmp_path)))
@@ -42,6 +47,13 @@ def test_archive_files_may_differ_in_columns_and_language(spark, tmp_path):
     ]
 
 
+def test_a_file_delivered_into_a_folder_that_a_job_writes_is_not_overlooked(spark, tmp_path):
+    StoredTable(spark, str(tmp_path), layouts.REVENUE_STAGED).ensure()
+    os.utime(write_text(tmp_path / "stray.csv", "date_text", "2026-01-01"), (0, time.time() + 60))
+    with pytest.raises(ValueError, match="written by a job"):
+        read_csv(spark, str(tmp_path), layouts.REVENUE_STAGED)
+
+
 def test_two_files_with_one_id_are_refused(spark, tmp_path):
     for site in (1, 2):
         write_text(tmp_path / f"site_id={site}/export_id=1.csv", "order date;total amount")
@@ -51,13 +63,14 @@ def test_two_files_with_one_id_are_refused(spark, tmp_path):
 
 def test_responses_can_land_as_json_lines(spark, tmp_path):
     payload = body(["2026-01-05T14:00"])
-    record = {"fetch_id": 1, "site_id": 2, "run_date": "2026-01-05", "landed_at": "2025-10-05T02:30:00", "payload": payload}
+    times = {"run_date": "2026-01-05", "landed_at": "2025-10-05T02:30:00"}
+    record = {"fetch_id": 1, "site_id": 2, **times, "payload": payload}
     write_text(tmp_path / "part.json", json.dumps(record))
     landed = read_payloads(spark, str(tmp_path), "json")
     assert landed.collect() == [(1, 2, day("2026-01-05"), moment("2025-10-05T02:30"), None, payload)]
 
 
-@pytest.mark.parametrize("read", [read_payloads, read_exports, lambda spark, path: read_csv(spark, path, layouts.REVENUE_STAGED)])
+@pytest.mark.parametrize("read", [read_payloads, read_exports, partial(read_csv, layout=layouts.REVENUE_STAGED)])
 def test_missing_input_is_an_error(spark, tmp_path, read):
     with pytest.raises(FileNotFoundError):
         read(spark, str(tmp_path / "absent"))

@@ -74,10 +74,12 @@ def test_a_very_long_quoted_field_is_read_whole(spark):
 
 def test_an_hour_that_the_session_zone_skips_stays_as_it_is(spark):
     def views(name):
-        return F.struct(clock.hour_start(name), clock.minute_text(name), clock.from_second_number(clock.second_number(name)))
+        there_and_back = clock.from_second_number(clock.second_number(name))
+        return F.struct(clock.hour_start(name), clock.minute_text(name), there_and_back)
 
     skipped = moment("2025-10-05T02:30:15")
-    assert apply(spark, views, "timestamp_ntz", [skipped]) == [(moment("2025-10-05T02:00"), "2025-10-05T02:30", skipped)]
+    found = apply(spark, views, "timestamp_ntz", [skipped])
+    assert found == [(moment("2025-10-05T02:00"), "2025-10-05T02:30", skipped)]
 
 
 def test_trading_hours_run_from_two_to_midnight(spark):
@@ -87,7 +89,8 @@ def test_trading_hours_run_from_two_to_midnight(spark):
 
 def test_category_bounds(spark):
     rain = apply(spark, labels.rain_category, "double", [-1, 0, 2, 2.01, 5, 5.01, None])
-    assert rain == [labels.LIGHT, labels.DRY, labels.LIGHT, labels.MODERATE, labels.MODERATE, labels.HEAVY, labels.HEAVY]
+    dry, light, moderate, heavy = "Tidak Hujan", "Hujan Ringan", "Hujan Sedang", "Hujan Lebat"
+    assert rain == [light, dry, light, moderate, moderate, heavy, heavy]
     heat = apply(spark, labels.temp_category, "double", [25.99, 26, 27, 27.01, 28, 28.01, None])
     assert heat == ["Dingin", "Hangat", "Hangat", "Normal", "Normal", "Panas", "Panas"]
 

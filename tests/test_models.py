@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tests.building import day, frame, table, taking
 from tests.comparing import assert_same_rows, sql_frame
+from tillcast.functions.labels import FACTORS
 from tillcast.models import bootstrap, clusters, queries, revenue_model, slow_days, weather_models
-from tillcast.models.factor_fit import FACTORS, fit_revenue_factors
+from tillcast.models.factor_fit import fit_revenue_factors
 from tillcast.models.like_for_like import like_for_like_index
 from tillcast.models.site_models import site_weather_regression
 from tillcast.sources.stored import StoredTable
@@ -28,11 +29,13 @@ def test_factor_fit_equals_proportional_fitting(spark, medium_data, analysis):
     multipliers = pd.DataFrame(1.0, days.index, ["site_id", *FACTORS])
     for name in list(multipliers) * 80:
         fitted = multipliers.prod(axis=1)
-        multipliers[name] *= days.revenue.groupby(days[name]).transform("sum") / fitted.groupby(days[name]).transform("sum")
+        wanted, reached = (values.groupby(days[name]).transform("sum") for values in (days.revenue, fitted))
+        multipliers[name] *= wanted / reached
     expected = []
     for name in FACTORS:
         counts, values = days.groupby(name).size(), multipliers[name].groupby(days[name]).first()
-        expected += [(name, label, int(counts[label]), float(values[label] / values[counts.idxmax()])) for label in counts.index]
+        relative = (values / values[counts.idxmax()]).to_dict()
+        expected += [(name, label, count, relative[label]) for label, count in counts.items()]
 
     fit = fit_revenue_factors(analysed_days(spark, medium_data))
     assert fit.report["converged"]
@@ -78,7 +81,7 @@ def test_like_for_like_follows_chains_of_sites_and_no_further(spark):
 def test_site_regression_equals_least_squares(spark, medium_data, analysis):
     expected = []
     for site, days in analysis.dropna(subset=["revenue", "total_rain", "avg_temp", "is_day_off"]).groupby("site_id"):
-        design = np.column_stack([np.ones(len(days)), days.total_rain, days.avg_temp - 27, days.is_day_off]).astype(float)
+        design = np.column_stack([np.ones(len(days)), days.total_rain, days.avg_temp - 27, days.is_day_off.astype(int)])
         coefficients, misses, rank, _ = np.linalg.lstsq(design, days.revenue)
         fit = [None] * 5
         if len(days) >= 20 and rank == 4:
@@ -100,10 +103,14 @@ def test_site_regression_without_a_unique_solution(spark):
 
 def test_bootstrap_agrees_with_the_normal_interval_and_with_itself(spark, medium_data, analysis):
     given = analysed_days(spark, medium_data)
-    first, again = (sorted(bootstrap.rain_effect_interval(rows, days_per_stratum=100).collect()) for rows in (given, given.repartition(5)))
+    first, again = (
+        sorted(bootstrap.rain_effect_interval(rows, days_per_stratum=100).collect())
+        for rows in (given, given.repartition(5))
+    )
     assert first == again
     days = analysis[(analysis.revenue > 0) & analysis.total_rain.notna()]
-    kinds = (days.revenue / days.groupby("site_id").revenue.transform("mean")).groupby([days.day_type, days.rain_category])
+    site_means = days.groupby("site_id").revenue.transform("mean")
+    kinds = (days.revenue / site_means).groupby([days.day_type, days.rain_category])
     assert len(first) == len(kinds)
     for row in first:
         ratios = kinds.get_group((row.day_type, row.rain_category))
@@ -167,7 +174,8 @@ def test_slow_days_are_told_apart_without_seeing_the_answers(spark, medium_data,
 def test_four_fifths_of_the_median_is_not_yet_slow(spark, small_data, tmp_path):
     rows = [taking("2025-12-01", 14), taking("2025-12-02", 16), taking("2026-01-07", 12), taking("2026-01-08", 11)]
     _, *rest = model_inputs(spark, small_data)
-    fit = slow_days.slow_day_risk(table(spark, "revenue_daily", [*rows, taking("2026-01-08", 5, site_id=2)]), *rest, str(tmp_path))
+    revenue = table(spark, "revenue_daily", [*rows, taking("2026-01-08", 5, site_id=2)])
+    fit = slow_days.slow_day_risk(revenue, *rest, str(tmp_path))
     assert_same_rows(fit.rows, [(1, day("2026-01-07"), False, 0.0), (1, day("2026-01-08"), True, 0.0)])
 
 
@@ -188,7 +196,8 @@ def test_corrected_temperatures_are_nearer_to_the_final_ones(spark, medium_data)
     runs = sql_frame(medium_data, "forecast_runs").dropna(subset="temperature")
     pairs = runs[runs.lead_days > 0].merge(runs[runs.lead_days == 0], on=["site_id", "ts"])
     assert len(rows) == (pairs.ts.dt.date > runs.run_date.max() - timedelta(3)).sum()
-    assert (rows.corrected_temp - rows.final_temp).abs().mean() < 0.85 * (rows.forecast_temp - rows.final_temp).abs().mean()
+    errors = [(rows[name] - rows.final_temp).abs().mean() for name in ("corrected_temp", "forecast_temp")]
+    assert errors[0] < 0.85 * errors[1]
 
 
 def assert_tight_groups(points, groups, share_left):
@@ -202,7 +211,8 @@ def assert_tight_groups(points, groups, share_left):
 
 def test_weather_regimes_are_tight(spark, medium_data):
     fit = clusters.weather_regimes(weather_days(spark, medium_data), read_table(spark, medium_data, "revenue_daily"))
-    days = sql_frame(medium_data, "daily_weather").dropna(subset=clusters.REGIME_MEASURES).merge(fit.rows.toPandas(), how="outer")
+    complete = sql_frame(medium_data, "daily_weather").dropna(subset=clusters.REGIME_MEASURES)
+    days = complete.merge(fit.rows.toPandas(), how="outer")
     points = days[list(clusters.REGIME_MEASURES)]
     assert_tight_groups((points - points.mean()) / points.std(), days.regime, 0.5)
     assert [regime["days"] for regime in fit.report["regimes"]] == days.groupby("regime").size().tolist()

@@ -45,7 +45,7 @@ def test_running_total_carries_a_hot_key_across_slices(spark):
 
 def test_spine_crosses_blocks_and_skips_empty_spans(spark):
     spans = frame(spark, "first long, last long", [(-3, 2 * SPINE_BLOCK), (5, 4), (None, 1)])
-    assert sorted(row.n for row in with_spine(spans, "first", "last", "n").collect()) == list(range(-3, 2 * SPINE_BLOCK + 1))
+    assert_same_rows(with_spine(spans, "first", "last", "n").select("n"), zip(range(-3, 2 * SPINE_BLOCK + 1)))
 
 
 @pytest.mark.parametrize(("max_gap", "block"), [(1, 16), (3, 16), (5, 2)])
@@ -92,7 +92,10 @@ def test_nearest_is_exact_in_crowded_towns(spark):
 
     def places(count):
         chosen = dice.choices(towns, k=count)
-        return [(n, dice.randrange(2), a + dice.uniform(-r, r), b + dice.uniform(-r, r)) for n, (a, b, r) in enumerate(chosen)]
+        return [
+            (n, dice.randrange(2), north + dice.uniform(-size, size), east + dice.uniform(-size, size))
+            for n, (north, east, size) in enumerate(chosen)
+        ]
 
     seekers, targets = [*places(150), (999, 0, 40.0, 40.0)], places(500)
     expected = []
@@ -119,11 +122,13 @@ def test_zones_of_scattered_sites_and_a_crowded_town(spark, tmp_path):
     places += [(dice.gauss(0.3, 0.002), dice.gauss(0.3, 0.002)) for _ in range(130)]
     places += [(20 + metres * degrees_per_metre, 0.0) for metres in (0, 5000.4, 10_001)]
     sites = [{"site_id": n, "latitude": north, "longitude": east} for n, (north, east) in enumerate(places)]
-    assert_matches_sql(forecast_zones(table(spark, "sites", sites)), write_folder(tmp_path, sites=sites), "forecast_zones")
+    zones = forecast_zones(table(spark, "sites", sites))
+    assert_matches_sql(zones, write_folder(tmp_path, sites=sites), "forecast_zones")
 
 
 def test_work_folders_lie_in_the_folder_that_the_session_names(spark):
-    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", evaluation.CHECKPOINT_SETTING: "hdfs://shared/"}):
+    changeable = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}
+    with settings(spark, changeable | {evaluation.CHECKPOINT_SETTING: "hdfs://shared/"}):
         assert evaluation.new_work_folder(spark).startswith("hdfs://shared/tillcast-")
 
 

@@ -25,10 +25,19 @@ def plan_of(spark, capsys):
 
 
 @pytest.mark.parametrize(
-    "name", ["revenue_analysis", "weather_gap_fill", "order_type_by_rain", "rain_spell_orders", "holiday_proximity", "day_off_runs"]
+    "name",
+    [
+        "revenue_analysis",
+        "weather_gap_fill",
+        "order_type_by_rain",
+        "rain_spell_orders",
+        "holiday_proximity",
+        "day_off_runs",
+    ],
 )
 def test_work_stays_distributed_and_in_the_jvm(spark, small_data, plan_of, name):
-    assert not re.search("Cartesian|NestedLoop|SinglePartition|Python|Pandas", plan_of(QUERIES[name](spark, small_data)))
+    plan = plan_of(QUERIES[name](spark, small_data))
+    assert not re.search("Cartesian|NestedLoop|SinglePartition|Python|Pandas", plan)
 
 
 def test_a_report_reads_only_the_weather_columns_it_needs(spark, small_data, plan_of):

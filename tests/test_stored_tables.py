@@ -57,7 +57,7 @@ def test_an_empty_batch_changes_nothing(spark, revenue):
 
 
 def test_a_period_can_become_empty(spark, revenue):
-    replace_days(revenue(), days(spark, taking("2026-04-30", None)), days(spark))
+    replace_days(revenue(), days(spark), days(spark, taking("2026-04-30", None)))
     assert figures(revenue()) == [2, 3, 4]
 
 
@@ -92,7 +92,8 @@ def test_the_slower_of_two_writers_is_refused(spark, revenue):
 
 def test_only_the_files_of_the_asked_periods_are_read(spark, tmp_path):
     hourly = StoredTable(spark, str(tmp_path), layouts.WEATHER_HOURLY)
-    hourly.overwrite(table(spark, "weather_hourly", [reading(1, "2026-01-04T23:00"), reading(2, "2026-01-05T00:00"), reading(3, None)]))
+    readings = [reading(1, "2026-01-04T23:00"), reading(2, "2026-01-05T00:00"), reading(3, None)]
+    hourly.overwrite(table(spark, "weather_hourly", readings))
     week = hourly.read(hourly.periods_of(frame(spark, "on date", [(day("2026-01-11"),)]), "on"))
     assert [row.reading_id for row in week.collect()] == [2]
     assert all("period=2026-01-05" in path for path in week.inputFiles())

@@ -72,7 +72,8 @@ def test_a_stopped_refresh_is_completed_by_running_it_again(spark, places, stop)
 def test_a_missing_table_and_archive_count_as_empty(spark, places, tmp_path):
     places |= {"archive": str(tmp_path / "new_archive"), "table": str(tmp_path / "new_table")}
     rows = weather.refresh_weather(spark, **places).rows
-    assert_same_rows(rows.select("rain", "weather_description"), [(mm, "Sebagian Berawan") for mm in (10.0, 12.0, 13.0)])
+    expected = [(rain, "Sebagian Berawan") for rain in (10.0, 12.0, 13.0)]
+    assert_same_rows(rows.select("rain", "weather_description"), expected)
     assert len(archived(spark, places["archive"])) == 3
 
 

@@ -1,3 +1 @@
 """Relate the daily revenue of a chain of shops to weather and holidays, on Spark."""
-
-__version__ = "0.1.0"

@@ -11,7 +11,6 @@ from tillcast.functions.columns import ColumnOrName, column
 
 HOURS_PER_DAY = 24
 SECONDS_PER_HOUR = 3600
-SECONDS_PER_DAY = HOURS_PER_DAY * SECONDS_PER_HOUR
 
 # The zone of a shop that names none.
 DEFAULT_TIME_ZONE = "Asia/Jakarta"

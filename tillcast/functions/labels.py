@@ -20,6 +20,9 @@ LIGHT_UP_TO_MM, MODERATE_UP_TO_MM = 2, 5
 TEMP_CATEGORIES = COLD, WARM, NORMAL, HOT = ("Dingin", "Hangat", "Normal", "Panas")
 COLD_BELOW_C, WARM_UP_TO_C, NORMAL_UP_TO_C = 26, 27, 28
 
+# The label columns of the analysis view, and the values that each can take.
+FACTORS = {"day_type": DAY_TYPES, "rain_category": RAIN_CATEGORIES, "temp_category": TEMP_CATEGORIES}
+
 # Stands in a report's key where the data has no label.
 NO_LABEL = "(none)"
 

@@ -3,44 +3,50 @@
 A day's fitted revenue is the product of one multiplier for its site and one for each of its three labels, chosen
 so that fitted and actual revenue agree for every site and label. That is a Poisson regression. Given the labels'
 multipliers, each site's follows at once, so Newton's method has at most ten unknowns however many sites there are.
+
+A cell is one combination of the three labels. Each step is one pass over the sites that returns a row per cell,
+32 at most.
 """
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.columns import all_known
-from tillcast.functions.labels import DAY_TYPES, RAIN_CATEGORIES, TEMP_CATEGORIES
+from tillcast.functions.labels import FACTORS
 from tillcast.models.fit import Fit, reported_fit
 from tillcast.operators.evaluation import cached
 from tillcast.schemas import DOUBLE, LONG, TEXT, schema
 from tillcast.sources.lookups import small_frame
 from tillcast.transforms.analysis import trading
 
-FACTORS = {"day_type": DAY_TYPES, "rain_category": RAIN_CATEGORIES, "temp_category": TEMP_CATEGORIES}
 MULTIPLIERS = schema(factor=TEXT, label=TEXT, site_days=LONG, multiplier=DOUBLE)
 
+_CELL = list(FACTORS)
 _LABELS = [(factor, label) for factor, labels in FACTORS.items() for label in labels]
 _LONGEST_STEP = 2.0
+_FLAT = 1e-12
 
 
 def fit_revenue_factors(analysis: DataFrame, tolerance: float = 1e-10, max_iterations: int = 100) -> Fit:
     """Each label's multiplier, relative to the most frequent label of its factor."""
-    days = trading(analysis).where(all_known("is_weekend", "total_rain", "avg_temp"))
-    per_site = days.groupBy("site_id", *FACTORS).agg(
-        F.count("*").alias("days"), F.sum(F.col("revenue").cast("double")).alias("revenue")
+    per_site = (
+        trading(analysis)
+        .where(all_known("is_weekend", "total_rain", "avg_temp"))
+        .groupBy("site_id", *_CELL)
+        .agg(F.count("*").alias("days"), F.sum(F.col("revenue").cast("double")).alias("revenue"))
     )
     with cached(per_site.repartition("site_id").sortWithinPartitions("site_id")) as site_cells:
-        # One row for each combination of labels: 32 at most.
-        cells = site_cells.groupBy(*FACTORS).agg(F.sum("days"), F.sum("revenue")).collect()
-        combinations = [cell[: len(FACTORS)] for cell in cells]
-        design = np.array([[cell[f] == label for f, label in _LABELS] for cell in cells], float).reshape(-1, len(_LABELS))
-        site_days, actual = np.array([cell[len(FACTORS) :] for cell in cells]).reshape(-1, 2).T @ design
-
-        effects = best = step = np.zeros(len(_LABELS))
-        best_miss, iterations = (np.inf if cells else 0.0), 0
+        cells = _sums_by_cell(site_cells.drop("site_id"))
+        design = np.column_stack([cells.index.get_level_values(factor) == label for factor, label in _LABELS]) * 1.0
+        actual = cells["revenue"].to_numpy() @ design
+
+        best = step = np.zeros(len(_LABELS))
+        best_miss, iterations = (0.0 if cells.empty else np.inf), 0
         while best_miss > tolerance and iterations < max_iterations:
-            fitted, shared = _fitted_by_cell(site_cells, combinations, np.exp(design @ effects))
+            effects, iterations = best + step, iterations + 1
+            fitted, shared = _fitted_by_cell(site_cells, pd.Series(np.exp(design @ effects), cells.index))
             shortfall = actual - fitted @ design
             miss = np.linalg.norm(shortfall / np.maximum(actual, 1))
             if miss < best_miss:
@@ -48,46 +54,46 @@ def fit_revenue_factors(analysis: DataFrame, tolerance: float = 1e-10, max_itera
                 best, best_miss, step = effects, miss, _newton_step(curvature, shortfall, actual)
             else:
                 step = step / 2
-            effects, iterations = best + step, iterations + 1
 
-    rows = small_frame(analysis.sparkSession, _relative_multipliers(best, site_days), MULTIPLIERS)
+    multipliers = _relative_multipliers(best, cells["days"].to_numpy() @ design)
+    rows = small_frame(analysis.sparkSession, multipliers, MULTIPLIERS)
     return reported_fit("revenue factors", rows, iterations=iterations, converged=bool(best_miss <= tolerance))
 
 
-def _fitted_by_cell(
-    site_cells: DataFrame, combinations: list[tuple], multipliers: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each combination's fitted revenue, plain and weighted by every label's share in the revenue of its site."""
+def _sums_by_cell(rows: DataFrame) -> pd.DataFrame:
+    sums = [F.sum(name).alias(name) for name in rows.columns if name not in _CELL]
+    return rows.groupBy(_CELL).agg(*sums).toPandas().set_index(_CELL).sort_index()
+
+
+def _fitted_by_cell(site_cells: DataFrame, multipliers: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+    """Each cell's fitted revenue: plain, and weighted by every label's share in the fitted revenue of its site."""
     lookup = small_frame(
         site_cells.sparkSession,
-        [(*labels, value) for labels, value in zip(combinations, multipliers, strict=True)],
-        schema(**dict.fromkeys(FACTORS, TEXT), multiplier=DOUBLE),
+        [(*cell, multiplier) for cell, multiplier in multipliers.items()],
+        schema(**dict.fromkeys(_CELL, TEXT), multiplier=DOUBLE),
     )
     site, weight = Window.partitionBy("site_id"), F.col("days") * F.col("multiplier")
-    shares = [F.sum(F.when(F.col(f) == label, weight).otherwise(0)).over(site) for f, label in _LABELS]
-    scaled = site_cells.join(F.broadcast(lookup), list(FACTORS)).select(
-        *FACTORS,
-        (F.sum("revenue").over(site) * weight / F.sum(weight).over(site)).alias("fitted"),
-        F.array(*[share / F.sum(weight).over(site) for share in shares]).alias("shares"),
-    )
-    weighted = [F.sum(F.col("fitted") * F.col("shares")[index]) for index in range(len(_LABELS))]
-    sums = {row[: len(FACTORS)]: row[len(FACTORS) :] for row in scaled.groupBy(*FACTORS).agg(F.sum("fitted"), *weighted).collect()}
-    table = np.array([sums[labels] for labels in combinations])
-    return table[:, 0], table[:, 1:]
+    site_weight = F.sum(weight).over(site)
+    fitted = F.sum("revenue").over(site) * weight / site_weight
+    shared = [
+        (fitted * F.sum(F.when(F.col(factor) == label, weight).otherwise(0)).over(site) / site_weight).alias(label)
+        for factor, label in _LABELS
+    ]
+    sums = _sums_by_cell(site_cells.join(F.broadcast(lookup), _CELL).select(*_CELL, fitted.alias("fitted"), *shared))
+    return sums["fitted"].to_numpy(), sums.drop(columns="fitted").to_numpy()
 
 
 def _newton_step(curvature: np.ndarray, shortfall: np.ndarray, actual: np.ndarray) -> np.ndarray:
-    """Solved by least squares, so that effects which the data leaves open stay where they are."""
+    """Moves only in the directions that the data determines, and never further than `_LONGEST_STEP`."""
     scale = 1 / np.sqrt(np.maximum(actual, 1))
-    values, vectors = np.linalg.eigh(curvature * np.outer(scale, scale))
-    determined = vectors[:, values > 1e-12]
-    step = scale * (determined @ (determined.T @ (scale * shortfall) / values[values > 1e-12]))
+    bends, directions = np.linalg.eigh(curvature * np.outer(scale, scale))
+    bends, directions = bends[bends > _FLAT], directions[:, bends > _FLAT]
+    step = scale * (directions @ (directions.T @ (scale * shortfall) / bends))
     return step / max(1.0, np.abs(step).max() / _LONGEST_STEP)
 
 
 def _relative_multipliers(effects: np.ndarray, site_days: np.ndarray) -> list[tuple]:
-    occurring = [(*_LABELS[i], int(site_days[i]), effects[i]) for i in np.flatnonzero(site_days)]
-    base = {}
-    for factor, _, _, effect in sorted(occurring, key=lambda row: (-row[2], row[1])):
-        base.setdefault(factor, effect)
-    return [(factor, label, days, float(np.exp(effect - base[factor]))) for factor, label, days, effect in occurring]
+    labels = pd.DataFrame(_LABELS, columns=["factor", "label"]).assign(site_days=site_days.astype(int), effect=effects)
+    labels = labels[labels.site_days > 0].sort_values(["site_days", "label"], ascending=[False, True])
+    labels["multiplier"] = np.exp(labels.effect - labels.groupby("factor").effect.transform("first"))
+    return list(labels[MULTIPLIERS.names].itertuples(index=False))

@@ -36,7 +36,7 @@ def like_for_like_index(revenue: DataFrame, tolerance: float = 1e-11, max_iterat
     with cached(logs.repartition("site_id").sortWithinPartitions("site_id")) as panel:
         summary = by_date(panel, "log_revenue")
         if not summary:
-            return reported_fit("like-for-like index", small_frame(spark, [], INDEX), iterations=0, converged=True)
+            return reported_fit("like for like", small_frame(spark, [], INDEX), iterations=0, converged=True)
         dates, counts, target = zip(*summary, strict=True)
 
         def apply_system(effects: np.ndarray) -> np.ndarray:
@@ -55,7 +55,7 @@ def like_for_like_index(revenue: DataFrame, tolerance: float = 1e-11, max_iterat
         (day, count, value if component[day] == component[dates[base]] else None)
         for day, count, value in zip(dates, counts, index, strict=True)
     ]
-    return reported_fit("like-for-like index", small_frame(spark, rows, INDEX), iterations=iterations, converged=converged)
+    return reported_fit("like for like", small_frame(spark, rows, INDEX), iterations=iterations, converged=converged)
 
 
 def _linked_dates(panel: DataFrame) -> dict:

@@ -92,8 +92,9 @@ def with_conditions(days: DataFrame, weather: DataFrame, calendar: DataFrame, ho
         .groupBy("local_date")
         .agg(F.lit(True).alias("is_public_holiday"), F.max("is_collective_leave").alias("is_collective_leave"))
     )
+    measured = weather.select(*SITE_DAY, "avg_temp", "total_rain", F.lit(True).alias("has_weather"))
     return (
-        days.join(weather.select(*SITE_DAY, "avg_temp", "total_rain", F.lit(True).alias("has_weather")), SITE_DAY, "left")
+        days.join(measured, SITE_DAY, "left")
         .join(marked, "local_date", "left")
         .fillna(False, ["has_weather", "is_public_holiday", "is_collective_leave"])
     )
@@ -139,9 +140,7 @@ class RevenueModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "RevenueModel":
-        saved = StoredTable(spark, path, SITE_TERMS)
-        if not saved.exists:
-            raise FileNotFoundError(path)
+        saved = StoredTable(spark, path, SITE_TERMS).existing()
         return cls(saved.marks["weights"], saved.read())
 
     def save(self, path: str, marks: Marks | None = None) -> "RevenueModel":

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.columns import all_known
+from tillcast.schemas import DOUBLE, REVENUE_DAILY, schema
 from tillcast.transforms.analysis import reported
 
 TYPICAL_TEMP_C = 27
@@ -92,5 +93,5 @@ def smooth_revenue(revenue: DataFrame, level_gain: float = 0.2, weekday_gain: fl
         .select("site_id", "local_date", "revenue", F.weekday("local_date").alias("weekday"))
         .repartition("site_id")
         .sortWithinPartitions("site_id", "local_date")
-        .mapInArrow(smooth, "site_id long, local_date date, revenue long, expected_revenue double, smoothed_level double")
+        .mapInArrow(smooth, schema(REVENUE_DAILY, expected_revenue=DOUBLE, smoothed_level=DOUBLE))
     )

@@ -27,7 +27,8 @@ def _headroom() -> Column:
 def train_slow_day_model(days: DataFrame, model: str) -> None:
     """Save a revenue model together with a logistic curve that turns its predictions into chances."""
     trained = RevenueModel.train(days)
-    examples = pinned(trained.score(days).select(_headroom().alias("headroom"), _is_slow().cast("double").alias("label")))
+    label = _is_slow().cast("double").alias("label")
+    examples = pinned(trained.score(days).select(_headroom().alias("headroom"), label))
     slow_share = examples.agg(F.avg("label")).first()[0] or 0.0
     curve = None
     if 0 < slow_share < 1:

@@ -1,6 +1,6 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.operators.evaluation import pinned
@@ -9,21 +9,26 @@ from tillcast.operators.evaluation import pinned
 def with_components(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     """Add `component`, which is equal for exactly those rows whose `node`s are linked by `edges` (`a`, `b`).
 
-    In each step every node merges into the neighbour that comes first in a freshly hashed order. The graph
-    shrinks by a constant factor each time, so even a long chain takes only a logarithmic number of steps.
+    In each step every node merges into whichever of itself and its neighbours comes first. Every other step
+    takes a freshly hashed order, which shrinks any graph by a constant factor, so even a long chain takes a
+    logarithmic number of steps. The steps between take the plain order, which finishes a star at once.
     """
     labelled = rows.withColumn("component", F.col(node))
     edges, step = _simplified(edges), 0
     while not edges.isEmpty():
-        ends = edges.select(F.explode(F.array("a", "b")).alias("component"), "a", "b")
-        first_end = F.least(*[F.struct(F.xxhash64(F.lit(step), end).alias("turn"), F.col(end).alias("node")) for end in "ab"])
-        merges = pinned(ends.groupBy("component").agg(F.min(first_end)["node"].alias("merged")))
-        for end in "ab":
-            edges = _relabelled(edges, end, merges)
-        labelled, edges, step = _relabelled(labelled, "component", merges), _simplified(edges), step + 1
+        first_end = F.least(_in_turn("a", step), _in_turn("b", step))
+        ends = edges.select(F.explode(F.array("a", "b")).alias("component"), first_end.alias("first"))
+        merges = pinned(ends.groupBy("component").agg(F.min("first")["node"].alias("merged")))
+        edges = _simplified(_relabelled(_relabelled(edges, "a", merges), "b", merges))
+        labelled, step = _relabelled(labelled, "component", merges), step + 1
     return labelled
 
 
+def _in_turn(end: str, step: int) -> Column:
+    turn = F.xxhash64(F.lit(step), end) if step % 2 else F.lit(0)
+    return F.struct(turn.alias("turn"), F.col(end).alias("node"))
+
+
 def _simplified(edges: DataFrame) -> DataFrame:
     links = edges.where(F.col("a") != F.col("b"))
     return pinned(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())

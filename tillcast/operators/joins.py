@@ -13,9 +13,17 @@ LINES_PER_SLICE = 1 << 18
 STREAM_SLICES = 64
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether a narrow table with one row for each of `rows` may be sent to every executor."""
-    return rows.count() <= MAX_BROADCAST_ROWS
+def fits_broadcast(row_count: int) -> bool:
+    """Whether a narrow table of that many rows may be sent to every executor."""
+    return row_count <= MAX_BROADCAST_ROWS
+
+
+def broadcast_if_small(rows: DataFrame, row_count: int | None = None) -> DataFrame:
+    """Broadcast a narrow join side if a count shows that it fits; pass an upper bound where one is known.
+
+    A larger side is shuffled as usual, and adaptive execution splits the hot keys that it is joined to.
+    """
+    return F.broadcast(rows) if fits_broadcast(rows.count() if row_count is None else row_count) else rows
 
 
 def join_lines_to_files(lines: DataFrame, files: DataFrame, key: str, broadcast: bool) -> DataFrame:

@@ -3,33 +3,32 @@
 Inputs are read more than once, so pin those that are costly to compute.
 """
 
-from collections.abc import Sequence
-from functools import reduce
-from operator import and_
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.clock import day_of, month_of
+from tillcast.operators.joins import broadcast_if_small
 from tillcast.sources.stored import StoredTable
 
 
 def insert_if_absent(table: StoredTable, rows: DataFrame, keys: Sequence[str]) -> None:
     """Append the rows whose key is not stored yet. Null equals null, and a key must stay in its period."""
     if table.exists:
-        rows = _without(rows, table.read(table.periods_of(rows)), keys)
+        rows = rows.join(_keys_of(table.read(table.periods_of(rows)), keys), _same_key(keys), "left_anti")
     table.append(rows)
 
 
 def upsert(table: StoredTable, rows: DataFrame, keys: Sequence[str]) -> None:
     """Put `rows` in place of the stored rows with the same key. A key must stay in its period."""
-    periods = table.periods_of(rows) if table.exists else []
-    table.replace_periods(periods, _union(_without(table.read(periods), rows, keys), rows))
+    _replace_groups(table, rows, {key: F.col(key) for key in keys}, table.layout.period_by, rows)
 
 
-def replace_days(table: StoredTable, days: DataFrame, rows: DataFrame) -> None:
+def replace_days(table: StoredTable, rows: DataFrame, days: DataFrame) -> None:
     """Remove all stored rows of `days` (`site_id`, `local_date`), even those that `rows` lacks; add `rows`."""
-    _replace_spans(table, days.withColumn("_span", F.col("local_date")), day_of(table.layout.period_by), rows)
+    keys = {"site_id": F.col("site_id"), "local_date": day_of(table.layout.period_by)}
+    _replace_groups(table, days, keys, "local_date", rows)
 
 
 def replace_months(table: StoredTable, rows: DataFrame, months: DataFrame | None = None) -> None:
@@ -37,22 +36,26 @@ def replace_months(table: StoredTable, rows: DataFrame, months: DataFrame | None
 
     Pass those `months` (`site_id`, `month_start`) where they are known, and `rows` are computed only once.
     """
-    month = month_of(table.layout.period_by)
-    spans = rows.withColumn("_span", month) if months is None else months.withColumn("_span", F.col("month_start"))
-    _replace_spans(table, spans, month, rows)
+    keys = {"site_id": F.col("site_id"), "month_start": month_of(table.layout.period_by)}
+    _replace_groups(table, rows.withColumns(keys) if months is None else months, keys, "month_start", rows)
 
 
-def _replace_spans(table: StoredTable, spans: DataFrame, stored_span: Column, rows: DataFrame) -> None:
-    periods = table.periods_of(spans, "_span") if table.exists else []
-    stored = table.read(periods).withColumn("_span", stored_span)
-    table.replace_periods(periods, _union(_without(stored, spans, ["site_id", "_span"]).drop("_span"), rows))
+def _replace_groups(
+    table: StoredTable, groups: DataFrame, keys: Mapping[str, Column], dated_by: str | None, rows: DataFrame
+) -> None:
+    """`keys` names the columns of `groups`, each with its value for a stored row."""
+    if not table.exists:
+        table.append(rows)
+        return
+    periods, columns = table.periods_of(groups, dated_by), table.layout.schema.names
+    replaced = broadcast_if_small(_keys_of(groups, keys), sum(periods.values()))
+    kept = table.read(periods).withColumns(dict(keys)).join(replaced, _same_key(keys), "left_anti")
+    table.replace_periods(periods, kept.select(columns).union(rows.select(columns)))
 
 
-def _without(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    taken = others.select(*[F.col(key).alias(f"_taken_{key}") for key in keys]).distinct()
-    same_key = reduce(and_, [F.col(key).eqNullSafe(F.col(f"_taken_{key}")) for key in keys])
-    return rows.join(taken, same_key, "left_anti")
+def _keys_of(rows: DataFrame, keys: Iterable[str]) -> DataFrame:
+    return rows.select(*[F.col(key).alias(f"_other_{key}") for key in keys]).distinct()
 
 
-def _union(stored: DataFrame, rows: DataFrame) -> DataFrame:
-    return stored.unionByName(rows.select(*stored.columns))
+def _same_key(keys: Iterable[str]) -> list[Column]:
+    return [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys]

@@ -35,7 +35,7 @@ def keep_last_version(rows: DataFrame, keys: Sequence[str], version: Sequence[st
 def with_total_before(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], weight: Column, name: str
 ) -> DataFrame:
-    """Add the sum of `weight` over the earlier rows of the same key. `order` must be unique within a key.
+    """Add the sum of `weight` over the earlier rows of the same non-null key, in which `order` is unique.
 
     Range partitioning cuts the rows into even slices, however large a key is. Each slice is summed alone and
     then shifted by the slices before it. A key carries over at most once per slice boundary, so the table of

@@ -93,9 +93,11 @@ def snapshot_changes(tills: TillExports) -> DataFrame:
         .when(F.col("old_amount") != F.col("new_amount"), "corrected")
         .when(F.isnull("old_amount") & (F.col("ordered_at") <= F.col("previous_exported_at")), "late")
     )
-    return compared.select(
-        "export_id", "order_no", "site_id", "previous_export_id", change.alias("change_type"), "old_amount", "new_amount"
-    ).where(F.col("change_type").isNotNull())
+    return (
+        compared.withColumn("change_type", change)
+        .where(all_known("change_type"))
+        .select("export_id", "order_no", "site_id", "previous_export_id", "change_type", "old_amount", "new_amount")
+    )
 
 
 def _linked_snapshots(tills: TillExports) -> DataFrame:

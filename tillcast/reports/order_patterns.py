@@ -4,8 +4,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.clock import (
+    HOURS_PER_DAY,
     SECONDS_PER_HOUR,
     TRADING_HOURS,
+    day_of,
     from_hour_number,
     hour_number,
     in_trading_hours,
@@ -13,8 +15,8 @@ from tillcast.functions.clock import (
     on_the_hour,
     seconds,
 )
-from tillcast.functions.exact import from_millionths, millionths
-from tillcast.functions.labels import or_no_label
+from tillcast.functions.exact import from_millionths, millionths, rounded_sum
+from tillcast.functions.labels import or_no_label, rain_category
 from tillcast.operators.joins import as_of_join
 from tillcast.operators.series import find_runs, with_spine
 from tillcast.transforms.analysis import with_area
@@ -68,6 +70,34 @@ def order_hour_profile(tills: TillExports) -> DataFrame:
     )
 
 
+def own_hours_rain(tills: TillExports, hourly: DataFrame) -> DataFrame:
+    """Each day's rain in the hours in which the site really sells, beside that in the standard trading hours.
+
+    A site's own hours are as many as the standard ones. They start at the `first_hour` that takes in the most
+    orders without passing midnight, the latest on a tie.
+    """
+    length = len(TRADING_HOURS)
+
+    def orders_from(first: int) -> Column:
+        inside = F.when(F.col("order_hour").between(first, first + length - 1), F.col("order_count"))
+        return F.struct(F.zeroifnull(F.sum(inside)).alias("orders"), F.lit(first).alias("first_hour"))
+
+    busiest = F.greatest(*map(orders_from, range(HOURS_PER_DAY - length + 1)))
+    openings = tills.current_summary(["order_hour"]).groupBy("site_id").agg(busiest["first_hour"].alias("first_hour"))
+    in_own_hours = (F.hour("ts") - F.col("first_hour")).between(0, length - 1)
+    return (
+        latest_readings(hourly)
+        .join(openings, "site_id")
+        .groupBy("site_id", day_of("ts").alias("local_date"), "first_hour")
+        .agg(
+            rounded_sum(F.when(in_own_hours, F.col("rain"))).alias("own_rain"),
+            rounded_sum(F.when(in_trading_hours("ts"), F.col("rain"))).alias("standard_rain"),
+        )
+        .withColumn("own_category", rain_category("own_rain", keep_nulls=True))
+        .withColumn("standard_category", rain_category("standard_rain", keep_nulls=True))
+    )
+
+
 def order_type_by_rain(tills: TillExports, hourly: DataFrame, max_age_hours: int = 2) -> DataFrame:
     """How dine-in, take-away and delivery share a site's orders when it is `wet`, `dry` or `unknown` outside."""
     moments = (

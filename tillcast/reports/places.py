@@ -1,5 +1,7 @@
 """Weather by place: what is usual in an area, and which shops are near enough to share it."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +34,7 @@ def weather_normals(hourly: DataFrame, sites: DataFrame) -> DataFrame:
 
 def weather_quartiles(weather: DataFrame, sites: DataFrame) -> DataFrame:
     """Approximate quartiles of each area's daily temperature and wet-day rain, to judge the category bounds."""
-    days = weather.select("site_id", "avg_temp", F.when(F.col("total_rain") > 0, F.col("total_rain")).alias("total_rain"))
+    days = weather.withColumn("total_rain", F.when(F.col("total_rain") > 0, F.col("total_rain")))
     quartiles = F.percentile_approx("value", [0.25, 0.5, 0.75], QUANTILE_ACCURACY)
     return (
         with_area(days, sites)
@@ -69,7 +71,8 @@ def forecast_zones(sites: DataFrame, radius_m: int = 5_000) -> DataFrame:
     Grid cells are so small that all sites in one are neighbours. A town then becomes a handful of cells
     however many shops it has, and only the links between cells remain to be found.
     """
-    side = radius_m / 1.74
+    # Just under the side whose diagonal is the radius. A neighbour is then at most two cells away on any axis.
+    side = 0.995 * radius_m / math.sqrt(3)
     placed = located_sites(sites).withColumns(position()).withColumn("cell", grid_cell(side))
     cells = placed.groupBy("cell").agg(
         F.min("site_id").alias("node"),

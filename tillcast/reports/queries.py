@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.reports import (
+    blind_spots,
     calendar_effects,
     export_audits,
     forecast_skill,
@@ -37,6 +38,16 @@ def weather_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather_audits.fill_temperature_gaps(read_table(spark, data_dir, "weather_hourly"))
 
 
+def analysis_blind_spots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each site's days the analysis view labels by default, month by month."""
+    return blind_spots.analysis_blind_spots(analysed_days(spark, data_dir))
+
+
+def calendar_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored calendar flags that the holiday list contradicts, and the revenue they mislabel."""
+    return blind_spots.calendar_drift(*read_tables(spark, data_dir, "calendar_days", "holidays", "revenue_daily"))
+
+
 def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each file load is offered, inserts, skips and rejects."""
     staged = read_tables(spark, data_dir, "calendar_staged", "calendar_days", "revenue_staged")
@@ -180,6 +191,11 @@ def order_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_patterns.order_hour_profile(till_exports(spark, data_dir))
 
 
+def own_hours_rain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's rain in the hours in which the site really sells, beside that in the standard hours."""
+    return order_patterns.own_hours_rain(till_exports(spark, data_dir), read_table(spark, data_dir, "weather_hourly"))
+
+
 def order_type_by_rain(spark: SparkSession, data_dir: str) -> DataFrame:
     """How rain at the moment of an order shifts dine-in, take-away and delivery."""
     hourly = read_table(spark, data_dir, "weather_hourly")

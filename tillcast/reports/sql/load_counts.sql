@@ -8,7 +8,8 @@ WITH loads AS (
     SELECT 'revenue_staged', count(*), (SELECT count(*) FROM standing_staged_revenue), count(*) FILTER (NOT accepted)
     FROM revenue_staged JOIN staged_revenue_validation USING (batch_id)
     UNION ALL
-    SELECT 'export_lines', count(*), (SELECT count(*) FROM current_orders), count(*) - (SELECT count(*) FROM parsed_orders)
+    SELECT 'export_lines', count(*), (SELECT count(*) FROM current_orders),
+           count(*) - (SELECT count(*) FROM parsed_orders)
     FROM export_lines
 )
 SELECT source_table, offered, inserted, offered - inserted - rejected AS skipped, rejected FROM loads

@@ -11,7 +11,8 @@ SELECT g.site_id, g.ts,
        CASE WHEN a.ts = g.ts THEN a.temperature WHEN b.ts - a.ts <= INTERVAL 6 HOUR
             THEN a.temperature + (b.temperature - a.temperature) * epoch(g.ts - a.ts) / epoch(b.ts - a.ts)
        END AS temperature,
-       CASE WHEN a.ts = g.ts THEN 'stored' WHEN b.ts - a.ts <= INTERVAL 6 HOUR THEN 'filled' ELSE 'missing' END AS origin
+       CASE WHEN a.ts = g.ts THEN 'stored' WHEN b.ts - a.ts <= INTERVAL 6 HOUR THEN 'filled' ELSE 'missing'
+       END AS origin
 FROM grid g
 ASOF LEFT JOIN known a ON a.site_id = g.site_id AND a.ts <= g.ts
 ASOF LEFT JOIN known b ON b.site_id = g.site_id AND b.ts >= g.ts

@@ -3,7 +3,7 @@
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast import schemas
@@ -63,31 +63,28 @@ def feed_freshness(sites: DataFrame, hourly: DataFrame, revenue: DataFrame, max_
 
 def weather_quality(hourly: DataFrame) -> DataFrame:
     """Missing hours and surplus, incomplete or impossible rows for every day from a site's first to its last."""
-    timed = hourly.where(F.col("ts").isNotNull())
-    incomplete = ~all_known(*schemas.MEASURES)
     impossible = reduce(or_, [~F.col(name).between(*bounds) for name, bounds in POSSIBLE.items()])
-    days = timed.groupBy("site_id", day_of("ts").alias("local_date")).agg(
-        F.count("*").alias("stored_rows"),
-        F.count_distinct("ts").alias("times"),
-        F.bit_or(F.expr("shiftleft(1, hour(ts))")).alias("hours_seen"),
-        F.count_if(incomplete).alias("null_rows"),
-        F.count_if(impossible).alias("impossible_rows"),
+    hours_seen = F.bit_or(F.expr("shiftleft(1, hour(ts))"))
+    trading_hours_seen = hours_seen.bitwiseAND(sum(1 << hour for hour in TRADING_HOURS))
+    # Each figure, and its value on a day without rows.
+    figures = {
+        "stored_rows": (F.count("*"), 0),
+        "surplus_rows": (F.count("*") - F.count_distinct("ts"), 0),
+        "missing_hours": (HOURS_PER_DAY - F.bit_count(hours_seen), HOURS_PER_DAY),
+        "missing_evening_hours": (len(TRADING_HOURS) - F.bit_count(trading_hours_seen), len(TRADING_HOURS)),
+        "null_rows": (F.count_if(~all_known(*schemas.MEASURES)), 0),
+        "impossible_rows": (F.count_if(impossible), 0),
+    }
+    next_stored = F.lead("stored_date").over(Window.partitionBy("site_id").orderBy("stored_date"))
+    days = (
+        hourly.where(all_known("ts"))
+        .groupBy("site_id", day_of("ts").alias("stored_date"))
+        .agg(*[figure.cast("long").alias(name) for name, (figure, _) in figures.items()])
+        .withColumn("until", F.coalesce(F.date_sub(next_stored, 1), "stored_date"))
     )
-    spans = timed.groupBy("site_id").agg(day_of(F.min("ts")).alias("first"), day_of(F.max("ts")).alias("last"))
-    trading_hours_seen = F.col("hours_seen").bitwiseAND(sum(1 << hour for hour in TRADING_HOURS))
-    return (
-        with_date_spine(spans, "first", "last", "local_date")
-        .join(days, SITE_DAY, "left")
-        .fillna(0)
-        .select(
-            *SITE_DAY,
-            "stored_rows",
-            (F.col("stored_rows") - F.col("times")).alias("surplus_rows"),
-            (HOURS_PER_DAY - F.bit_count("hours_seen")).cast("long").alias("missing_hours"),
-            (len(TRADING_HOURS) - F.bit_count(trading_hours_seen)).cast("long").alias("missing_evening_hours"),
-            "null_rows",
-            "impossible_rows",
-        )
+    has_rows = F.col("local_date") == F.col("stored_date")
+    return with_date_spine(days, "stored_date", "until", "local_date").select(
+        *SITE_DAY, *[F.when(has_rows, F.col(name)).otherwise(empty).alias(name) for name, (_, empty) in figures.items()]
     )
 
 
@@ -114,42 +111,46 @@ def fill_temperature_gaps(hourly: DataFrame, max_span_hours: int = 6) -> DataFra
     It is `stored`, or `filled` on the straight line between stored neighbours at most `max_span_hours` apart,
     or `missing`.
     """
-    full_hours = hourly.where(on_the_hour("ts"))
-    known = (
-        latest_readings(full_hours)
-        .where(F.col("temperature").isNotNull())
-        .select("site_id", hour_number("ts").alias("hour"), "temperature")
-    )
-    # Neighbours are sought within blocks of hours. The first hours of a block also visit the one before it.
-    hour, own_block = F.col("hour"), F.floor(F.col("hour") / _HOURS_PER_BLOCK)
-    visited = F.sequence(F.floor((hour - max_span_hours) / _HOURS_PER_BLOCK), own_block)
-    in_block = Window.partitionBy("site_id", "block").orderBy("hour")
-    bridged_span = F.when(F.col("span") <= max_span_hours, F.col("span")).otherwise(1)
-    on_the_line = F.col("temperature") + F.col("rise") * F.col("step") / F.col("span")
-    is_stored = F.col("step") == 0
-    values = (
-        known.withColumn("block", F.explode(visited))
-        .withColumns(
-            {
-                "span": F.lead("hour").over(in_block) - hour,
-                "rise": F.lead("temperature").over(in_block) - F.col("temperature"),
-            }
-        )
-        .where(F.col("block") == own_block)
-        .withColumn("step", F.explode(F.sequence(F.lit(0), bridged_span - 1)))
-        .select(
-            "site_id",
-            (hour + F.col("step")).alias("hour"),
-            F.when(is_stored, F.col("temperature")).otherwise(on_the_line).alias("temperature"),
-            F.when(is_stored, "stored").otherwise("filled").alias("origin"),
-        )
+    in_order = Window.partitionBy("site_id", "block").orderBy("hour", F.asc_nulls_last("first"))
+    stretches = _series_in_blocks(hourly.where(on_the_hour("ts")), max_span_hours).select(
+        "site_id",
+        F.max("first").over(in_order).alias("opened"),
+        F.col("hour").alias("from_hour"),
+        F.least(F.lead("hour").over(in_order) - 1, F.max("last").over(in_order)).alias("to_hour"),
+        F.last("known", ignorenulls=True).over(in_order).alias("before"),
+        F.lead("known").over(in_order).alias("after"),
     )
-    spans = full_hours.groupBy("site_id").agg(
-        hour_number(F.min("ts")).alias("first"), hour_number(F.max("ts")).alias("last")
+    span, step = F.col("after.hour") - F.col("before.hour"), F.col("hour") - F.col("before.hour")
+    start, rise = F.col("before.temperature"), F.col("after.temperature") - F.col("before.temperature")
+    return with_spine(stretches.where(all_known("opened")), "from_hour", "to_hour", "hour").select(
+        "site_id",
+        from_hour_number("hour").alias("ts"),
+        F.when(step == 0, start).when(span <= max_span_hours, start + rise * step / span).alias("temperature"),
+        F.when(step == 0, "stored").when(span <= max_span_hours, "filled").otherwise("missing").alias("origin"),
     )
-    return (
-        with_spine(spans, "first", "last", "hour")
-        .join(values, ["site_id", "hour"], "left")
-        .fillna({"origin": "missing"})
-        .select("site_id", from_hour_number("hour").alias("ts"), "temperature", "origin")
+
+
+def _series_in_blocks(full_hours: DataFrame, overlap: int) -> DataFrame:
+    """Cut each site's series into blocks that can be filled independently.
+
+    A block gets one opening row with the `first` and `last` hour it must yield, and the `known` temperatures
+    of its own hours and of `overlap` hours on either side.
+    """
+    hour = hour_number("ts")
+
+    def block_of(position: Column) -> Column:
+        return F.floor(position / _HOURS_PER_BLOCK)
+
+    blocks_in_reach = F.sequence(block_of(F.col("hour") - overlap), block_of(F.col("hour") + overlap))
+    known = (
+        latest_readings(full_hours)
+        .where(all_known("temperature"))
+        .select("site_id", hour.alias("hour"), "temperature")
+        .withColumn("block", F.explode(blocks_in_reach))
+        .select("site_id", "block", "hour", F.struct("hour", "temperature").alias("known"))
     )
+    spans = full_hours.groupBy("site_id").agg(F.min(hour).alias("first"), F.max(hour).alias("last"))
+    first = F.greatest("first", F.col("block") * _HOURS_PER_BLOCK)
+    last = F.least("last", (F.col("block") + 1) * _HOURS_PER_BLOCK - 1)
+    openings = with_spine(spans, block_of(F.col("first")), block_of(F.col("last")), "block")
+    return known.unionByName(openings.withColumns({"hour": first, "first": first, "last": last}), True)

@@ -8,11 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.columns import all_known
-from tillcast.functions.labels import DRY, or_no_label
+from tillcast.functions.labels import DRY, FACTORS, or_no_label
 from tillcast.transforms.analysis import reported
 from tillcast.transforms.weather import SITE_DAY
 
-FACTORS = ("day_type", "rain_category", "temp_category")
 DAILY_MEASURES = ("avg_temp", "avg_feels_like", "avg_humidity", "avg_wind", "total_rain", "avg_cloud")
 
 

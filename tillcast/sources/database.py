@@ -13,6 +13,8 @@ from tillcast.operators.evaluation import runs_locally
 
 URL_SETTING = "spark.tillcast.database.url"
 
+_ROWS_PER_CALL = 10_000
+
 
 @dataclass(frozen=True)
 class Database:
@@ -24,19 +26,17 @@ class Database:
 
     def replace_rows(self, table: str, rows: DataFrame) -> None:
         """Create the table if it is absent; otherwise empty it, which keeps its grants, indexes and views."""
-        writer = rows.repartition(self.connections).write.format("jdbc").mode("overwrite")
-        writer.options(truncate=True, batchsize=10_000).options(url=self.url, dbtable=table, **self.options).save()
+        options = {"url": self.url, "dbtable": table, "truncate": True, "batchsize": _ROWS_PER_CALL}
+        rows.repartition(self.connections).write.save(format="jdbc", mode="overwrite", **{**options, **self.options})
 
     def read(
         self, spark: SparkSession, table: str, split_by: str, first: date | None, last: date | None
     ) -> DataFrame:
         """All rows of the table. The dates only decide how the column `split_by` is shared among connections."""
-        reader = spark.read.format("jdbc").options(url=self.url, dbtable=table, preferTimestampNTZ=True, fetchsize=10_000)
+        options = {"url": self.url, "dbtable": table, "preferTimestampNTZ": True, "fetchsize": _ROWS_PER_CALL}
         if first != last:
-            reader = reader.options(
-                partitionColumn=split_by, lowerBound=str(first), upperBound=str(last), numPartitions=self.connections
-            )
-        return reader.options(**self.options).load()
+            options |= {"partitionColumn": split_by, "lowerBound": str(first), "upperBound": str(last)}
+        return spark.read.load(format="jdbc", numPartitions=self.connections, **{**options, **self.options})
 
 
 @contextmanager

@@ -7,6 +7,8 @@ An id that a file has no column for is taken from its path, as in `site_id=7/exp
 the site is `SINGLE_SITE` and the file's id is made from its time of writing and its name.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -73,14 +75,16 @@ def read_exports(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     return exports, lines.select("export_id", "line_no", "site_id", F.col("record").alias("line_text"))
 
 
-def read_csv(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
-    """The raw lines of a CSV folder, whether a job wrote it or it was delivered.
+def read_csv(spark: SparkSession, path: str, layout: Layout, periods: Collection[str] | None = None) -> DataFrame:
+    """The raw lines of a CSV folder: all of them if it was delivered, or those of `periods` if a job wrote it.
 
     Raises FileNotFoundError if there is nothing at `path`.
     """
     written = StoredTable(spark, path, layout)
     if written.exists:
-        return written.read()
+        if filesystem.holds_data(spark, path, changed_after=written.committed_at):
+            raise ValueError(f"{path} is written by a job; move the files delivered to it to a folder of their own.")
+        return written.read(periods)
     if not filesystem.holds_data(spark, path):
         raise FileNotFoundError(path)
     return _read_delivered_csv(spark, path, layout.schema)

@@ -1,6 +1,7 @@
 """The few file operations that tables need, on any file system that Spark can read. None deletes data."""
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -20,20 +21,25 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return filesystem.isFile(location)
 
 
+def _entries(spark: SparkSession, path: str) -> Iterator[tuple[str, int]]:
+    """The name and the time of last change of everything directly inside `path`; nothing if it is missing."""
+    filesystem, location = _locate(spark, path)
+    if filesystem.exists(location):
+        for status in filesystem.listStatus(location):
+            yield status.getPath().getName(), status.getModificationTime()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside `folder`; none if it is missing."""
-    filesystem, location = _locate(spark, folder)
-    if not filesystem.exists(location):
-        return []
-    return [status.getPath().getName() for status in filesystem.listStatus(location)]
+    return [name for name, _ in _entries(spark, folder)]
 
 
-def holds_data(spark: SparkSession, path: str) -> bool:
+def last_change(spark: SparkSession, folder: str) -> int:
+    return max((changed_at for _, changed_at in _entries(spark, folder)), default=0)
+
+
+def holds_data(spark: SparkSession, path: str, changed_after: int = -1) -> bool:
     """Whether Spark's readers would find anything at `path`; they skip names that start with `_` or `.`."""
-    filesystem, location = _locate(spark, path)
-    if not filesystem.exists(location):
-        return False
-    return any(status.getPath().getName()[0] not in "_." for status in filesystem.listStatus(location))
+    return any(name[0] not in "_." and changed_at > changed_after for name, changed_at in _entries(spark, path))
 
 
 def read_text(spark: SparkSession, path: str) -> str:

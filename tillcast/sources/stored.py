@@ -84,7 +84,7 @@ class StoredTable:
     """One table as of the moment it was opened, plus the writes made through this object.
 
     A missing table is empty. A folder that already holds plain Parquet files starts out with their rows.
-    `marks` are small values that are committed together with rows, such as the last batch applied.
+    `marks` are small values that are committed together with rows, such as the number of the last load.
     """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout):
@@ -101,15 +101,23 @@ class StoredTable:
     def marks(self) -> Marks:
         return self._commit.marks
 
+    @property
+    def committed_at(self) -> int:
+        return filesystem.last_change(self.spark, self._commit_path(self.version))
+
+    def existing(self) -> "StoredTable":
+        """This table, for a caller to whom a missing one is an error."""
+        if not self.exists:
+            raise FileNotFoundError(self.path)
+        return self
+
     def companion(self, name: str, layout: Layout) -> "StoredTable":
         """A bookkeeping table kept inside this one's folder, so that the two are never separated."""
         return StoredTable(self.spark, f"{self.path}/_{name}", layout)
 
-    def periods_of(self, rows: DataFrame, dated_by: str | None = None) -> list[str]:
-        """The periods that `rows` fall in. Their number is bounded by the calendar, not by the data."""
-        if self.layout.period_by is None:
-            return [NO_PERIOD]
-        return sorted(row[0] for row in rows.select(self.layout.period(dated_by)).distinct().collect())
+    def periods_of(self, rows: DataFrame, dated_by: str | None = None) -> dict[str, int]:
+        """How many of `rows` fall in each period. The calendar bounds the number of periods, not the data."""
+        return dict(rows.groupBy(self.layout.period(dated_by)).count().collect())
 
     def periods_from(self, first: str) -> list[str]:
         """The written periods from `first` on."""
@@ -194,7 +202,7 @@ class StoredTable:
         layout = self.layout
         folder = f"_data/{self.version + 1}-{uuid.uuid4().hex[:12]}"
         typed = rows.select(*[F.col(f.name).cast(f.dataType) for f in layout.schema])
-        lane = F.pmod(F.hash(*(layout.order or typed.columns)), F.lit(LANES_PER_PERIOD))
+        lane = F.pmod(F.hash(*layout.schema.names), F.lit(LANES_PER_PERIOD))
         (
             typed.withColumns({"period": layout.period(), "lane": lane})
             # Rebalancing merges small lanes into one task and splits large ones over many.

@@ -30,7 +30,7 @@ def follow_daily_weather(spark: SparkSession, landing: str, table: str, pace: Pa
     kept beside the table, and the weeks that a batch touches are rolled up from those rows again.
     """
 
-    def write(daily: StoredTable, batch: DataFrame, _batch_id: int) -> None:
+    def write(daily: StoredTable, batch: DataFrame) -> None:
         hours = daily.companion("trading_hours", layouts.WEATHER_HOURLY)
         weeks = hours.periods_of(batch)
         hours.replace_periods(weeks, latest_readings(hours.read(weeks).unionByName(batch)))
@@ -58,8 +58,8 @@ def follow_revenue_analysis(
         .where("has_revenue")
     )
 
-    def write(analysis: StoredTable, batch: DataFrame, _batch_id: int) -> None:
-        calendar_days = StoredTable(spark, calendar, layouts.CALENDAR_DAYS).read()
+    def write(analysis: StoredTable, batch: DataFrame) -> None:
+        calendar_days = StoredTable(spark, calendar, layouts.CALENDAR_DAYS).existing().read()
         upsert(analysis, categorise_days(pinned(batch).join(calendar_days, "local_date", "left")), SITE_DAY)
 
     return maintain(days, table, REVENUE_ANALYSIS, write, pace, "update")

@@ -7,10 +7,10 @@ from tillcast import schemas
 from tillcast.functions.clock import from_hour_number, hour_number
 from tillcast.functions.exact import exact_sum
 from tillcast.functions.labels import MODERATE_UP_TO_MM, rain_category
-from tillcast.operators.evaluation import pinned, run_together
+from tillcast.operators.evaluation import pinned
 from tillcast.operators.merges import insert_if_absent, replace_days
 from tillcast.plans.quarantine import Quarantine
-from tillcast.plans.weather import load_forecasts
+from tillcast.plans.weather import load_payloads
 from tillcast.schemas import DATE, DOUBLE, LONG, TEXT, WALL_CLOCK, schema
 from tillcast.sources import layouts
 from tillcast.sources.lookups import read_weather_codes
@@ -34,17 +34,19 @@ FORECAST_CHANGES = Layout(
 
 
 def follow_forecasts(
-    spark: SparkSession, landing: str, table: str, quarantine: str, codes: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    landing: str,
+    table: str,
+    quarantine: str,
+    codes: str | None = None,
+    archive: str | None = None,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Fold forecasts into the hourly table as they land. A late old forecast never overwrites a newer one."""
 
-    def write(hourly: StoredTable, batch: DataFrame, _batch_id: int) -> None:
-        checked = pinned(forecasts.check_payloads(forecasts.each_fetch_once(batch)))
-        run_together(
-            spark,
-            lambda: load_forecasts(hourly, checked, read_weather_codes(spark, codes)),
-            lambda: Quarantine(spark, quarantine).add_failed_payloads(checked),
-        )
+    def write(hourly: StoredTable, batch: DataFrame) -> None:
+        lookup = read_weather_codes(spark, codes)
+        load_payloads(hourly, forecasts.each_fetch_once(batch), lookup, archive, Quarantine(spark, quarantine))
 
     payloads = watch(spark, landing, schemas.FORECAST_PAYLOADS, pace)
     return maintain(payloads, table, layouts.WEATHER_HOURLY, write, pace)
@@ -66,7 +68,7 @@ def rain_alerts(checked: DataFrame, window_hours: int = 3, above_mm: float = MOD
 def follow_rain_alerts(spark: SparkSession, landing: str, table: str, pace: Pace = Pace()) -> DataFrame:
     """Append an alert, exactly once, whenever a landing forecast holds heavy rain within three hours."""
 
-    def write(alerts: StoredTable, batch: DataFrame, _batch_id: int) -> None:
+    def write(alerts: StoredTable, batch: DataFrame) -> None:
         raised = rain_alerts(forecasts.check_payloads(forecasts.each_fetch_once(batch)))
         insert_if_absent(alerts, pinned(raised), ["fetch_id"])
 
@@ -88,9 +90,9 @@ def follow_forecast_changes(spark: SparkSession, landing: str, table: str, pace:
         .agg(F.array(*slots).alias("rain_by_lead"))
     )
 
-    def write(changes: StoredTable, batch: DataFrame, _batch_id: int) -> None:
+    def write(changes: StoredTable, batch: DataFrame) -> None:
         touched = pinned(batch)
-        replace_days(changes, touched, _category_changes(touched))
+        replace_days(changes, _category_changes(touched), touched)
 
     return maintain(days, table, FORECAST_CHANGES, write, pace, "update")
 

@@ -10,6 +10,7 @@ from tillcast.functions.clock import DEFAULT_TIME_ZONE, day_of, in_trading_hours
 from tillcast.functions.exact import from_millionths, millionths
 from tillcast.functions.text import finite, parse_minute
 from tillcast.operators.evaluation import with_columns_once
+from tillcast.operators.joins import broadcast_if_small
 from tillcast.operators.ranking import keep_last
 from tillcast.operators.series import with_date_spine
 
@@ -153,7 +154,7 @@ def _own_columns(checked: DataFrame) -> list[str]:
 
 def decode_weather_codes(hours: DataFrame, codes: DataFrame) -> DataFrame:
     """Replace `weather_code` by its condition and description."""
-    labelled = hours.join(codes, "weather_code", "left").drop("weather_code")
+    labelled = hours.join(broadcast_if_small(codes), "weather_code", "left").drop("weather_code")
     return labelled.fillna({"weather_condition": UNKNOWN_CONDITION, "weather_description": UNKNOWN_DESCRIPTION})
 
 
@@ -174,9 +175,8 @@ def forecast_day_rain(checked: DataFrame) -> DataFrame:
         return F.when(in_trading_hours(ts), F.struct(day_of(ts).alias("day"), millionths(rain).alias("rain")))
 
     known = F.filter(F.transform(_last_positions(), trading_hour), lambda hour: hour["rain"].isNotNull())
-    total = F.aggregate(
-        F.filter("_wet", lambda hour: hour["day"] == F.col("local_date")), F.lit(0.0), lambda mm, hour: mm + hour["rain"]
-    )
+    on_the_date = F.filter("_wet", lambda hour: hour["day"] == F.col("local_date"))
+    total = F.aggregate(on_the_date, F.lit(0.0), lambda so_far, hour: so_far + hour["rain"])
     forecasts = with_columns_once(
         with_columns_once(checked.where(is_ok()), _known=known),
         _days=F.array_distinct("_known.day"),

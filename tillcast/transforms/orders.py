@@ -82,7 +82,7 @@ class TillExports:
 
     @cached_property
     def _few_exports(self) -> bool:
-        return fits_broadcast(self.exports)
+        return fits_broadcast(self.exports.count())
 
     def headers(self) -> DataFrame:
         return export_headers(self.exports)
