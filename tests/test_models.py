@@ -191,6 +191,14 @@ def test_conditions_are_inferred_on_held_out_days(spark, medium_data):
     assert fit.report["test_accuracy"] == pytest.approx(right.groupby(test.weather_condition).mean().to_dict())
 
 
+def test_held_out_labels_do_not_influence_the_inferred_conditions(spark, medium_data):
+    hourly = read_table(spark, medium_data, "weather_hourly")
+    scrambled = F.when(F.dayofmonth("ts") % 5 == 0, F.sha1(F.col("ts").cast("string")))
+    other = hourly.withColumn("weather_condition", F.coalesce(scrambled, "weather_condition")).repartition(3)
+    shown = ("site_id", "ts", "predicted_condition")
+    assert_same_rows(*[weather_models.infer_conditions(rows).rows.select(*shown) for rows in (hourly, other)])
+
+
 def test_corrected_temperatures_are_nearer_to_the_final_ones(spark, medium_data):
     rows = queries.forecast_bias_correction(spark, medium_data).toPandas()
     runs = sql_frame(medium_data, "forecast_runs").dropna(subset="temperature")
@@ -209,6 +217,13 @@ def assert_tight_groups(points, groups, share_left):
     assert (own <= distances.min(axis=1)).mean() >= 0.95
 
 
+@pytest.mark.parametrize("values", [[], [1.0], [1.0, 1.0, 1.0, 1.0, 9.0]])
+def test_fewer_distinct_points_than_groups(spark, values):
+    points = frame(spark, "point array<double>", [([value, 0.0],) for value in values])
+    grouped = clusters.with_clusters(points, "point", "group", 4).collect()
+    assert (len(grouped), len({row.group for row in grouped})) == (len(values), len(set(values)))
+
+
 def test_weather_regimes_are_tight(spark, medium_data):
     fit = clusters.weather_regimes(weather_days(spark, medium_data), read_table(spark, medium_data, "revenue_daily"))
     complete = sql_frame(medium_data, "daily_weather").dropna(subset=clusters.REGIME_MEASURES)

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.building import body, day, moment, reading, response, write_file, write_text
+from tests.building import body, day, moment, reading, response, table, write_file, write_text
 from tests.comparing import assert_same_rows
 from tests.conditions import stopped_at
 from tillcast.plans import weather
@@ -69,6 +69,23 @@ def test_a_stopped_refresh_is_completed_by_running_it_again(spark, places, stop)
     assert_same_rows(quarantine.read("archive_lines").select("line_no", "ts_text"), [(2, "junk")])
 
 
+def test_a_day_rolled_up_by_hand(spark):
+    hours = {
+        "temperature": [31.0, 29.9, 27.5, 27.2, 26.0, 26.2, 25.9, 25.3, 24.9, 24.4],
+        "feels_like": [36.7, 34.4, 31.8, 31.6, 29.9, 31.4, 31.0, 30.1, 29.5, 29.2],
+        "humidity": [60, 65, 77, 78, 85, 86, 88, 90, 91, 94],
+        "wind": [5.7, 9.4, 8.0, 7.9, 12.4, 5.3, 6.2, 7.2, 7.2, 5.3],
+        "rain": [0.2, 0.3] + [0.0] * 8,
+        "cloud": [45, 71, 66, 57, 80, 98, 91, 97, 90, 82],
+        "weather_condition": ["Drizzle"] * 2 + ["Clouds"] * 8,
+        "weather_description": ["Gerimis Ringan"] * 2 + ["Berawan"] * 2 + ["Mendung"] * 6,
+    }
+    rows = [reading(n, f"2026-04-01T{14 + n}:00", **{name: hours[name][n] for name in hours}) for n in range(10)]
+    assert daily_weather(table(spark, "weather_hourly", rows)).collect() == [
+        (1, day("2026-04-01"), 26.83, 31.56, 81.4, 7.46, 0.5, 77.7, "Clouds", "Mendung")
+    ]
+
+
 def test_a_missing_table_and_archive_count_as_empty(spark, places, tmp_path):
     places |= {"archive": str(tmp_path / "new_archive"), "table": str(tmp_path / "new_table")}
     rows = weather.refresh_weather(spark, **places).rows

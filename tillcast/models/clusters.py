@@ -18,13 +18,20 @@ REGIME_MEASURES = ("avg_temp", "avg_humidity", "avg_wind", "total_rain", "avg_cl
 
 
 def with_clusters(rows: DataFrame, point: str, name: str, groups: int, starts: int = 4) -> DataFrame:
-    """Number each row's group of near `point`s. K-means can get stuck, so the best of several starts is kept."""
+    """Number each row's group of near `point`s, in order of the groups' centres.
+
+    K-means can get stuck, so the best of several starts is kept.
+    """
     if rows.isEmpty():
         return rows.withColumn(name, F.lit(0))
     vectors = rows.withColumn("features", array_to_vector(point))
-    fits = [partial(KMeans(k=groups, seed=seed, maxIter=40, predictionCol=name).fit, vectors) for seed in range(starts)]
+    # The default solver fails when there are fewer distinct points than groups.
+    k_means = partial(KMeans, k=groups, maxIter=40, solver="row", predictionCol=name)
+    fits = [partial(k_means(seed=seed).fit, vectors) for seed in range(starts)]
     best = min(run_together(rows.sparkSession, *fits), key=lambda model: model.summary.trainingCost)
-    return best.transform(vectors).drop("features")
+    centres = [tuple(centre) for centre in best.clusterCenters()]
+    numbers = F.lit([sorted(centres).index(centre) for centre in centres])
+    return best.transform(vectors).withColumn(name, F.get(numbers, F.col(name))).drop("features")
 
 
 def weather_regimes(weather: DataFrame, revenue: DataFrame, regimes: int = 4) -> Fit:

@@ -17,6 +17,7 @@ from tillcast.transforms.weather import latest_readings
 MAX_CONDITIONS = 64
 # Below every real measure, so that one split of the tree sets missing values apart.
 _MISSING = -1000.0
+_HOURS_PER_TASK, _LEAST_TASKS = 1_000_000, 8
 # A site's own drift is taken at half strength when it rests on this many pairs, about three forecast days.
 _PRIOR_PAIRS = 72
 
@@ -37,22 +38,9 @@ def infer_conditions(hourly: DataFrame) -> Fit:
             "weather_condition",
             F.array(*[F.coalesce(name, F.lit(_MISSING)) for name in schemas.MEASURES]).alias("measures"),
         )
-    ).withColumn("features", array_to_vector("measures"))
-    training, asked = hours.where("is_training"), hours.where(~F.col("is_training"))
-
-    frequent = training.groupBy("weather_condition").count().orderBy(F.desc("count"), "weather_condition")
-    names = [row.weather_condition for row in frequent.take(MAX_CONDITIONS)]
-    conditions = F.lit(names or [UNKNOWN_CONDITION])
-    if len(names) > 1:
-        label = (F.array_position(conditions, F.col("weather_condition")) - 1).cast("double")
-        classes = {"ml_attr": {"type": "nominal", "num_vals": len(names)}}
-        examples = training.select("features", label.alias("label", metadata=classes)).where(F.col("label") >= 0)
-        tree = DecisionTreeClassifier(maxDepth=7, maxBins=128, seed=0, rawPredictionCol="", probabilityCol="")
-        asked = tree.fit(examples).transform(asked)
-    else:
-        asked = asked.withColumn("prediction", F.lit(0))
-    predicted = F.get(conditions, F.col("prediction").cast("int")).alias("predicted_condition")
-    rows = asked.select("site_id", "ts", "is_test", "weather_condition", predicted)
+    )
+    asked = _with_predicted_condition(hours.where(~F.col("is_training")), hours.where("is_training"))
+    rows = asked.select("site_id", "ts", "is_test", "weather_condition", "predicted_condition")
 
     is_right = (F.col("predicted_condition") == F.col("weather_condition")).cast("int")
     scores = rows.where("is_test").groupBy("weather_condition").agg(F.avg(is_right), F.count("*").alias("hours"))
@@ -60,6 +48,24 @@ def infer_conditions(hourly: DataFrame) -> Fit:
     return reported_fit("condition labels", rows, test_accuracy=accuracy)
 
 
+def _with_predicted_condition(asked: DataFrame, training: DataFrame) -> DataFrame:
+    by_frequency = training.groupBy("weather_condition").count().orderBy(F.desc("count"), "weather_condition")
+    counts = dict(by_frequency.take(MAX_CONDITIONS))
+    if len(counts) < 2:
+        return asked.withColumn("predicted_condition", F.lit(next(iter(counts), UNKNOWN_CONDITION)))
+
+    conditions, features = F.lit(list(counts)), array_to_vector("measures").alias("features")
+    label = (F.array_position(conditions, F.col("weather_condition")) - 1).cast("double")
+    classes = {"ml_attr": {"type": "nominal", "num_vals": len(counts)}}
+    # The tree draws its candidate splits by row position, so a fixed layout makes every run learn the same tree.
+    tasks = max(_LEAST_TASKS, sum(counts.values()) // _HOURS_PER_TASK)
+    examples = training.where(label >= 0).repartition(tasks, "site_id", "ts").sortWithinPartitions("site_id", "ts")
+    tree = DecisionTreeClassifier(maxDepth=7, maxBins=128, seed=0, rawPredictionCol="", probabilityCol="")
+    learned = tree.fit(pinned(examples.select(features, label.alias("label", metadata=classes))))
+    predicted = F.get(conditions, F.col("prediction").cast("int"))
+    return learned.transform(asked.select("*", features)).withColumn("predicted_condition", predicted)
+
+
 def correct_temperature_bias(payloads: DataFrame, test_days: int = 3) -> Fit:
     """Learn each site's temperature drift per day of lead, and correct the forecasts of the last `test_days`.
 

@@ -42,7 +42,8 @@ def join_lines_to_files(lines: DataFrame, files: DataFrame, key: str, broadcast:
     else:
         lines = lines.withColumn("_slice", slice_no)
         files = files.join(lines.select(key, "_slice").distinct(), key)
-    return lines.join(files, [key, "_slice"]).drop("_slice")
+    # Spark's size estimates ignore the repeating of rows, and could lead it to broadcast them after all.
+    return lines.join(files.hint("merge"), [key, "_slice"]).drop("_slice")
 
 
 def as_of_join(

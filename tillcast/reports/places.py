@@ -94,16 +94,18 @@ def forecast_zones(sites: DataFrame, radius_m: int = 5_000) -> DataFrame:
 
 def _cell_links(placed: DataFrame, cells: DataFrame, radius_m: int) -> DataFrame:
     """The pairs of cells (`a`, `b`) in which some site of one has a neighbour in the other."""
-    around = cells.select(F.col("node").alias("a"), F.col("cell").alias("centre"))
+    nodes = cells.select("cell", "node")
+    around = nodes.select(F.col("node").alias("a"), "cell.*")
     for axis in AXES:
-        around = around.withColumn(axis, F.explode(F.sequence(F.col("centre")[axis] - 2, F.col("centre")[axis] + 2)))
+        around = around.withColumn(axis, F.explode(F.sequence(F.col(axis) - 2, F.col(axis) + 2)))
+    # Spark's size estimate ignores that each cell became 125 rows, and could lead it to broadcast them.
     adjacent = (
         around.select("a", F.struct(*AXES).alias("cell"))
-        .join(cells.select("cell", F.col("node").alias("b")), "cell")
+        .join(nodes.withColumnRenamed("node", "b").hint("shuffle_hash"), "cell")
         .where(F.col("a") < F.col("b"))
         .select("a", "b")
     )
-    spots = placed.groupBy("cell", *AXES).agg(F.min("site_id").alias("id")).join(cells.select("cell", "node"), "cell")
+    spots = placed.groupBy("cell", *AXES).agg(F.min("site_id").alias("id")).join(nodes, "cell")
     seekers = spots.withColumnRenamed("node", "a").join(adjacent, "a").withColumn("seeker_id", F.struct("a", "id"))
     found = nearest_within(seekers, spots.withColumnsRenamed({"node": "b", "id": "target_id"}), ["b"], radius_m)
     return found.select("seeker_id.a", "b")

@@ -11,7 +11,6 @@ from tillcast.functions.exact import from_millionths, millionths
 from tillcast.functions.text import finite, parse_minute
 from tillcast.operators.evaluation import with_columns_once
 from tillcast.operators.joins import broadcast_if_small
-from tillcast.operators.ranking import keep_last
 from tillcast.operators.series import with_date_spine
 
 # A forecast covers its run date and this many days after it.
@@ -75,11 +74,10 @@ def check_payloads(payloads: DataFrame, keep_bodies: bool = False) -> DataFrame:
     The outcome is `ok` or the first fault found: `http_error`, `bad_json`, `missing_array`, `unequal_lengths`
     or `bad_time`. Unless `keep_bodies` is set, only a failed response keeps its `payload`.
     """
-    parsed = with_columns_once(payloads, _envelope=_parse_envelope(F.col("payload")))
     bodies = F.col("_envelope.bodies")
     is_object = F.col("_envelope.complete") & (F.size(bodies) == 1) & F.get(bodies, 0).isNotNull()
     hourly = F.get(bodies, 0)["hourly"]
-    timed = parsed.withColumns({"hourly": hourly, "times": F.transform(hourly["time"], parse_minute)})
+    timed = _with_envelope(payloads).withColumns({"hourly": hourly, "times": F.transform(hourly["time"], parse_minute)})
 
     lengths = [F.zeroifnull(F.array_size(F.col("hourly")[name])) for name in ("time", *VARIABLES)]
     outcome = (
@@ -96,17 +94,17 @@ def check_payloads(payloads: DataFrame, keep_bodies: bool = False) -> DataFrame:
     return checked if keep_bodies else checked.withColumn("payload", F.when(~is_ok(), F.col("payload")))
 
 
-def _parse_envelope(payload: Column) -> Column:
-    """Parse a body inside a JSON envelope, which only closes properly around complete JSON.
+def _with_envelope(payloads: DataFrame) -> DataFrame:
+    """Parse each body inside a JSON envelope, which only closes properly around complete JSON.
 
     Spark's parsers stop after the first value and would overlook whatever follows it. The fast typed parser
     also cannot tell broken JSON from a value of the wrong kind, so the few bodies it objects to are parsed
     again as a variant.
     """
-    envelope = F.concat(F.lit('{"bodies":['), payload, F.lit('],"complete":true}'))
-    typed = F.from_json(envelope, _ENVELOPE, _STRICT_JSON)
-    lenient = F.try_variant_get(F.try_parse_json(envelope), "$", _ENVELOPE)
-    return F.transform(F.array(typed), lambda t: F.when(t["irregular"].isNull(), t).otherwise(lenient))[0]
+    text = F.concat(F.lit('{"bodies":['), "payload", F.lit('],"complete":true}'))
+    typed = with_columns_once(payloads, _envelope=F.from_json(text, _ENVELOPE, _STRICT_JSON))
+    lenient = F.try_variant_get(F.try_parse_json(text), "$", _ENVELOPE)
+    return typed.withColumn("_envelope", F.when(F.isnull("_envelope.irregular"), F.col("_envelope")).otherwise(lenient))
 
 
 def is_ok() -> Column:
@@ -192,8 +190,11 @@ def forecasts_against_final(checked: DataFrame, measures: tuple[str, ...] = sche
 
     A run's last fetch counts. That leaves at most one row per day of lead, so an hour's group is tiny.
     """
-    hours = flatten_hours(checked).select("site_id", "run_date", "ts", "fetch_id", "position", *measures)
-    runs = keep_last(hours, ["site_id", "ts", "run_date"], ["fetch_id", "position"])
+    runs = (
+        flatten_hours(checked, keep_repeats=False)
+        .groupBy("site_id", "ts", "run_date")
+        .agg(*[F.max_by(name, "fetch_id").alias(name) for name in measures])
+    )
     lead = F.datediff(day_of("ts"), "run_date")
     same_hour = Window.partitionBy("site_id", "ts")
     finals = [F.max(F.when(lead == 0, F.col(name))).over(same_hour).alias(f"final_{name}") for name in measures]

@@ -81,8 +81,8 @@ class TillExports:
     date_formats: Sequence[str] = ()
 
     @cached_property
-    def _few_exports(self) -> bool:
-        return fits_broadcast(self.exports.count())
+    def export_count(self) -> int:
+        return self.exports.count()
 
     def headers(self) -> DataFrame:
         return export_headers(self.exports)
@@ -109,7 +109,7 @@ class TillExports:
         )
         if only is not None:
             layouts = layouts.join(only, "export_id")
-        lines = join_lines_to_files(self.lines.drop("site_id"), layouts, "export_id", self._few_exports)
+        lines = join_lines_to_files(self.lines.drop("site_id"), layouts, "export_id", fits_broadcast(self.export_count))
         fields = ("_date", "_amount", "_number", "_type")
         texts = lines.withColumns({name: field_at("line_text", name) for name in fields})
         dated = with_columns_once(texts, ordered_at=parse_timestamp("_date", self.date_formats))
