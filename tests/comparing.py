@@ -53,7 +53,9 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame
     assert len(found) == len(wanted), f"found {len(found)} rows, expected {len(wanted)}"
 
 
-def assert_matches_sql(actual: DataFrame, folder: str | Path, name: str) -> None:
+def assert_matches_sql(actual: DataFrame, folder: str | Path, name: str) -> int:
+    """Returns how many rows were compared."""
     columns, rows = run_sql(folder, name)
     assert actual.columns == columns
     assert_same_rows(actual, rows)
+    return len(rows)

@@ -111,7 +111,7 @@ def forecast_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_fetch_live(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each site's request to the live service ends today. Without a network, all of them fail."""
+    """How each site's request to the live service ends today. Without a network, none is fetched."""
     run, service = Rehearsal(spark, data_dir), LiveService(retry_delay_seconds=RETRY_DELAY_SECONDS)
     return fetching.fetch_forecasts(spark, run.given("sites"), run.new("landing"), date.today(), source=service)
 
