@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillcast.sources.lookups import small_frame
+from tillcast.sources.literals import small_frame
 from tillcast.sources.tables import LAYOUTS
 from tillcast.transforms.forecasts import VARIABLES
 

@@ -1,5 +1,6 @@
 import os
 from collections.abc import Iterator
+from contextlib import chdir
 from pathlib import Path
 
 import pytest
@@ -7,24 +8,24 @@ from pyspark.sql import SparkSession
 
 from tillcast.session import build_session
 
+TEST_SETTINGS = {
+    "spark.driver.memory": "6g",
+    # Tiny tables are done before the optimising compiler would pay off.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.log.level": "ERROR",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.ui.showConsoleProgress": "false",
+    # Sydney skips 02:00 on 2025-10-05, within the data, which exposes any detour through the zone.
+    "spark.sql.session.timeZone": "Australia/Sydney",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    session = build_session(
-        "local[*]",
-        {
-            "spark.driver.memory": "6g",
-            # Tiny tables are done before the optimising compiler would pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-            "spark.log.level": "ERROR",
-            "spark.sql.artifact.isolation.enabled": "false",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            "spark.ui.showConsoleProgress": "false",
-            # Sydney skips 02:00 on 2025-10-05, within the data, which exposes any detour through the zone.
-            "spark.sql.session.timeZone": "Australia/Sydney",
-        },
-    )
+    # Started in an empty folder, Python workers cannot import the package, just as on a cluster.
+    with chdir(tmp_path_factory.mktemp("session")):
+        session = build_session("local[*]", TEST_SETTINGS)
     yield session
     session.stop()
 

@@ -18,7 +18,7 @@ from tillcast.functions.labels import FACTORS
 from tillcast.models.fit import Fit, reported_fit
 from tillcast.operators.evaluation import cached
 from tillcast.schemas import DOUBLE, LONG, TEXT, schema
-from tillcast.sources.lookups import small_frame
+from tillcast.sources.literals import small_frame
 from tillcast.transforms.analysis import trading
 
 MULTIPLIERS = schema(factor=TEXT, label=TEXT, site_days=LONG, multiplier=DOUBLE)

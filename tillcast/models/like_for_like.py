@@ -15,7 +15,7 @@ from tillcast.models.fit import Fit, reported_fit
 from tillcast.operators.components import with_components
 from tillcast.operators.evaluation import cached, run_together
 from tillcast.schemas import DATE, DOUBLE, LONG, schema
-from tillcast.sources.lookups import small_frame
+from tillcast.sources.literals import small_frame
 from tillcast.transforms.analysis import trading
 
 INDEX = schema(local_date=DATE, site_count=LONG, revenue_index=DOUBLE)

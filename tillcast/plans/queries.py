@@ -10,38 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast import schemas
-from tillcast.operators.evaluation import new_work_folder
 from tillcast.plans import calendar, fetching, revenue, weather
 from tillcast.plans.daily_run import run_daily
 from tillcast.plans.publishing import publish_tables
 from tillcast.plans.quarantine import Quarantine
+from tillcast.plans.rehearsal import Rehearsal
 from tillcast.sources.database import session_database
 from tillcast.sources.forecast_service import LiveService, RecordedService
-from tillcast.sources.tables import copy_table, read_table, read_tables, table_path
+from tillcast.sources.tables import read_table, read_tables
 
 # Somebody is waiting for a rehearsal, so it retries sooner than a scheduled job does.
 RETRY_DELAY_SECONDS = 1
 
 
-class Rehearsal:
-    """The locations of one rehearsal."""
-
-    def __init__(self, spark: SparkSession, data_dir: str):
-        self.spark, self.data_dir, self.folder = spark, data_dir, new_work_folder(spark)
-        self.quarantine = self.new("quarantine")
-
-    def given(self, name: str) -> str:
-        """A table of the data folder, to be read only."""
-        return table_path(self.spark, self.data_dir, name)
-
-    def copy(self, name: str) -> str:
-        """A copy of a table of the data folder, for the job to change."""
-        return copy_table(self.spark, self.data_dir, name, self.folder)
-
-    def new(self, name: str) -> str:
-        return f"{self.folder}/{name}"
-
-
 def weather_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly table after the daily weather job has loaded every landed forecast."""
     run = Rehearsal(spark, data_dir)

@@ -17,17 +17,13 @@ from tillcast.functions.clock import (
 )
 from tillcast.functions.exact import from_millionths, millionths, rounded_sum
 from tillcast.functions.labels import or_no_label, rain_category
+from tillcast.functions.sketches import distinct_sketch, quantiles
 from tillcast.operators.joins import as_of_join
 from tillcast.operators.series import find_runs, with_spine
 from tillcast.transforms.analysis import with_area
-from tillcast.transforms.orders import SITE_MONTH, TillExports, order_totals
+from tillcast.transforms.orders import SITE_MONTH, SNAPSHOT_ORDER, TillExports, order_totals
 from tillcast.transforms.weather import latest_readings
 
-# A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 2000
-# A sketch with 2^14 registers has a standard error of 0.8 percent.
-SKETCH_BITS = 14
-
 _HOURS_PER_BLOCK = 1024
 
 
@@ -152,11 +148,8 @@ def rain_spell_orders(tills: TillExports, hourly: DataFrame, margin_hours: int =
 def order_amount_quantiles(tills: TillExports) -> DataFrame:
     """The approximate median, 90th and 99th percentile of paid orders per site and month."""
     paid = F.when(F.col("amount") > 0, F.col("amount"))
-    quantiles = F.percentile_approx(paid, [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
-    names = ("p50", "p90", "p99")
-    totals = [F.count(paid).alias("order_count"), *[quantiles[i].alias(name) for i, name in enumerate(names)]]
-    months = tills.current_summary(totals=totals)
-    return months.where(F.col("order_count") > 0).select(*SITE_MONTH, "order_count", *names)
+    months = tills.current_summary(totals=[F.count(paid).alias("order_count"), *quantiles(paid, 50, 90, 99)])
+    return months.where(F.col("order_count") > 0).drop(*SNAPSHOT_ORDER)
 
 
 def distinct_order_estimate(tills: TillExports, sites: DataFrame) -> DataFrame:
@@ -170,7 +163,7 @@ def distinct_order_estimate(tills: TillExports, sites: DataFrame) -> DataFrame:
         tills.orders()
         .where(F.col("order_no").isNotNull())
         .groupBy(SITE_MONTH)
-        .agg(F.count("*").alias("line_count"), F.hll_sketch_agg(order, SKETCH_BITS).alias("sketch"))
+        .agg(F.count("*").alias("line_count"), distinct_sketch(order).alias("sketch"))
     )
     return (
         with_area(per_site, sites)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.columns import all_known
 from tillcast.functions.geo import AXES, grid_cell, position
+from tillcast.functions.sketches import quantiles
 from tillcast.operators.components import with_components
 from tillcast.operators.evaluation import pinned
 from tillcast.operators.nearest import nearest_within
@@ -14,9 +15,6 @@ from tillcast.transforms.analysis import with_area
 from tillcast.transforms.forecasts import located_sites
 from tillcast.transforms.weather import SITE_DAY, latest_readings
 
-# A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 2000
-
 
 def weather_normals(hourly: DataFrame, sites: DataFrame) -> DataFrame:
     """Each area's usual temperature and chance of rain, by month and hour of day."""
@@ -35,16 +33,12 @@ def weather_normals(hourly: DataFrame, sites: DataFrame) -> DataFrame:
 def weather_quartiles(weather: DataFrame, sites: DataFrame) -> DataFrame:
     """Approximate quartiles of each area's daily temperature and wet-day rain, to judge the category bounds."""
     days = weather.withColumn("total_rain", F.when(F.col("total_rain") > 0, F.col("total_rain")))
-    quartiles = F.percentile_approx("value", [0.25, 0.5, 0.75], QUANTILE_ACCURACY)
     return (
         with_area(days, sites)
         .unpivot("area", ["avg_temp", "total_rain"], "measure", "value")
         .where(all_known("value"))
         .groupBy("area", "measure")
-        .agg(
-            F.count("*").alias("day_count"),
-            *[quartiles[index].alias(name) for index, name in enumerate(("p25", "p50", "p75"))],
-        )
+        .agg(F.count("*").alias("day_count"), *quantiles("value", 25, 50, 75))
     )
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.columns import all_known
 from tillcast.functions.labels import DRY, FACTORS, or_no_label
+from tillcast.operators.ranking import first_rows
 from tillcast.transforms.analysis import reported
 from tillcast.transforms.weather import SITE_DAY
 
@@ -102,15 +103,11 @@ def _correlation(x: str, y: str) -> Column:
 
 def top_revenue_days(analysis: DataFrame, count: int = 5) -> DataFrame:
     """Each site's `best` and `worst` days with the weather and calendar behind them; the earlier day wins a tie."""
-    site = Window.partitionBy("site_id")
-    ranks = {
-        "best": F.row_number().over(site.orderBy(F.desc("revenue"), "local_date")),
-        "worst": F.row_number().over(site.orderBy("revenue", "local_date")),
-    }
-    sides = F.array(*[F.struct(F.lit(side).alias("side"), F.col(side).alias("day_rank")) for side in ranks])
+    sides = reported(analysis).withColumn("side", F.explode(F.lit(["best", "worst"])))
+    most_extreme = [F.when(F.col("side") == "best", F.col("revenue")).desc(), "revenue", "local_date"]
     details = ("local_date", "revenue", "day_type", "day_note", "total_rain", "rain_category", "temp_category")
-    ranked = reported(analysis).withColumns(ranks).select("site_id", F.inline(sides), *details)
-    return ranked.where(F.col("day_rank") <= count)
+    ranked = first_rows(sides, ["site_id", "side"], most_extreme, count, "day_rank")
+    return ranked.select("site_id", "side", "day_rank", *details)
 
 
 def revenue_anomalies(analysis: DataFrame, threshold: float = 5, min_days: int = 10) -> DataFrame:

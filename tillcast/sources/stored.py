@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from tillcast.functions.clock import day_of
 from tillcast.sources import filesystem
+from tillcast.sources.literals import empty_frame
 
 # Headered CSV with standard quoting, in which any text survives unchanged.
 CSV_OPTIONS = {
@@ -76,10 +77,6 @@ class _Commit:
     replaced_in_base: list[str] = field(default_factory=list)
 
 
-def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
-    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)
-
-
 class StoredTable:
     """One table as of the moment it was opened, plus the writes made through this object.
 

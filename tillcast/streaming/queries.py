@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillcast.plans.queries import Rehearsal
+from tillcast.plans.rehearsal import Rehearsal
 from tillcast.streaming import days, forecasts, orders
 
 
