@@ -117,7 +117,8 @@ def scan_secrets(docs: DataFrame, models: MarkovModels, min_length: int = 16, mi
     matches = F.concat(*[_matches(text_or_empty(), rule, number) for number, rule in enumerate(rules)])
     # Only the matches are shuffled, never the text. Rows that are alike are located once.
     matched = docs.groupBy("doc_id", matches.alias("matches")).agg(F.count("*").alias("rows"))
-    located = _located(matched.select("doc_id", F.xxhash64("matches").alias("variant"), "rows", F.inline_outer("matches")))
+    keyed = matched.withColumn("variant", F.xxhash64("matches"))
+    located = _located(keyed.select("doc_id", "variant", "rows", F.inline_outer("matches")))
     by_rule = F.col("rule") < len(RULES)
     in_order = Window.partitionBy("doc_id", "variant").orderBy("start", "rule")
     covered_until = F.zeroifnull(F.max(F.when(by_rule & F.col("long_enough"), F.col("end"))).over(in_order))
