@@ -1,6 +1,7 @@
 """Small numpy building blocks for the work inside tasks."""
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 # The multipliers of the SplitMix64 finaliser, and 2**64 divided by the golden ratio.
@@ -62,6 +63,22 @@ def stable_order(keys: np.ndarray) -> np.ndarray:
     return packed & ((1 << bits) - 1)
 
 
+def distinct_places(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One place of each distinct value, and for every value the number of its distinct one. Needs no sort."""
+    codes, distinct = pd.factorize(values, size_hint=len(values) // 16)
+    places = np.empty(len(distinct), np.int64)
+    places[codes] = np.arange(len(values))
+    return places, codes
+
+
+def find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The place of each wanted value among the sorted `keys`, or -1."""
+    if not len(keys):
+        return np.full(len(wanted), -1)
+    places = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[places] == wanted, places, -1)
+
+
 def list_array(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets_of(sizes), pa.int32()), pa.array(values))
 

@@ -1,5 +1,7 @@
 """DataFrame steps that several corpus operators share. All of them stay inside the JVM."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from tillcast.operators.evaluation import pinned
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _FRACTION_BITS = 53
+_SALTED_GROUPS, _ROWS_PER_SALT, _MOST_SALTS = 2000, 128, 4096
 
 
 def text_or_empty(name: str = "text") -> Column:
@@ -53,3 +56,30 @@ def settled(rows: DataFrame) -> DataFrame:
         return pinned(rows.select("*"))
     finally:
         settings.set(_FREE_SHUFFLES, before)
+
+
+def join_to_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], identity: Sequence[str]) -> DataFrame:
+    """Inner join of rows to the one row of their group, whose column `count` tells how many rows it has.
+
+    The rows of the largest groups are salted by their `identity`, and the group's row is repeated for each salt.
+    Only the list of those groups, of fixed length, is broadcast; any other group holds under 1/2000 of the rows.
+    """
+    salts = F.least(F.ceil(F.col("count") / _ROWS_PER_SALT), F.lit(_MOST_SALTS))
+    large = groups.where(F.col("count") > _ROWS_PER_SALT).orderBy(F.desc("count"), *keys).limit(_SALTED_GROUPS)
+    salted = F.broadcast(large.select(*keys, salts.alias("_salts")))
+    own_salts = F.ifnull("_salts", F.lit(1))
+    left = rows.join(salted, list(keys), "left").withColumn("_salt", F.pmod(F.xxhash64(*identity), own_salts))
+    right = groups.join(salted, list(keys), "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), own_salts - 1)))
+    return left.drop("_salts").join(right.drop("_salts", "count").hint("shuffle_hash"), [*keys, "_salt"]).drop("_salt")
+
+
+def with_group_values(
+    rows: DataFrame, keys: Sequence[str], identity: Sequence[str], having: Column | None = None, **aggregates: Column
+) -> DataFrame:
+    """Give each row the `aggregates` of its group, as a window would, but without bringing a group to one task.
+
+    With `having`, which may also read the group's `count`, only the rows of groups that meet it are kept.
+    """
+    values = [value.alias(name) for name, value in aggregates.items()]
+    groups = rows.groupBy(*keys).agg(F.count("*").alias("count"), *values)
+    return join_to_groups(rows, settled(groups if having is None else groups.where(having)), keys, identity)

@@ -5,7 +5,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.llm import mixing, secret_scan, token_store
+from tillcast.llm import (
+    decontamination,
+    html_extraction,
+    html_labels,
+    language_id,
+    mixing,
+    near_duplicates,
+    nearest_neighbours,
+    repeated_passages,
+    secret_scan,
+    token_store,
+    toxicity,
+)
+from tillcast.llm.frames import settled
 from tillcast.operators.evaluation import new_work_folder
 
 RECIPE = mixing.Recipe(weights=(5, 2, 1), budget_share=1.5, max_epochs=2)
@@ -17,6 +30,31 @@ def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest among all embeddings, for each embedding whose id is divisible by 50."""
+    vectors = read_corpus_table(spark, folder, "embeddings")
+    index = settled(nearest_neighbours.build_index(vectors))
+    return nearest_neighbours.search_index(index, vectors.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near duplicates at a similarity of 0.85, and whether it is the one to keep."""
+    docs = read_corpus_table(spark, folder, "documents")
+    return near_duplicates.near_duplicate_groups(docs, near_duplicates.Similarity(0.85)).drop("text_hash")
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document lies in a repeated string of 400 bytes, with a digest of the rest."""
+    cleaned = repeated_passages.remove_repeats(read_corpus_table(spark, folder, "documents"), length=400)
+    return cleaned.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's secrets: counts and a digest of what the rules find, and the spans of rules and models."""
     docs = read_corpus_table(spark, folder, "documents")
@@ -44,6 +82,46 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "source", "copies")
 
 
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document holds a benchmark item, how many, and how much of the best covered one."""
+    docs, benchmark = (read_corpus_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return decontamination.flag_contaminated(docs, benchmark).select(
+        "doc_id",
+        "contaminated",
+        F.size("leaks").cast("long").alias("n_items"),
+        F.zeroifnull(F.array_max("leaks.covered")).alias("coverage"),
+        F.exists("leaks", lambda leak: leak.reparameterised).alias("reparameterised"),
+        F.array_join("leaks.item_id", ",").alias("items"),
+    )
+
+
+def toxicity_severity(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's expected severity and grade, on the scale of the labels' column `toxic`."""
+    docs, labels = (read_corpus_table(spark, folder, name) for name in ("documents", "labels"))
+    model = toxicity.train_severity(docs, labels.select("doc_id", F.col("toxic").alias("grade")))
+    graded = docs.select("doc_id", toxicity.severity_of(F.col("text"), model).alias("severity"))
+    is_toxic = F.col("severity.grade") > 0
+    return graded.select("doc_id", is_toxic.alias("toxic"), "severity.expected_severity", "severity.grade")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, by models that never saw the quarter of the documents marked `held_out`."""
+    docs = read_corpus_table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    language = language_id.language_of(F.col("text"), language_id.train_languages(docs.where(~held_out)))
+    return docs.select("doc_id", held_out.alias("held_out"), language.alias("found")).select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.cross_entropy", "found.rejected"
+    )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each page."""
+    pages = read_corpus_table(spark, folder, "pages")
+    model = html_extraction.train_extractor(html_labels.labelled_pages(pages))
+    text = F.array_join(html_extraction.main_blocks(F.col("html"), model), " ")
+    return pages.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+
+
 def token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents to a token store, and give each one's place and checksum as read back from it."""
     return stored_and_read_back(read_corpus_table(spark, folder, "documents"))

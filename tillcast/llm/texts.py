@@ -57,32 +57,48 @@ class Characters:
 
 
 class Words:
-    """The unbroken runs of the characters marked `inside`. A character marked `alone` is a word by itself.
+    """The unbroken runs of the characters marked `inside`, cut again before each character marked in `cuts`.
 
     `starts` and `sizes` count characters; `offsets` tells where each text's words begin among all words.
+    Hashes are taken over `spelling`, by default the characters themselves.
     """
 
-    def __init__(self, characters: Characters, inside: np.ndarray, alone: np.ndarray | None = None):
-        joins = inside if alone is None else inside & ~alone
+    def __init__(
+        self,
+        characters: Characters,
+        inside: np.ndarray,
+        cuts: np.ndarray | None = None,
+        spelling: np.ndarray | None = None,
+    ):
         opens = inside.copy()
-        opens[1:] &= ~(joins[1:] & joins[:-1])
+        opens[1:] &= ~inside[:-1] if cuts is None else ~inside[:-1] | cuts[1:]
         self.starts = np.flatnonzero(opens)
         self.offsets = np.searchsorted(self.starts, characters.offsets)
-        points = characters.points[inside]
+        points = (characters.points if spelling is None else spelling)[inside]
         self._firsts = np.flatnonzero(opens[inside])
         self.sizes = np.diff(self._firsts, append=len(points))
         places = np.arange(1, len(points) + 1) - np.repeat(self._firsts, self.sizes)
         self._sums = offsets_of(mix((points | places << 21).view(np.uint64)).view(np.int64)).view(np.uint64)
 
-    def hashes(self, longest: int | None = None) -> np.ndarray:
-        """A 64-bit hash of each word, or of its first `longest` characters."""
-        sizes = self.sizes if longest is None else np.minimum(self.sizes, longest)
-        return self._sums[self._firsts + sizes] - self._sums[self._firsts]
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each word."""
+        return self._sums[self._firsts + self.sizes] - self._sums[self._firsts]
 
+    def prefix_hashes(self, words: np.ndarray, length: int) -> np.ndarray:
+        """The hash of the first `length` characters of these words, which must not be shorter."""
+        return self._sums[self._firsts[words] + length] - self._sums[self._firsts[words]]
 
-def window_hashes(values: np.ndarray, longest: int) -> Iterator[np.ndarray]:
-    """For each length from 1 to `longest`, the hashes of all windows of that length, by where they start."""
-    hashes = np.full(len(values) + 1, GOLDEN)
-    for length in range(longest):
-        hashes = mix(hashes[:-1]) + values[length:]
-        yield hashes
+
+def around(marked: np.ndarray) -> np.ndarray:
+    """Cuts before and after each marked character."""
+    return marked | np.roll(marked, 1)
+
+
+def window_hashes(values: np.ndarray, length: int) -> np.ndarray:
+    """A polynomial hash of every `length` consecutive unsigned 64-bit values, by where they start."""
+    count = max(len(values) - length + 1, 0)
+    hashes = np.full(count, GOLDEN)
+    for place in range(length):
+        hashes += values[place : place + count]
+        hashes *= GOLDEN
+    return hashes
