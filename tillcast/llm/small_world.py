@@ -102,15 +102,15 @@ class Graph:
                 self._link_back(nodes, chosen, level)
 
     def _link_back(self, nodes: np.ndarray, chosen: np.ndarray, level: int) -> None:
-        """Offer each new node to the neighbours it chose; those with too many links choose again."""
+        """Offer each new node to the neighbours it chose that lack it; those with too many links choose again."""
         links = self.layer(level)
-        rows, places = np.nonzero(chosen >= 0)
+        rows, places = np.nonzero((chosen >= 0) & (links[chosen] != nodes[:, None, None]).all(axis=2))
         order = np.argsort(chosen[rows, places], kind="stable")
         targets, sources = chosen[rows, places][order], nodes[rows][order]
         firsts = np.flatnonzero(changes(targets))
         target_no = np.cumsum(changes(targets)) - 1
         turn = np.arange(len(targets)) - firsts[target_no]
-        offered = np.full((len(firsts), turn.max() + 1), -1)
+        offered = np.full((len(firsts), turn.max(initial=0) + 1), -1)
         offered[target_no, turn] = sources
         targets, room = targets[firsts], links.shape[1]
         merged = -np.sort(-np.hstack([links[targets], offered]), axis=1)
