@@ -72,6 +72,10 @@ class Block:
     linked: int
     element: Element
 
+    @property
+    def unlinked(self) -> int:
+        return max(len(self.text) - self.linked, 0)
+
     @property
     def container(self) -> Element:
         return self.element.parent or self.element
@@ -105,54 +109,52 @@ class Page:
         """The names of each block's features."""
         headline = self._headline()
         self._measure(headline)
+        self._unmark_wrappers()
         total = max(self._elements[0].characters, 1)
-        fullest = max(self._elements, key=lambda element: element.child_characters * (not self.is_furniture(element)))
-        has_article = any(block.element.in_article and not self.is_furniture(block.element) for block in self.blocks)
+        fullest = max(self._elements, key=lambda element: element.child_characters * (not element.furniture))
+        has_article = any(block.element.in_article and not block.element.furniture for block in self.blocks)
         described, after_headline = [], False
         for block in self.blocks:
             element, text = block.element, block.text
-            if self.is_furniture(element):
+            if element.furniture:
                 zone = "furniture"
             else:
                 zone = "article" if element.in_article else "outside" if has_article else "unmarked"
             place = "none" if not headline else "is" if block is headline else (after_headline, element.in_story)
-            described.append(
-                [
-                    *element.tags,
-                    f"tag={element.tag}",
-                    f"parent={block.container.tag}",
-                    f"{zone} marked={element.marked}",
-                    f"{zone} tag={element.tag}",
-                    f"{zone} headline={place} in_article={element.in_article}",
-                    f"{zone} words={(text.count(' ') + 1).bit_length()}",
-                    f"{zone} links={min(4 * block.linked // len(text), 3)}",
-                    f"{zone} sentence={text[-1] in '.!?。'}",
-                    f"{zone} share={4 * block.container.child_characters // total}",
-                    f"{zone} fullest={block.container is fullest}",
-                    f"{zone} copyright={'©' in text}",
-                ]
-            )
+            links, rights = f"links={min(4 * block.linked // len(text), 3)}", f"copyright={'©' in text}"
+            within_zone = [
+                *element.tags,
+                f"marked={element.marked}",
+                f"tag={element.tag}",
+                f"parent={block.container.tag}",
+                f"headline={place} in_article={element.in_article}",
+                f"words={(text.count(' ') + 1).bit_length()}",
+                f"share={4 * block.container.child_characters // total}",
+                f"fullest={block.container is fullest} in_story={element.in_story}",
+                links,
+                rights,
+            ]
+            described.append([zone, links, rights, *[f"{zone} {name}" for name in within_zone]])
             after_headline |= block is headline
         return described
 
-    def is_furniture(self, element: Element) -> bool:
-        """Whether it is marked so. A mark around the headline and most of the text is about the layout instead."""
-        mark = element.furniture
-        return bool(mark) and not (mark.holds_headline and 2 * mark.characters > self._elements[0].characters)
-
     def _headline(self) -> Block | None:
         headings = [block for block in self.blocks if block.element.tag in ("h1", "h2")]
         ranked = [block for block in headings if block.element.tag == "h1" or block.text in self.title]
-        return max(ranked, key=lambda block: (block.element.in_article, not block.element.furniture), default=None)
+        return max(
+            ranked,
+            key=lambda block: (block.element.in_article, not block.element.furniture, len(block.text) - block.linked),
+            default=None,
+        )
 
     def _measure(self, headline: Block | None) -> None:
         """Sum up unlinked text, and mark the story: the smallest element with the headline and a body of text."""
         for element in self._elements:
             element.characters = element.child_characters = 0
         for block in self.blocks:
-            plain = max(len(block.text) - block.linked, 0) * (block is not headline)
+            plain = block.unlinked * (block is not headline)
             block.element.characters += plain
-            block.container.child_characters += plain
+            block.container.child_characters += plain * (block.element.furniture is not block.element)
         for element in reversed(self._elements[1:]):
             element.parent.characters += element.characters
         element, story = headline and headline.element, None
@@ -164,6 +166,28 @@ class Page:
         for element in self._elements:
             element.in_story = element is story or bool(element.parent and element.parent.in_story)
 
+    def _unmark_wrappers(self) -> None:
+        """A mark such as `with-sidebar`, or a form around the whole page, describes the layout and not its content.
+
+        It is told by having more text of its own than stands outside all marks, and either the headline or the
+        greatest amount of text that is marked as an article.
+        """
+        own, in_article = Counter(), Counter()
+        for block in self.blocks:
+            own[block.element.furniture] += block.unlinked
+            in_article[block.element.furniture] += block.unlinked * block.element.in_article
+        richest = max(+in_article, key=in_article.get, default=None)
+        has_headline = self._elements[0].holds_headline
+        wrappers = {
+            mark
+            for mark in own
+            if mark and own[mark] > own[None] and mark.tag not in ("aside", "footer", "header", "nav")
+            if mark.holds_headline or mark is richest and not has_headline and not in_article[None]
+        }
+        for element in self._elements if wrappers else ():
+            if element.furniture in wrappers:
+                element.furniture = None
+
     def _add_text(self, text: str) -> None:
         self._pieces.append(_decoded(text))
         self._linked += len(self._pieces[-1].strip()) * self._in_link

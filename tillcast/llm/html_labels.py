@@ -53,21 +53,25 @@ class _Layout:
     """One random page around some paragraphs. Its parts are marked by tags, by names, or not at all."""
 
     def __init__(self, draw: random.Random, paragraphs: list[str]):
-        self.draw, self.main_blocks = draw, []
+        self.draw, self.main_blocks, self.naming = draw, [], 1.0
         self.style = draw.choice(["tags", "tags", "names", "names", "bare"])
         self.paragraphs = draw.choices(paragraphs, k=draw.randint(1, draw.choice([3, 8, _MOST_PARAGRAPHS])))
         self.vocabulary = " ".join(self.paragraphs).split()
 
     def page(self) -> str:
         title = self.words(3, 10)
-        main = self.article(title) + self.some(0.4, self.links, self.comments, self.form, self.teasers)
+        main = self.article(title)
+        # Inside an article, furniture without any mark could not be told from text; around it, some is left unmarked.
+        self.naming = 0.9
+        main += self.some(0.4, self.links, self.comments, self.form, self.teasers)
         if self.chance(0.4):
             main = self.marked_as_article("main", main)
         columns = [main, self.some(0.6, self.sidebar)]
         self.draw.shuffle(columns)
         middle = self.draw.choice(["{}", "<div>{}</div>", '<div class="with-sidebar">{}</div>']).format("".join(columns))
         if self.chance(0.1):
-            middle = "<table><tr><td>{}</td><td>{}</td></tr></table>".format(*columns)
+            last_row = f"<tr><td>&copy; {self.filler(1, 9)}</td></tr>" * self.chance(0.5)
+            middle = "<table><tr><td>{}</td><td>{}</td></tr>{}</table>".format(*columns, last_row)
         before = self.some(0.6, self.notice, self.header, self.menu, self.advert)
         body = before + middle + self.some(0.3, self.advert, self.comments, self.notice) + self.some(0.9, self.footer)
         body = self.draw.choice(["{}", "{}", "{}", "<div>{}</div>", "<div>{}</div>", "<form>{}</form>"]).format(body)
@@ -78,7 +82,7 @@ class _Layout:
         if self.style != "bare" and self.chance(0.25):
             headline = self.furniture("header", f'{headline}<p class="byline">{self.filler(2, 6)}</p>')
         inserts = [] if self.style == "bare" else [self.advert, self.links, self.form]
-        body = "".join(self.passage(text) + self.some(0.03, *inserts) for text in self.paragraphs)
+        body = "".join(self.passage(text) + self.some(0.06, *inserts) for text in self.paragraphs)
         if self.chance(0.3):
             body = self.marked_as_article(self.draw.choice(["div", "section"]), body)
         whole = headline + body + ("" if self.style == "bare" else self.some(0.1, self.footer, self.comments))
@@ -118,7 +122,7 @@ class _Layout:
         return self.furniture("aside", "".join(self.marked_as_article("article", card) for card in cards))
 
     def sidebar(self) -> str:
-        about = f"<h3>{self.filler(1, 3)}</h3><p>{self.filler(8, 60)}.</p>" * self.chance(0.6)
+        about = f"<h3>{self.filler(1, 3)}</h3>" * self.chance(0.6) + self.some(0.6, self.chatter)
         return self.furniture("aside", about + self.some(0.5, self.links, self.advert, self.teasers))
 
     def advert(self) -> str:
@@ -133,9 +137,12 @@ class _Layout:
         return f"<form><p>{self.filler(4, 20)}.</p>{fields}</form>"
 
     def comments(self) -> str:
-        posts = [f"<div><b>{self.filler(1, 3)}</b></div><p>{self.filler(4, 90)}.</p>" for _ in self.times(1, 5)]
+        posts = [f"<div><b>{self.filler(1, 3)}</b></div>" * self.chance(0.6) + self.chatter() for _ in self.times(1, 4)]
         wrapped = [self.marked_as_article("article", post) if self.chance(0.3) else f"<div>{post}</div>" for post in posts]
-        return self.furniture("section", f"<h3>{self.filler(1, 2)}</h3>{''.join(wrapped)}")
+        return self.furniture("section", f"<h3>{self.filler(1, 2)}</h3>" * self.chance(0.6) + "".join(wrapped))
+
+    def chatter(self) -> str:
+        return "".join(f"<p>{self.filler(4, 90)}.</p>" for _ in self.times(1, self.draw.choice([1, 2, 6])))
 
     def footer(self) -> str:
         line = self.draw.choice(["&copy; {}", "<p>&copy; {}</p>", "<p>{}.</p>"]).format(self.filler(2, 30))
@@ -150,7 +157,7 @@ class _Layout:
         return f"<{tag}>{inner}</{tag}>" if self.style == "tags" else self.named("div", ARTICLE_WORDS, inner)
 
     def named(self, tag: str, names: set[str], inner: str) -> str:
-        name = self.draw.choice(sorted(names)) if self.style != "bare" and self.chance(0.85) else "box"
+        name = self.draw.choice(sorted(names)) if self.style != "bare" and self.chance(self.naming) else "box"
         return f'<{tag} class="{name}">{inner}</{tag}>'
 
     def words(self, fewest: int, most: int) -> str:
