@@ -3,6 +3,7 @@ import zlib
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -28,7 +29,7 @@ def encoders():
 @given(st.lists(st.text(max_size=4) | st.sampled_from([*" \n\t\x1c\x85\xa0́Σİ'", "'s", "<|endoftext|>"])))
 def test_encoding_by_word_changes_no_id(encoders, parts):
     whole, by_word = encoders
-    assert by_word.encode(["".join(parts)]) == whole.encode(["".join(parts)])
+    assert by_word.encode(pa.array(["".join(parts)])) == whole.encode(pa.array(["".join(parts)]))
 
 
 def test_a_tokenizer_that_keeps_white_space_is_not_applied_by_word():

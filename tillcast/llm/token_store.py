@@ -17,6 +17,7 @@ order of their texts' hashes; null ids come first. No rows give an empty store.
 
 import hashlib
 import json
+import os
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack
@@ -26,6 +27,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,8 +44,7 @@ MAGIC = b"TILLTOK1"
 _ENTRY = "doc_id long, n_tokens long, file string, offset long, length long"
 _SAMPLE_CHARACTERS = 4096
 _READ_BYTES = 1 << 21
-_REMEMBERED_WORDS = 1 << 20
-_LONGEST_REMEMBERED = 64
+_ENCODED_BYTES, _TOKENIZER_BYTES, _REMEMBERED_BYTES = 6 << 20, 1 << 14, 48 << 20
 _SPACING_PROBE = " It's  two\twords,\n\nnot 1 2 - . e ́x ΟΔΟΣ Σ\r\n'll\x0b\x0c end "
 
 
@@ -59,31 +60,36 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.id_type = "<u2" if max(end_id, *self._tokenizer.get_vocab().values()) < 1 << 16 else "<u4"
-        self._end = np.array([end_id], self.id_type).tobytes()
-        self._known: dict[bytes, bytes] | None = {} if by_word else None
-        if by_word and b"".join(self._serialised(_SPACING_PROBE.split())) != self._serialised([_SPACING_PROBE])[0]:
+        self._end, self._by_word = np.array([end_id], self.id_type).tobytes(), by_word
+        self._words, self._word_ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        if by_word and self._word_by_word(pa.array([_SPACING_PROBE])) != self._serialised(pa.array([_SPACING_PROBE])):
             raise ValueError("This tokenizer encodes white space, so it cannot be applied word by word.")
 
-    def encode(self, texts: Sequence[str]) -> list[bytes]:
-        bodies = self._serialised(texts) if self._known is None else self._word_by_word(texts)
-        return [body + self._end for body in bodies]
-
-    def _serialised(self, texts: Sequence[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, self.id_type).tobytes() for encoding in encodings]
-
-    def _word_by_word(self, texts: Sequence[str]) -> list[bytes]:
-        known = self._known
-        if len(known) > _REMEMBERED_WORDS:
-            known.clear()
-        split = [text.encode().split() for text in texts]
-        new = list(set(chain.from_iterable(split)).difference(known))
-        known.update(zip(new, self._serialised([word.decode() for word in new])))
-        bodies = [b"".join(map(known.__getitem__, words)) for words in split]
-        for word in new:
-            if len(word) > _LONGEST_REMEMBERED:
-                del known[word]
-        return bodies
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        bodies = self._word_by_word(texts.cast(pa.string())) if self._by_word else self._serialised(texts)
+        return [body + self._end for body in bodies.to_pylist()]
+
+    def _serialised(self, texts: pa.Array) -> pa.Array:
+        parts = [pa.array([], pa.binary())]
+        for chunk in in_chunks([pa.record_batch({"text": texts})], "text", _TOKENIZER_BYTES):
+            encodings = self._tokenizer.encode_batch_fast(strings(chunk["text"]), add_special_tokens=False)
+            parts.append(pa.array([np.array(encoding.ids, self.id_type).tobytes() for encoding in encodings]))
+        return pa.concat_arrays(parts)
+
+    def _word_by_word(self, texts: pa.Array) -> pa.Array:
+        split = pc.ascii_split_whitespace(texts)
+        coded = split.flatten().dictionary_encode()
+        met = pc.index_in(self._words, coded.dictionary)
+        place = np.full(len(coded.dictionary), -1, np.int32)
+        place[met.drop_null()] = np.flatnonzero(met.is_valid())
+        new = coded.dictionary.filter(place < 0)
+        place[place < 0] = len(self._words) + np.arange(len(new))
+        word_ids = pa.concat_arrays([self._word_ids, self._serialised(new)])
+        self._words, self._word_ids = pa.concat_arrays([self._words, new]), word_ids
+        # The words met first are the frequent ones, so it is the later half that is forgotten.
+        while self._words.nbytes + self._word_ids.nbytes > _REMEMBERED_BYTES:
+            self._words, self._word_ids = (known[: len(known) // 2] for known in (self._words, self._word_ids))
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, word_ids.take(place).take(coded.indices)), b"")
 
 
 def write_tokens(
@@ -108,7 +114,7 @@ def write_tokens(
     encoder = TextEncoder(definition, end_id, by_word)
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     openings = texts.withColumn("text", F.substring("text", 1, _SAMPLE_CHARACTERS))
-    sample = strings(bounded_sample(openings, "doc_id", dictionary_documents).toArrow()["text"])
+    sample = bounded_sample(openings, "doc_id", dictionary_documents).toArrow()["text"].combine_chunks()
     dictionary = _trained_dictionary(encoder.encode(sample), dictionary_bytes, level)
     folder.write("dictionary.zdict", dictionary)
 
@@ -168,16 +174,17 @@ def _write_frames(
 ) -> Iterator[pa.RecordBatch]:
     # A worker keeps its copy of a broadcast between tasks, and with it the words that its encoder has met.
     if "encoder" not in per_worker.value:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         per_worker.value["encoder"] = TextEncoder(*per_worker.value["arguments"])
     encoder = per_worker.value["encoder"]
     compressor = zstandard.ZstdCompressor(level, _loaded(dictionary), write_checksum=True, write_dict_id=False)
     name, stream = f"frames/{TaskContext.get().partitionId():08d}-{uuid.uuid4().hex}.bin", None
     with ExitStack() as closing:
-        for batch in in_chunks(batches, "text"):
+        for batch in in_chunks(batches, "text", _ENCODED_BYTES):
             if stream is None:
                 stream = closing.enter_context(Folder(path).create(name))
                 stream.write(_header(dictionary))
-            arrays = encoder.encode(strings(batch["text"]))
+            arrays = encoder.encode(batch["text"])
             frames = [compressor.compress(array) for array in arrays]
             lengths = np.array([len(frame) for frame in frames])
             offsets = stream.tell() + offsets_of(lengths)[:-1]
