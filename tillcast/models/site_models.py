@@ -1,13 +1,11 @@
 """One small model for every site."""
 
-from collections.abc import Iterator
-
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.columns import all_known
-from tillcast.schemas import DOUBLE, REVENUE_DAILY, schema
 from tillcast.transforms.analysis import reported
 
 TYPICAL_TEMP_C = 27
@@ -63,35 +61,28 @@ def _determinant(matrix: list[list[Column]]) -> Column:
 def smooth_revenue(revenue: DataFrame, level_gain: float = 0.2, weekday_gain: float = 0.15) -> DataFrame:
     """Track each site's underlying level and weekly pattern by exponential smoothing.
 
-    Each day depends on the errors of all days before it, which no window function can state. Spark sorts the
-    days by site and date, and they stream through in Arrow batches with eight numbers of state, so no site's
-    history is ever held in memory.
+    Each day depends on the errors of all days before it, which no window function can state. So a site's days,
+    which the calendar bounds, become one row, and each step advances all sites of a batch by one day.
     """
 
-    def smooth(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current_site, level, offsets = None, 0.0, []
-        for batch in batches:
-            expectations, levels = [], []
-            columns = [batch[name].to_numpy().tolist() for name in ("site_id", "weekday", "revenue")]
-            for site, weekday, taken in zip(*columns, strict=True):
-                if site != current_site:
-                    current_site, level, offsets, expected = site, float(taken), [0.0] * 7, None
-                else:
-                    expected = level + offsets[weekday]
-                    level += level_gain * (taken - expected)
-                    offsets[weekday] += weekday_gain * (taken - expected)
-                expectations.append(expected)
-                levels.append(level)
-            yield (
-                batch.drop_columns("weekday")
-                .append_column("expected_revenue", pa.array(expectations, pa.float64()))
-                .append_column("smoothed_level", pa.array(levels, pa.float64()))
-            )
+    @F.arrow_udf("array<struct<expected_revenue: double, smoothed_level: double>>")
+    def smoothed(takings: pa.Array, weekdays: pa.Array) -> pa.Array:
+        taken, weekday = (values.flatten().to_numpy() for values in (takings, weekdays))
+        lengths = takings.value_lengths().to_numpy()
+        firsts = np.cumsum(lengths) - lengths
+        expected, level, offsets = np.full(len(taken), np.nan), taken.astype(float), np.zeros((len(lengths), 7))
+        for step in range(1, lengths.max()):
+            sites = np.flatnonzero(lengths > step)
+            today = firsts[sites] + step
+            expected[today] = level[today - 1] + offsets[sites, weekday[today]]
+            level[today] = level[today - 1] + level_gain * (taken[today] - expected[today])
+            offsets[sites, weekday[today]] += weekday_gain * (taken[today] - expected[today])
+        days = pa.record_batch({"expected_revenue": pa.array(expected, from_pandas=True), "smoothed_level": level})
+        return pa.ListArray.from_arrays(np.append(firsts, len(taken)), days.to_struct_array())
 
-    return (
-        reported(revenue)
-        .select("site_id", "local_date", "revenue", F.weekday("local_date").alias("weekday"))
-        .repartition("site_id")
-        .sortWithinPartitions("site_id", "local_date")
-        .mapInArrow(smooth, schema(REVENUE_DAILY, expected_revenue=DOUBLE, smoothed_level=DOUBLE))
+    day = F.struct("local_date", "revenue", F.weekday("local_date").alias("weekday"))
+    sites = reported(revenue).groupBy("site_id").agg(F.sort_array(F.collect_list(day)).alias("days"))
+    fitted = sites.withColumn("fit", smoothed("days.revenue", "days.weekday"))
+    return fitted.select("site_id", F.inline(F.arrays_zip("days", "fit"))).select(
+        "site_id", "days.local_date", "days.revenue", "fit.*"
     )

@@ -21,7 +21,15 @@ from tillcast.functions.sketches import distinct_sketch, quantiles
 from tillcast.operators.joins import as_of_join
 from tillcast.operators.series import find_runs, with_spine
 from tillcast.transforms.analysis import with_area
-from tillcast.transforms.orders import SITE_MONTH, SNAPSHOT_ORDER, TillExports, order_totals
+from tillcast.transforms.orders import (
+    SITE_MONTH,
+    SNAPSHOT,
+    SNAPSHOT_ORDER,
+    TillExports,
+    latest_month,
+    newest_snapshots,
+    order_totals,
+)
 from tillcast.transforms.weather import latest_readings
 
 _HOURS_PER_BLOCK = 1024
@@ -80,15 +88,15 @@ def own_hours_rain(tills: TillExports, hourly: DataFrame) -> DataFrame:
 
     busiest = F.greatest(*map(orders_from, range(HOURS_PER_DAY - length + 1)))
     openings = tills.current_summary(["order_hour"]).groupBy("site_id").agg(busiest["first_hour"].alias("first_hour"))
-    in_own_hours = (F.hour("ts") - F.col("first_hour")).between(0, length - 1)
+    windows = [range(first, first + length) for first in range(HOURS_PER_DAY - length + 1)]
+    rain_from = F.array(*[rounded_sum(F.when(in_trading_hours("ts", hours), F.col("rain"))) for hours in windows])
     return (
         latest_readings(hourly)
+        .groupBy("site_id", day_of("ts").alias("local_date"))
+        .agg(rain_from.alias("rain_from"))
         .join(openings, "site_id")
-        .groupBy("site_id", day_of("ts").alias("local_date"), "first_hour")
-        .agg(
-            rounded_sum(F.when(in_own_hours, F.col("rain"))).alias("own_rain"),
-            rounded_sum(F.when(in_trading_hours("ts"), F.col("rain"))).alias("standard_rain"),
-        )
+        .withColumns({"own_rain": F.get("rain_from", "first_hour"), "standard_rain": F.get("rain_from", TRADING_HOURS[0])})
+        .drop("rain_from")
         .withColumn("own_category", rain_category("own_rain", keep_nulls=True))
         .withColumn("standard_category", rain_category("standard_rain", keep_nulls=True))
     )
@@ -96,17 +104,19 @@ def own_hours_rain(tills: TillExports, hourly: DataFrame) -> DataFrame:
 
 def order_type_by_rain(tills: TillExports, hourly: DataFrame, max_age_hours: int = 2) -> DataFrame:
     """How dine-in, take-away and delivery share a site's orders when it is `wet`, `dry` or `unknown` outside."""
-    moments = (
-        tills.current_orders()
-        .groupBy("site_id", "ordered_at", or_no_label("order_type").alias("order_type"))
-        .agg(*order_totals())
-    )
+    order_type = or_no_label("order_type").alias("order_type")
+    moments = tills.orders().groupBy(*SNAPSHOT, "ordered_at", order_type).agg(*order_totals())
     readings = latest_readings(hourly).where(F.col("rain").isNotNull()).select("site_id", "ts", "rain")
     rain_state = F.when(F.col("rain") > 0, "wet").when(F.col("rain") <= 0, "dry").otherwise("unknown")
     in_state = F.sum("order_count").over(Window.partitionBy("site_id", "rain_state"))
-    return (
+    snapshots = (
         as_of_join(moments, readings, ["site_id"], "ordered_at", "ts", max_age_hours * SECONDS_PER_HOUR)
-        .groupBy("site_id", rain_state.alias("rain_state"), "order_type")
+        .groupBy(*SNAPSHOT, rain_state.alias("rain_state"), "order_type")
+        .agg(*_added_totals())
+    )
+    return (
+        newest_snapshots(latest_month(snapshots))
+        .groupBy("site_id", "rain_state", "order_type")
         .agg(*_added_totals())
         .withColumn("order_share", F.col("order_count") / in_state)
     )
@@ -177,4 +187,6 @@ def distinct_order_estimate(tills: TillExports, sites: DataFrame) -> DataFrame:
 
 
 def _added_totals() -> list[Column]:
-    return [F.sum("order_count").alias("order_count"), F.try_sum("revenue").alias("revenue")]
+    """Add up `order_totals`. Where one part's revenue is unknown, so is the sum."""
+    revenue = F.when(F.count("revenue") == F.count("*"), F.try_sum("revenue"))
+    return [F.sum("order_count").alias("order_count"), revenue.alias("revenue")]

@@ -5,8 +5,10 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.functions.clock import HOURS_PER_DAY
 from tillcast.functions.columns import all_known
 from tillcast.functions.geo import AXES, grid_cell, position
+from tillcast.functions.labels import or_no_label
 from tillcast.functions.sketches import quantiles
 from tillcast.operators.components import with_components
 from tillcast.operators.evaluation import pinned
@@ -18,9 +20,14 @@ from tillcast.transforms.weather import SITE_DAY, latest_readings
 
 def weather_normals(hourly: DataFrame, sites: DataFrame) -> DataFrame:
     """Each area's usual temperature and chance of rain, by month and hour of day."""
+    # Each site is repeated for every month and hour, so that the join spreads a large site over 288 keys.
+    slots = sites.select("site_id", "area", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month_no"))
+    slots = slots.withColumn("hour_of_day", F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - 1))))
     return (
-        with_area(latest_readings(hourly), sites)
-        .groupBy("area", F.month("ts").alias("month_no"), F.hour("ts").alias("hour_of_day"))
+        latest_readings(hourly)
+        .withColumns({"month_no": F.month("ts"), "hour_of_day": F.hour("ts")})
+        .join(slots.hint("shuffle_hash"), ["site_id", "month_no", "hour_of_day"], "left")
+        .groupBy(or_no_label("area").alias("area"), "month_no", "hour_of_day")
         .agg(
             F.count("*").alias("readings"),
             F.avg("temperature").alias("avg_temp"),

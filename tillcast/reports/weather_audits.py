@@ -18,6 +18,7 @@ from tillcast.functions.clock import (
 from tillcast.functions.columns import all_known
 from tillcast.functions.exact import exact_sum, rounded_sum
 from tillcast.functions.labels import rain_category
+from tillcast.operators.evaluation import pinned
 from tillcast.operators.series import with_date_spine, with_spine
 from tillcast.transforms.weather import SITE_DAY, latest_readings, trading_hours_of
 
@@ -41,24 +42,19 @@ def feed_freshness(sites: DataFrame, hourly: DataFrame, revenue: DataFrame, max_
     revenue_feeds = revenue.groupBy("site_id").agg(
         F.count("*").alias("revenue_rows"), F.max("local_date").alias("last_revenue_date")
     )
-    feeds = (
+    feeds = pinned(
         sites.select("site_id", F.lit(True).alias("registered"))
         .join(weather_feeds, "site_id", "full")
         .join(revenue_feeds, "site_id", "full")
         .fillna({"registered": False, "weather_rows": 0, "revenue_rows": 0})
-        .select(
-            "site_id",
-            "registered",
-            "weather_rows",
-            "revenue_rows",
-            "last_run_date",
-            "last_revenue_date",
-            F.datediff(hourly.agg(F.max("run_date")).scalar(), "last_run_date").alias("weather_lag_days"),
-            F.datediff(revenue.agg(F.max("local_date")).scalar(), "last_revenue_date").alias("revenue_lag_days"),
-        )
+        .select("site_id", "registered", "weather_rows", "revenue_rows", "last_run_date", "last_revenue_date")
     )
+    lags = {
+        lag: F.datediff(feeds.agg(F.max(last)).scalar(), last)
+        for lag, last in (("weather_lag_days", "last_run_date"), ("revenue_lag_days", "last_revenue_date"))
+    }
     fresh = (F.col("weather_lag_days") <= max_lag_days) & (F.col("revenue_lag_days") <= max_lag_days)
-    return feeds.withColumn("stale", ~fresh.eqNullSafe(True))
+    return feeds.withColumns(lags).withColumn("stale", ~fresh.eqNullSafe(True))
 
 
 def weather_quality(hourly: DataFrame) -> DataFrame:
@@ -136,20 +132,18 @@ def _series_in_blocks(full_hours: DataFrame, overlap: int) -> DataFrame:
     A block gets one opening row with the `first` and `last` hour it must yield, and the `known` temperatures
     of its own hours and of `overlap` hours on either side.
     """
-    hour = hour_number("ts")
+    series = pinned(latest_readings(full_hours).select("site_id", hour_number("ts").alias("hour"), "temperature"))
 
     def block_of(position: Column) -> Column:
         return F.floor(position / _HOURS_PER_BLOCK)
 
     blocks_in_reach = F.sequence(block_of(F.col("hour") - overlap), block_of(F.col("hour") + overlap))
     known = (
-        latest_readings(full_hours)
-        .where(all_known("temperature"))
-        .select("site_id", hour.alias("hour"), "temperature")
+        series.where(all_known("temperature"))
         .withColumn("block", F.explode(blocks_in_reach))
         .select("site_id", "block", "hour", F.struct("hour", "temperature").alias("known"))
     )
-    spans = full_hours.groupBy("site_id").agg(F.min(hour).alias("first"), F.max(hour).alias("last"))
+    spans = series.groupBy("site_id").agg(F.min("hour").alias("first"), F.max("hour").alias("last"))
     first = F.greatest("first", F.col("block") * _HOURS_PER_BLOCK)
     last = F.least("last", (F.col("block") + 1) * _HOURS_PER_BLOCK - 1)
     openings = with_spine(spans, block_of(F.col("first")), block_of(F.col("last")), "block")
