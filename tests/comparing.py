@@ -14,12 +14,16 @@ from tillcast.sources.tables import LAYOUTS
 
 def run_sql(folder: str | Path, name: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of the named plain SQL over a data folder."""
+    return run_statement(folder, plain_sql.statement(name))
+
+
+def run_statement(folder: str | Path, statement: str) -> tuple[list[str], list[tuple]]:
     with duckdb.connect() as connection:
         for table in LAYOUTS:
             path = Path(folder) / f"{table}.parquet"
             if path.exists():
                 connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{path}'")
-        result = connection.sql(plain_sql.statement(name))
+        result = connection.sql(statement)
         return list(result.columns), result.fetchall()
 
 
@@ -28,6 +32,10 @@ def sql_frame(folder: str | Path, name: str) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=columns)
 
 
+def files_in(folder: str | Path) -> set[Path]:
+    return {path for path in Path(folder).rglob("*") if path.is_file() and "_progress" not in path.parts}
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     return list(zip(*[column.to_pylist() for column in frame.toArrow().columns], strict=True))
 

@@ -28,20 +28,20 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 @contextmanager
 def failing_commit(table_name: str, after_commit: bool = False) -> Iterator[None]:
-    """The next write to the table of that name fails with its files written: before its commit, or just after."""
-    create_text, armed = filesystem.create_text, True
+    """The next write to the table of that name fails with its files written: before its swap is noted, or just after."""
+    move, armed = filesystem.move, True
 
-    def fail_once(spark: SparkSession, path: str, text: str) -> None:
+    def fail_once(spark: SparkSession, source: str, target: str) -> None:
         nonlocal armed
-        if armed and f"/{table_name}/_commits/" in path:
+        if armed and target.endswith(f"/{table_name}/_swap.json"):
             armed = False
             if after_commit:
-                create_text(spark, path, text)
+                move(spark, source, target)
             raise RuntimeError(STOP_MESSAGE)
-        create_text(spark, path, text)
+        move(spark, source, target)
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(filesystem, "create_text", fail_once)
+        patch.setattr(filesystem, "move", fail_once)
         yield
     assert not armed, f"nothing was committed to {table_name}"
 

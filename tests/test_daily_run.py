@@ -4,14 +4,13 @@ import pytest
 from pyspark.errors import ParseException
 from pyspark.sql import functions as F
 
-from tests.building import body, day, reading, response, table, taking, write_file, write_folder, write_text
+from tests.building import body, response, table, taking, write_file, write_text
 from tests.conditions import failing_commit
 from tillcast import cli
 from tillcast.plans.daily_run import run_daily
-from tillcast.plans.publishing import PublishError, publish_tables
-from tillcast.sources.database import Database, session_database
 from tillcast.sources.tables import read_table
 from tillcast.transforms import analysis
+from tillcast.transforms.confinement import ForbiddenQueryError
 from tillcast.transforms.queries import dashboard_sql
 from tillcast.transforms.weather import daily_weather
 
@@ -33,7 +32,7 @@ def inputs(tmp_path):
 def test_a_failed_load_is_retried_and_the_view_is_served(spark, inputs, tmp_path):
     write_text(inputs / "till_exports/may.csv", "Order Date;Net Amount", "2026-05-14 19:20;45.000", "2026-05-15;5")
     with failing_commit("revenue_daily"):
-        outcomes = run_daily(spark, str(inputs), str(tmp_path / "out"), retry_delay_seconds=0)
+        outcomes = run_daily(spark, str(inputs), str(tmp_path / "out"), default_site=1, retry_delay_seconds=0).loads
     assert {name: outcome.written for name, outcome in outcomes.items()} == {
         "weather_hourly": 1,
         "revenue_daily": 1,
@@ -58,7 +57,7 @@ def test_unknown_weather_can_be_left_unlabelled(spark):
     revenue = table(spark, "revenue_daily", [taking("2026-01-05", 1)])
     weather, calendar = daily_weather(table(spark, "weather_hourly", [])), table(spark, "calendar_days", [])
     row = analysis.revenue_analysis(revenue, weather, calendar, keep_nulls=True).first()
-    assert (row.day_type, row.rain_category, row.temp_category) == ("Weekday", None, None)
+    assert (row.day_type, row.rain_category, row.temp_category) == (None, None, None)
 
 
 def test_dashboard_sql_binds_parameters_and_keeps_its_order(spark, small_data):
@@ -76,31 +75,32 @@ def test_dashboard_sql_only_reads(spark, statement):
         analysis.ask(spark, statement)
 
 
-def test_publishing_notices_and_mends_rows_that_were_inserted_twice(spark, tmp_path, monkeypatch):
-    skipped_hour = reading(1, "2025-10-05T02:30", weather_condition="Émbun")
-    hourly = [skipped_hour, reading(2, "2025-10-06T14:00"), reading(3, None)]
-    folder = write_folder(tmp_path, weather_hourly=hourly, revenue_daily=[taking("2026-01-05", 7)])
-    replace_rows, mishaps = Database.replace_rows, ["revenue_daily", "revenue_daily"]
-
-    def clumsy(database, name, rows):
-        if name in mishaps:
-            mishaps.remove(name)
-            rows = rows.union(rows)
-        replace_rows(database, name, rows)
-
-    monkeypatch.setattr(Database, "replace_rows", clumsy)
-    with session_database(spark) as database:
-        with pytest.raises(PublishError, match="revenue_daily"):
-            publish_tables(spark, folder, database, retries=0)
-        assert publish_tables(spark, folder, database).collect() == [
-            ("weather_hourly", 3, 2, day("2025-10-05"), day("2025-10-06"), 1),
-            ("revenue_daily", 1, 1, day("2026-01-05"), day("2026-01-05"), 7),
-            ("calendar_days", 0, 0, None, None, 0),
-        ]
+@pytest.mark.parametrize(
+    "statement",
+    [
+        "SELECT * FROM text.`/any/path`",
+        "SELECT * FROM other_table",
+        "SELECT 1 FROM revenue_daily WHERE EXISTS (SELECT 1 FROM other_table)",
+        "WITH inner_rows AS (SELECT * FROM csv.`/any/path`) SELECT * FROM inner_rows",
+        "SELECT * FROM (WITH other_table AS (SELECT 1) SELECT * FROM other_table), other_table",
+        "SELECT java_method('java.lang.System', 'getProperty', 'user.home')",
+        "SELECT (SELECT REFLECT('java.util.UUID', 'randomUUID'))",
+        "SELECT rank() OVER w FROM revenue_daily WINDOW w AS (ORDER BY try_reflect('java.util.UUID', 'randomUUID'))",
+        "SELECT * FROM IDENTIFIER('other' || '_table')",
+        "SELECT IDENTIFIER('ref' || 'lect')('java.util.UUID', 'randomUUID')",
+        "SELECT TRANSFORM (revenue) USING 'cat' FROM revenue_daily",
+        "SELECT '${env:HOME}'",
+    ],
+)
+def test_dashboard_sql_reaches_nothing_but_its_views(spark, statement):
+    spark.range(1).createOrReplaceTempView("other_table")
+    with pytest.raises(ForbiddenQueryError):
+        analysis.ask(spark, statement)
 
 
 def test_jobs_and_queries_run_from_the_command_line(spark, tmp_path):
     places = [f"--staging={tmp_path}/staging", f"--table={tmp_path}/calendar_days", f"--quarantine={tmp_path}/refused"]
-    cli.main(["refresh-calendar", *places, "--years", "2023", "2024"])
+    holidays = write_file(tmp_path / "none.parquet", "holidays", [])
+    cli.main(["refresh-calendar", *places, f"--holidays={holidays}", "--years", "2023", "2024"])
     cli.main(["query", "--name=calendar_summary", f"--data={tmp_path}", f"--output={tmp_path / 'summary'}"])
     assert spark.read.parquet(str(tmp_path / "summary")).agg(F.sum("day_count")).first()[0] == 731

@@ -2,28 +2,30 @@
 
 import json
 import os
-import time
 from functools import partial
 
 import pytest
 
-from tests.building import body, day, moment, write_text
+from tests.building import body, day, moment, table, write_text
 from tests.comparing import assert_same_rows
 from tests.conditions import settings
-from tillcast.sources import layouts
-from tillcast.sources.files import SINGLE_SITE, read_csv, read_exports, read_payloads
-from tillcast.sources.stored import StoredTable
-from tillcast.transforms.orders import TillExports
+from tillcast import schemas
+from tillcast.sources import text_files
+from tillcast.sources.files import read_csv, read_exports, read_payloads
 
+SHOPS = [{"site_id": 1, "site_name": " Harbour"}, {"site_id": 2, "site_name": "Hill"}]
 
-def test_each_export_is_read_by_its_own_header(spark, tmp_path):
+
+@pytest.mark.parametrize("whole_file_bytes", [text_files.WHOLE_FILE_BYTES, 30])
+def test_each_export_is_read_by_its_own_header(spark, tmp_path, monkeypatch, whole_file_bytes):
+    monkeypatch.setattr(text_files, "WHOLE_FILE_BYTES", whole_file_bytes)
     both_amounts = ["Order Date;Total Amount;Net Amount", "2026-01-05;9;", "", "2026-01-06;9;8"]
     write_text(tmp_path / "site_id=7/export_id=1.csv", *both_amounts)
     from_windows = ['\N{BYTE ORDER MARK}"TOTAL AMOUNT";order date\r', '"1,5";2026-01-07\r']
     write_text(tmp_path / "site_id=8/export_id=2.csv", *from_windows)
     write_text(tmp_path / "site_id=8/export_id=3.csv", "order date;total amount")
     os.utime(tmp_path / "site_id=8/export_id=3.csv", (0, 86_400))
-    tills = TillExports(*read_exports(spark, str(tmp_path)))
+    tills = read_exports(spark, str(tmp_path))
     orders = tills.orders().select("site_id", "export_id", "line_no", "amount")
     assert_same_rows(orders, [(7, 1, 1, 0), (7, 1, 3, 8), (8, 2, 1, 15)])
     assert tills.exports.where("export_id = 3").first().exported_at == moment("1970-01-02T07:00")
@@ -32,26 +34,38 @@ def test_each_export_is_read_by_its_own_header(spark, tmp_path):
 def test_lines_keep_their_numbers_when_a_file_is_read_in_many_blocks(spark, tmp_path):
     write_text(tmp_path / "batch_id=4.csv", "revenue_text,date_text", *[f"{n},2026-01-01" for n in range(1, 501)])
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
-        lines = read_csv(spark, str(tmp_path), layouts.REVENUE_STAGED)
-    assert_same_rows(lines, [(4, n, SINGLE_SITE, "2026-01-01", str(n)) for n in range(1, 501)])
+        lines = read_csv(spark, str(tmp_path), schemas.REVENUE_STAGED, default_site=1)
+    assert_same_rows(lines, [(4, n, 1, "2026-01-01", str(n)) for n in range(1, 501)])
 
 
 def test_archive_files_may_differ_in_columns_and_language(spark, tmp_path):
     older = write_text(tmp_path / "a.csv", "waktu,kota,suhu,deskripsi", '2026-04-01T14:00,Somewhere,31.0,"a, ""b"""')
     write_text(tmp_path / "b.csv", " RAIN ,site_id,ts_text", "0.2,5,2026-04-01T15:00")
     os.utime(older, (0, 86_400))
-    lines = read_csv(spark, str(tmp_path), layouts.WEATHER_ARCHIVE).orderBy("file_id")
+    lines = read_csv(spark, str(tmp_path), schemas.WEATHER_ARCHIVE, default_site=1).orderBy("file_id")
     assert lines.select("site_id", "ts_text", "temperature", "rain", "weather_description").collect() == [
-        (SINGLE_SITE, "2026-04-01T14:00", "31.0", None, 'a, "b"'),
+        (1, "2026-04-01T14:00", "31.0", None, 'a, "b"'),
         (5, "2026-04-01T15:00", None, "0.2", None),
     ]
 
 
-def test_a_file_delivered_into_a_folder_that_a_job_writes_is_not_overlooked(spark, tmp_path):
-    StoredTable(spark, str(tmp_path), layouts.REVENUE_STAGED).ensure()
-    os.utime(write_text(tmp_path / "stray.csv", "date_text", "2026-01-01"), (0, time.time() + 60))
-    with pytest.raises(ValueError, match="written by a job"):
-        read_csv(spark, str(tmp_path), layouts.REVENUE_STAGED)
+def test_a_file_of_any_width_is_read_whole(spark, tmp_path):
+    padding = [f"other {n}" for n in range(38)]
+    write_text(tmp_path / "wide.csv", ",".join(["date_text", *padding, "revenue_text"]), '2026-01-01,"a\nb"' + "," * 38 + "7")
+    lines = read_csv(spark, str(tmp_path), schemas.REVENUE_STAGED, default_site=3).drop("batch_id")
+    assert_same_rows(lines, [(1, 3, "2026-01-01", "7")])
+
+
+def test_shops_are_never_merged_by_default(spark, tmp_path):
+    write_text(tmp_path / "archive/all.csv", "waktu,kota", "2026-04-01T14:00,harbour", "2026-04-01T14:00,HILL ")
+    read = partial(read_csv, spark, str(tmp_path / "archive"), schemas.WEATHER_ARCHIVE)
+    assert_same_rows(read(sites=table(spark, "sites", SHOPS)).select("line_no", "site_id"), [(1, 1), (2, 2)])
+    for naming in ({}, {"sites": table(spark, "sites", SHOPS[:1]), "default_site": 1}):
+        with pytest.raises(ValueError, match="all.csv"):
+            read(**naming)
+    write_text(tmp_path / "tills/shop_a/jan.csv", "order date;total amount")
+    with pytest.raises(ValueError, match="jan.csv"):
+        read_exports(spark, str(tmp_path / "tills"))
 
 
 def test_two_files_with_one_id_are_refused(spark, tmp_path):
@@ -70,7 +84,7 @@ def test_responses_can_land_as_json_lines(spark, tmp_path):
     assert landed.collect() == [(1, 2, day("2026-01-05"), moment("2025-10-05T02:30"), None, payload)]
 
 
-@pytest.mark.parametrize("read", [read_payloads, read_exports, partial(read_csv, layout=layouts.REVENUE_STAGED)])
+@pytest.mark.parametrize("read", [read_payloads, read_exports, partial(read_csv, schema=schemas.REVENUE_STAGED)])
 def test_missing_input_is_an_error(spark, tmp_path, read):
     with pytest.raises(FileNotFoundError):
         read(spark, str(tmp_path / "absent"))

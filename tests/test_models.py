@@ -7,13 +7,15 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import day, frame, table, taking
+from tests.building import day, frame, reading, table, taking
 from tests.comparing import assert_same_rows, sql_frame
 from tillcast.functions.labels import FACTORS
 from tillcast.models import bootstrap, clusters, queries, revenue_model, slow_days, weather_models
 from tillcast.models.factor_fit import fit_revenue_factors
+from tillcast.models.hourly_orders import forecast_hourly_orders
 from tillcast.models.like_for_like import like_for_like_index
 from tillcast.models.site_models import site_weather_regression
+from tillcast.reports.queries import hourly_orders_weather
 from tillcast.sources.stored import StoredTable
 from tillcast.sources.tables import read_table
 from tillcast.transforms.folder import analysed_days, model_inputs, till_exports, weather_days
@@ -188,7 +190,13 @@ def test_conditions_are_inferred_on_held_out_days(spark, medium_data):
     assert set(rows.predicted_condition) <= set(training.weather_condition)
     right = test.predicted_condition == test.weather_condition
     assert right.mean() >= 0.92
-    assert fit.report["test_accuracy"] == pytest.approx(right.groupby(test.weather_condition).mean().to_dict())
+    accuracy = dict(fit.report["test_accuracy"].drop("hours").collect())
+    assert accuracy == pytest.approx(right.groupby(test.weather_condition).mean().to_dict())
+
+
+def test_every_condition_label_is_reported(spark):
+    hours = [reading(n, f"2026-01-0{4 + n % 2}T14:00", site_id=n, weather_condition=f"kind {n // 2}") for n in range(140)]
+    assert weather_models.infer_conditions(table(spark, "weather_hourly", hours)).report["test_accuracy"].count() == 70
 
 
 def test_held_out_labels_do_not_influence_the_inferred_conditions(spark, medium_data):
@@ -240,3 +248,17 @@ def test_site_segments_are_tight(spark, medium_data):
     assert sites.order_count.to_dict() == orders.groupby("site_id").size().to_dict()
     assert np.allclose(sites.evening_share, shares.loc[:, 14:].sum(axis=1))
     assert_tight_groups(shares, sites.segment, 0.4)
+
+
+def test_hourly_orders_are_predicted_better_than_by_their_mean_and_only_from_the_past(spark, medium_data):
+    hours, first = hourly_orders_weather(spark, medium_data), day("2026-01-11")
+    lookups = [read_table(spark, medium_data, name) for name in ("calendar_days", "holidays")]
+    fit = forecast_hourly_orders(hours, *lookups, first)
+    assert fit.report["predicted_error"] < 0.97 * fit.report["baseline_error"]
+
+    known, found = hours.toPandas(), fit.rows.toPandas()
+    past = known[known.hour_start < str(first)]
+    means = past.groupby([past.site_id, past.hour_start.dt.hour]).order_count.mean()
+    assert list(found.baseline_orders) == pytest.approx([means[row.site_id, row.hour_start.hour] for row in found.itertuples()])
+    other = hours.withColumn("order_count", F.when(F.to_date("hour_start") < first, F.col("order_count")).otherwise(99))
+    assert_same_rows(forecast_hourly_orders(other, *lookups, first).rows.drop("order_count"), fit.rows.drop("order_count"))

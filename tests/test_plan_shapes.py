@@ -4,9 +4,11 @@ import re
 
 import pytest
 
+from tests.building import write_text
 from tests.conditions import settings
 from tillcast.cli import QUERIES
 from tillcast.operators import joins
+from tillcast.sources.files import read_exports
 from tillcast.sources.tables import read_table
 from tillcast.transforms.folder import till_exports
 from tillcast.transforms.weather import latest_readings
@@ -52,7 +54,7 @@ def test_copies_of_an_hour_are_dropped_before_the_shuffle(spark, small_data, pla
 
 
 def test_filters_do_not_make_text_be_parsed_twice(spark, small_data, plan_of):
-    assert plan_of(QUERIES["forecast_hours"](spark, small_data)).count("from_json(") == 1
+    assert plan_of(QUERIES["forecast_hours"](spark, small_data)).count("parseJson(") == 1
     assert plan_of(till_exports(spark, small_data).daily_revenue()).count("as timestamp_ntz") == 1
 
 
@@ -61,4 +63,29 @@ def test_many_exports_are_joined_by_slices_and_not_broadcast(spark, small_data,
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 3)
     plan = plan_of(till_exports(spark, small_data).orders())
     assert "Broadcast" not in plan
-    assert re.search(r"SortMergeJoin \[export_id#\w+, _slice", plan)
+    assert re.search(r"ShuffledHashJoin \[export_id#\w+, _slice", plan)
+
+
+def test_only_sums_of_till_files_are_shuffled(spark, tmp_path, plan_of):
+    write_text(tmp_path / "site_id=1/may.csv", "order date;total amount", "2026-05-01;5")
+    plan = plan_of(read_exports(spark, str(tmp_path)).daily_revenue())
+    assert not re.search("Join|ExistingRDD", plan)
+    assert "partial_try_sum" in plan.rpartition("Exchange")[2]
+
+
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("export_audit", "export_lines"),
+        ("order_type_by_rain", "export_lines"),
+        ("feed_freshness", "weather_hourly"),
+        ("feed_freshness", "revenue_daily"),
+        ("weather_gap_fill", "weather_hourly"),
+    ],
+)
+def test_a_large_table_is_scanned_once(spark, small_data, plan_of, monkeypatch, name, table):
+    frame_type, plans = type(spark.range(0)), []
+    checkpoint = frame_type.checkpoint
+    monkeypatch.setattr(frame_type, "checkpoint", lambda rows: plans.append(plan_of(rows)) or checkpoint(rows))
+    plans.append(plan_of(QUERIES[name](spark, small_data)))
+    assert "".join(plans).count(f"{table}.parquet") == 1

@@ -1,15 +1,13 @@
-from pathlib import Path
-
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.building import day, frame, reading, table, taking, write_file
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, files_in
 from tests.conditions import stopped_at
 from tillcast.operators.merges import insert_if_absent, replace_days, replace_months, upsert
-from tillcast.sources import layouts
-from tillcast.sources.stored import ConcurrentWriteError, Layout, StoredTable
+from tillcast.sources import filesystem, layouts
+from tillcast.sources.stored import CSV_OPTIONS, ConcurrentWriteError, Layout, StoredTable
 
 STORED = [taking("2026-04-30", 1), taking("2026-05-01", 2), taking("2026-05-17", 3), taking("2026-05-17", 4, site_id=2)]
 
@@ -32,8 +30,8 @@ def days(spark, *records):
     return table(spark, "revenue_daily", records)
 
 
-def figures(stored, periods=None):
-    return sorted(row.revenue for row in stored.read(periods).collect())
+def figures(stored, parts=None):
+    return sorted(row.revenue for row in stored.read(parts).collect())
 
 
 def test_a_missing_table_is_empty_and_typed(spark, tmp_path):
@@ -43,12 +41,30 @@ def test_a_missing_table_is_empty_and_typed(spark, tmp_path):
     assert stored.read().dtypes == [("site_id", "bigint"), ("local_date", "date"), ("revenue", "bigint")]
 
 
+def test_an_ensured_table_is_typed_for_any_reader(spark, tmp_path):
+    for name, layout in {"calendar": layouts.CALENDAR_DAYS, "revenue": layouts.REVENUE_DAILY}.items():
+        StoredTable(spark, str(tmp_path / name), layout).ensure()
+        assert spark.read.parquet(str(tmp_path / name)).drop("period", "bucket").schema == layout.schema
+
+
 def test_replacing_a_month_spares_other_months_and_sites(spark, revenue):
-    version = revenue().version
     replace_months(revenue(), days(spark, taking("2026-05-10", 9)))
     assert figures(revenue()) == [1, 4, 9]
-    assert figures(revenue(), ["2026-04-01"]) == [1]
-    assert revenue().periods_changed_since(version) == ["2026-05-01"]
+    assert figures(revenue(), revenue().parts_of(days(spark, STORED[0]))) == [1]
+    assert_same_rows(spark.read.parquet(revenue().path).drop("period", "bucket"), revenue().read())
+
+
+def test_a_batch_rewrites_only_its_own_bucket_and_repeating_it_leaves_no_trace(spark, tmp_path):
+    stored = StoredTable(spark, str(tmp_path), layouts.REVENUE_DAILY)
+    stored.overwrite(days(spark, *[taking(date, 1, site) for date in ("2026-04-01", "2026-05-01") for site in range(40)]))
+    before, batch = stored.revisions(), days(spark, taking("2026-05-10", 9))
+    replace_months(stored, batch)
+    assert len(before) == 16
+    assert [part for part, revision in stored.revisions().items() if revision != before[part]] == [*stored.parts_of(batch)]
+    files = files_in(tmp_path)
+    for _ in range(10):
+        replace_months(stored, batch)
+    assert files_in(tmp_path) == files
 
 
 def test_an_empty_batch_changes_nothing(spark, revenue):
@@ -69,17 +85,30 @@ def test_the_stored_row_wins_an_insert_and_loses_an_upsert(spark, revenue):
     assert figures(revenue()) == [1, 3, 4, 20, 30]
 
 
-def test_a_stopped_write_is_invisible_and_deletes_nothing(spark, revenue, tmp_path):
-    files_before, reader = set(tmp_path.rglob("*")), revenue().read()
+def test_a_stopped_write_is_invisible_and_no_write_deletes_data(spark, revenue, tmp_path):
+    contents = {file.read_bytes() for file in tmp_path.rglob("*.parquet")}
     with stopped_at("revenue"):
         replace_months(revenue(), days(spark, taking("2026-05-10", 9)))
     assert figures(revenue()) == [1, 2, 3, 4]
-    assert [Path(folder).name for folder in revenue().superseded_folders()] == ["period=2026-05-01"]
 
     revenue().overwrite(days(spark, taking("2026-05-10", 9)))
-    assert figures(revenue()) == [9]
-    assert reader.count() == len(STORED)
-    assert files_before <= set(tmp_path.rglob("*"))
+    assert [row.revenue for row in spark.read.parquet(revenue().path).collect()] == [9]
+    assert contents <= {file.read_bytes() for file in tmp_path.rglob("*.parquet")}
+
+
+@pytest.mark.parametrize("moves", [1, 2, 3, 4])
+def test_an_interrupted_swap_is_finished_by_the_next_to_open_the_table(spark, revenue, monkeypatch, moves):
+    move, allowed = filesystem.move, iter(range(moves))
+
+    def until_stopped(*arguments):
+        if next(allowed, None) is None:
+            raise InterruptedError
+        move(*arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(filesystem, "move", until_stopped)
+        replace_months(revenue(), days(spark, taking("2026-05-10", 9)))
+    assert figures(revenue()) == [1, 4, 9]
 
 
 def test_the_slower_of_two_writers_is_refused(spark, revenue):
@@ -94,7 +123,7 @@ def test_only_the_files_of_the_asked_periods_are_read(spark, tmp_path):
     hourly = StoredTable(spark, str(tmp_path), layouts.WEATHER_HOURLY)
     readings = [reading(1, "2026-01-04T23:00"), reading(2, "2026-01-05T00:00"), reading(3, None)]
     hourly.overwrite(table(spark, "weather_hourly", readings))
-    week = hourly.read(hourly.periods_of(frame(spark, "on date", [(day("2026-01-11"),)]), "on"))
+    week = hourly.read(hourly.parts_of(frame(spark, "site_id long, on date", [(1, day("2026-01-11"))]), "on"))
     assert [row.reading_id for row in week.collect()] == [2]
     assert all("period=2026-01-05" in path for path in week.inputFiles())
     assert hourly.read().count() == 3
@@ -107,3 +136,4 @@ def test_any_text_survives_csv(spark, tmp_path_factory, texts):
     stored = StoredTable(spark, str(tmp_path_factory.mktemp("csv")), Layout(rows.schema, file_format="csv"))
     stored.overwrite(rows)
     assert_same_rows(stored.read(), rows)
+    assert_same_rows(spark.read.csv(stored.path, rows.schema, **CSV_OPTIONS), rows)

@@ -1,15 +1,18 @@
 import csv
+import os
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from tests.building import body, day, moment, reading, response, table, write_file, write_text
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, files_in
 from tests.conditions import stopped_at
 from tillcast.plans import weather
 from tillcast.plans.quarantine import Quarantine
 from tillcast.sources import layouts
 from tillcast.sources.stored import StoredTable
+from tillcast.transforms.forecasts import check_payloads
 from tillcast.transforms.weather import daily_weather
 
 STORED = [
@@ -35,6 +38,7 @@ def places(tmp_path):
         "archive": str(tmp_path / "archive"),
         "table": str(tmp_path / "hourly"),
         "quarantine": str(tmp_path / "quarantine"),
+        "default_site": 1,
     }
 
 
@@ -44,8 +48,7 @@ def rain_of(rows):
 
 def archived(spark, path):
     """The archive as another program would read it, in the order of its files."""
-    folders = StoredTable(spark, path, layouts.WEATHER_ARCHIVE).folders()
-    texts = [file.read_text() for folder in folders for file in Path(folder).glob("*.csv")]
+    texts = [Path(urlparse(file).path).read_text() for file in sorted(spark.read.text(path).inputFiles())]
     return [(line["ts_text"], float(line["rain"])) for text in texts for line in csv.DictReader(text.splitlines())]
 
 
@@ -69,6 +72,52 @@ def test_a_stopped_refresh_is_completed_by_running_it_again(spark, places, stop)
     assert_same_rows(quarantine.read("archive_lines").select("line_no", "ts_text"), [(2, "junk")])
 
 
+def test_a_repeated_refresh_writes_nothing_and_a_later_delivery_joins_the_archive(spark, places, tmp_path):
+    weather.refresh_weather(spark, **places)
+    files = files_in(tmp_path)
+    rows = weather.refresh_weather(spark, **places).rows
+    assert files_in(tmp_path) == files
+    assert_same_rows(spark.read.parquet(places["table"]).select(rows.columns), rows)
+
+    write_text(tmp_path / "archive/later.csv", "waktu,curah_hujan", "2026-01-08T09:00,30")
+    weather.refresh_weather(spark, **places)
+    assert sorted(row.rain for row in spark.read.csv(places["archive"], header=True, inferSchema=True).collect()) == [
+        10,
+        12,
+        13,
+        20,
+        30,
+    ]
+
+
+def test_an_import_by_name_keeps_shops_apart_and_can_be_repeated(spark, tmp_path):
+    names = {1: "Harbour ", 2: "Hill", 3: "Twin", 4: "twin"}
+    sites = write_file(tmp_path / "sites.parquet", "sites", [{"site_id": n, "site_name": names[n]} for n in names])
+    lines = [f"2026-01-05T14:00,{name},{n}" for n, name in enumerate(["harbour", " HILL", "Harbour", "Twin", "", "Lake"])]
+    write_text(tmp_path / "archive/all.csv", "waktu,kota,curah_hujan", *lines, "noon,Hill,9")
+    places = str(tmp_path / "archive"), sites, str(tmp_path / "hourly"), str(tmp_path / "quarantine")
+    for _ in range(2):
+        assert_same_rows(weather.import_named_archive(spark, *places).rows.select("site_id", "rain"), [(1, 2.0), (2, 1.0)])
+    assert_same_rows(
+        Quarantine(spark, places[3]).read("named_archive_lines").select("site_name", "reason"),
+        [("Twin", "ambiguous_name"), (None, "no_name"), ("Lake", "unknown_name"), ("Hill", "bad_time")],
+    )
+
+
+def test_a_body_cannot_break_out_of_its_envelope_and_may_repeat_keys(spark):
+    good = body(["2026-01-05T14:00"])
+    outcomes = {
+        good + '],"x":[1': "bad_json",
+        f'{good}],"bodies":[{{}},{good}': "bad_json",
+        f"{good},{good}": "bad_json",
+        '{"a":1,"a":2,"hourly":5} x': "bad_json",
+        '{"hourly":5,"a":1,"a":2}': "missing_array",
+        '{"a":1,"a":2,' + good[1:]: "ok",
+    }
+    payloads = table(spark, "forecast_payloads", [response(n, "2026-01-05", text) for n, text in enumerate(outcomes)])
+    assert dict(check_payloads(payloads, keep_bodies=True).select("payload", "outcome").collect()) == outcomes
+
+
 def test_a_day_rolled_up_by_hand(spark):
     hours = {
         "temperature": [31.0, 29.9, 27.5, 27.2, 26.0, 26.2, 25.9, 25.3, 24.9, 24.4],
@@ -96,12 +145,13 @@ def test_a_missing_table_and_archive_count_as_empty(spark, places, tmp_path):
 
 def test_no_archive_file_is_appended_twice(spark, places, tmp_path):
     def load():
-        return weather.load_archive(spark, places["archive"], places["table"])
+        return weather.load_archive(spark, places["archive"], places["table"], default_site=1)
 
     with stopped_at("hourly"):
         load()
     assert rain_of(load().rows) == [20, 21, 22]
     write_text(tmp_path / "archive/later.csv", "ts_text,rain", "2026-01-06T15:00,23")
+    os.utime(tmp_path / "archive/old.csv", (0, 86_400))
     outcome = load()
     assert (outcome.offered, outcome.written, outcome.skipped) == (4, 1, 3)
     hourly = StoredTable(spark, places["table"], layouts.WEATHER_HOURLY).read()
@@ -128,6 +178,7 @@ def test_daily_weather_follows_a_load_and_leaves_other_weeks_alone(spark, places
         return weather.sync_daily_weather(spark, places["table"], str(tmp_path / "daily"), str(tmp_path / "changes"))
 
     sync()
+    earlier_week = files_in(tmp_path / "daily/period=2025-12-29")
     hourly = weather.refresh_weather(spark, **places | {"archive": None}).rows
     with stopped_at("daily"):
         sync()
@@ -137,5 +188,5 @@ def test_daily_weather_follows_a_load_and_leaves_other_weeks_alone(spark, places
 
     daily = StoredTable(spark, str(tmp_path / "daily"), weather.DAILY_WEATHER)
     assert_same_rows(daily.read(), daily_weather(hourly))
-    assert min(daily.periods_changed_since(1)) == "2026-01-05"
+    assert files_in(tmp_path / "daily/period=2025-12-29") == earlier_week != set()
     assert StoredTable(spark, str(tmp_path / "changes"), weather.DAILY_WEATHER_CHANGES).read().count() == 2

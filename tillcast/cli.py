@@ -43,8 +43,10 @@ def sql(spark: SparkSession, statement: str, data: str, output: str | None = Non
 
 
 def publish(spark: SparkSession, tables: str, url: str, connections: int = 8) -> None:
-    """Copy the stored tables to the database at a JDBC URL, and verify the copies."""
-    publishing.publish_tables(spark, tables, Database(url, connections=connections)).show()
+    """Bring the stored tables and both views up to date in the database at a JDBC URL, writing only changes."""
+    database = Database(url, connections=connections)
+    publishing.publish_tables(spark, tables, database).show()
+    publishing.publish_views(spark, tables, database)
 
 
 def predict_revenue(spark: SparkSession, data: str, model: str, table: str) -> None:
@@ -60,6 +62,7 @@ COMMANDS = (
     weather.refresh_weather,
     weather.update_archive,
     weather.load_archive,
+    weather.import_named_archive,
     weather.repair_weather,
     weather.sync_daily_weather,
     revenue.stage_exports,
@@ -76,6 +79,7 @@ COMMANDS = (
     forecasts.follow_forecast_changes,
     days.follow_daily_weather,
     days.follow_revenue_analysis,
+    orders.follow_till_files,
     orders.follow_exports,
     orders.follow_hourly_orders,
     orders.follow_trading_sessions,
@@ -107,6 +111,8 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
         if kind is Pace:
             about = "keep running and look for input at this interval, such as '5 minutes'"
             command.add_argument("--every", dest=name, type=lambda text: Pace(every=text), default=Pace(), help=about)
+        elif kind == Database | None:
+            command.add_argument("--database", dest=name, type=Database, metavar="JDBC_URL")
         elif reader:
             command.add_argument(
                 f"--{name.replace('_', '-')}",

@@ -16,3 +16,8 @@ def column(value: ColumnOrName) -> Column:
 def all_known(*names: str) -> Column:
     """True where none of the columns is null. Unlike `dropna`, this is pushed through joins and into scans."""
     return reduce(and_, [F.col(name).isNotNull() for name in names])
+
+
+def row_fingerprint(*names: str) -> Column:
+    """A hash of the columns that tells which of them are null, as a decimal that can be summed over any rows."""
+    return F.xxhash64(*[part for name in names for part in (F.isnull(name), F.col(name))]).cast("decimal(28,0)")

@@ -31,9 +31,10 @@ def falls_on_weekend(day: ColumnOrName, weekend: Sequence[int] = WEEKEND_DAYS) -
     return F.weekday(day).isin(*weekend)
 
 
-def day_type(is_weekend: ColumnOrName) -> Column:
-    """`Weekend` if the flag is true; a missing flag makes a weekday."""
-    return F.when(column(is_weekend), WEEKEND).otherwise(WEEKDAY)
+def day_type(is_weekend: ColumnOrName, keep_nulls: bool = False) -> Column:
+    """`Weekend` if the flag is true. A missing flag makes a weekday unless `keep_nulls` is set."""
+    weekend = F.when(column(is_weekend), WEEKEND)
+    return weekend.when(~column(is_weekend), WEEKDAY) if keep_nulls else weekend.otherwise(WEEKDAY)
 
 
 def rain_category(total_rain: ColumnOrName, keep_nulls: bool = False) -> Column:

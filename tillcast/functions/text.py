@@ -16,7 +16,6 @@ _DATE = r"(?!0000)\d\d\d\d-\d\d-\d\d"
 _MINUTE = r"\d\d:\d\d"
 _INTEGER = r"[+-]?+\d++"
 _DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
-_FIELD_AFTER_SEMICOLON = r';((?:[^;"]++|"[^"]*+"?)*+)'
 
 
 def _cast_matching(text: Column, pattern: str, kind: str) -> Column:
@@ -74,9 +73,17 @@ def empty_to_null(text: ColumnOrName) -> Column:
     return F.when(column(text) != "", column(text))
 
 
-def split_fields(line: ColumnOrName) -> Column:
-    """Split at semicolons outside double quotes. The fields keep their quotes."""
-    return F.regexp_extract_all(F.concat(F.lit(";"), line), F.lit(_FIELD_AFTER_SEMICOLON))
+def split_fields(line: ColumnOrName, separator: str = ";") -> Column:
+    """Split at the separators outside double quotes. The fields keep their quotes."""
+    field_after_separator = f'{separator}((?:[^{separator}"]++|"[^"]*+"?)*+)'
+    return F.regexp_extract_all(F.concat(F.lit(separator), line), F.lit(field_after_separator))
+
+
+def header_names(line: ColumnOrName, separator: str = ";") -> Column:
+    """A header's column names in lower case, without quotes, padding or byte-order mark. An empty line has none."""
+    fields = split_fields(empty_to_null(F.regexp_replace(line, r"\A\x{FEFF}", "")), separator)
+    names = F.transform(fields, lambda name: F.lower(strip_white_space(unquote(strip_white_space(name)))))
+    return F.coalesce(names, F.array())
 
 
 def field_at(line: ColumnOrName, position: ColumnOrName) -> Column:

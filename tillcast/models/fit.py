@@ -17,6 +17,8 @@ class Fit:
 
 
 def reported_fit(name: str, rows: DataFrame, **report: Any) -> Fit:
-    """Log the figures and return them with the rows."""
-    log.info("%s: %s", name, report)
+    """Log the figures, a table of them row by row, and return them with the rows."""
+    for title, figure in report.items() if log.isEnabledFor(logging.INFO) else ():
+        for value in figure.toLocalIterator() if isinstance(figure, DataFrame) else [figure]:
+            log.info("%s, %s: %s", name, title, value)
     return Fit(rows, report)

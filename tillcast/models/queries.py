@@ -1,11 +1,14 @@
 """The models, fitted to the tables of a data folder. What they save goes to a new work folder."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.models import (
     bootstrap,
     clusters,
     factor_fit,
+    hourly_orders,
     like_for_like,
     revenue_model,
     site_models,
@@ -13,9 +16,12 @@ from tillcast.models import (
     weather_models,
 )
 from tillcast.operators.evaluation import new_work_folder
-from tillcast.sources.tables import read_table
+from tillcast.reports.order_patterns import hourly_orders_weather
+from tillcast.sources.tables import read_table, read_tables
 from tillcast.transforms.folder import analysed_days, model_inputs, till_exports, weather_days
 
+DEFAULT_FIRST_TEST_DATE = date(2026, 1, 11)
+
 
 def rain_effect_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """A bootstrap confidence interval on revenue under each rain category and day type."""
@@ -63,6 +69,15 @@ def slow_day_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return slow_days.slow_day_risk(*model_inputs(spark, data_dir), f"{new_work_folder(spark)}/model").rows
 
 
+def hourly_order_forecast(
+    spark: SparkSession, data_dir: str, first_test_date: date = DEFAULT_FIRST_TEST_DATE
+) -> DataFrame:
+    """Each shop's predicted orders per hour for the week from a date, learned only from the orders before it."""
+    hourly, calendar, holidays = read_tables(spark, data_dir, "weather_hourly", "calendar_days", "holidays")
+    hours = hourly_orders_weather(till_exports(spark, data_dir), hourly)
+    return hourly_orders.forecast_hourly_orders(hours, calendar, holidays, first_test_date).rows
+
+
 def unknown_condition_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inferred condition of unlabelled hours, and of the hours held out to test the inference."""
     return weather_models.infer_conditions(read_table(spark, data_dir, "weather_hourly")).rows

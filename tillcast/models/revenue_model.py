@@ -19,7 +19,6 @@ from tillcast.models.fit import Fit, reported_fit
 from tillcast.operators.evaluation import pinned
 from tillcast.operators.merges import upsert
 from tillcast.schemas import BOOLEAN, DOUBLE, LONG, schema
-from tillcast.sources import layouts
 from tillcast.sources.stored import Layout, Marks, StoredTable
 from tillcast.transforms.analysis import last_revenue_date, trading
 from tillcast.transforms.calendar import COLLECTIVE_LEAVE
@@ -44,7 +43,7 @@ PREDICTIONS = Layout(
     schema(schemas.SITE_DAY, has_weather=BOOLEAN, baseline_revenue=DOUBLE, predicted_revenue=DOUBLE),
     "local_date",
     "month",
-    layouts.BY_SITE_AND_DAY,
+    ("site_id", "local_date"),
 )
 
 # A freak day counts as lying no further than this from its site's median, in logs, or from its usual degrees.

@@ -13,8 +13,6 @@ from tillcast.operators.evaluation import pinned
 from tillcast.transforms.forecasts import UNKNOWN_CONDITION, check_payloads, forecasts_against_final
 from tillcast.transforms.weather import latest_readings
 
-# Labels are free text. The tree chooses among this many of the most frequent, and the report lists as many.
-MAX_CONDITIONS = 64
 # Below every real measure, so that one split of the tree sets missing values apart.
 _MISSING = -1000.0
 _HOURS_PER_TASK, _LEAST_TASKS = 1_000_000, 8
@@ -22,10 +20,12 @@ _HOURS_PER_TASK, _LEAST_TASKS = 1_000_000, 8
 _PRIOR_PAIRS = 72
 
 
-def infer_conditions(hourly: DataFrame) -> Fit:
+def infer_conditions(hourly: DataFrame, max_classes: int = 1000) -> Fit:
     """Predict the condition of unlabelled hours from their six measures, with a decision tree.
 
-    Labelled hours on every fifth day of the month are held out as `is_test` and predicted too.
+    Labelled hours on every fifth day of the month are held out as `is_test` and predicted too. The report's
+    `test_accuracy` is a DataFrame with a row for every label among them. Labels are free text, so the tree is
+    fitted to the training hours of the `max_classes` most frequent.
     """
     labelled = F.coalesce(F.col("weather_condition") != UNKNOWN_CONDITION, F.lit(False))
     held_out = F.dayofmonth("ts") % 5 == 0
@@ -39,18 +39,18 @@ def infer_conditions(hourly: DataFrame) -> Fit:
             F.array(*[F.coalesce(name, F.lit(_MISSING)) for name in schemas.MEASURES]).alias("measures"),
         )
     )
-    asked = _with_predicted_condition(hours.where(~F.col("is_training")), hours.where("is_training"))
+    asked = _with_predicted_condition(hours.where(~F.col("is_training")), hours.where("is_training"), max_classes)
     rows = asked.select("site_id", "ts", "is_test", "weather_condition", "predicted_condition")
 
     is_right = (F.col("predicted_condition") == F.col("weather_condition")).cast("int")
-    scores = rows.where("is_test").groupBy("weather_condition").agg(F.avg(is_right), F.count("*").alias("hours"))
-    accuracy = {row[0]: row[1] for row in scores.orderBy(F.desc("hours")).take(MAX_CONDITIONS)}
-    return reported_fit("condition labels", rows, test_accuracy=accuracy)
+    by_label = rows.where("is_test").groupBy("weather_condition")
+    scores = pinned(by_label.agg(F.avg(is_right).alias("accuracy"), F.count("*").alias("hours")))
+    return reported_fit("condition labels", rows, test_accuracy=scores)
 
 
-def _with_predicted_condition(asked: DataFrame, training: DataFrame) -> DataFrame:
+def _with_predicted_condition(asked: DataFrame, training: DataFrame, max_classes: int) -> DataFrame:
     by_frequency = training.groupBy("weather_condition").count().orderBy(F.desc("count"), "weather_condition")
-    counts = dict(by_frequency.take(MAX_CONDITIONS))
+    counts = dict(by_frequency.take(max_classes))
     if len(counts) < 2:
         return asked.withColumn("predicted_condition", F.lit(next(iter(counts), UNKNOWN_CONDITION)))
 

@@ -10,7 +10,6 @@ from tillcast.functions.clock import day_of, seconds
 # A million rows of a few numbers each make a broadcast of about 100 MB.
 MAX_BROADCAST_ROWS = 1_000_000
 LINES_PER_SLICE = 1 << 18
-STREAM_SLICES = 64
 
 
 def fits_broadcast(row_count: int) -> bool:
@@ -30,20 +29,13 @@ def join_lines_to_files(lines: DataFrame, files: DataFrame, key: str, broadcast:
     """Inner join of numbered lines to the one row that describes their file.
 
     Unless the caller has checked that `files` may be broadcast, each file's row is repeated for every slice
-    of its `line_no`, so that a very long file is shared among many tasks. A stream cannot be asked which
-    slices it has, and deals its lines out to a fixed number of them.
+    of its `line_no`, so that a very long file is shared among many tasks. The lines are never sorted.
     """
     if broadcast:
         return lines.join(F.broadcast(files), key)
-    slice_no = F.floor(F.col("line_no") / LINES_PER_SLICE)
-    if lines.isStreaming:
-        lines = lines.withColumn("_slice", F.pmod(slice_no, F.lit(STREAM_SLICES)))
-        files = files.withColumn("_slice", F.explode(F.sequence(F.lit(0), F.lit(STREAM_SLICES - 1))))
-    else:
-        lines = lines.withColumn("_slice", slice_no)
-        files = files.join(lines.select(key, "_slice").distinct(), key)
-    # Spark's size estimates ignore the repeating of rows, and could lead it to broadcast them after all.
-    return lines.join(files.hint("merge"), [key, "_slice"]).drop("_slice")
+    lines = lines.withColumn("_slice", F.floor(F.col("line_no") / LINES_PER_SLICE))
+    files = files.join(lines.select(key, "_slice").distinct(), key)
+    return lines.join(files.hint("shuffle_hash"), [key, "_slice"]).drop("_slice")
 
 
 def as_of_join(

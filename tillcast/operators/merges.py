@@ -1,4 +1,4 @@
-"""Row-level changes to stored tables. Each reads and rewrites only the periods that its input touches.
+"""Row-level changes to stored tables. Each reads and rewrites only the parts that its input touches.
 
 Inputs are read more than once, so pin those that are costly to compute.
 """
@@ -10,19 +10,34 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.clock import day_of, month_of
 from tillcast.operators.joins import broadcast_if_small
-from tillcast.sources.stored import StoredTable
+from tillcast.operators.ranking import keep_last
+from tillcast.sources.stored import Marks, StoredTable
 
 
 def insert_if_absent(table: StoredTable, rows: DataFrame, keys: Sequence[str]) -> None:
-    """Append the rows whose key is not stored yet. Null equals null, and a key must stay in its period."""
+    """Append the rows whose key is not stored yet. Null equals null, and a key must stay in its part."""
     if table.exists:
-        rows = rows.join(_keys_of(table.read(table.periods_of(rows)), keys), _same_key(keys), "left_anti")
+        rows = rows.join(_keys_of(table.read(table.parts_of(rows)), keys), _same_key(keys), "left_anti")
     table.append(rows)
 
 
 def upsert(table: StoredTable, rows: DataFrame, keys: Sequence[str]) -> None:
-    """Put `rows` in place of the stored rows with the same key. A key must stay in its period."""
-    _replace_groups(table, rows, {key: F.col(key) for key in keys}, table.layout.period_by, rows)
+    """Put `rows` in place of the stored rows with the same key. A key must stay in its part."""
+    replace_keys(table, rows, rows, keys)
+
+
+def replace_keys(
+    table: StoredTable, rows: DataFrame, replaced: DataFrame, keys: Sequence[str], marks: Marks | None = None
+) -> None:
+    """Remove the stored rows that have the key of a row of `replaced`, and add `rows`."""
+    _replace_groups(table, replaced, {key: F.col(key) for key in keys}, table.layout.period_by, rows, marks)
+
+
+def keep_newest(table: StoredTable, rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
+    """Store each key's row of the greatest `version`, whenever it comes. Returns the touched parts' rows after that."""
+    parts = table.parts_of(rows)
+    table.replace_parts(parts, keep_last(table.read(parts).union(rows.select(table.layout.schema.names)), keys, version))
+    return table.read(parts)
 
 
 def replace_days(table: StoredTable, rows: DataFrame, days: DataFrame) -> None:
@@ -41,16 +56,21 @@ def replace_months(table: StoredTable, rows: DataFrame, months: DataFrame | None
 
 
 def _replace_groups(
-    table: StoredTable, groups: DataFrame, keys: Mapping[str, Column], dated_by: str | None, rows: DataFrame
+    table: StoredTable,
+    groups: DataFrame,
+    keys: Mapping[str, Column],
+    dated_by: str | None,
+    rows: DataFrame,
+    marks: Marks | None = None,
 ) -> None:
     """`keys` names the columns of `groups`, each with its value for a stored row."""
     if not table.exists:
-        table.append(rows)
+        table.append(rows, marks)
         return
-    periods, columns = table.periods_of(groups, dated_by), table.layout.schema.names
-    replaced = broadcast_if_small(_keys_of(groups, keys), sum(periods.values()))
-    kept = table.read(periods).withColumns(dict(keys)).join(replaced, _same_key(keys), "left_anti")
-    table.replace_periods(periods, kept.select(columns).union(rows.select(columns)))
+    parts, columns = table.parts_of(groups, dated_by), table.layout.schema.names
+    replaced = broadcast_if_small(_keys_of(groups, keys), sum(parts.values()))
+    kept = table.read(parts).withColumns(dict(keys)).join(replaced, _same_key(keys), "left_anti")
+    table.replace_parts(parts, kept.select(columns).union(rows.select(columns)), marks)
 
 
 def _keys_of(rows: DataFrame, keys: Iterable[str]) -> DataFrame:

@@ -14,6 +14,7 @@ from tillcast.transforms.forecasts import is_ok
 _KINDS = {
     "payloads": (Layout(schema(schemas.FORECAST_PAYLOADS, reason=TEXT), "run_date", "month"), ["fetch_id"]),
     "archive_lines": (Layout(schema(schemas.WEATHER_ARCHIVE, reason=TEXT)), ["file_id", "line_no"]),
+    "named_archive_lines": (Layout(schema(schemas.NAMED_ARCHIVE, reason=TEXT)), ["file_id", "line_no"]),
     "exports": (Layout(schema(schemas.ORDER_EXPORTS, reason=TEXT), "exported_at", "month"), ["export_id"]),
     "export_lines": (
         Layout(schema(schemas.EXPORT_LINES, exported_at=WALL_CLOCK, reason=TEXT), "exported_at", "month"),

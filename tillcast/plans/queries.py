@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast import schemas
-from tillcast.plans import calendar, fetching, revenue, weather
+from tillcast.operators.evaluation import pinned
+from tillcast.plans import calendar, fetching, publishing, revenue, weather
 from tillcast.plans.daily_run import run_daily
-from tillcast.plans.publishing import publish_tables
 from tillcast.plans.quarantine import Quarantine
 from tillcast.plans.rehearsal import Rehearsal
 from tillcast.sources.database import session_database
@@ -21,26 +21,21 @@ from tillcast.sources.tables import read_table, read_tables
 
 # Somebody is waiting for a rehearsal, so it retries sooner than a scheduled job does.
 RETRY_DELAY_SECONDS = 1
+_STORED = ("weather_hourly", "revenue_daily", "calendar_days")
 
 
 def weather_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly table after the daily weather job has loaded every landed forecast."""
     run = Rehearsal(spark, data_dir)
-    outcome = weather.refresh_weather(
-        spark,
-        payloads=run.given("forecast_payloads"),
-        archive=run.copy("weather_archive"),
-        table=run.copy("weather_hourly"),
-        quarantine=run.quarantine,
-        codes=run.given("weather_codes"),
-    )
+    places = run.given("forecast_payloads"), *run.copies("weather_archive", "weather_hourly"), run.quarantine
+    outcome = weather.refresh_weather(spark, *places, codes=run.given("weather_codes"))
     return outcome.rows.drop("reading_id")
 
 
 def weather_archive_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed rows that loading the CSV archive appends to the hourly table."""
     run = Rehearsal(spark, data_dir)
-    outcome = weather.load_archive(spark, run.copy("weather_archive"), run.copy("weather_hourly"))
+    outcome = weather.load_archive(spark, *run.copies("weather_archive", "weather_hourly"))
     return outcome.rows.select("file_id", "line_no", "site_id", "ts", *schemas.READING.names)
 
 
@@ -121,7 +116,7 @@ def revenue_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_staged_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue after the staged revenue files are loaded."""
     run = Rehearsal(spark, data_dir)
-    staging, table = run.copy("revenue_staged"), run.copy("revenue_daily")
+    staging, table = run.copies("revenue_staged", "revenue_daily")
     return revenue.load_staged_revenue(spark, staging, table, run.quarantine).rows
 
 
@@ -156,7 +151,7 @@ def calendar_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def calendar_staged_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar after the staged calendar file is loaded."""
     run = Rehearsal(spark, data_dir)
-    staging, table = run.copy("calendar_staged"), run.copy("calendar_days")
+    staging, table = run.copies("calendar_staged", "calendar_days")
     return calendar.load_staged_calendar(spark, staging, table, run.quarantine).rows
 
 
@@ -170,8 +165,7 @@ def calendar_line_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """The analysis view after one whole daily run."""
     run = Rehearsal(spark, data_dir)
-    for name in ("weather_hourly", "revenue_daily", "calendar_days", "weather_archive"):
-        run.copy(name)
+    run.copies(*_STORED, "weather_archive")
     run_daily(spark, data_dir, run.folder, retry_delay_seconds=RETRY_DELAY_SECONDS)
     return spark.sql("SELECT * FROM revenue_analysis")
 
@@ -179,4 +173,31 @@ def daily_run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 def database_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the session's database holds of each stored table once they are published to it."""
     with session_database(spark) as database:
-        return publish_tables(spark, data_dir, database)
+        return publishing.publish_tables(spark, data_dir, database)
+
+
+def database_views_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both views side by side, as the session's database holds them once they are published to it."""
+    with session_database(spark) as database:
+        return pinned(publishing.publish_views(spark, data_dir, database))
+
+
+def database_sync_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods that must be written to a database that held the stored tables before the daily loads."""
+    run = Rehearsal(spark, data_dir)
+    run.copies(*_STORED)
+    with session_database(spark) as database:
+        publishing.publish_tables(spark, data_dir, database)
+        run_daily(spark, data_dir, run.folder, retry_delay_seconds=RETRY_DELAY_SECONDS)
+        return publishing.sync_tables(spark, run.folder, database)
+
+
+def daily_fetch_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The analysis view in the database after a run that fetches and publishes, with how each day's request ended."""
+    run = Rehearsal(spark, data_dir)
+    run.copies(*_STORED, "weather_archive")
+    with session_database(spark) as database:
+        options = {"database": database, "retry_delay_seconds": RETRY_DELAY_SECONDS}
+        requests = run_daily(spark, data_dir, run.folder, *_replay(spark, data_dir), **options).requests
+        ended = requests.select("site_id", F.col("run_date").alias("local_date"), F.col("outcome").alias("fetch_outcome"))
+        return pinned(publishing.REVENUE_ANALYSIS.read(spark, database).join(ended, ["site_id", "local_date"], "left"))

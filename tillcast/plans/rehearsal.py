@@ -1,8 +1,10 @@
 """Try a job out on a data folder without changing it."""
 
+from functools import partial
+
 from pyspark.sql import SparkSession
 
-from tillcast.operators.evaluation import new_work_folder
+from tillcast.operators.evaluation import new_work_folder, run_together
 from tillcast.sources.tables import copy_table, table_path
 
 
@@ -21,5 +23,8 @@ class Rehearsal:
         """A copy of a table of the data folder, for the job to change."""
         return copy_table(self.spark, self.data_dir, name, self.folder)
 
+    def copies(self, *names: str) -> list[str]:
+        return run_together(self.spark, *[partial(self.copy, name) for name in names])
+
     def new(self, name: str) -> str:
         return f"{self.folder}/{name}"

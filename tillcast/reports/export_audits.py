@@ -18,19 +18,25 @@ from tillcast.transforms.orders import (
 from tillcast.transforms.weather import SITE_DAY
 
 
-def dropped_lines(tills: TillExports) -> DataFrame:
-    """The lines that give no order, with the `reason`."""
-    reason = F.when(F.col("usable"), "bad_date").otherwise("unusable_export")
-    return tills.read_lines().where(F.isnull("ordered_at")).withColumn("reason", reason)
-
-
-def export_audit(tills: TillExports) -> DataFrame:
-    """Each export's status, and how many of its lines were dropped, kept or displaced by a later month."""
-    months = tills.read_lines().groupBy("export_id", "month_start").agg(
+def line_accounts(tills: TillExports) -> DataFrame:
+    """All lines in one pass: orders counted by export and month, and every other line by itself as `dropped`."""
+    reason = F.when(F.col("usable"), "bad_date").otherwise("unusable_export").alias("reason")
+    dropped = F.when(F.isnull("ordered_at"), F.struct("line_no", "site_id", "line_text", "exported_at", reason))
+    return tills.read_lines().groupBy("export_id", "month_start", dropped.alias("dropped")).agg(
         F.count("*").alias("lines"),
         F.count_if(F.col("amount") == 0).alias("zeros"),
         F.count_if(F.col("local_date") > day_of("exported_at")).alias("future"),
     )
+
+
+def dropped_lines(accounts: DataFrame) -> DataFrame:
+    """The lines of `line_accounts` that give no order, with the `reason`."""
+    return accounts.where(F.isnotnull("dropped")).select("export_id", "dropped.*")
+
+
+def export_audit(tills: TillExports, accounts: DataFrame) -> DataFrame:
+    """Each export's status, and how many of its lines were dropped, kept or displaced by a later month."""
+    months = accounts.groupBy("export_id", "month_start").agg(*[F.sum(n).alias(n) for n in ("lines", "zeros", "future")])
     kept = F.col("month_start") == F.col("own_month")
     counts = {
         "line_count": F.sum("lines"),

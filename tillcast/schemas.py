@@ -54,6 +54,7 @@ FORECAST_PAYLOADS = schema(
 WEATHER_ARCHIVE = schema(
     file_id=LONG, line_no=LONG, site_id=LONG, ts_text=TEXT, **dict.fromkeys(READING.names, TEXT)
 )
+NAMED_ARCHIVE = schema(file_id=LONG, line_no=LONG, site_name=TEXT, ts_text=TEXT, **dict.fromkeys(READING.names, TEXT))
 ORDER_EXPORTS = schema(export_id=LONG, site_id=LONG, exported_at=WALL_CLOCK, file_name=TEXT, header_line=TEXT)
 EXPORT_LINES = schema(export_id=LONG, line_no=LONG, site_id=LONG, line_text=TEXT)
 REVENUE_STAGED = schema(batch_id=LONG, line_no=LONG, site_id=LONG, date_text=TEXT, revenue_text=TEXT)

@@ -2,9 +2,8 @@
 
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager, suppress
+from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
-from datetime import date
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -24,19 +23,73 @@ class Database:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
-    def replace_rows(self, table: str, rows: DataFrame) -> None:
-        """Create the table if it is absent; otherwise empty it, which keeps its grants, indexes and views."""
-        options = {"url": self.url, "dbtable": table, "truncate": True, "batchsize": _ROWS_PER_CALL}
-        rows.repartition(self.connections).write.save(format="jdbc", mode="overwrite", **{**options, **self.options})
-
-    def read(
-        self, spark: SparkSession, table: str, split_by: str, first: date | None, last: date | None
-    ) -> DataFrame:
-        """All rows of the table. The dates only decide how the column `split_by` is shared among connections."""
-        options = {"url": self.url, "dbtable": table, "preferTimestampNTZ": True, "fetchsize": _ROWS_PER_CALL}
-        if first != last:
-            options |= {"partitionColumn": split_by, "lowerBound": str(first), "upperBound": str(last)}
-        return spark.read.load(format="jdbc", numPartitions=self.connections, **{**options, **self.options})
+    def has_table(self, spark: SparkSession, table: str) -> bool:
+        with self._connection(spark) as connection:
+            options = _jdbc(spark, "JdbcOptionsInWrite")(self._scala_options(spark, table))
+            return _jdbc(spark, "JdbcUtils").tableExists(connection, options)
+
+    def create(self, table: str, rows: DataFrame) -> None:
+        """Create a table with the columns and rows of a DataFrame. Tasks commit one by one."""
+        writer = rows.repartition(self.connections).write
+        writer.save(format="jdbc", batchsize=_ROWS_PER_CALL, **self._options(table))
+
+    def read(self, spark: SparkSession, table: str, split_by: str | None = None) -> DataFrame:
+        """A table or a named subquery. With `split_by`, a column of integers, it is shared among the connections."""
+        options = {"preferTimestampNTZ": True, "fetchsize": _ROWS_PER_CALL, **self._options(table)}
+        if split_by:
+            column = self.quoted(spark, split_by)
+            low, high = self.read(spark, f"(SELECT MIN({column}) AS low, MAX({column}) AS high FROM {table}) t").first()
+            if low != high:
+                options |= {"partitionColumn": split_by, "lowerBound": low, "upperBound": high}
+        return spark.read.load(format="jdbc", numPartitions=self.connections, **options)
+
+    def transact(self, spark: SparkSession, *statements: str) -> None:
+        """Run the statements in one transaction: all of them take effect, or none."""
+        with self._connection(spark) as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().executeUpdate(statement)
+                connection.commit()
+            finally:
+                connection.rollback()
+
+    @contextmanager
+    def staged(self, rows: DataFrame) -> Iterator[str]:
+        """The name of a new table that holds `rows` for the length of the block, unless the block renames it."""
+        spark, table = rows.sparkSession, f"staged_{uuid.uuid4().hex[:16]}"
+        try:
+            self.create(table, rows)
+            yield table
+        finally:
+            if self.has_table(spark, table):
+                self.transact(spark, f"DROP TABLE {table}")
+
+    def renaming(self, table: str, new_name: str) -> str:
+        if self.url.startswith("jdbc:derby:"):
+            return f"RENAME TABLE {table} TO {new_name}"
+        return f"ALTER TABLE {table} RENAME TO {new_name}"
+
+    def quoted(self, spark: SparkSession, column: str) -> str:
+        return self._dialect(spark).quoteIdentifier(column)
+
+    def _options(self, table: str) -> dict[str, str]:
+        return {**self.options, "url": self.url, "dbtable": table}
+
+    def _scala_options(self, spark: SparkSession, table: str):
+        return spark._jvm.PythonUtils.toScalaMap(self._options(table))
+
+    def _dialect(self, spark: SparkSession):
+        return getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
+
+    def _connection(self, spark: SparkSession) -> closing:
+        """A connection made as Spark makes its own, so that the same drivers and options serve."""
+        options = _jdbc(spark, "JDBCOptions")(self._scala_options(spark, "none"))
+        return closing(self._dialect(spark).createConnectionFactory(options).apply(-1))
+
+
+def _jdbc(spark: SparkSession, name: str):
+    return getattr(spark._jvm, f"org.apache.spark.sql.execution.datasources.jdbc.{name}")
 
 
 @contextmanager

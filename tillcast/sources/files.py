@@ -1,33 +1,29 @@
 """Read delivered files: forecast responses, till exports and headered CSV.
 
-One Spark read over files with different headers would silently mix up their columns, and Spark keeps no line
-order. So records are numbered within their file, and each file is read by its own header.
-
-An id that a file has no column for is taken from its path, as in `site_id=7/export_id=120.csv`. Failing that,
-the site is `SINGLE_SITE` and the file's id is made from its time of writing and its name.
+An id that a file has no column for is taken from its path, as in `site_id=7/export_id=120.csv`. Failing that, a
+file's id is made up. A site never is: a file that names none needs the caller's `default_site`.
 """
 
-from collections.abc import Collection
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillcast import schemas
 from tillcast.functions.clock import DEFAULT_TIME_ZONE, wall_clock
-from tillcast.functions.text import strip_white_space
+from tillcast.functions.text import header_names
 from tillcast.operators.evaluation import pinned
 from tillcast.operators.ranking import with_total_before
-from tillcast.sources import filesystem
-from tillcast.sources.stored import Layout, StoredTable
-from tillcast.sources.tables import find_table, read_table, spread
-
-SINGLE_SITE = 1
-MAX_CSV_COLUMNS = 32
+from tillcast.sources import filesystem, text_files
+from tillcast.sources.tables import find_table, read_tables, spread
+from tillcast.transforms.archive import with_named_sites
+from tillcast.transforms.orders import TillExports, with_field_positions
 
 # Indonesian column names that delivered CSV files may use.
 HEADER_ALIASES = {
     "waktu": "ts_text",
+    "kota": "site_name",
     "suhu": "temperature",
     "suhu_terasa": "feels_like",
     "kelembapan": "humidity",
@@ -45,7 +41,7 @@ HEADER_ALIASES = {
     "keterangan": "day_note",
 }
 
-_NAME_HASH_BITS = 30
+_KEY_BITS = 30
 
 
 def read_payloads(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
@@ -54,125 +50,131 @@ def read_payloads(spark: SparkSession, path: str, file_format: str = "parquet")
     return spread(spark.read.load(path, file_format, schemas.FORECAST_PAYLOADS, mode="FAILFAST"), "fetch_id")
 
 
-def read_exports(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """Till exports as one row per file and one row per line after the header.
-
-    `path` holds either the tables `order_exports` and `export_lines` or the exported files themselves. A
-    file counts as exported when it was last written.
-    """
+def read_exports(
+    spark: SparkSession, path: str, date_formats: Sequence[str] = (), default_site: int | None = None
+) -> TillExports:
+    """The till exports at `path`: either the tables `order_exports` and `export_lines`, or the files themselves."""
     _require(spark, path)
     if find_table(spark, path, "order_exports"):
-        return read_table(spark, path, "order_exports"), read_table(spark, path, "export_lines")
-    scan = spark.read.text(path, recursiveFileLookup=True)
-    files, lines = _split_off_headers(scan, F.col("value"), "export_id")
-    exports = files.select(
-        "export_id",
-        "site_id",
-        wall_clock("written_at", F.lit(DEFAULT_TIME_ZONE)).alias("exported_at"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("header").alias("header_line"),
-    )
-    return exports, lines.select("export_id", "line_no", "site_id", F.col("record").alias("line_text"))
-
-
-def read_csv(spark: SparkSession, path: str, layout: Layout, periods: Collection[str] | None = None) -> DataFrame:
-    """The raw lines of a CSV folder: all of them if it was delivered, or those of `periods` if a job wrote it.
-
-    Raises FileNotFoundError if there is nothing at `path`.
+        return TillExports(*read_tables(spark, path, "order_exports", "export_lines"), date_formats)
+    return read_till_files(spark, [path], date_formats, default_site)
+
+
+def read_till_files(
+    spark: SparkSession, paths: Sequence[str], date_formats: Sequence[str] = (), default_site: int | None = None
+) -> TillExports:
+    """Exported files. Each counts as exported when it was last written; its id depends only on path and content."""
+
+    def as_exports(files: DataFrame) -> DataFrame:
+        columns = {
+            "export_id": F.coalesce(id_in_path("export_id"), _file_key()),
+            "site_id": F.coalesce(id_in_path("site_id"), F.lit(default_site)),
+            "exported_at": wall_clock("written_at", F.lit(DEFAULT_TIME_ZONE)),
+            "file_name": F.substring_index("path", "/", -1),
+        }
+        return files.withColumns(columns).withColumnRenamed("header", "header_line")
+
+    files = text_files.survey(spark, paths)
+    _require_sites(as_exports(files))
+    _require_unique(as_exports(files), "export_id")
+    lines = text_files.text_lines(spark, paths, files, lambda some: with_field_positions(as_exports(some)))
+    exports = as_exports(files).select(schemas.ORDER_EXPORTS.names)
+    return TillExports(exports, lines.withColumnRenamed("record", "line_text"), date_formats)
+
+
+def read_csv(
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    schema: StructType,
+    default_site: int | None = None,
+    sites: DataFrame | None = None,
+) -> DataFrame:
+    """The columns of `schema` from headered CSV files of any width, picked by name. One that a file lacks is null.
+
+    Shop names are resolved through `sites`. If `schema` has a `file_key`, it tells files apart by their id, or else
+    by path and content, while a made-up id rises with the time of writing. Raises FileNotFoundError if there is
+    nothing to read, and ValueError if the site of a line cannot be told.
     """
-    written = StoredTable(spark, path, layout)
-    if written.exists:
-        if filesystem.holds_data(spark, path, changed_after=written.committed_at):
-            raise ValueError(f"{path} is written by a job; move the files delivered to it to a folder of their own.")
-        return written.read(periods)
-    if not filesystem.holds_data(spark, path):
-        raise FileNotFoundError(path)
-    return _read_delivered_csv(spark, path, layout.schema)
-
-
-def _read_delivered_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Pick the declared columns by name; one that a file lacks is null. A record is one line."""
-    positional = schemas.schema(**{f"field_{n}": schemas.TEXT for n in range(MAX_CSV_COLUMNS)})
-    scan = spark.read.csv(path, positional, escape='"', recursiveFileLookup=True)
-    id_name = next((name for name in ("file_id", "batch_id") if name in schema.names), "file_id")
-    _, lines = _split_off_headers(scan, F.array(*positional.names), id_name)
-
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    if not any(filesystem.holds_data(spark, path) for path in paths):
+        raise FileNotFoundError(", ".join(paths))
     aliases = F.create_map(*[F.lit(name) for pair in HEADER_ALIASES.items() for name in pair])
-    names = F.transform("header", lambda name: F.lower(strip_white_space(name)))
-    lines = lines.withColumn("header", F.transform(names, lambda name: F.coalesce(aliases[name], name)))
-
-    def declared(name: str) -> Column:
-        position = F.array_position("header", name).cast("int")
-        value = F.get("record", position - 1).try_cast(schema[name].dataType)
-        return F.when(position > 0, value).otherwise(F.col(name)) if name in lines.columns else value
-
-    if id_name in schema.names:
-        return lines.select(*[declared(name).alias(name) for name in schema.names])
-    return _as_one_file(lines.select(id_name, *[declared(name).alias(name) for name in schema.names]), id_name)
+    names = F.transform(header_names("header", ","), lambda name: F.coalesce(aliases[name], name))
+    files = text_files.survey(spark, paths).withColumn("header", names)
+    least, greatest, width, spans_lines = files.agg(
+        F.min("header"), F.max("header"), F.max(F.size("header")), F.bool_or("has_open_quote")
+    ).first()
+
+    id_name = "batch_id" if "batch_id" in schema.names else "file_id"
+    stand_alone = least == greatest and {id_name, "line_no", "site_id"}.intersection(schema.names) <= set(least or ())
+    fields = schemas.schema(**{f"field_{n}": schemas.TEXT for n in range(width or 1)})
+    options = {"escape": '"', "multiLine": bool(spans_lines), "maxColumns": max(20_480, 2 * len(fields))}
+    scan = spark.read.csv(paths, fields, header=stand_alone, recursiveFileLookup=True, **options)
+    if not stand_alone:
+        return _by_own_headers(scan, files, schema, id_name, default_site, sites)
+    # All files have one header and every line its own ids, so no line needs to know its file.
+    field_of = {name: F.col(field) for name, field in reversed(list(zip(least, fields.names, strict=True)))}
+    field_of["file_key"] = field_of.get(id_name)
+    return scan.select(*[field_of.get(f.name, F.lit(None)).try_cast(f.dataType).alias(f.name) for f in schema])
+
+
+def _by_own_headers(
+    scan: DataFrame, files: DataFrame, schema: StructType, id_name: str, default_site: int | None, sites: DataFrame | None
+) -> DataFrame:
+    made_up_id = F.shiftleft(F.unix_seconds("written_at"), _KEY_BITS) + _file_key() % (1 << _KEY_BITS)
+    files = files.withColumns(
+        {
+            id_name: F.coalesce(id_in_path(id_name), made_up_id),
+            "file_key": F.coalesce(id_in_path(id_name), _file_key()),
+            "site_id": id_in_path("site_id"),
+        }
+    )
+    _require_unique(files.where(~F.array_contains("header", id_name)), id_name)
+    lines = text_files.numbered(scan, F.array(*scan.columns), files)
+
+    def picked(name: str, heading: str) -> Column:
+        position = F.array_position("header", heading).cast("int")
+        value = F.get("record", position - 1)
+        return F.when(position > 0, value.try_cast("long")).otherwise(F.col(name)) if name in lines.columns else value
+
+    wanted = dict.fromkeys([id_name, "site_name", *schema.names])
+    lines = lines.select("path", *[picked(name, id_name if name == "file_key" else name).alias(name) for name in wanted])
+    if "site_id" in schema.names:
+        named = F.lit(default_site)
+        if sites is not None:
+            lines = with_named_sites(lines, sites)
+            named = F.when(F.isnull("site_name"), named).otherwise(F.col("named_site"))
+        lines = lines.withColumn("site_id", F.coalesce("site_id", named))
+        _require_sites(lines)
+    return (lines if id_name in schema.names else _as_one_file(lines, id_name)).select(schema.names)
 
 
 def _as_one_file(lines: DataFrame, id_name: str) -> DataFrame:
     """Let each file's line numbers go on from those of the file before it."""
-    files = lines.groupBy(id_name).agg(F.max("line_no").alias("length"))
+    files = pinned(lines.groupBy(id_name).agg(F.max("line_no").alias("length")))
     shifted = lines.join(with_total_before(files, [], [id_name], F.col("length"), "shift"), id_name)
-    return shifted.withColumn("line_no", F.col("line_no") + F.col("shift")).drop(id_name, "length", "shift")
-
-
-def _split_off_headers(scan: DataFrame, record: Column, id_name: str) -> tuple[DataFrame, DataFrame]:
-    """One row per file with its `header`, and one per later `record` with its `line_no` and file.
-
-    A large file is read in many blocks. Lines are counted within their block and shifted by the blocks
-    before it, so no task ever holds a whole file.
-    """
-    records = pinned(
-        scan.select(
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_modification_time").alias("written_at"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("serial"),
-            record.alias("record"),
-        )
-    )
-    in_file = Window.partitionBy("path").orderBy("block")
-    blocks = (
-        records.groupBy("path", "written_at", "block")
-        .agg(
-            F.count("*").alias("size"),
-            F.min("serial").alias("first_serial"),
-            F.min_by("record", "serial").alias("first_record"),
-        )
-        .withColumns(
-            {
-                "lines_before": F.sum("size").over(in_file) - F.col("size"),
-                "header": F.first("first_record").over(in_file),
-                "site_id": F.coalesce(_id_in_path("site_id"), F.lit(SINGLE_SITE)),
-                id_name: F.coalesce(_id_in_path(id_name), _made_up_id()),
-            }
-        )
-        .drop("first_record")
-        .transform(pinned)
-    )
-    files = blocks.where(F.col("lines_before") == 0)
-    clash = files.groupBy(id_name).count().where(F.col("count") > 1).first()
-    if clash:
-        raise ValueError(f"Several files have {id_name} {clash[id_name]}; name each `{id_name}=<number>.csv`.")
-    lines = (
-        records.join(blocks, ["path", "written_at", "block"])
-        .withColumn("line_no", F.col("lines_before") + F.col("serial") - F.col("first_serial"))
-        .where(F.col("line_no") > 0)
-    )
-    return files, lines
+    return shifted.withColumn("line_no", F.col("line_no") + F.col("shift"))
 
 
-def _id_in_path(name: str) -> Column:
-    return F.regexp_extract("path", rf"/{name}=(\d+)", 1).try_cast("long")
+def id_in_path(name: str) -> Column:
+    return F.regexp_extract("path", rf"/{name}=(-?\d+)", 1).try_cast("long")
 
 
-def _made_up_id() -> Column:
-    name_hash = F.pmod(F.xxhash64("path"), F.lit(1 << _NAME_HASH_BITS))
-    return F.shiftleft(F.unix_seconds("written_at"), _NAME_HASH_BITS) + name_hash
+def _file_key() -> Column:
+    return F.shiftrightunsigned(F.xxhash64(F.regexp_replace("path", ":/+", ":/"), "content_hash"), 1)
 
 
 def _require(spark: SparkSession, path: str) -> None:
     if not filesystem.exists(spark, path):
         raise FileNotFoundError(path)
+
+
+def _require_sites(rows: DataFrame) -> None:
+    if unplaced := rows.where(F.isnull("site_id")).first():
+        remedy = "put it under `site_id=<number>/`, or pass the site list or a default site"
+        raise ValueError(f"Cannot tell the site of all of {unplaced.path}; {remedy}.")
+
+
+def _require_unique(files: DataFrame, id_name: str) -> None:
+    if clash := files.groupBy(id_name).count().where(F.col("count") > 1).first():
+        raise ValueError(f"Several files have {id_name} {clash[id_name]}; name each `{id_name}=<number>.csv`.")

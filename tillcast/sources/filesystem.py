@@ -1,16 +1,27 @@
-"""The few file operations that tables need, on any file system that Spark can read. None deletes data."""
+"""The few file operations that tables need, on any file system that Spark can read."""
 
+import re
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 
+def _path(spark: SparkSession, path: str):
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+
+
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _path(spark, path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def as_pattern(path: str) -> str:
+    """Spark's readers take every path as a pattern; this one matches only the path itself."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     filesystem, location = _locate(spark, path)
     return filesystem.exists(location)
@@ -21,25 +32,25 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return filesystem.isFile(location)
 
 
-def _entries(spark: SparkSession, path: str) -> Iterator[tuple[str, int]]:
-    """The name and the time of last change of everything directly inside `path`; nothing if it is missing."""
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of everything in a folder."""
     filesystem, location = _locate(spark, path)
-    if filesystem.exists(location):
-        for status in filesystem.listStatus(location):
-            yield status.getPath().getName(), status.getModificationTime()
+    return filesystem.getContentSummary(location).getLength()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    return [name for name, _ in _entries(spark, folder)]
+    """The names of everything directly inside `folder`; none if it is missing."""
+    filesystem, location = _locate(spark, folder)
+    return [entry.getPath().getName() for entry in filesystem.listStatus(location)] if filesystem.exists(location) else []
 
 
-def last_change(spark: SparkSession, folder: str) -> int:
-    return max((changed_at for _, changed_at in _entries(spark, folder)), default=0)
+def visible_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names that Spark's readers would look at; they skip those that start with `_` or `.`."""
+    return [name for name in list_names(spark, folder) if name[0] not in "_."]
 
 
-def holds_data(spark: SparkSession, path: str, changed_after: int = -1) -> bool:
-    """Whether Spark's readers would find anything at `path`; they skip names that start with `_` or `.`."""
-    return any(name[0] not in "_." and changed_at > changed_after for name, changed_at in _entries(spark, path))
+def holds_data(spark: SparkSession, path: str) -> bool:
+    return bool(visible_names(spark, path))
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -51,14 +62,34 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Make a small file appear complete or not at all. Raises FileExistsError if it is already there."""
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a new small file."""
     filesystem, location = _locate(spark, path)
-    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
-    stream = filesystem.create(draft, False)
+    stream = filesystem.create(location, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if filesystem.exists(location) or not filesystem.rename(draft, location):
-        raise FileExistsError(path)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder. If the target is a folder that exists, the source's content is moved into it."""
+    (filesystem, destination), origin = _locate(spark, target), _path(spark, source)
+    if not filesystem.exists(destination):
+        filesystem.mkdirs(destination.getParent())
+        if not filesystem.rename(origin, destination):
+            raise OSError(f"Could not move {source} to {target}")
+    elif filesystem.isFile(destination):
+        raise FileExistsError(target)
+    else:
+        for name in list_names(spark, source):
+            move(spark, f"{source}/{name}", f"{target}/{name}")
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder inside `parent`, removed when the block succeeds. After a failure it is left for recovery."""
+    folder = f"{parent}/{uuid.uuid4().hex}"
+    yield folder
+    filesystem, location = _locate(spark, folder)
+    filesystem.delete(location, True)

@@ -1,18 +1,29 @@
 """How the tables that several jobs share are laid out on storage.
 
 Weather is cut into weeks, because a forecast touches three of them, and revenue into months, the unit that an
-export replaces. Files are sorted by site and time so that Parquet statistics serve filters on either.
+export replaces. Both are cut again into buckets of sites, so that loading a few shops leaves the others' files
+alone. Files are sorted by site and time so that Parquet statistics serve filters on either.
 """
 
+from typing import Literal
+
+from pyspark.sql.types import StructType
+
 from tillcast import schemas
 from tillcast.sources.stored import Layout
 
-BY_SITE_AND_DAY = ("site_id", "local_date")
 
-WEATHER_HOURLY = Layout(schemas.WEATHER_HOURLY, "ts", "week", ("site_id", "ts"))
-REVENUE_DAILY = Layout(schemas.REVENUE_DAILY, "local_date", "month", BY_SITE_AND_DAY)
+def per_site(
+    schema: StructType, dated_by: str, grain: Literal["week", "month"], file_format: Literal["parquet", "csv"] = "parquet"
+) -> Layout:
+    """The layout of a table that grows with the sites and with time."""
+    return Layout(schema, dated_by, grain, ("site_id", dated_by), file_format, by_site=True)
+
+
+WEATHER_HOURLY = per_site(schemas.WEATHER_HOURLY, "ts", "week")
+REVENUE_DAILY = per_site(schemas.REVENUE_DAILY, "local_date", "month")
 CALENDAR_DAYS = Layout(schemas.CALENDAR_DAYS, order=("local_date",))
 
-WEATHER_ARCHIVE = Layout(schemas.WEATHER_ARCHIVE, "ts_text", "week", ("site_id", "ts_text"), "csv")
+WEATHER_ARCHIVE = per_site(schemas.WEATHER_ARCHIVE, "ts_text", "week", "csv")
 REVENUE_STAGED = Layout(schemas.REVENUE_STAGED, order=("batch_id", "line_no"), file_format="csv")
 CALENDAR_STAGED = Layout(schemas.CALENDAR_STAGED, order=("line_no",), file_format="csv")

@@ -1,27 +1,26 @@
-"""Parquet and CSV tables that a stopped job cannot damage.
+"""Plain partitioned Parquet and CSV folders, changed in a way that a stopped job cannot damage.
 
-Spark's own overwrite deletes a partition before its replacement is in place, so a job that stops in between
-loses rows. Here a write puts its files in a new folder and then adds one small commit file, which lists the
-folders that now make up each period (week or month) of the table:
+    <table>/period=2026-01-05/bucket=3/part-*.parquet
 
-    <table>/_data/<write>/period=2026-01-05/part-*.parquet
-    <table>/_commits/0000000007.json
+Any Spark reader can load a table. A *part* is one period (week or month) of one bucket of sites, and a change
+rewrites only the parts that it touches. Spark's own overwrite deletes before it renames, so a stop in between
+loses rows. Here the new parts are written aside, the intended swap is noted in a small file, and only then are
+folders renamed. Whoever opens the table next finishes a swap that was interrupted.
 
-Readers see a write wholly or not at all, and untouched periods are neither read nor copied. Nothing is ever
-deleted; `superseded_folders` tells a retention policy what may go.
+What a swap replaces is moved to `<table>/_replaced`, which nothing reads and a storage policy may expire. A part
+that comes out as it was is not swapped, so repeating a load leaves no trace. A table takes one writer at a time.
 """
 
 import json
-import uuid
-from collections.abc import Collection, Mapping
-from dataclasses import asdict, dataclass, field, replace
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass
 from typing import Any, Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillcast.functions.clock import day_of
+from tillcast.functions.columns import row_fingerprint
 from tillcast.sources import filesystem
 from tillcast.sources.literals import empty_frame
 
@@ -34,73 +33,63 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-NO_PERIOD = "none"
-# A load often writes just one or two periods, so each is dealt into lanes that can be written side by side.
-LANES_PER_PERIOD = 8
+# Into how many buckets a new table deals its sites. Aim at a few hundred megabytes per part.
+BUCKETS_SETTING, DEFAULT_BUCKETS = "spark.tillcast.siteBuckets", 8
+
+_NOTES, _SWAP = "_table.json", "_swap.json"
+_ONLY_PART = "period=none/bucket=0"
 
 Marks = Mapping[str, Any]
 
 
 class ConcurrentWriteError(RuntimeError):
-    """Another job changed the table after this one had opened it."""
+    """Another job was seen to change the table after this one had opened it. This is a check and not a lock."""
 
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's columns, how it is cut into periods, and the order of rows within a file."""
+    """A table's columns, how it is cut into parts, and the order of rows within a file.
+
+    The period is the week or month of `period_by`, or without a `grain` its plain value. Without `period_by`, the
+    files lie directly in the table's folder. With `by_site`, each period is cut again by the hash of `site_id`.
+    """
 
     schema: StructType
     period_by: str | None = None
     grain: Literal["week", "month"] | None = None
     order: tuple[str, ...] = ()
     file_format: Literal["parquet", "csv"] = "parquet"
+    by_site: bool = False
 
     def period(self, of: str | None = None) -> Column:
-        """A row's period as text: the week or month of `period_by`, or without a grain its plain value."""
-        if self.period_by is None:
-            return F.lit(NO_PERIOD)
-        value = F.col(of or self.period_by)
+        value = F.col(of or self.period_by) if self.period_by else F.lit(None)
         period = F.trunc(value.try_cast("date"), self.grain) if self.grain else value
-        return F.coalesce(period.cast("string"), F.lit(NO_PERIOD))
+        return F.coalesce(period.cast("string"), F.lit("none"))
 
     @property
     def options(self) -> dict[str, str]:
         return CSV_OPTIONS if self.file_format == "csv" else {}
 
 
-@dataclass(frozen=True)
-class _Commit:
-    folders: dict[str, list[str]] = field(default_factory=dict)
-    marks: dict[str, Any] = field(default_factory=dict)
-    # A plain Parquet table that supplies the rows of every period that has not been replaced since.
-    base: str | None = None
-    replaced_in_base: list[str] = field(default_factory=list)
-
-
 class StoredTable:
-    """One table as of the moment it was opened, plus the writes made through this object.
+    """A table folder. A missing one is empty, and loose Parquet files in it are sorted into parts by the next write.
 
-    A missing table is empty. A folder that already holds plain Parquet files starts out with their rows.
-    `marks` are small values that are committed together with rows, such as the number of the last load.
+    `marks` are small values that are swapped in together with rows, such as the number of the last load.
     """
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout):
+    def __init__(self, spark: SparkSession, path: str, layout: Layout, buckets: int | None = None):
         self.spark, self.path, self.layout = spark, path.rstrip("/"), layout
-        names = filesystem.list_names(spark, f"{self.path}/_commits")
-        self.version = max((int(name[:-5]) for name in names if name.endswith(".json")), default=0)
-        self._commit = self._commit_at(self.version)
+        if filesystem.exists(spark, f"{self.path}/{_SWAP}"):
+            self._finish_swap()
+        notes = self._notes()
+        self.version, self.marks = notes.get("version", 0), notes.get("marks", {})
+        self.buckets = notes.get("buckets") or buckets or int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+        if buckets not in (None, self.buckets):
+            raise ValueError(f"{path} has {self.buckets} buckets, and the table that it belongs with has {buckets}.")
 
     @property
     def exists(self) -> bool:
-        return self.version > 0 or self._commit.base is not None
-
-    @property
-    def marks(self) -> Marks:
-        return self._commit.marks
-
-    @property
-    def committed_at(self) -> int:
-        return filesystem.last_change(self.spark, self._commit_path(self.version))
+        return self.version > 0 or filesystem.holds_data(self.spark, self.path)
 
     def existing(self) -> "StoredTable":
         """This table, for a caller to whom a missing one is an error."""
@@ -109,120 +98,162 @@ class StoredTable:
         return self
 
     def companion(self, name: str, layout: Layout) -> "StoredTable":
-        """A bookkeeping table kept inside this one's folder, so that the two are never separated."""
-        return StoredTable(self.spark, f"{self.path}/_{name}", layout)
-
-    def periods_of(self, rows: DataFrame, dated_by: str | None = None) -> dict[str, int]:
-        """How many of `rows` fall in each period. The calendar bounds the number of periods, not the data."""
-        return dict(rows.groupBy(self.layout.period(dated_by)).count().collect())
-
-    def periods_from(self, first: str) -> list[str]:
-        """The written periods from `first` on."""
-        return [period for period in self._commit.folders if period >= first]
-
-    def periods_changed_since(self, version: int) -> list[str] | None:
-        """The periods written after `version`, or None if every period may have changed."""
-        old, new = self._commit_at(version), self._commit
-        if old.base != new.base:
-            return None
-        rewritten = {p for p in {*old.folders, *new.folders} if old.folders.get(p) != new.folders.get(p)}
-        return sorted(rewritten | set(new.replaced_in_base).difference(old.replaced_in_base))
-
-    def folders(self, periods: Collection[str] | None = None) -> list[str]:
-        """The folders that hold the written rows of `periods`, or of all of them."""
-        chosen = self._commit.folders if periods is None else set(periods)
-        return [f"{self.path}/{folder}" for p in sorted(chosen) for folder in self._commit.folders.get(p, ())]
-
-    def superseded_folders(self) -> list[str]:
-        """Folders of replaced periods and of unfinished writes. Ask only while no job uses the table."""
-        data = f"{self.path}/_data"
-        written = {
-            f"{data}/{write}/{name}"
-            for write in filesystem.list_names(self.spark, data)
-            for name in filesystem.list_names(self.spark, f"{data}/{write}")
-            if name.startswith("period=")
-        }
-        return sorted(written.difference(self.folders()))
-
-    def read(self, periods: Collection[str] | None = None) -> DataFrame:
-        """The rows of `periods`, or all rows. Later writes do not affect the returned DataFrame."""
-        layout, folders = self.layout, self.folders(periods)
-        if folders:
-            rows = self.spark.read.load(folders, layout.file_format, layout.schema, **layout.options)
+        """A bookkeeping table with the same buckets, kept inside this one's folder."""
+        return StoredTable(self.spark, f"{self.path}/_{name}", layout, self.buckets)
+
+    def parts_of(self, rows: DataFrame, dated_by: str | None = None) -> dict[str, int]:
+        """How many of `rows` fall in each part. Calendar and buckets bound the number of parts, not the data."""
+        counts = rows.groupBy(self.layout.period(dated_by), self._bucket()).count().collect()
+        return {part_name(period, bucket): count for period, bucket, count in counts}
+
+    def parts_of_sites(self, rows: DataFrame) -> list[str]:
+        """The stored parts, of any period, that can hold the sites of `rows`."""
+        endings = tuple(f"/bucket={row[0]}" for row in rows.select(self._bucket()).distinct().collect())
+        return [part for part in self._entries(self.path) if part.endswith(endings)]
+
+    def revisions(self) -> dict[str, str]:
+        """For each stored part, a text that changes whenever the part does."""
+        parts = self._entries(self.path)
+        return {part: ",".join(sorted(filesystem.visible_names(self.spark, f"{self.path}/{part}"))) for part in parts}
+
+    def loose_names(self) -> list[str]:
+        """Whatever lies in the table's folder beside its parts."""
+        names = filesystem.visible_names(self.spark, self.path) if self.layout.period_by else []
+        return [name for name in names if not name.startswith("period=")]
+
+    def read(self, parts: Collection[str] | None = None) -> DataFrame:
+        """The rows of `parts`, or all rows. Read again after a write that replaces any of them."""
+        if filesystem.is_file(self.spark, self.path):
+            return self.spark.read.schema(self.layout.schema).parquet(self.path)
+        if parts is None:
+            names = set(filesystem.visible_names(self.spark, self.path)).difference(self.loose_names())
         else:
-            rows = empty_frame(self.spark, layout.schema)
-        return rows if self._commit.base is None else rows.unionByName(self._base_rows(periods))
+            names = [name for held in self._entries(self.path, parts).values() for name in held]
+        rows, loose = self._load(self.path, names), self._loose_parquet()
+        if not loose:
+            return rows
+        return rows.union(self._load(self.path, loose).where(F.lit(True) if parts is None else self._is_in(parts)))
 
     def ensure(self) -> None:
-        """Create the table if it is absent, keeping whatever it holds."""
-        if self.version == 0:
-            self._publish(self._commit)
-
-    def start_from(self, parquet_path: str) -> None:
-        """Create the table with the rows of a plain Parquet table, which is read in place and never changed."""
-        if self.exists:
-            raise FileExistsError(self.path)
-        self._publish(_Commit(base=parquet_path))
+        """Create the table, with an empty file that carries its schema, unless it exists."""
+        if not self.exists:
+            self.overwrite(empty_frame(self.spark, self.layout.schema))
 
     def overwrite(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Make `rows` the whole table and `marks` its only marks."""
-        self._publish(_Commit(self._write_files(rows), dict(marks or {})))
+        self._write(rows, None, self.loose_names(), dict(marks or {}))
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
-        self.replace_periods((), rows, marks)
-
-    def replace_periods(self, periods: Collection[str], rows: DataFrame, marks: Marks | None = None) -> None:
-        """Empty `periods` and add `rows`, in one step."""
-        old = self._commit
-        folders = {period: kept for period, kept in old.folders.items() if period not in periods}
-        for period, added in self._write_files(rows).items():
-            folders[period] = folders.get(period, []) + added
-        replaced = sorted({*old.replaced_in_base, *periods}) if old.base else []
-        new = replace(old, folders=folders, marks={**old.marks, **(marks or {})}, replaced_in_base=replaced)
-        if new != old or self.version == 0:
-            self._publish(new)
-
-    def _base_rows(self, periods: Collection[str] | None) -> DataFrame:
-        layout = self.layout
-        rows = self.spark.read.schema(layout.schema).parquet(self._commit.base)
-        rows = rows.where(~layout.period().isin(self._commit.replaced_in_base))
-        if periods is None:
-            return rows
-        wanted = sorted(set(periods).difference(self._commit.replaced_in_base))
-        if wanted and layout.grain and NO_PERIOD not in wanted:
-            # Implied by the test of the period, but simple enough for Parquet to skip row groups by.
-            start = day_of(F.lit(wanted[0])).cast(layout.schema[layout.period_by].dataType)
-            rows = rows.where(F.col(layout.period_by) >= start)
-        return rows.where(layout.period().isin(wanted))
-
-    def _write_files(self, rows: DataFrame) -> dict[str, list[str]]:
+        self.replace_parts((), rows, marks)
+
+    def replace_parts(
+        self, parts: Collection[str], rows: DataFrame, marks: Marks | None = None, absorbed: Sequence[str] = ()
+    ) -> None:
+        """Empty `parts` and add `rows`, in one step. `absorbed` names loose files whose content is among `rows`."""
+        rows = rows.select(self.layout.schema.names)
+        if loose := self._loose_parquet():
+            rows = rows.union(self._load(self.path, loose).where(~self._is_in(parts)))
+        self._write(rows, parts, [*loose, *absorbed], {**self.marks, **(marks or {})})
+
+    def _bucket(self) -> Column:
+        site = F.col("site_id").cast("long") if self.layout.by_site else F.lit(0)
+        return F.pmod(F.xxhash64(site), F.lit(self.buckets if self.layout.by_site else 1))
+
+    def _is_in(self, parts: Collection[str]) -> Column:
+        return F.concat(F.lit("period="), self.layout.period(), F.lit("/bucket="), self._bucket()).isin(list(parts))
+
+    def _loose_parquet(self) -> list[str]:
+        return self.loose_names() if self.layout.file_format == "parquet" else []
+
+    def _entries(self, root: str, parts: Collection[str] | None = None) -> dict[str, list[str]]:
+        """Those of `parts`, or all parts, that are under `root`, each with the relative paths that hold it."""
+        names = filesystem.visible_names(self.spark, root)
+        if self.layout.period_by:
+            periods = names if parts is None else {part.partition("/")[0] for part in parts}.intersection(names)
+            buckets = {p: filesystem.visible_names(self.spark, f"{root}/{p}") for p in periods if p.startswith("period=")}
+            held = {f"{period}/{name}": [f"{period}/{name}"] for period in buckets for name in buckets[period]}
+        else:
+            held = {_ONLY_PART: names} if names else {}
+        return {part: paths for part, paths in held.items() if parts is None or part in parts}
+
+    def _load(self, root: str, names: Collection[str]) -> DataFrame:
         layout = self.layout
-        folder = f"_data/{self.version + 1}-{uuid.uuid4().hex[:12]}"
-        typed = rows.select(*[F.col(f.name).cast(f.dataType) for f in layout.schema])
-        lane = F.pmod(F.hash(*layout.schema.names), F.lit(LANES_PER_PERIOD))
-        (
-            typed.withColumns({"period": layout.period(), "lane": lane})
-            # Rebalancing merges small lanes into one task and splits large ones over many.
-            .hint("rebalance", "period", "lane")
-            .drop("lane")
-            .sortWithinPartitions("period", *layout.order)
-            .write.save(f"{self.path}/{folder}", layout.file_format, partitionBy="period", **layout.options)
+        if not names:
+            return empty_frame(self.spark, layout.schema)
+        paths = [f"{root}/{name}" for name in sorted(names)]
+        rows = self.spark.read.load(paths, layout.file_format, layout.schema, basePath=root, **layout.options)
+        return rows.select(layout.schema.names)
+
+    def _write(self, rows: DataFrame, parts: Collection[str] | None, loose: Sequence[str], marks: Marks) -> None:
+        spark, layout = self.spark, self.layout
+        with filesystem.scratch_folder(spark, f"{self.path}/_incoming") as aside:
+            (
+                rows.select(*[F.col(field.name).cast(field.dataType) for field in layout.schema])
+                .withColumns({"period": layout.period(), "bucket": self._bucket()})
+                # Rebalancing merges small parts into one task and splits large ones over many.
+                .hint("rebalance", *(["period", "bucket"] if layout.by_site else []))
+                .sortWithinPartitions("period", "bucket", *layout.order, F.hash(*layout.schema.names))
+                .write.save(f"{aside}/rows", layout.file_format, partitionBy=["period", "bucket"], **layout.options)
+            )
+            root = f"{aside}/rows" if layout.period_by else f"{aside}/rows/{_ONLY_PART}"
+            if parts is None and not filesystem.holds_data(spark, root):
+                self._load(root, ()).write.save(f"{aside}/rows/{_ONLY_PART}", layout.file_format, **layout.options)
+            old, added = self._entries(self.path, parts), filesystem.visible_names(spark, root)
+            if same := self._unchanged(old, root):
+                old = {part: paths for part, paths in old.items() if part not in same}
+                added = [path for part, paths in self._entries(root).items() if part not in same for path in paths]
+            retired = [*loose, *(path for paths in old.values() for path in paths)]
+            if retired or added or marks != self.marks or not self.version:
+                self._swap(aside, retired, {f"{root}/{name}": name for name in added}, marks)
+
+    def _unchanged(self, old: Mapping[str, list[str]], root: str) -> set[str]:
+        """The parts under `root` that hold the same rows as the `old` ones. Only those of equal size are compared."""
+        new = self._entries(root, old)
+
+        def size(folder: str, names: list[str]) -> int:
+            return sum(filesystem.size(self.spark, f"{folder}/{name}") for name in names)
+
+        alike = {part for part in new if size(self.path, old[part]) == size(root, new[part])}
+        if not alike:
+            return alike
+        total = F.sum(row_fingerprint(*self.layout.schema.names))
+        before, after = (
+            self._load(folder, [name for part in alike for name in held[part]])
+            .groupBy(self.layout.period(), self._bucket())
+            .agg(total)
+            for folder, held in ((self.path, old), (root, new))
         )
-        names = filesystem.list_names(self.spark, f"{self.path}/{folder}")
-        return {n.removeprefix("period="): [f"{folder}/{n}"] for n in names if n.startswith("period=")}
-
-    def _commit_path(self, version: int) -> str:
-        return f"{self.path}/_commits/{version:010d}.json"
-
-    def _commit_at(self, version: int) -> _Commit:
-        if version > 0:
-            return _Commit(**json.loads(filesystem.read_text(self.spark, self._commit_path(version))))
-        is_plain = self.layout.file_format == "parquet" and filesystem.holds_data(self.spark, self.path)
-        return _Commit(base=self.path if is_plain else None)
-
-    def _publish(self, commit: _Commit) -> None:
-        try:
-            filesystem.create_text(self.spark, self._commit_path(self.version + 1), json.dumps(asdict(commit)))
-        except FileExistsError as error:
-            raise ConcurrentWriteError(f"{self.path} was changed by another job; run this one again.") from error
-        self.version, self._commit = self.version + 1, commit
+        return {part_name(period, bucket) for period, bucket, _ in before.intersect(after).collect()}
+
+    def _swap(self, aside: str, retired: list[str], added: Mapping[str, str], marks: Marks) -> None:
+        if self._notes().get("version", 0) != self.version:
+            raise ConcurrentWriteError(f"{self.path} was changed by another job; run this one again.")
+        notes = {"version": self.version + 1, "buckets": self.buckets, "marks": marks}
+        filesystem.write_text(self.spark, f"{aside}/{_NOTES}", json.dumps(notes))
+        added = {source.removeprefix(f"{self.path}/"): name for source, name in {**added, f"{aside}/{_NOTES}": _NOTES}.items()}
+        kept_in = f"_replaced/{aside.rpartition('/')[2]}"
+        retired = {name: f"{kept_in}/{name.replace('/', ',')}" for name in retired + [_NOTES] * (self.version > 0)}
+        filesystem.write_text(self.spark, f"{aside}/{_SWAP}", json.dumps({"retired": retired, "added": added, "in": kept_in}))
+        filesystem.move(self.spark, f"{aside}/{_SWAP}", f"{self.path}/{_SWAP}")
+        self._finish_swap()
+        self.version, self.marks = notes["version"], marks
+
+    def _finish_swap(self) -> None:
+        """Make the noted moves that have not been made yet."""
+        spark, path = self.spark, self.path
+        swap = json.loads(filesystem.read_text(spark, f"{path}/{_SWAP}"))
+        for source, target in swap["retired"].items():
+            if not filesystem.exists(spark, f"{path}/{target}"):
+                filesystem.move(spark, f"{path}/{source}", f"{path}/{target}")
+        for source, target in swap["added"].items():
+            if filesystem.exists(spark, f"{path}/{source}"):
+                filesystem.move(spark, f"{path}/{source}", f"{path}/{target}")
+        filesystem.move(spark, f"{path}/{_SWAP}", f"{path}/{swap['in']}/{_SWAP}")
+
+    def _notes(self) -> dict[str, Any]:
+        notes = f"{self.path}/{_NOTES}"
+        return json.loads(filesystem.read_text(self.spark, notes)) if filesystem.exists(self.spark, notes) else {}
+
+
+def part_name(period: object, bucket: int = 0) -> str:
+    return f"period={period}/bucket={bucket}"

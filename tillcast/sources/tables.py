@@ -59,14 +59,7 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
 
 
 def copy_table(spark: SparkSession, folder: str, name: str, to_folder: str) -> str:
-    """Give `to_folder` its own copy of a table for a job to change, and return the copy's path.
-
-    A plain Parquet table is not duplicated: the copy reads it in place until its periods are replaced.
-    """
-    source = table_path(spark, folder, name)
+    """Give `to_folder` its own copy of a table for a job to change, and return the copy's path."""
     copy = StoredTable(spark, f"{to_folder}/{name}", LAYOUTS[name])
-    if source.endswith(".parquet") and copy.layout.file_format == "parquet":
-        copy.start_from(source)
-    else:
-        copy.overwrite(read_table(spark, folder, name))
+    copy.overwrite(read_table(spark, folder, name))
     return copy.path

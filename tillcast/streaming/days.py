@@ -6,36 +6,33 @@ from pyspark.sql import functions as F
 from tillcast import schemas
 from tillcast.functions.clock import in_trading_hours
 from tillcast.operators.evaluation import pinned
-from tillcast.operators.merges import upsert
-from tillcast.schemas import LONG, schema
+from tillcast.operators.merges import keep_newest, upsert
+from tillcast.schemas import BOOLEAN, LONG, schema
 from tillcast.sources import layouts
-from tillcast.sources.stored import Layout, StoredTable
+from tillcast.sources.stored import StoredTable
 from tillcast.streaming.landing import Pace, maintain, watch
 from tillcast.transforms.analysis import categorise_days
-from tillcast.transforms.weather import SITE_DAY, latest_readings, trading_hours_of, weather_summary
+from tillcast.transforms.weather import SITE_DAY, trading_hours_of, weather_summary
 
-REVISED_DAILY_WEATHER = Layout(
-    schema(schemas.SITE_DAY, schema(readings=LONG), schemas.WEATHER_SUMMARY),
-    "local_date",
-    "week",
-    layouts.BY_SITE_AND_DAY,
+REVISED_DAILY_WEATHER = layouts.per_site(
+    schema(schemas.SITE_DAY, schema(readings=LONG), schemas.WEATHER_SUMMARY), "local_date", "week"
 )
-REVENUE_ANALYSIS = Layout(schemas.REVENUE_ANALYSIS, "local_date", "month", layouts.BY_SITE_AND_DAY)
+REVENUE_ANALYSIS = layouts.per_site(schemas.REVENUE_ANALYSIS, "local_date", "month")
+ARRIVALS = layouts.per_site(schema(schemas.REVENUE_DAILY, schemas.READING, has_revenue=BOOLEAN), "local_date", "month")
 
 
 def follow_daily_weather(spark: SparkSession, landing: str, table: str, pace: Pace = Pace()) -> DataFrame:
     """Keep daily weather current from hourly rows that repeat and revise each other.
 
     A mean or a most frequent label cannot forget a revised hour. So the newest row of each trading hour is
-    kept beside the table, and the weeks that a batch touches are rolled up from those rows again.
+    kept beside the table, and the days that a batch touches are rolled up from those rows again.
     """
 
-    def write(daily: StoredTable, batch: DataFrame) -> None:
-        hours = daily.companion("trading_hours", layouts.WEATHER_HOURLY)
-        weeks = hours.periods_of(batch)
-        hours.replace_periods(weeks, latest_readings(hours.read(weeks).unionByName(batch)))
-        days = trading_hours_of(hours.read(weeks)).groupBy(SITE_DAY)
-        daily.replace_periods(weeks, days.agg(F.count("*").alias("readings"), *weather_summary()))
+    def write(daily: StoredTable, batch: DataFrame, _: int) -> None:
+        store = daily.companion("trading_hours", layouts.WEATHER_HOURLY)
+        hours = keep_newest(store, batch, ["site_id", "ts"], ["run_date", "reading_id"])
+        days = _on_days_of(trading_hours_of(batch), trading_hours_of(hours)).groupBy(SITE_DAY)
+        upsert(daily, pinned(days.agg(F.count("*").alias("readings"), *weather_summary())), SITE_DAY)
 
     hourly = watch(spark, landing, schemas.WEATHER_HOURLY, pace).where(in_trading_hours("ts"))
     return maintain(hourly, table, REVISED_DAILY_WEATHER, write, pace)
@@ -46,20 +43,27 @@ def follow_revenue_analysis(
 ) -> DataFrame:
     """Keep the analysis table current while revenue days and weather hours arrive independently.
 
-    An outer join of two streams would need a watermark and could not correct a row. Instead both feed one
-    running aggregate per site and day, which is written out whenever either side changes it.
+    An outer join of two streams would need a watermark and could not correct a row. Instead both are appended,
+    each batch once, to one table beside the result, and the days that a batch touches are derived from it again.
     """
+
+    def write(analysis: StoredTable, batch: DataFrame, batch_no: int) -> None:
+        arrivals = analysis.companion("arrivals", ARRIVALS)
+        if arrivals.marks.get("batch_no") != batch_no:
+            arrivals.append(batch, {"batch_no": batch_no})
+        days = (
+            _on_days_of(batch, arrivals.read(arrivals.parts_of(batch)))
+            .groupBy(SITE_DAY)
+            .agg(F.max("revenue").alias("revenue"), F.max("has_revenue").alias("has_revenue"), *weather_summary())
+            .where("has_revenue")
+        )
+        calendar_days = StoredTable(spark, calendar, layouts.CALENDAR_DAYS).existing().read()
+        upsert(analysis, categorise_days(pinned(days).join(calendar_days, "local_date", "left")), SITE_DAY)
+
     revenue = watch(spark, revenue_landing, schemas.REVENUE_DAILY, pace).withColumn("has_revenue", F.lit(True))
     weather = trading_hours_of(watch(spark, weather_landing, schemas.WEATHER_HOURLY, pace))
-    days = (
-        weather.unionByName(revenue, allowMissingColumns=True)
-        .groupBy(SITE_DAY)
-        .agg(F.max("revenue").alias("revenue"), F.max("has_revenue").alias("has_revenue"), *weather_summary())
-        .where("has_revenue")
-    )
+    return maintain(weather.unionByName(revenue, allowMissingColumns=True), table, REVENUE_ANALYSIS, write, pace)
 
-    def write(analysis: StoredTable, batch: DataFrame) -> None:
-        calendar_days = StoredTable(spark, calendar, layouts.CALENDAR_DAYS).existing().read()
-        upsert(analysis, categorise_days(pinned(batch).join(calendar_days, "local_date", "left")), SITE_DAY)
 
-    return maintain(days, table, REVENUE_ANALYSIS, write, pace, "update")
+def _on_days_of(batch: DataFrame, rows: DataFrame) -> DataFrame:
+    return rows.join(batch.select(SITE_DAY).distinct(), SITE_DAY, "left_semi")

@@ -8,29 +8,26 @@ from tillcast.functions.clock import from_hour_number, hour_number
 from tillcast.functions.exact import exact_sum
 from tillcast.functions.labels import MODERATE_UP_TO_MM, rain_category
 from tillcast.operators.evaluation import pinned
-from tillcast.operators.merges import insert_if_absent, replace_days
+from tillcast.operators.merges import insert_if_absent, keep_newest, replace_days
 from tillcast.plans.quarantine import Quarantine
-from tillcast.plans.weather import load_payloads
+from tillcast.plans.weather import load_payloads, open_archive
 from tillcast.schemas import DATE, DOUBLE, LONG, TEXT, WALL_CLOCK, schema
 from tillcast.sources import layouts
 from tillcast.sources.lookups import read_weather_codes
-from tillcast.sources.stored import Layout, StoredTable
+from tillcast.sources.stored import StoredTable
 from tillcast.streaming.landing import Pace, maintain, watch
 from tillcast.transforms import forecasts
 from tillcast.transforms.weather import SITE_DAY
 
-RAIN_ALERTS = Layout(
-    schema(fetch_id=LONG, window_start=WALL_CLOCK, site_id=LONG, run_date=DATE, window_rain=DOUBLE),
-    "run_date",
-    "week",
-    ("site_id", "window_start"),
+RAIN_ALERTS = layouts.per_site(
+    schema(fetch_id=LONG, window_start=WALL_CLOCK, site_id=LONG, run_date=DATE, window_rain=DOUBLE), "run_date", "week"
 )
-FORECAST_CHANGES = Layout(
+FORECAST_CHANGES = layouts.per_site(
     schema(schemas.SITE_DAY, run_date=DATE, previous_run_date=DATE, old_category=TEXT, new_category=TEXT),
     "local_date",
     "week",
-    layouts.BY_SITE_AND_DAY,
 )
+RAIN_BY_RUN = layouts.per_site(schema(schemas.SITE_DAY, run_date=DATE, fetch_id=LONG, total_rain=DOUBLE), "local_date", "week")
 
 
 def follow_forecasts(
@@ -44,9 +41,10 @@ def follow_forecasts(
 ) -> DataFrame:
     """Fold forecasts into the hourly table as they land. A late old forecast never overwrites a newer one."""
 
-    def write(hourly: StoredTable, batch: DataFrame) -> None:
-        lookup = read_weather_codes(spark, codes)
-        load_payloads(hourly, forecasts.each_fetch_once(batch), lookup, archive, Quarantine(spark, quarantine))
+    def write(hourly: StoredTable, batch: DataFrame, _: int) -> None:
+        refused = Quarantine(spark, quarantine)
+        archived = open_archive(spark, archive, refused) if archive else None
+        load_payloads(hourly, forecasts.each_fetch_once(batch), read_weather_codes(spark, codes), archived, refused)
 
     payloads = watch(spark, landing, schemas.FORECAST_PAYLOADS, pace)
     return maintain(payloads, table, layouts.WEATHER_HOURLY, write, pace)
@@ -68,7 +66,7 @@ def rain_alerts(checked: DataFrame, window_hours: int = 3, above_mm: float = MOD
 def follow_rain_alerts(spark: SparkSession, landing: str, table: str, pace: Pace = Pace()) -> DataFrame:
     """Append an alert, exactly once, whenever a landing forecast holds heavy rain within three hours."""
 
-    def write(alerts: StoredTable, batch: DataFrame) -> None:
+    def write(alerts: StoredTable, batch: DataFrame, _: int) -> None:
         raised = rain_alerts(forecasts.check_payloads(forecasts.each_fetch_once(batch)))
         insert_if_absent(alerts, pinned(raised), ["fetch_id"])
 
@@ -78,31 +76,23 @@ def follow_rain_alerts(spark: SparkSession, landing: str, table: str, pace: Pace
 def follow_forecast_changes(spark: SparkSession, landing: str, table: str, pace: Pace = Pace()) -> DataFrame:
     """Keep a table of the runs that moved a day into another rain category.
 
-    Only fifteen runs can speak about a day, so its state is fifteen slots, each with the rain of that run's
-    latest fetch. Whenever one is filled, all changes of the day are derived again.
+    The rain of each run's latest fetch is kept beside the table. Only fifteen runs can speak about a day, and all
+    changes of the days that a batch touches are derived from those again.
     """
-    payloads = watch(spark, landing, schemas.FORECAST_PAYLOADS, pace)
-    lead = F.datediff("local_date", "run_date")
-    slots = [F.max_by("total_rain", F.when(lead == n, F.col("fetch_id"))) for n in range(forecasts.DAYS_AHEAD + 1)]
-    days = (
-        forecasts.forecast_day_rain(forecasts.check_payloads(payloads))
-        .groupBy(SITE_DAY)
-        .agg(F.array(*slots).alias("rain_by_lead"))
-    )
 
-    def write(changes: StoredTable, batch: DataFrame) -> None:
-        touched = pinned(batch)
-        replace_days(changes, _category_changes(touched), touched)
+    def write(changes: StoredTable, batch: DataFrame, _: int) -> None:
+        said = pinned(forecasts.forecast_day_rain(forecasts.check_payloads(batch)))
+        runs = keep_newest(changes.companion("rain_by_run", RAIN_BY_RUN), said, [*SITE_DAY, "run_date"], ["fetch_id"])
+        replace_days(changes, _category_changes(runs.join(said.select(SITE_DAY).distinct(), SITE_DAY, "left_semi")), said)
 
-    return maintain(days, table, FORECAST_CHANGES, write, pace, "update")
+    return maintain(watch(spark, landing, schemas.FORECAST_PAYLOADS, pace), table, FORECAST_CHANGES, write, pace)
 
 
-def _category_changes(days: DataFrame) -> DataFrame:
+def _category_changes(runs: DataFrame) -> DataFrame:
     by_run = Window.partitionBy(SITE_DAY).orderBy("run_date")
     return (
-        days.select(*SITE_DAY, F.posexplode("rain_by_lead").alias("lead", "rain"))
-        .where(F.col("rain").isNotNull())
-        .withColumns({"run_date": F.date_sub("local_date", "lead"), "new_category": rain_category("rain")})
+        runs.where(F.col("total_rain").isNotNull())
+        .withColumn("new_category", rain_category("total_rain"))
         .withColumns(
             {"previous_run_date": F.lag("run_date").over(by_run), "old_category": F.lag("new_category").over(by_run)}
         )

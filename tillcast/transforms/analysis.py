@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 
 from tillcast import schemas
 from tillcast.functions.labels import day_type, or_no_label, rain_category, temp_category
+from tillcast.transforms.confinement import require_confined
 from tillcast.transforms.weather import SITE_DAY, daily_weather
 
+VIEWS = ("weather_hourly", "revenue_daily", "calendar_days", "daily_weather", "revenue_analysis")
+
 
 def _revenue_in_context(revenue: DataFrame, weather: DataFrame, calendar: DataFrame) -> DataFrame:
     return revenue.join(weather, SITE_DAY, "left").join(calendar, "local_date", "left")
@@ -33,10 +36,11 @@ def revenue_analysis(
 def categorise_days(days: DataFrame, keep_nulls: bool = False) -> DataFrame:
     """Label days that already hold their revenue, weather and calendar.
 
-    A day without weather falls into the last categories, heavy rain and hot, unless `keep_nulls` is set.
+    Unless `keep_nulls` is set, a day without weather counts as heavy rain and hot, and one outside the calendar as
+    a weekday.
     """
     labels = {
-        "day_type": day_type("is_weekend"),
+        "day_type": day_type("is_weekend", keep_nulls),
         "rain_category": rain_category("total_rain", keep_nulls),
         "temp_category": temp_category("avg_temp", keep_nulls),
     }
@@ -81,7 +85,9 @@ def register_views(revenue: DataFrame, hourly: DataFrame, calendar: DataFrame) -
 def ask(spark: SparkSession, statement: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
     """Answer a query over the registered views, binding `parameters` to its `:name` markers.
 
-    It runs as a subquery, so Spark's parser refuses a statement that would change a table or a setting.
+    It runs as a subquery, so Spark's parser refuses a statement that would change a table or a setting. A query
+    that reaches beyond the views raises ForbiddenQueryError.
     """
-    query = statement.strip().removesuffix(";")
-    return spark.sql(f"SELECT * FROM (\n{query}\n)", args=dict(parameters or {}))
+    query = f"SELECT * FROM (\n{statement.strip().removesuffix(';')}\n)"
+    require_confined(spark, query, VIEWS)
+    return spark.sql(query, args=dict(parameters or {}))

@@ -31,7 +31,6 @@ VARIABLES = {
 UNKNOWN_CONDITION, UNKNOWN_DESCRIPTION = "Unknown", "Tidak Diketahui"
 
 _HOURLY = f"struct<time: array<string>, {', '.join(f'{name}: array<double>' for name in VARIABLES)}>"
-_ENVELOPE = f"struct<bodies: array<struct<hourly: {_HOURLY}>>, complete: boolean, irregular: string>"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -74,9 +73,8 @@ def check_payloads(payloads: DataFrame, keep_bodies: bool = False) -> DataFrame:
     The outcome is `ok` or the first fault found: `http_error`, `bad_json`, `missing_array`, `unequal_lengths`
     or `bad_time`. Unless `keep_bodies` is set, only a failed response keeps its `payload`.
     """
-    bodies = F.col("_envelope.bodies")
-    is_object = F.col("_envelope.complete") & (F.size(bodies) == 1) & F.get(bodies, 0).isNotNull()
-    hourly = F.get(bodies, 0)["hourly"]
+    is_object = _is_sealed(F.col("_envelope")) & F.get("_envelope.bodies", 1).isNotNull()
+    hourly = F.get("_envelope.bodies", 1)["hourly"]
     timed = _with_envelope(payloads).withColumns({"hourly": hourly, "times": F.transform(hourly["time"], parse_minute)})
 
     lengths = [F.zeroifnull(F.array_size(F.col("hourly")[name])) for name in ("time", *VARIABLES)]
@@ -90,21 +88,41 @@ def check_payloads(payloads: DataFrame, keep_bodies: bool = False) -> DataFrame:
         .when(day_of(F.array_max("times")) > F.date_add("run_date", DAYS_AHEAD), "bad_time")
         .otherwise("ok")
     )
-    checked = with_columns_once(timed, outcome=outcome).drop("_envelope")
+    checked = with_columns_once(timed, outcome=outcome).drop("_envelope", "_seal")
     return checked if keep_bodies else checked.withColumn("payload", F.when(~is_ok(), F.col("payload")))
 
 
 def _with_envelope(payloads: DataFrame) -> DataFrame:
-    """Parse each body inside a JSON envelope, which only closes properly around complete JSON.
+    """Parse each body as the middle of a JSON list, between two seals that hold a hash of the body.
 
-    Spark's parsers stop after the first value and would overlook whatever follows it. The fast typed parser
-    also cannot tell broken JSON from a value of the wrong kind, so the few bodies it objects to are parsed
-    again as a variant.
+    Spark's parsers stop after the first value and would overlook whatever follows it. A body that breaks out of
+    the list cannot forge the seals. The fast typed parser cannot tell broken JSON from a value of the wrong kind,
+    so the few bodies it objects to are parsed again: as a variant or, since that refuses repeated keys, as text.
     """
-    text = F.concat(F.lit('{"bodies":['), "payload", F.lit('],"complete":true}'))
-    typed = with_columns_once(payloads, _envelope=F.from_json(text, _ENVELOPE, _STRICT_JSON))
-    lenient = F.try_variant_get(F.try_parse_json(text), "$", _ENVELOPE)
-    return typed.withColumn("_envelope", F.when(F.isnull("_envelope.irregular"), F.col("_envelope")).otherwise(lenient))
+    seal = F.format_string('{"seal":%d}', "_seal")
+    text = F.concat(F.lit('{"bodies":['), seal, F.lit(","), "payload", F.lit(","), seal, F.lit("]}"))
+    sealed = with_columns_once(payloads, _seal=F.xxhash64("payload"))
+    typed = with_columns_once(sealed, _envelope=F.from_json(text, _envelope_of(_HOURLY), _STRICT_JSON))
+    as_variant = F.try_variant_get(F.try_parse_json(text), "$", _envelope_of(_HOURLY))
+    only_if_regular = F.filter(F.array(F.from_json(text, _envelope_of("string"), _STRICT_JSON)), _is_regular)
+    hours_typed = F.transform(
+        F.get(only_if_regular, 0)["bodies"], lambda body: body.withField("hourly", F.from_json(body["hourly"], _HOURLY))
+    )
+    lenient = F.coalesce(as_variant, F.struct(hours_typed.alias("bodies"), F.lit("").alias("irregular")))
+    return typed.withColumn("_envelope", F.when(_is_regular(F.col("_envelope")), F.col("_envelope")).otherwise(lenient))
+
+
+def _envelope_of(hourly: str) -> str:
+    return f"struct<bodies: array<struct<seal: bigint, hourly: {hourly}>>, irregular: string>"
+
+
+def _is_regular(envelope: Column) -> Column:
+    return envelope["irregular"].isNull()
+
+
+def _is_sealed(envelope: Column) -> Column:
+    seals = envelope["bodies"]["seal"]
+    return (F.size(seals) == 3) & (F.get(seals, 0) == F.col("_seal")) & (F.get(seals, 2) == F.col("_seal"))
 
 
 def is_ok() -> Column:

@@ -13,15 +13,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.clock import day_of, month_of
 from tillcast.functions.columns import ColumnOrName
-from tillcast.functions.text import (
-    empty_to_null,
-    field_at,
-    parse_amount,
-    parse_timestamp,
-    split_fields,
-    strip_white_space,
-    unquote,
-)
+from tillcast.functions.text import empty_to_null, field_at, header_names, parse_amount, parse_timestamp
 from tillcast.operators.evaluation import with_columns_once
 from tillcast.operators.joins import fits_broadcast, join_lines_to_files
 from tillcast.operators.ranking import keep_last_version, with_row_numbers
@@ -34,21 +26,25 @@ SITE_MONTH = ["site_id", "month_start"]
 SNAPSHOT_ORDER = ["exported_at", "export_id"]
 SNAPSHOT = SITE_MONTH + SNAPSHOT_ORDER
 
-_LEADING_BYTE_ORDER_MARK = r"\A\x{FEFF}"
+_FIELDS = ("_date", "_amount", "_number", "_type")
+_LINE_CONTEXT = ["export_id", "site_id", "exported_at", "usable", *_FIELDS]
 
 
 def export_headers(exports: DataFrame) -> DataFrame:
     """Add each export's normalised `column_names`, its `amount_column`, and whether it is `usable`."""
-    header = empty_to_null(F.regexp_replace("header_line", _LEADING_BYTE_ORDER_MARK, ""))
-    names = F.transform(
-        split_fields(header), lambda name: F.lower(strip_white_space(unquote(strip_white_space(name))))
-    )
     amount = F.coalesce(*[F.when(F.array_contains("column_names", name), name) for name in AMOUNT_COLUMNS])
     usable = amount.isNotNull() & F.array_contains("column_names", DATE_COLUMN)
-    named = with_columns_once(exports, column_names=F.coalesce(names, F.array()))
+    named = with_columns_once(exports, column_names=header_names("header_line"))
     return named.withColumns({"amount_column": amount, "usable": usable})
 
 
+def with_field_positions(exports: DataFrame) -> DataFrame:
+    """Add to each export where its lines have the fields of an order."""
+    date = F.when(F.col("usable"), F.lit(DATE_COLUMN))
+    names = (date, F.col("amount_column"), F.lit(NUMBER_COLUMN), F.lit(TYPE_COLUMN))
+    return export_headers(exports).withColumns(dict(zip(_FIELDS, map(_position_of, names), strict=True)))
+
+
 def order_totals() -> list[Column]:
     """The number of orders and their revenue. A sum beyond 64 bits is unknown and stops nothing."""
     return [F.count("*").alias("order_count"), F.try_sum("amount").alias("revenue")]
@@ -73,7 +69,8 @@ def numbered_snapshots(summaries: DataFrame) -> DataFrame:
 class TillExports:
     """Exported files, as one row per file and one per line, and the orders that can be read from them.
 
-    Order times are ISO. `date_formats` lists further Spark datetime patterns for tills that write others.
+    Order times are ISO. `date_formats` lists further Spark datetime patterns for tills that write others. Lines
+    that already carry their export's `with_field_positions` are read without a join.
     """
 
     exports: DataFrame
@@ -97,21 +94,14 @@ class TillExports:
 
         `only` narrows the work to some exports, one row per `export_id`, and its columns are passed on.
         """
-        layouts = self.headers().select(
-            "export_id",
-            "site_id",
-            "exported_at",
-            "usable",
-            F.when(F.col("usable"), _position_of(F.lit(DATE_COLUMN))).alias("_date"),
-            _position_of(F.col("amount_column")).alias("_amount"),
-            _position_of(F.lit(NUMBER_COLUMN)).alias("_number"),
-            _position_of(F.lit(TYPE_COLUMN)).alias("_type"),
-        )
-        if only is not None:
-            layouts = layouts.join(only, "export_id")
-        lines = join_lines_to_files(self.lines.drop("site_id"), layouts, "export_id", fits_broadcast(self.export_count))
-        fields = ("_date", "_amount", "_number", "_type")
-        texts = lines.withColumns({name: field_at("line_text", name) for name in fields})
+        if set(_LINE_CONTEXT) <= set(self.lines.columns):
+            lines, files = self.lines.select(*_LINE_CONTEXT, "line_no", "line_text"), only
+        else:
+            lines, files = self.lines.drop("site_id"), with_field_positions(self.exports).select(_LINE_CONTEXT)
+            files = files if only is None else files.join(only, "export_id")
+        if files is not None:
+            lines = join_lines_to_files(lines, files, "export_id", fits_broadcast(self.export_count))
+        texts = lines.withColumns({name: field_at("line_text", name) for name in _FIELDS})
         dated = with_columns_once(texts, ordered_at=parse_timestamp("_date", self.date_formats))
         return dated.withColumns(
             {
@@ -122,7 +112,7 @@ class TillExports:
                 "order_no": empty_to_null("_number"),
                 "order_type": F.lower(empty_to_null("_type")),
             }
-        ).drop(*fields)
+        ).drop(*_FIELDS)
 
     def orders(self, only: DataFrame | None = None) -> DataFrame:
         """The lines with a readable order time, repeats included. Exports that are not usable have none."""
