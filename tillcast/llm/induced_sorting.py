@@ -23,8 +23,7 @@ from tillcast.llm.arrays import changes, numbers, offsets_of, ranges, stable_ord
 from tillcast.llm.external_queue import ExternalQueue, Run, Workspace
 
 _UNBOUNDED = 1 << 30
-_NO_BLOCK = -1
-_LONG_RUN = 16
+_NO_BLOCK, _NO_KEY = -1, 1 << 62
 
 
 class Text(NamedTuple):
@@ -55,16 +54,15 @@ def sorted_suffixes(text: Text, space: Workspace) -> Iterator[pa.RecordBatch]:
 
     A common prefix ends at a terminator. Of suffixes that are equal up to there, the earlier is the lesser.
     """
-    reduced, long_runs = _reduced(text, space)
-    pivots = np.union1d(text.pivots, long_runs).astype(np.int64)
+    reduced = _reduced(text, space)
     ascending, descending = ExternalQueue(space), ExternalQueue(space)
     for valleys in _sorted_valleys(text, sorted_suffixes(reduced, space) if reduced else (), space):
         ascending.push(valleys)
-    swept = _sweep(ascending, 1, pivots, text.symbol_type)
+    swept = _sweep(ascending, 1, text)
     for rows in _with_next_lcp(_falling(suffixes, lcp, symbols) for suffixes, lcp, symbols in swept):
         seeds = _seeds(-numbers(rows, "symbol"), rows["position"], rows["run"], rows["before"], rows["lcp_next"])
         descending.push(seeds.take(np.arange(len(seeds))[::-1]), ahead=True)
-    swept = _sweep(descending, -1, pivots, text.symbol_type)
+    swept = _sweep(descending, -1, text)
     yield from _with_next_lcp(pa.record_batch({"position": suffixes.position, "lcp": lcp}) for suffixes, lcp, _ in swept)
 
 
@@ -80,7 +78,7 @@ class _Valleys:
         firsts = np.flatnonzero(changes(symbols) | (symbols == 0))
         level, lengths = symbols[firsts], np.diff(firsts, append=len(symbols))
         low = np.flatnonzero((level == 0) | (np.roll(level, 1) > level) & (level < np.roll(level, -1)))
-        self.symbols, self.long_runs = symbols.astype(symbol_type), np.unique(level[lengths > _LONG_RUN])
+        self.symbols = symbols.astype(symbol_type)
         self.start, self.run, self.inner = firsts[low], lengths[low].astype(np.int32), level[low] > 0
         self.end = np.where(self.inner, np.roll(self.start + self.run + self.inner, -1), self.start)
         self._previous = np.append(0, (self.start + ~self.inner)[:-1])
@@ -123,12 +121,11 @@ def _unpacked(strings: pa.Array, symbol_type: np.dtype) -> tuple[np.ndarray, np.
     return np.frombuffer(content or b"", symbol_type, offsets[-1]), offsets[:-1], offsets[1:]
 
 
-def _reduced(text: Text, space: Workspace) -> tuple[Text | None, np.ndarray]:
-    """The text of the stretches' ranks, unless there are no stretches, and the symbols that form long runs."""
-    by_stretch, coded, slots, long_runs = ExternalQueue(space), [], 0, np.zeros(0, np.int64)
+def _reduced(text: Text, space: Workspace) -> Text | None:
+    """The text of the stretches' ranks, unless there are no stretches."""
+    by_stretch, coded, slots = ExternalQueue(space), [], 0
     for block in text.blocks:
         valleys = _Valleys(block, text.symbol_type)
-        long_runs = np.union1d(long_runs, valleys.long_runs)
         encoded = valleys.stretches(valleys.inner).dictionary_encode()
         codes, count = np.zeros(len(valleys.start), np.int32), len(encoded.dictionary)
         codes[valleys.inner] = encoded.indices.to_numpy() + 1
@@ -137,7 +134,7 @@ def _reduced(text: Text, space: Workspace) -> tuple[Text | None, np.ndarray]:
         slots += count
         coded.append((space.keep(pa.record_batch({"code": codes})), slots))
     if not slots:
-        return None, long_runs
+        return None
 
     by_slot, pivots, last, named, used = ExternalQueue(space), [], None, 0, 0
     for rows in by_stretch.drain():
@@ -151,7 +148,7 @@ def _reduced(text: Text, space: Workspace) -> tuple[Text | None, np.ndarray]:
     for codes, end in coded:
         names = np.concatenate([[0], *(numbers(rows, "name") for rows in by_slot.drain(end))]).astype(symbol_type)
         blocks.append(space.keep(pa.record_batch({"symbol": names[numbers(codes.read(), "code")]})))
-    return Text(blocks, symbol_type.newbyteorder(">"), np.concatenate(pivots)), long_runs
+    return Text(blocks, symbol_type.newbyteorder(">"), np.concatenate(pivots))
 
 
 def _sorted_valleys(text: Text, reduced_order: Iterable[pa.RecordBatch], space: Workspace) -> Iterator[pa.RecordBatch]:
@@ -222,77 +219,105 @@ def _tuples(key, position, run, before, block, lcp, lcp_onward) -> pa.RecordBatc
     return pa.record_batch([key, position, run, before, block, lcp, lcp_onward], names)
 
 
-def _sweep(
-    queue: ExternalQueue, sign: int, pivots: np.ndarray, symbol_type: np.dtype
-) -> Iterator[tuple[_Suffixes, np.ndarray, np.ndarray]]:
+def _sweep(queue: ExternalQueue, sign: int, text: Text) -> Iterator[tuple[_Suffixes, np.ndarray, np.ndarray]]:
     """Empty a queue of seeds, inducing all suffixes that sort after them in the direction of `sign`.
 
     Yields blocks of suffixes in order, each one's common prefix with the one before, and the symbols they refer to.
     """
-    fences = np.unique(2 * sign * pivots[:, None] + np.arange(3)).tolist()
-    block_minima, last = [], {"key": np.iinfo(np.int64).min, "run": 0, "block": _NO_BLOCK, "lcp_onward": 0}
-    fences.reverse()
+    pivot_keys = set((2 * sign * text.pivots).tolist())
+    fences = sorted({_NO_KEY, *(key + step for key in pivot_keys for step in range(3))}, reverse=True)
+    block_minima, last = [], {"key": -_NO_KEY, "run": 0, "block": _NO_BLOCK, "lcp_onward": 0}
     while queue:
-        while fences and fences[-1] <= queue.smallest:
+        while fences[-1] <= queue.smallest:
             fences.pop()
-        rows = queue.pop(fences[-1] if fences else None)
-        symbols, low, high = _unpacked(rows["before"], symbol_type)
+        first_key, rows = queue.smallest, queue.pop(fences[-1])
+        limit = first_key if first_key in pivot_keys else min(fences[-1], queue.smallest if queue else _NO_KEY)
+        symbols, low, high = _unpacked(rows["before"], text.symbol_type)
         popped = _Suffixes(*(numbers(rows, name) for name in ("key", "position", "run")), low, high, np.full(len(rows), -1))
-        suffixes, leaving = _completed(popped, symbols, sign)
+        suffixes, leaving = _completed(popped, symbols, sign, limit)
 
         own = np.flatnonzero(suffixes.inducer >= 0)
-        gaps = own - np.arange(len(own))
         now = {"key": suffixes.key, "run": suffixes.run}
         for name, filler in (("block", len(block_minima)), ("lcp", _UNBOUNDED), ("lcp_onward", _UNBOUNDED)):
-            now[name] = np.insert(numbers(rows, name), gaps, filler)
+            now[name] = np.insert(numbers(rows, name), own - np.arange(len(own)), filler) if len(own) else numbers(rows, name)
         lcp = _known_prefixes(now, {name: np.append(last[name], now[name][:-1]) for name in last}, block_minima)
-        while (lcp[own] > (induced := _induced_prefixes(suffixes.key[own], suffixes.inducer[own], lcp))).any():
-            lcp[own] = np.minimum(lcp[own], induced)
+        if len(own):
+            _settle_own_prefixes(lcp, suffixes, own)
 
         onward = np.append(np.minimum.accumulate(lcp[::-1])[::-1] + 1, np.int32(_UNBOUNDED))
-        block = np.full(len(leaving.key), len(block_minima), np.int32)
-        before, carried = _packed(symbols, leaving.low, leaving.high), _induced_prefixes(leaving.key, leaving.inducer, lcp)
-        queue.push(_tuples(leaving.key, leaving.position, leaving.run, before, block, carried, onward[leaving.inducer + 1]))
+        if len(leaving.key):
+            block = np.full(len(leaving.key), len(block_minima), np.int32)
+            before = _packed(symbols, leaving.low, leaving.high)
+            carried = _range_minima(lcp, *_since_previous(leaving.key, leaving.inducer)) + 1
+            queue.push(_tuples(leaving.key, leaving.position, leaving.run, before, block, carried, onward[leaving.inducer + 1]))
         block_minima.append(onward[0])
         last = {name: now[name][-1] for name in last}
         yield suffixes, lcp, symbols
 
 
-def _completed(popped: _Suffixes, symbols: np.ndarray, sign: int) -> tuple[_Suffixes, _Suffixes]:
-    """A block in order, with the suffixes that it induces into itself; and in order those it induces beyond."""
+def _completed(popped: _Suffixes, symbols: np.ndarray, sign: int, limit: int) -> tuple[_Suffixes, _Suffixes]:
+    """A block in order, with the suffixes that it induces below the key `limit`; and in order those beyond that."""
     staying, leaving, count = [popped], [], 0
-    while True:
+    while len(staying[-1].key):
         latest = staying[-1]
         rows = np.flatnonzero(latest.high > latest.low)
         key = symbols[latest.high[rows] - 1].astype(np.int64) * (2 * sign)
-        for target, chosen in ((leaving, key >= popped.key[-1]), (staying, (latest.key[rows] <= key) & (key < popped.key[-1]))):
+        for target, chosen in ((leaving, key >= limit), (staying, (latest.key[rows] <= key) & (key < limit))):
+            chosen = np.flatnonzero(chosen)
             inducers, keys = rows[chosen], key[chosen]
             run = latest.run[inducers] * (keys == latest.key[inducers]) + np.int32(1)
             position, low, high = latest.position[inducers] - 1, latest.low[inducers], latest.high[inducers] - 1
             target.append(_Suffixes(keys, position, run, low, high, count + inducers))
         count += len(latest.key)
-        if not len(staying[-1].key):
-            break
     suffixes, leaving = _joined(staying[:-1]), _joined(leaving)
-    if count > len(popped.key):
-        place = _places(suffixes, len(popped.key))
-        suffixes = suffixes._replace(inducer=np.append(place, -1)[suffixes.inducer]).take(_inverse(place))
-        leaving = leaving._replace(inducer=place[leaving.inducer])
-    return suffixes, leaving.take(_by_key_and_inducer(leaving.key, leaving.inducer))
+    if count == len(popped.key):
+        return suffixes, leaving.take(stable_order(leaving.key))
+    place = _places(suffixes, len(popped.key))
+    suffixes = suffixes._replace(inducer=np.append(place, -1)[suffixes.inducer]).take(_inverse(place))
+    leaving = leaving._replace(inducer=place[leaving.inducer])
+    return suffixes, leaving.take(_order_by(leaving.key, leaving.inducer))
+
+
+def _run_roots(suffixes: _Suffixes) -> tuple[np.ndarray, np.ndarray]:
+    """For each row, the first row of its key that it descends from within the block, and over how many steps.
+
+    Rows equally far from their roots stand in the roots' order, which settles a long run in one step.
+    """
+    continues = (suffixes.inducer >= 0) & (suffixes.key[suffixes.inducer] == suffixes.key)
+    root = np.where(continues, suffixes.inducer, np.arange(len(continues)))
+    while not np.array_equal(root, further := root[root]):
+        root = further
+    return root, suffixes.run - suffixes.run[root]
 
 
 def _places(suffixes: _Suffixes, popped: int) -> np.ndarray:
     """Each row's place in the block. Induced rows follow the popped ones of their key, in their inducers' order."""
-    place = _inverse(stable_order(suffixes.key))
-    key, inducer, free = suffixes.key[popped:], suffixes.inducer[popped:], np.sort(place[popped:])
-    while not np.array_equal(place[rows := popped + _by_key_and_inducer(key, place[inducer])], free):
-        place[rows] = free
+    place, (root, steps) = _inverse(stable_order(suffixes.key)), _run_roots(suffixes)
+    rows = popped + _order_by(suffixes.key[popped:], steps[popped:])
+    group, leader = np.cumsum(changes(suffixes.key[rows], steps[rows])), np.where(steps > 0, root, suffixes.inducer)[rows]
+    free = np.sort(place[popped:])
+    while not np.array_equal(place[ordered := rows[_order_by(group, place[leader])]], free):
+        place[ordered] = free
     return place
 
 
-def _by_key_and_inducer(key: np.ndarray, inducer: np.ndarray) -> np.ndarray:
-    by_inducer = stable_order(inducer)
-    return by_inducer[stable_order(key[by_inducer])]
+def _settle_own_prefixes(lcp: np.ndarray, suffixes: _Suffixes, own: np.ndarray) -> None:
+    """Lower the common prefixes of the rows that the block induced itself until they agree with each other."""
+    key, (root, steps) = suffixes.key[own], (values[own] for values in _run_roots(suffixes))
+    abreast = ~changes(key, steps) & (steps > 0)
+    starts, ends = np.where(abreast, _since_previous(key, root), _since_previous(key, suffixes.inducer[own]))
+    while (lcp[own] > (induced := _range_minima(lcp, starts, ends) + np.where(abreast, steps, 1))).any():
+        lcp[own] = np.minimum(lcp[own], induced)
+
+
+def _since_previous(key: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The range of a block up to each `row`, from just after the previous one of its key or else from the start."""
+    return np.where(changes(key), 0, np.append(0, row[:-1]) + 1), row + 1
+
+
+def _order_by(major: np.ndarray, minor: np.ndarray) -> np.ndarray:
+    by_minor = stable_order(minor)
+    return by_minor[stable_order(major[by_minor])]
 
 
 def _inverse(permutation: np.ndarray) -> np.ndarray:
@@ -304,8 +329,9 @@ def _inverse(permutation: np.ndarray) -> np.ndarray:
 def _known_prefixes(now: dict, before: dict, block_minima: list[int]) -> np.ndarray:
     """Each row's common prefix with the row `before` it, as far as earlier blocks decide it."""
     lcp = now["lcp"] * (now["key"] == before["key"])
-    # Where falling and rising suffixes of one symbol meet, they part when the shorter run ends.
-    seams = np.flatnonzero((now["key"] == before["key"] + 1) & (now["block"] == _NO_BLOCK))
+    # Suffixes of one symbol whose runs differ in length, or end in opposite directions, part with the shorter run.
+    unlike = (now["run"] != before["run"]) | (now["key"] != before["key"])
+    seams = np.flatnonzero(unlike & (now["key"] >> 1 == before["key"] >> 1))
     lcp[seams] = np.minimum(now["run"][seams], before["run"][seams])
     apart = np.flatnonzero((now["key"] == before["key"]) & (now["block"] != before["block"]))
     if len(apart):
@@ -316,10 +342,6 @@ def _known_prefixes(now: dict, before: dict, block_minima: list[int]) -> np.ndar
     return lcp
 
 
-def _induced_prefixes(key: np.ndarray, inducer: np.ndarray, lcp: np.ndarray) -> np.ndarray:
-    return _range_minima(lcp, np.where(changes(key), 0, np.roll(inducer, 1) + 1), inducer + 1) + 1
-
-
 def _range_minima(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The least value in each range, by a table of the minima of all ranges whose length is a power of two."""
     lengths = ends - starts
