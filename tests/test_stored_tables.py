@@ -7,7 +7,8 @@ from tests.comparing import assert_same_rows, files_in
 from tests.conditions import stopped_at
 from tillcast.operators.merges import insert_if_absent, replace_days, replace_months, upsert
 from tillcast.sources import filesystem, layouts
-from tillcast.sources.stored import CSV_OPTIONS, ConcurrentWriteError, Layout, StoredTable
+from tillcast.sources.layouts import CSV_OPTIONS, Layout
+from tillcast.sources.stored import ConcurrentWriteError, StoredTable
 
 STORED = [taking("2026-04-30", 1), taking("2026-05-01", 2), taking("2026-05-17", 3), taking("2026-05-17", 4, site_id=2)]
 

@@ -38,12 +38,13 @@ def forecast_hourly_orders(hours: DataFrame, calendar: DataFrame, holidays: Data
     def ratio(expected: Column, prior: float, *within: Column) -> Column:
         """Orders seen over orders expected, among the site's training rows that agree in `within`."""
         alike = Window.partitionBy("site_id", *within)
-        totals = [F.zeroifnull(F.sum(value).over(alike)) + prior for value in (seen, F.when(seen.isNotNull(), expected))]
-        return F.try_divide(*totals)
+        due = F.when(seen.isNotNull(), expected)
+        return F.try_divide(*[F.zeroifnull(F.sum(orders).over(alike)) + prior for orders in (seen, due)])
 
     hour, weekend = F.hour("hour_start"), falls_on_weekend("local_date")
     based = described.repartition("site_id").withColumn("baseline_orders", ratio(F.lit(1), 0, hour))
-    cells = based.where(seen.isNotNull()).groupBy(factors).agg(F.sum(seen).alias("seen"), F.sum("baseline_orders").alias("usual"))
+    totals = F.sum(seen).alias("seen"), F.sum("baseline_orders").alias("usual")
+    cells = based.where(seen.isNotNull()).groupBy(factors).agg(*totals)
     multipliers = _multipliers(cells.toArrow().to_pandas(), factors)
     effect = prod(_looked_up(multipliers[name], F.col(name)) for name in factors)
     expected = F.col("expected")
@@ -51,7 +52,8 @@ def forecast_hourly_orders(hours: DataFrame, calendar: DataFrame, holidays: Data
         based.withColumn("expected", effect * ratio(effect, 0, hour))
         .withColumn("expected", expected * ratio(expected, _PRIOR_ORDERS, weekend))
         .where(seen.isNull() & F.isnotnull("baseline_orders"))
-        .select("site_id", "hour_start", "order_count", "baseline_orders", _poisson_median(expected).alias("predicted_orders"))
+        .withColumn("predicted_orders", _poisson_median(expected))
+        .select("site_id", "hour_start", "order_count", "baseline_orders", "predicted_orders")
         .transform(pinned)
     )
     errors = {name: F.avg(F.abs(F.col(f"{name}_orders") - F.col("order_count"))) for name in ("predicted", "baseline")}
@@ -82,8 +84,8 @@ def _multipliers(cells: pd.DataFrame, factors: list[str]) -> dict[str, dict[str,
     for _ in range(_SWEEPS):
         for name in factors:
             expected = cells["usual"] * effects.drop(columns=name).prod(axis=1)
-            seen, due = (totals.groupby(cells[name]).transform("sum") + _PRIOR_ORDERS for totals in (cells["seen"], expected))
-            effects[name] = seen / due
+            seen, due = (orders.groupby(cells[name]).transform("sum") for orders in (cells["seen"], expected))
+            effects[name] = (seen + _PRIOR_ORDERS) / (due + _PRIOR_ORDERS)
     return {name: dict(zip(cells[name], effects[name], strict=True)) for name in factors}
 
 

@@ -19,7 +19,8 @@ from tillcast.models.fit import Fit, reported_fit
 from tillcast.operators.evaluation import pinned
 from tillcast.operators.merges import upsert
 from tillcast.schemas import BOOLEAN, DOUBLE, LONG, schema
-from tillcast.sources.stored import Layout, Marks, StoredTable
+from tillcast.sources.layouts import Layout
+from tillcast.sources.stored import Marks, StoredTable
 from tillcast.transforms.analysis import last_revenue_date, trading
 from tillcast.transforms.calendar import COLLECTIVE_LEAVE
 from tillcast.transforms.weather import SITE_DAY

@@ -36,7 +36,8 @@ def replace_keys(
 def keep_newest(table: StoredTable, rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
     """Store each key's row of the greatest `version`, whenever it comes. Returns the touched parts' rows after that."""
     parts = table.parts_of(rows)
-    table.replace_parts(parts, keep_last(table.read(parts).union(rows.select(table.layout.schema.names)), keys, version))
+    rivals = table.read(parts).union(rows.select(table.layout.schema.names))
+    table.replace_parts(parts, keep_last(rivals, keys, version))
     return table.read(parts)
 
 

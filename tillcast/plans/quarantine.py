@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillcast import schemas
 from tillcast.operators.merges import insert_if_absent
 from tillcast.schemas import LONG, TEXT, WALL_CLOCK, schema
-from tillcast.sources.stored import Layout, StoredTable
+from tillcast.sources.layouts import Layout
+from tillcast.sources.stored import StoredTable
 from tillcast.transforms.forecasts import is_ok
 
 # Each kind of refused input: its table, and the key by which a rerun recognises what it has already filed.

@@ -199,5 +199,5 @@ def daily_fetch_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     with session_database(spark) as database:
         options = {"database": database, "retry_delay_seconds": RETRY_DELAY_SECONDS}
         requests = run_daily(spark, data_dir, run.folder, *_replay(spark, data_dir), **options).requests
-        ended = requests.select("site_id", F.col("run_date").alias("local_date"), F.col("outcome").alias("fetch_outcome"))
+        ended = requests.select("site_id", "run_date", "outcome").toDF("site_id", "local_date", "fetch_outcome")
         return pinned(publishing.REVENUE_ANALYSIS.read(spark, database).join(ended, ["site_id", "local_date"], "left"))

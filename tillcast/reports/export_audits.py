@@ -36,7 +36,8 @@ def dropped_lines(accounts: DataFrame) -> DataFrame:
 
 def export_audit(tills: TillExports, accounts: DataFrame) -> DataFrame:
     """Each export's status, and how many of its lines were dropped, kept or displaced by a later month."""
-    months = accounts.groupBy("export_id", "month_start").agg(*[F.sum(n).alias(n) for n in ("lines", "zeros", "future")])
+    totals = [F.sum(name).alias(name) for name in ("lines", "zeros", "future")]
+    months = accounts.groupBy("export_id", "month_start").agg(*totals)
     kept = F.col("month_start") == F.col("own_month")
     counts = {
         "line_count": F.sum("lines"),

@@ -95,7 +95,8 @@ def own_hours_rain(tills: TillExports, hourly: DataFrame) -> DataFrame:
         .groupBy("site_id", day_of("ts").alias("local_date"))
         .agg(rain_from.alias("rain_from"))
         .join(openings, "site_id")
-        .withColumns({"own_rain": F.get("rain_from", "first_hour"), "standard_rain": F.get("rain_from", TRADING_HOURS[0])})
+        .withColumn("own_rain", F.get("rain_from", "first_hour"))
+        .withColumn("standard_rain", F.get("rain_from", TRADING_HOURS[0]))
         .drop("rain_from")
         .withColumn("own_category", rain_category("own_rain", keep_nulls=True))
         .withColumn("standard_category", rain_category("standard_rain", keep_nulls=True))

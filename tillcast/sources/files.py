@@ -16,6 +16,7 @@ from tillcast.functions.text import header_names
 from tillcast.operators.evaluation import pinned
 from tillcast.operators.ranking import with_total_before
 from tillcast.sources import filesystem, text_files
+from tillcast.sources.swap import finish_swap
 from tillcast.sources.tables import find_table, read_tables, spread
 from tillcast.transforms.archive import with_named_sites
 from tillcast.transforms.orders import TillExports, with_field_positions
@@ -95,6 +96,8 @@ def read_csv(
     by path and content, while a made-up id rises with the time of writing. Raises FileNotFoundError if there is
     nothing to read, and ValueError if the site of a line cannot be told.
     """
+    if isinstance(paths, str):
+        finish_swap(spark, paths)
     paths = [paths] if isinstance(paths, str) else list(paths)
     if not any(filesystem.holds_data(spark, path) for path in paths):
         raise FileNotFoundError(", ".join(paths))
@@ -119,7 +122,12 @@ def read_csv(
 
 
 def _by_own_headers(
-    scan: DataFrame, files: DataFrame, schema: StructType, id_name: str, default_site: int | None, sites: DataFrame | None
+    scan: DataFrame,
+    files: DataFrame,
+    schema: StructType,
+    id_name: str,
+    default_site: int | None,
+    sites: DataFrame | None,
 ) -> DataFrame:
     made_up_id = F.shiftleft(F.unix_seconds("written_at"), _KEY_BITS) + _file_key() % (1 << _KEY_BITS)
     files = files.withColumns(
@@ -132,13 +140,13 @@ def _by_own_headers(
     _require_unique(files.where(~F.array_contains("header", id_name)), id_name)
     lines = text_files.numbered(scan, F.array(*scan.columns), files)
 
-    def picked(name: str, heading: str) -> Column:
-        position = F.array_position("header", heading).cast("int")
+    def picked(name: str) -> Column:
+        position = F.array_position("header", id_name if name == "file_key" else name).cast("int")
         value = F.get("record", position - 1)
         return F.when(position > 0, value.try_cast("long")).otherwise(F.col(name)) if name in lines.columns else value
 
     wanted = dict.fromkeys([id_name, "site_name", *schema.names])
-    lines = lines.select("path", *[picked(name, id_name if name == "file_key" else name).alias(name) for name in wanted])
+    lines = lines.select("path", *[picked(name).alias(name) for name in wanted])
     if "site_id" in schema.names:
         named = F.lit(default_site)
         if sites is not None:

@@ -41,7 +41,8 @@ def size(spark: SparkSession, path: str) -> int:
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names of everything directly inside `folder`; none if it is missing."""
     filesystem, location = _locate(spark, folder)
-    return [entry.getPath().getName() for entry in filesystem.listStatus(location)] if filesystem.exists(location) else []
+    entries = filesystem.listStatus(location) if filesystem.exists(location) else []
+    return [entry.getPath().getName() for entry in entries]
 
 
 def visible_names(spark: SparkSession, folder: str) -> list[str]:

@@ -1,21 +1,59 @@
-"""How the tables that several jobs share are laid out on storage.
+"""How tables are laid out on storage, and the layouts of those that several jobs share.
 
 Weather is cut into weeks, because a forecast touches three of them, and revenue into months, the unit that an
 export replaces. Both are cut again into buckets of sites, so that loading a few shops leaves the others' files
 alone. Files are sorted by site and time so that Parquet statistics serve filters on either.
 """
 
+from dataclasses import dataclass
 from typing import Literal
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillcast import schemas
-from tillcast.sources.stored import Layout
 
+# Headered CSV with standard quoting, in which any text survives unchanged.
+CSV_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    "multiLine": "true",
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
-def per_site(
-    schema: StructType, dated_by: str, grain: Literal["week", "month"], file_format: Literal["parquet", "csv"] = "parquet"
-) -> Layout:
+Grain = Literal["week", "month"]
+FileFormat = Literal["parquet", "csv"]
+
+
+@dataclass(frozen=True)
+class Layout:
+    """A table's columns, how it is cut into parts, and the order of rows within a file.
+
+    The period is the week or month of `period_by`, or without a `grain` its plain value. Without `period_by`, the
+    files lie directly in the table's folder. With `by_site`, each period is cut again by the hash of `site_id`.
+    """
+
+    schema: StructType
+    period_by: str | None = None
+    grain: Grain | None = None
+    order: tuple[str, ...] = ()
+    file_format: FileFormat = "parquet"
+    by_site: bool = False
+
+    def period(self, of: str | None = None) -> Column:
+        value = F.col(of or self.period_by) if self.period_by else F.lit(None)
+        period = F.trunc(value.try_cast("date"), self.grain) if self.grain else value
+        return F.coalesce(period.cast("string"), F.lit("none"))
+
+    @property
+    def options(self) -> dict[str, str]:
+        return CSV_OPTIONS if self.file_format == "csv" else {}
+
+
+def per_site(schema: StructType, dated_by: str, grain: Grain, file_format: FileFormat = "parquet") -> Layout:
     """The layout of a table that grows with the sites and with time."""
     return Layout(schema, dated_by, grain, ("site_id", dated_by), file_format, by_site=True)
 

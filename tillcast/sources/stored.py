@@ -4,8 +4,8 @@
 
 Any Spark reader can load a table. A *part* is one period (week or month) of one bucket of sites, and a change
 rewrites only the parts that it touches. Spark's own overwrite deletes before it renames, so a stop in between
-loses rows. Here the new parts are written aside, the intended swap is noted in a small file, and only then are
-folders renamed. Whoever opens the table next finishes a swap that was interrupted.
+loses rows. Here the new parts are written aside and then swapped in, and whoever opens the table next finishes a
+swap that was interrupted.
 
 What a swap replaces is moved to `<table>/_replaced`, which nothing reads and a storage policy may expire. A part
 that comes out as it was is not swapped, so repeating a load leaves no trace. A table takes one writer at a time.
@@ -13,30 +13,21 @@ that comes out as it was is not swapped, so repeating a load leaves no trace. A
 
 import json
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass
-from typing import Any, Literal
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillcast.functions.columns import row_fingerprint
 from tillcast.sources import filesystem
+from tillcast.sources.layouts import Layout
 from tillcast.sources.literals import empty_frame
+from tillcast.sources.swap import finish_swap, swap
 
-# Headered CSV with standard quoting, in which any text survives unchanged.
-CSV_OPTIONS = {
-    "header": "true",
-    "escape": '"',
-    "multiLine": "true",
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
 # Into how many buckets a new table deals its sites. Aim at a few hundred megabytes per part.
 BUCKETS_SETTING, DEFAULT_BUCKETS = "spark.tillcast.siteBuckets", 8
 
-_NOTES, _SWAP = "_table.json", "_swap.json"
+_NOTES = "_table.json"
 _ONLY_PART = "period=none/bucket=0"
 
 Marks = Mapping[str, Any]
@@ -46,31 +37,6 @@ class ConcurrentWriteError(RuntimeError):
     """Another job was seen to change the table after this one had opened it. This is a check and not a lock."""
 
 
-@dataclass(frozen=True)
-class Layout:
-    """A table's columns, how it is cut into parts, and the order of rows within a file.
-
-    The period is the week or month of `period_by`, or without a `grain` its plain value. Without `period_by`, the
-    files lie directly in the table's folder. With `by_site`, each period is cut again by the hash of `site_id`.
-    """
-
-    schema: StructType
-    period_by: str | None = None
-    grain: Literal["week", "month"] | None = None
-    order: tuple[str, ...] = ()
-    file_format: Literal["parquet", "csv"] = "parquet"
-    by_site: bool = False
-
-    def period(self, of: str | None = None) -> Column:
-        value = F.col(of or self.period_by) if self.period_by else F.lit(None)
-        period = F.trunc(value.try_cast("date"), self.grain) if self.grain else value
-        return F.coalesce(period.cast("string"), F.lit("none"))
-
-    @property
-    def options(self) -> dict[str, str]:
-        return CSV_OPTIONS if self.file_format == "csv" else {}
-
-
 class StoredTable:
     """A table folder. A missing one is empty, and loose Parquet files in it are sorted into parts by the next write.
 
@@ -79,8 +45,7 @@ class StoredTable:
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout, buckets: int | None = None):
         self.spark, self.path, self.layout = spark, path.rstrip("/"), layout
-        if filesystem.exists(spark, f"{self.path}/{_SWAP}"):
-            self._finish_swap()
+        finish_swap(spark, self.path)
         notes = self._notes()
         self.version, self.marks = notes.get("version", 0), notes.get("marks", {})
         self.buckets = notes.get("buckets") or buckets or int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
@@ -169,9 +134,13 @@ class StoredTable:
         """Those of `parts`, or all parts, that are under `root`, each with the relative paths that hold it."""
         names = filesystem.visible_names(self.spark, root)
         if self.layout.period_by:
-            periods = names if parts is None else {part.partition("/")[0] for part in parts}.intersection(names)
-            buckets = {p: filesystem.visible_names(self.spark, f"{root}/{p}") for p in periods if p.startswith("period=")}
-            held = {f"{period}/{name}": [f"{period}/{name}"] for period in buckets for name in buckets[period]}
+            wanted = set(names) if parts is None else {part.partition("/")[0] for part in parts}
+            held = {
+                f"{period}/{bucket}": [f"{period}/{bucket}"]
+                for period in wanted.intersection(names)
+                if period.startswith("period=")
+                for bucket in filesystem.visible_names(self.spark, f"{root}/{period}")
+            }
         else:
             held = {_ONLY_PART: names} if names else {}
         return {part: paths for part, paths in held.items() if parts is None or part in parts}
@@ -230,26 +199,10 @@ class StoredTable:
             raise ConcurrentWriteError(f"{self.path} was changed by another job; run this one again.")
         notes = {"version": self.version + 1, "buckets": self.buckets, "marks": marks}
         filesystem.write_text(self.spark, f"{aside}/{_NOTES}", json.dumps(notes))
-        added = {source.removeprefix(f"{self.path}/"): name for source, name in {**added, f"{aside}/{_NOTES}": _NOTES}.items()}
-        kept_in = f"_replaced/{aside.rpartition('/')[2]}"
-        retired = {name: f"{kept_in}/{name.replace('/', ',')}" for name in retired + [_NOTES] * (self.version > 0)}
-        filesystem.write_text(self.spark, f"{aside}/{_SWAP}", json.dumps({"retired": retired, "added": added, "in": kept_in}))
-        filesystem.move(self.spark, f"{aside}/{_SWAP}", f"{self.path}/{_SWAP}")
-        self._finish_swap()
+        retired = [*retired, _NOTES] if self.version else retired
+        swap(self.spark, self.path, aside, retired, {**added, f"{aside}/{_NOTES}": _NOTES})
         self.version, self.marks = notes["version"], marks
 
-    def _finish_swap(self) -> None:
-        """Make the noted moves that have not been made yet."""
-        spark, path = self.spark, self.path
-        swap = json.loads(filesystem.read_text(spark, f"{path}/{_SWAP}"))
-        for source, target in swap["retired"].items():
-            if not filesystem.exists(spark, f"{path}/{target}"):
-                filesystem.move(spark, f"{path}/{source}", f"{path}/{target}")
-        for source, target in swap["added"].items():
-            if filesystem.exists(spark, f"{path}/{source}"):
-                filesystem.move(spark, f"{path}/{source}", f"{path}/{target}")
-        filesystem.move(spark, f"{path}/{_SWAP}", f"{path}/{swap['in']}/{_SWAP}")
-
     def _notes(self) -> dict[str, Any]:
         notes = f"{self.path}/{_NOTES}"
         return json.loads(filesystem.read_text(self.spark, notes)) if filesystem.exists(self.spark, notes) else {}

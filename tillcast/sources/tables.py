@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillcast import schemas
 from tillcast.sources import filesystem, layouts
-from tillcast.sources.stored import Layout, StoredTable
+from tillcast.sources.layouts import Layout
+from tillcast.sources.stored import StoredTable
 
 LAYOUTS = {
     "sites": Layout(schemas.SITES),

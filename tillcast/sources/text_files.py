@@ -48,7 +48,8 @@ def text_lines(spark: SparkSession, paths: Sequence[str], files: DataFrame, desc
     content = F.regexp_replace("record", r"\A\x{FEFF}|(\r\n?|\n)\z", "")
     split = with_columns_once(_records(whole, F.col("value")), record=F.split(content, r"\r\n?|\n"))
     content_hash = F.aggregate("record", F.lit(0).cast("long"), lambda total, line: total + F.crc32(line))
-    described = describe(split.withColumns({"header": F.get("record", 0), "content_hash": content_hash}).select(*_FILE, "record"))
+    small = split.withColumns({"header": F.get("record", 0), "content_hash": content_hash})
+    described = describe(small.select(*_FILE, "record"))
     carried = [name for name in described.columns if name != "record"]
     lines = described.select(*carried, F.posexplode("record").alias("line_no", "record")).where(F.col("line_no") > 0)
     lines = lines.withColumn("line_no", F.col("line_no").cast("long"))

@@ -27,7 +27,9 @@ FORECAST_CHANGES = layouts.per_site(
     "local_date",
     "week",
 )
-RAIN_BY_RUN = layouts.per_site(schema(schemas.SITE_DAY, run_date=DATE, fetch_id=LONG, total_rain=DOUBLE), "local_date", "week")
+RAIN_BY_RUN = layouts.per_site(
+    schema(schemas.SITE_DAY, run_date=DATE, fetch_id=LONG, total_rain=DOUBLE), "local_date", "week"
+)
 
 
 def follow_forecasts(
@@ -83,7 +85,8 @@ def follow_forecast_changes(spark: SparkSession, landing: str, table: str, pace:
     def write(changes: StoredTable, batch: DataFrame, _: int) -> None:
         said = pinned(forecasts.forecast_day_rain(forecasts.check_payloads(batch)))
         runs = keep_newest(changes.companion("rain_by_run", RAIN_BY_RUN), said, [*SITE_DAY, "run_date"], ["fetch_id"])
-        replace_days(changes, _category_changes(runs.join(said.select(SITE_DAY).distinct(), SITE_DAY, "left_semi")), said)
+        touched = runs.join(said.select(SITE_DAY).distinct(), SITE_DAY, "left_semi")
+        replace_days(changes, _category_changes(touched), said)
 
     return maintain(watch(spark, landing, schemas.FORECAST_PAYLOADS, pace), table, FORECAST_CHANGES, write, pace)
 

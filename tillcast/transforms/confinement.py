@@ -45,7 +45,7 @@ def require_confined(spark: SparkSession, query: str, tables: Collection[str]) -
 
 def _nodes(spark: SparkSession, plan: JavaObject) -> Iterator[tuple[str, JavaObject]]:
     """Every node of a parsed statement with its kind. Following all fields also reaches subqueries and windows."""
-    product, iterable = (spark._jvm.java.lang.Class.forName(f"scala.{name}") for name in ("Product", "collection.Iterable"))
+    product, iterable = map(spark._jvm.java.lang.Class.forName, ("scala.Product", "scala.collection.Iterable"))
     waiting = [plan]
     while waiting:
         node = waiting.pop()
