@@ -20,11 +20,12 @@ MENU = "<ul>" + "".join(f'<li><a href="/{name}">{name}</a></li>' for name in ("H
 CHATTER = f"<p>{prose(7, 45)}.</p>"
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1><nav>{MENU}</nav></header><main><article><header><h1>{HEAD}</h1></header>{BODY}"
-    f'<footer>Filed under weather</footer></article><section id="comments"><article>{CHATTER}</article></section></main>'
-    f"<aside>{CHATTER}</aside><footer>&copy; 2026</footer>",
+    f'<footer>Filed under weather</footer></article><section id="comments"><article>{CHATTER}</article>'
+    f"</section></main><aside>{CHATTER}</aside><footer>&copy; 2026</footer>",
     "named": f'<div class="cookie-bar">{CHATTER}</div><div id="topNav">{MENU}</div><div class="wrap has-sidebar">'
-    f'<div class="post"><h1>{HEAD}</h1><div class="entry-content">{BODY}</div></div><div class="sidebar">{CHATTER}</div>'
-    f'</div><div class="comment-list"><div class="comment"><div class="content">{CHATTER * 4}</div></div></div>',
+    f'<div class="post"><h1>{HEAD}</h1><div class="entry-content">{BODY}</div></div>'
+    f'<div class="sidebar">{CHATTER}</div></div>'
+    f'<div class="comment-list"><div class="comment"><div class="content">{CHATTER * 4}</div></div></div>',
     "unmarked": f'<div class="a1">{MENU}</div><div class="b2"><h1>{HEAD}</h1>{BODY}</div>'
     f'<div class="c3"><h3>More</h3>{MENU}</div><div class="d4">&copy; 2026 Example</div>',
     "table": f"<table><tr><td>{MENU}<td><h1>{HEAD}</h1>{BODY}<tr><td>&copy; 2026</table>",
@@ -73,7 +74,9 @@ def test_odd_rows(spark, model):
     long_page = f"<nav>{MENU}</nav><article>{BODY * 3000}</article>"
     rows = [(None,), ("",), (f"<nav>{MENU}</nav>",), (long_page,), (long_page,)]
     pages = with_clashing_columns(frame(spark, rows, "html string"))
-    assert [row[0] for row in pages.select(F.size(main_blocks(F.col("html"), model))).collect()] == [0, 0, 0, 9000, 9000]
+    assert [
+        row[0] for row in pages.select(F.size(main_blocks(F.col("html"), model))).collect()
+    ] == [0, 0, 0, 9000, 9000]
     assert labelled_pages(pages, layouts=3).count() == 5
 
 

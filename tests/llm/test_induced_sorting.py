@@ -14,7 +14,9 @@ from tillcast.llm.induced_sorting import sorted_suffixes, stored_text
 
 def by_plain_sort(texts: list[bytes]) -> list[tuple[int, int, int]]:
     starts = np.cumsum([0, *(len(text) + 1 for text in texts)]).tolist()
-    suffixes = sorted(((text[n:], start + n) for text, start in zip(texts, starts) for n in range(len(text))), reverse=True)
+    suffixes = sorted(
+        ((text[n:], start + n) for text, start in zip(texts, starts) for n in range(len(text))), reverse=True
+    )
     common = [0, *(len(os.path.commonprefix([one[0], other[0]])) for one, other in zip(suffixes, suffixes[1:])), 0]
     return [(position, common[n], common[n + 1]) for n, (_, position) in enumerate(suffixes)]
 
@@ -26,7 +28,9 @@ def by_induction(texts: list[bytes], space: Workspace) -> list[tuple[int, int, i
 
 @settings(deadline=None, max_examples=120)
 @given(
-    st.lists(st.lists(st.sampled_from([b"a", b"b", b"c", b"\0", b"\xff", b"abab", b"b" * 19]), max_size=25), max_size=7),
+    st.lists(
+        st.lists(st.sampled_from([b"a", b"b", b"c", b"\0", b"\xff", b"abab", b"b" * 19]), max_size=25), max_size=7
+    ),
     st.sampled_from([3, 40, 4096]),
 )
 def test_order_and_common_prefixes_equal_a_plain_sort(tmp_path_factory, parts, block_rows):
@@ -58,4 +62,6 @@ def test_the_queue_is_stable_between_pushes_and_pops(tmp_path, memory_bytes):
             popped = queue.pop().to_pylist()
             assert popped and popped == waiting[: len(popped)]
             waiting = waiting[len(popped) :]
-        assert [row for rows in queue.drain(7) for row in rows.to_pylist()] == [row for row in waiting if row["key"] < 7]
+        assert [
+            row for rows in queue.drain(7) for row in rows.to_pylist()
+        ] == [row for row in waiting if row["key"] < 7]

@@ -50,7 +50,9 @@ def test_cross_entropy_equals_the_textbook_formula(spark):
     taught = [prose(n, 30, "abcé") + ". Ab-12!" for n in range(6)]
     model = train_languages(documents(spark, list(enumerate(taught))))
     texts = [prose(9, 12, "abcé"), "Unseen 7 letters", "a"]
-    assert model.cross_entropies(texts)[0][:, 0] == pytest.approx([textbook_entropy(taught, text, 5) for text in texts], 1e-5)
+    assert model.cross_entropies(texts)[0][:, 0] == pytest.approx(
+        [textbook_entropy(taught, text, 5) for text in texts], 1e-5
+    )
 
 
 def test_pruned_models_are_bounded_and_still_sum_to_one(languages):

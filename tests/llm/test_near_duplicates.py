@@ -36,7 +36,9 @@ def test_groups_equal_those_of_all_pairs_when_homes_are_cut_into_many_slices(spa
         chain.append(edited(draw, chain[-1], 2))
     loose = [edited(draw, prose(2, 150), draw.randint(0, 5)) for _ in range(250)]
     texts = [*chain, *loose, *(edited(draw, text, 1) for text in loose[:80]), *[prose(3, 40)] * 200]
-    texts += [prose(4, 24), " ".join(prose(4, 24).split()[:21]), "A  b", "a\tB", "a b c", "É", "é", "a\xa0b", "", "", None]
+    texts += [
+        prose(4, 24), " ".join(prose(4, 24).split()[:21]), "A  b", "a\tB", "a b c", "É", "é", "a\xa0b", "", "", None
+    ]
     draw.shuffle(texts)
     groups = near_duplicate_groups(documents(spark, list(enumerate(texts))), Similarity(0.85)).drop("text_hash")
     assert sorted(map(tuple, groups.collect())) == by_all_pairs(texts, 85)

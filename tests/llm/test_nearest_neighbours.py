@@ -45,7 +45,9 @@ def test_query_reaches_its_recall(spark, medium_data):
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
     rows = [(10 + n, vector) for n, vector in enumerate(unusable)] + [(None, [1.0, 0.0]), (20, [1.0, 0.0, 0.0])]
-    rows += [(0, [1.0, 0.0]), (3, [1e300, 0.0]), (2, [1e-300, 0.0]), (2, [1e-300, 0.0]), (4, [0.0, 1.0]), (4, [-1.0, 0.0])]
+    rows += [
+        (0, [1.0, 0.0]), (3, [1e300, 0.0]), (2, [1e-300, 0.0]), (2, [1e-300, 0.0]), (4, [0.0, 1.0]), (4, [-1.0, 0.0])
+    ]
     vectors = with_clashing_columns(frame(spark, rows, VECTORS))
     found = search_index(settled(build_index(vectors)), vectors.where("vec_id = 0 or vec_id >= 10"), k=5)
     assert sorted(map(tuple, found.collect())) == [(0, 1, 2, 1.0), (0, 2, 3, 1.0), (0, 3, 4, 0.0)]

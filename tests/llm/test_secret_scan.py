@@ -39,7 +39,9 @@ def findings(spark, models, texts: list[str]) -> list[list[tuple]]:
 
 
 def test_rules_agree_with_plain_regular_expressions(spark, models):
-    parts = ["token", "Secret", "API_KEY", "paſſwd", "=", ": ", '"', " ", "\n", "😀", "é", "AKIA", "X7" * 7, "ab12" * 3, "f"]
+    parts = [
+        "token", "Secret", "API_KEY", "paſſwd", "=", ": ", '"', " ", "\n", "😀", "é", "AKIA", "X7" * 7, "ab12" * 3, "f"
+    ]
     draw = random.Random(1)
     texts = ["".join(draw.choices(parts, k=60)) for _ in range(400)]
     texts += ["token: secret: abcdefghijklmn", "0123456789abcdef " * 20_000, "a" * 300_000]

@@ -41,7 +41,9 @@ def test_four_grades_are_learned_and_carry_over_to_new_word_endings(spark):
 
 
 def test_held_out_documents_of_the_corpus(spark, data_root):
-    docs, labels = (queries.read_corpus_table(spark, str(data_root / "sf0.1"), name) for name in ("documents", "labels"))
+    docs, labels = (
+        queries.read_corpus_table(spark, str(data_root / "sf0.1"), name) for name in ("documents", "labels")
+    )
     model = train_severity(docs, labels.where("doc_id % 4 > 0").withColumnRenamed("toxic", "grade"))
     rows = graded(docs.join(labels.where("doc_id % 4 = 0"), "doc_id"), model)
     assert np.mean([row.found.grade for row in rows if row.toxic]) > 0.9

@@ -80,9 +80,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     texts = docs.select(row_key("text").alias("key"), text_or_empty().alias("text"))
     doc_windows = texts.mapInArrow(partial(_document_windows, lengths, _bloom_filter(item_windows)), _WINDOW)
 
-    hits = doc_windows.join(broadcast_if_small(item_windows.select("template", F.struct("*").alias("item"))), "template")
-    item = F.col("item")
-    side_by_side = F.arrays_zip(item["values"].alias("old"), F.col("values").alias("new"), item.is_slot.alias("is_slot"))
+    by_template = item_windows.select("template", F.struct("*").alias("item"))
+    hits, item = doc_windows.join(broadcast_if_small(by_template), "template"), F.col("item")
+    old, new = item["values"].alias("old"), F.col("values").alias("new")
+    side_by_side = F.arrays_zip(old, new, item.is_slot.alias("is_slot"))
     alignments = hits.groupBy(
         "key", item.key.alias("item_key"), item.words.alias("item_words"), F.col("position") - item.position
     ).agg(
@@ -108,7 +109,8 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
     leak = F.struct("item_id", "covered", "reparameterised")
     leaks = find_leaks(docs, benchmark, matching).groupBy("key").agg(F.sort_array(F.collect_list(leak)).alias("leaks"))
     flagged = docs.select("doc_id", row_key("text").alias("key")).join(leaks, "key", "left")
-    return flagged.select("doc_id", F.isnotnull("leaks").alias("contaminated"), F.ifnull("leaks", F.array()).alias("leaks"))
+    contaminated = F.isnotnull("leaks").alias("contaminated")
+    return flagged.select("doc_id", contaminated, F.ifnull("leaks", F.array()).alias("leaks"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:

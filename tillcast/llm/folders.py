@@ -16,7 +16,7 @@ class Folder:
         if address.scheme in ("", "file"):
             self.system, self.path = fs.LocalFileSystem(), os.path.abspath(address.path if address.scheme else location)
         else:
-            self.system, self.path = fs.FileSystem.from_uri(location)
+            self.system, self.path = fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
 
     def holds(self, name: str) -> bool:
         return self.system.get_file_info(f"{self.path}/{name}").type != fs.FileType.NotFound

@@ -206,7 +206,8 @@ class Page:
         else:
             self._end_block()
             if tag not in VOID and not (tag == "svg" and attributes.endswith("/")):
-                while self._open[-1].tag in ENDS.get(tag, ()) or self._open[-1].tag == "p" and tag not in ("button", "svg"):
+                ended = set() if tag in ("button", "svg") else {"p", *ENDS.get(tag, ())}
+                while self._open[-1].tag in ended:
                     self._depths[self._open.pop().tag] -= 1
                 self._open.append(_element(tag, attributes, self._open[-1]))
                 self._elements.append(self._open[-1])

@@ -49,7 +49,8 @@ def train_extractor(labelled: DataFrame, max_chains: int = 2000, ridge: float =
     Pages are cut into chains of up to `CHAIN_BLOCKS` blocks, of which at most `max_chains` are collected.
     """
     pages = labelled.where(F.isnotnull("main_blocks")).select(text_or_empty("html").alias("html"), "main_blocks")
-    chains = bounded_sample(settled(pages.mapInArrow(_chains, _CHAIN)), F.struct("features", "labels"), max_chains).toArrow()
+    all_chains = settled(pages.mapInArrow(_chains, _CHAIN))
+    chains = bounded_sample(all_chains, F.struct("features", "labels"), max_chains).toArrow()
     if not len(chains):
         return BlockModel({}, np.zeros((DISTANT + 1, 2, 2)).tolist())
     features, relations, labels = (pc.list_flatten(column).combine_chunks() for column in chains.columns)
@@ -128,7 +129,9 @@ def _relations(blocks: Sequence[Block]) -> list[int]:
         one, other = left.container, right.container
         if one is other:
             return SIBLING
-        return NEPHEW if one.parent is other or other.parent is one else COUSIN if one.parent is other.parent else DISTANT
+        if one.parent is other or other.parent is one:
+            return NEPHEW
+        return COUSIN if one.parent is other.parent else DISTANT
 
     return [UNLINKED, *(relation(left, right) for left, right in pairwise(blocks))]
 
@@ -140,4 +143,5 @@ def _chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             columns = [page.features(), _relations(page.blocks), [block.text in main for block in page.blocks]]
             for first in range(0, len(page.blocks), CHAIN_BLOCKS):
                 features, relations, labels = (column[first : first + CHAIN_BLOCKS] for column in columns)
-                yield pa.record_batch({"features": [features], "relations": [[UNLINKED, *relations[1:]]], "labels": [labels]})
+                relations[0] = UNLINKED
+                yield pa.record_batch({"features": [features], "relations": [relations], "labels": [labels]})

@@ -68,7 +68,8 @@ class _Layout:
             main = self.marked_as_article("main", main)
         columns = [main, self.some(0.6, self.sidebar)]
         self.draw.shuffle(columns)
-        middle = self.draw.choice(["{}", "<div>{}</div>", '<div class="with-sidebar">{}</div>']).format("".join(columns))
+        wrapper = self.draw.choice(["{}", "<div>{}</div>", '<div class="with-sidebar">{}</div>'])
+        middle = wrapper.format("".join(columns))
         if self.chance(0.1):
             last_row = f"<tr><td>&copy; {self.filler(1, 9)}</td></tr>" * self.chance(0.5)
             middle = "<table><tr><td>{}</td><td>{}</td></tr>{}</table>".format(*columns, last_row)
@@ -138,7 +139,9 @@ class _Layout:
 
     def comments(self) -> str:
         posts = [f"<div><b>{self.filler(1, 3)}</b></div>" * self.chance(0.6) + self.chatter() for _ in self.times(1, 4)]
-        wrapped = [self.marked_as_article("article", post) if self.chance(0.3) else f"<div>{post}</div>" for post in posts]
+        wrapped = [
+            self.marked_as_article("article", post) if self.chance(0.3) else f"<div>{post}</div>" for post in posts
+        ]
         return self.furniture("section", f"<h3>{self.filler(1, 2)}</h3>" * self.chance(0.6) + "".join(wrapped))
 
     def chatter(self) -> str:

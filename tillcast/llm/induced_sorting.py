@@ -63,7 +63,7 @@ def sorted_suffixes(text: Text, space: Workspace) -> Iterator[pa.RecordBatch]:
         seeds = _seeds(-numbers(rows, "symbol"), rows["position"], rows["run"], rows["before"], rows["lcp_next"])
         descending.push(seeds.take(np.arange(len(seeds))[::-1]), ahead=True)
     swept = _sweep(descending, -1, text)
-    yield from _with_next_lcp(pa.record_batch({"position": suffixes.position, "lcp": lcp}) for suffixes, lcp, _ in swept)
+    yield from _with_next_lcp(pa.record_batch({"position": rows.position, "lcp": lcp}) for rows, lcp, _ in swept)
 
 
 class _Valleys:
@@ -195,10 +195,12 @@ def _sorted_valleys(text: Text, reduced_order: Iterable[pa.RecordBatch], space:
 
 
 def _common_prefixes(left: pa.Array, right: pa.Array, symbol_type: np.dtype) -> np.ndarray:
-    (ones, one_start, one_end), (others, other_start, other_end) = (_unpacked(side, symbol_type) for side in (left, right))
+    ones, one_start, one_end = _unpacked(left, symbol_type)
+    others, other_start, other_end = _unpacked(right, symbol_type)
     sizes = np.minimum(one_end - one_start, other_end - other_start)
     offsets = offsets_of(sizes)
-    differences = np.append(np.flatnonzero(ones[ranges(one_start, sizes)] != others[ranges(other_start, sizes)]), offsets[-1])
+    differs = ones[ranges(one_start, sizes)] != others[ranges(other_start, sizes)]
+    differences = np.append(np.flatnonzero(differs), offsets[-1])
     return np.minimum(differences[differences.searchsorted(offsets[:-1])] - offsets[:-1], sizes).astype(np.int32)
 
 
@@ -233,13 +235,14 @@ def _sweep(queue: ExternalQueue, sign: int, text: Text) -> Iterator[tuple[_Suffi
         first_key, rows = queue.smallest, queue.pop(fences[-1])
         limit = first_key if first_key in pivot_keys else min(fences[-1], queue.smallest if queue else _NO_KEY)
         symbols, low, high = _unpacked(rows["before"], text.symbol_type)
-        popped = _Suffixes(*(numbers(rows, name) for name in ("key", "position", "run")), low, high, np.full(len(rows), -1))
+        key, position, run = (numbers(rows, name) for name in ("key", "position", "run"))
+        popped = _Suffixes(key, position, run, low, high, np.full(len(rows), -1))
         suffixes, leaving = _completed(popped, symbols, sign, limit)
 
         own = np.flatnonzero(suffixes.inducer >= 0)
-        now = {"key": suffixes.key, "run": suffixes.run}
+        now, gaps = {"key": suffixes.key, "run": suffixes.run}, own - np.arange(len(own))
         for name, filler in (("block", len(block_minima)), ("lcp", _UNBOUNDED), ("lcp_onward", _UNBOUNDED)):
-            now[name] = np.insert(numbers(rows, name), own - np.arange(len(own)), filler) if len(own) else numbers(rows, name)
+            now[name] = np.insert(numbers(rows, name), gaps, filler) if len(own) else numbers(rows, name)
         lcp = _known_prefixes(now, {name: np.append(last[name], now[name][:-1]) for name in last}, block_minima)
         if len(own):
             _settle_own_prefixes(lcp, suffixes, own)
@@ -249,7 +252,8 @@ def _sweep(queue: ExternalQueue, sign: int, text: Text) -> Iterator[tuple[_Suffi
             block = np.full(len(leaving.key), len(block_minima), np.int32)
             before = _packed(symbols, leaving.low, leaving.high)
             carried = _range_minima(lcp, *_since_previous(leaving.key, leaving.inducer)) + 1
-            queue.push(_tuples(leaving.key, leaving.position, leaving.run, before, block, carried, onward[leaving.inducer + 1]))
+            to_the_end = onward[leaving.inducer + 1]
+            queue.push(_tuples(leaving.key, leaving.position, leaving.run, before, block, carried, to_the_end))
         block_minima.append(onward[0])
         last = {name: now[name][-1] for name in last}
         yield suffixes, lcp, symbols
@@ -294,8 +298,8 @@ def _places(suffixes: _Suffixes, popped: int) -> np.ndarray:
     """Each row's place in the block. Induced rows follow the popped ones of their key, in their inducers' order."""
     place, (root, steps) = _inverse(stable_order(suffixes.key)), _run_roots(suffixes)
     rows = popped + _order_by(suffixes.key[popped:], steps[popped:])
-    group, leader = np.cumsum(changes(suffixes.key[rows], steps[rows])), np.where(steps > 0, root, suffixes.inducer)[rows]
-    free = np.sort(place[popped:])
+    group, free = np.cumsum(changes(suffixes.key[rows], steps[rows])), np.sort(place[popped:])
+    leader = np.where(steps > 0, root, suffixes.inducer)[rows]
     while not np.array_equal(place[ordered := rows[_order_by(group, place[leader])]], free):
         place[ordered] = free
     return place

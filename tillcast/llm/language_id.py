@@ -214,7 +214,8 @@ def _kneser_ney_counts(docs: DataFrame, order: int) -> DataFrame:
 
 def _pruned(counts: DataFrame, max_ngrams: int) -> pd.DataFrame:
     """Each language's most frequent n-grams, with their discounted `share` of their context."""
-    histogram = settled(counts.groupBy("lang", F.length("gram").alias("length"), "count").agg(F.count("*").alias("grams")))
+    counts = counts.withColumn("length", F.length("gram"))
+    histogram = settled(counts.groupBy("lang", "length", "count").agg(F.count("*").alias("grams")))
     as_frequent = F.sum("grams").over(Window.partitionBy("lang").orderBy(F.desc("count"), "length"))
     once, twice = (F.sum(F.when(F.col("count") == count, F.col("grams")).otherwise(0)) + 1 for count in (1, 2))
     rules = (
@@ -222,7 +223,7 @@ def _pruned(counts: DataFrame, max_ngrams: int) -> pd.DataFrame:
         .groupBy("lang", "length")
         .agg((once / (once + 2 * twice)).alias("discount"), F.min(F.when(F.col("fits"), F.col("count"))).alias("least"))
     )
-    ruled = counts.withColumn("length", F.length("gram")).join(broadcast_if_small(rules), ["lang", "length"])
+    ruled = counts.join(broadcast_if_small(rules), ["lang", "length"])
     share = (F.col("count") - F.col("discount")) / F.col("total")
     kept = ruled.where(F.col("count") >= F.col("least")).select("lang", "length", "gram", share.alias("share"))
     return kept.toArrow().to_pandas()
@@ -261,7 +262,8 @@ def _calibrated(languages: LanguageModels, docs: DataFrame, false_rejections: fl
 
     A language without such documents rejects nothing.
     """
-    measured = docs.mapInArrow(partial(_measure, languages), "truth long, length long, entropies array<double>").toArrow()
+    schema = "truth long, length long, entropies array<double>"
+    measured = docs.mapInArrow(partial(_measure, languages), schema).toArrow()
     if not len(measured):
         return languages
     truth, lengths = numbers(measured, "truth"), numbers(measured, "length")

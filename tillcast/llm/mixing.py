@@ -99,5 +99,6 @@ def _with_weights(sources: DataFrame, recipe: Recipe) -> DataFrame:
         by_name = F.map_from_arrays(F.lit(names).cast("array<string>"), values)
         weight = F.when(F.isnull("source"), weights.get(None)).otherwise(F.try_element_at(by_name, F.col("source")))
     else:
-        weight = F.get(F.lit([float(value) for value in weights]), ((F.col("source_no") - 1) % len(weights)).cast("int"))
+        turn = (F.col("source_no") - 1) % len(weights)
+        weight = F.get(F.lit([float(value) for value in weights]), turn.cast("int"))
     return sources.withColumn("weight", F.greatest(weight, F.lit(0.0)))

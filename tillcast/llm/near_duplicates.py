@@ -74,9 +74,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     linked = sets.join(_linked_components(sets, texts, similarity), "doc_id", "left")
     classes = settled(linked.select("fingerprint", "count", F.coalesce("component_id", "doc_id").alias("component_id")))
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    return join_to_groups(sketched, classes, ["fingerprint"], ["doc_id"]).select(
-        "doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept"), "text_hash"
-    )
+    grouped, kept = join_to_groups(sketched, classes, ["fingerprint"], ["doc_id"]), component == F.col("doc_id")
+    return grouped.select("doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept"), "text_hash")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -97,12 +96,13 @@ def _sketch(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterat
         shingles, sizes = shingle_sets(strings(chunk["text"]), similarity.shingle_words)
         values = mix(sketches(shingles, sizes, bins)[sizes > 0] + np.arange(bins, dtype=np.uint64) * GOLDEN)
         buckets = values.reshape(-1, similarity.band_length).sum(axis=1).view(np.int64)
+        fingerprints = [xxhash.xxh3_128_digest(shingles[low:high]) for low, high in pairwise(offsets_of(sizes))]
         yield pa.record_batch(
             {
                 "doc_id": chunk["doc_id"],
                 "text_hash": chunk["text_hash"],
                 "n_shingles": sizes,
-                "fingerprint": [xxhash.xxh3_128_digest(shingles[low:high]) for low, high in pairwise(offsets_of(sizes))],
+                "fingerprint": fingerprints,
                 "buckets": list_array(buckets, bands * (sizes > 0)),
             }
         )
@@ -123,7 +123,8 @@ def _linked_components(sets: DataFrame, texts: DataFrame, similarity: Similarity
     labels = grouped.select("doc_id", F.col("component").alias("label"))
     further = _links(_remaining_tiles(grouped, members).join(labels, "doc_id"), texts, similarity)
     merged = settled(with_components(labels, "label", further))
-    return with_group_values(merged, ["component"], ["doc_id"], component_id=F.min("doc_id")).select("doc_id", "component_id")
+    named = with_group_values(merged, ["component"], ["doc_id"], component_id=F.min("doc_id"))
+    return named.select("doc_id", "component_id")
 
 
 def _slices() -> Column:

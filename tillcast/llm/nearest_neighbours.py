@@ -53,7 +53,9 @@ def build_index(vectors: DataFrame, shard_values: int = 1 << 19, degree: int = 1
     return _dealt(vectors, shard_values, "shard").groupBy("dimension", "shard").applyInArrow(shard_row, _SHARD)
 
 
-def search_index(index: DataFrame, queries: DataFrame, k: int, beam: int = 200, block_values: int = 1 << 18) -> DataFrame:
+def search_index(
+    index: DataFrame, queries: DataFrame, k: int, beam: int = 200, block_values: int = 1 << 18
+) -> DataFrame:
     """The `k` nearest found for each query (`vec_id`, `embedding`) other than itself.
 
     Returns `query_id`, `rank` from 1, `vec_id` and the cosine as `score`. `index` is read more than once, so pass a
@@ -75,7 +77,8 @@ def search_index(index: DataFrame, queries: DataFrame, k: int, beam: int = 200,
 
     found = visits[0].cogroup(visits[1]).applyInArrow(visit, "query_id long, vec_id long, score double")
     best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    return first_rows(best, ["query_id"], [F.desc("score"), "vec_id"], k, "rank").select("query_id", "rank", "vec_id", "score")
+    ranked = first_rows(best, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
+    return ranked.select("query_id", "rank", "vec_id", "score")
 
 
 def _dealt(vectors: DataFrame, values_per_part: int, name: str) -> DataFrame:
@@ -105,7 +108,8 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 
 def _search_shard(shard: pa.Table, block: pa.Table, k: int, beam: int) -> Iterator[pa.RecordBatch]:
     layer_sizes, neighbours, vectors, id_offsets, ids = (
-        pc.list_flatten(shard[name]).to_numpy() for name in ("layer_sizes", "neighbours", "vectors", "id_offsets", "ids")
+        pc.list_flatten(shard[name]).to_numpy()
+        for name in ("layer_sizes", "neighbours", "vectors", "id_offsets", "ids")
     )
     vectors = vectors.reshape(layer_sizes[0], -1)
     graph, norms = Graph(_unit(vectors), shard["degree"][0].as_py(), layer_sizes, neighbours), _norms(vectors)
@@ -117,7 +121,7 @@ def _search_shard(shard: pa.Table, block: pa.Table, k: int, beam: int) -> Iterat
         found = graph.search(_unit(points), beam)
         asker, nodes = np.nonzero(found >= 0)[0], found[found >= 0]
         scores = (points[asker] * vectors[nodes]).sum(axis=1) / (_norms(points)[asker] * norms[nodes])
-        query_ids, scores = (np.repeat(values, contenders[nodes]) for values in (numbers(rows, "vec_id")[asker], scores))
+        query_ids, scores = numbers(rows, "vec_id")[asker].repeat(contenders[nodes]), scores.repeat(contenders[nodes])
         vec_ids = ids[ranges(id_offsets[nodes], contenders[nodes])]
         order = np.lexsort((vec_ids, -scores, query_ids))
         order = order[vec_ids[order] != query_ids[order]]

@@ -62,8 +62,8 @@ def remove_repeats(docs: DataFrame, length: int = 400, sharding: Sharding = Shar
     texts = docs.select("doc_id", row_key("text").alias("key"), text_or_empty().cast("binary").alias("data"))
     spans = settled(_merged(_repeated_spans(texts.select("key", "data"), length, length // 3, sharding)))
     marked = texts.join(spans.hint("shuffle_hash"), "key", "left").withColumn("spans", F.ifnull("spans", F.array()))
-    size = F.length("data").cast("long")
-    return marked.select("doc_id", size.alias("n_bytes"), "spans", _outside(F.col("data"), F.col("spans")).alias("kept"))
+    size, kept = F.length("data").cast("long"), _outside(F.col("data"), F.col("spans"))
+    return marked.select("doc_id", size.alias("n_bytes"), "spans", kept.alias("kept"))
 
 
 def _repeated_spans(texts: DataFrame, length: int, slack: int, sharding: Sharding) -> DataFrame:
@@ -85,7 +85,8 @@ def _repeated_spans(texts: DataFrame, length: int, slack: int, sharding: Shardin
     volumes = dict(routes.groupBy("crowded").agg(F.sum("bytes")).collect())
     undecided = join_to_groups(pieces.drop("count"), routes, ["route"], ["piece"])
     if False in volumes:
-        sharded = undecided.where(~F.col("crowded")).repartition(math.ceil(volumes[False] / sharding.shard_bytes), "route")
+        shards = math.ceil(volumes[False] / sharding.shard_bytes)
+        sharded = undecided.where(~F.col("crowded")).repartition(shards, "route")
         sort = partial(_shard_spans, length, sharding, sharding.spill_folder or shared_folder(texts.sparkSession))
         found = found.union(sharded.select("key", "start", "data").mapInArrow(sort, "key binary, start long, end long"))
     if True in volumes:
@@ -144,7 +145,9 @@ def _anchors(length: int, slack: int, batches: Iterator[pa.RecordBatch]) -> Iter
             "occurrences": np.maximum(occurs.searchsorted(ends) - occurs.searchsorted(firsts), 1).astype(np.int16),
         }
         sizes = np.bincount(text_of, minlength=len(texts))
-        yield pa.record_batch({"key": chunk["key"]} | {name: list_array(values, sizes) for name, values in columns.items()})
+        yield pa.record_batch(
+            {"key": chunk["key"]} | {name: list_array(values, sizes) for name, values in columns.items()}
+        )
 
 
 def _substring_hashes(data: np.ndarray, length: int) -> np.ndarray:

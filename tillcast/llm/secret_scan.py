@@ -29,7 +29,9 @@ class Rule:
 
 
 RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 12, 2),
+    Rule(
+        "assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 12, 2
+    ),
     Rule("access", r"AKIA[A-Z0-9]+", 18),
     # The length is also in the pattern, or nearly every word would match.
     Rule("hex", r"[0-9a-f]{16,}", 16),
@@ -131,7 +133,8 @@ def scan_secrets(docs: DataFrame, models: MarkovModels, min_length: int = 16, mi
     )
     kinds = F.lit([rule.kind for rule in rules])
     findings = F.transform(
-        "found", lambda one: F.struct(F.get(kinds, one.rule).alias("kind"), one.start.alias("start"), one.end.alias("end"))
+        "found",
+        lambda one: F.struct(F.get(kinds, one.rule).alias("kind"), one.start.alias("start"), one.end.alias("end"))
     )
     each_row = found.withColumn("row", F.explode(F.sequence(F.lit(1), "rows")))
     return with_columns_once(each_row, findings=findings).select("doc_id", "findings")
@@ -157,14 +160,16 @@ def _matches(text: Column, rule: Rule, number: int) -> Column:
 def _located(matches: DataFrame) -> DataFrame:
     """Add `start` and `end`: a match ends where all gaps and matches up to it end."""
     so_far = Window.partitionBy("doc_id", "variant", "rule").orderBy("turn")
-    ended = matches.repartition("doc_id", "variant").withColumn("end", F.sum(F.col("gap") + F.length("match")).over(so_far))
+    end = F.sum(F.col("gap") + F.length("match")).over(so_far)
+    ended = matches.repartition("doc_id", "variant").withColumn("end", end)
     return ended.withColumn("start", F.col("end") - F.length("match"))
 
 
 def _transitions(token: Column) -> Column:
     """The steps through a token, each numbered by the state it leaves and the state it enters."""
     states = F.transform(F.split(token, ""), lambda character: F.position(character, F.lit(ALPHABET)))
-    return F.array_compact(F.zip_with(F.array_prepend(states, 0), states, lambda left, entered: left * _STATES + entered))
+    steps = F.zip_with(F.array_prepend(states, 0), states, lambda left, entered: left * _STATES + entered)
+    return F.array_compact(steps)
 
 
 def _one_of(choices: Column, salt: int) -> Column:
@@ -193,6 +198,6 @@ def _identifier() -> Column:
 def _random_string() -> Column:
     in_hex = F.sha2(F.col("id").cast("string"), 256)
     in_base64 = F.base64(F.unhex(in_hex))
-    plain = F.translate(in_base64, "+/", "")
-    encodings = [in_hex, F.upper(in_hex), in_base64, F.translate(in_base64, "+/", "-_"), plain, F.upper(plain), F.lower(plain)]
+    plain, url_safe = (F.translate(in_base64, "+/", instead) for instead in ("", "-_"))
+    encodings = [in_hex, F.upper(in_hex), in_base64, url_safe, plain, F.upper(plain), F.lower(plain)]
     return F.substring(_one_of(F.array(*encodings), 6), 1, 32)
