@@ -28,7 +28,7 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 @contextmanager
 def failing_commit(table_name: str, after_commit: bool = False) -> Iterator[None]:
-    """The next write to the table of that name fails with its files written: before its swap is noted, or just after."""
+    """The next write to the table of that name fails with its files written: before or after its swap is noted."""
     move, armed = filesystem.move, True
 
     def fail_once(spark: SparkSession, source: str, target: str) -> None:

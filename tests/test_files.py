@@ -51,7 +51,9 @@ def test_archive_files_may_differ_in_columns_and_language(spark, tmp_path):
 
 def test_a_file_of_any_width_is_read_whole(spark, tmp_path):
     padding = [f"other {n}" for n in range(38)]
-    write_text(tmp_path / "wide.csv", ",".join(["date_text", *padding, "revenue_text"]), '2026-01-01,"a\nb"' + "," * 38 + "7")
+    write_text(
+        tmp_path / "wide.csv", ",".join(["date_text", *padding, "revenue_text"]), '2026-01-01,"a\nb"' + "," * 38 + "7"
+    )
     lines = read_csv(spark, str(tmp_path), schemas.REVENUE_STAGED, default_site=3).drop("batch_id")
     assert_same_rows(lines, [(1, 3, "2026-01-01", "7")])
 

@@ -195,7 +195,9 @@ def test_conditions_are_inferred_on_held_out_days(spark, medium_data):
 
 
 def test_every_condition_label_is_reported(spark):
-    hours = [reading(n, f"2026-01-0{4 + n % 2}T14:00", site_id=n, weather_condition=f"kind {n // 2}") for n in range(140)]
+    hours = [
+        reading(n, f"2026-01-0{4 + n % 2}T14:00", site_id=n, weather_condition=f"kind {n // 2}") for n in range(140)
+    ]
     assert weather_models.infer_conditions(table(spark, "weather_hourly", hours)).report["test_accuracy"].count() == 70
 
 
@@ -259,6 +261,10 @@ def test_hourly_orders_are_predicted_better_than_by_their_mean_and_only_from_the
     known, found = hours.toPandas(), fit.rows.toPandas()
     past = known[known.hour_start < str(first)]
     means = past.groupby([past.site_id, past.hour_start.dt.hour]).order_count.mean()
-    assert list(found.baseline_orders) == pytest.approx([means[row.site_id, row.hour_start.hour] for row in found.itertuples()])
+    assert list(found.baseline_orders) == pytest.approx(
+        [means[row.site_id, row.hour_start.hour] for row in found.itertuples()]
+    )
     other = hours.withColumn("order_count", F.when(F.to_date("hour_start") < first, F.col("order_count")).otherwise(99))
-    assert_same_rows(forecast_hourly_orders(other, *lookups, first).rows.drop("order_count"), fit.rows.drop("order_count"))
+    assert_same_rows(
+        forecast_hourly_orders(other, *lookups, first).rows.drop("order_count"), fit.rows.drop("order_count")
+    )

@@ -53,7 +53,9 @@ def export(export_id: int, exported: int, *orders: tuple) -> tuple:
 
 
 def forecast(fetch_id: int, run: int, hours: list[tuple[int, str]], site: int = 1, **arrays) -> dict:
-    return response(fetch_id, str(jan(run)), body([f"{jan(number)}T{clock}" for number, clock in hours], **arrays), site)
+    return response(
+        fetch_id, str(jan(run)), body([f"{jan(number)}T{clock}" for number, clock in hours], **arrays), site
+    )
 
 
 def on_meridian(*latitudes: float | None) -> list[dict]:
@@ -129,13 +131,17 @@ CASES = {
         {
             "calendar_days": calendar(1),
             "calendar_staged": [
-                {"line_no": n, "date_text": text} for n, text in enumerate(["2026-01-01", "2026-01-02", "2026-01-02", "x"])
+                {"line_no": n, "date_text": text} for n, text in enumerate(
+                    ["2026-01-01", "2026-01-02", "2026-01-02", "x"]
+                )
             ],
             "revenue_staged": [
                 {"batch_id": n // 2, "line_no": n, "site_id": 1, "date_text": text}
                 for n, text in enumerate(["2026-01-01", "2026-01-01", "2026-01-02", "2026-02-30"])
             ],
-            **till_tables(export(1, 5, (1, "15:00", 1)), export(2, 6, (0, "15:00", 1), (2, "15:00", 1), (2, "25:00", 1))),
+            **till_tables(
+                export(1, 5, (1, "15:00", 1)), export(2, 6, (0, "15:00", 1), (2, "15:00", 1), (2, "25:00", 1))
+            ),
         },
         [("calendar_staged", 4, 1, 2, 1), ("revenue_staged", 4, 1, 1, 2), ("export_lines", 4, 1, 2, 1)],
     ),
@@ -152,7 +158,11 @@ CASES = {
                 (5, "12:01", 50, "new"),
             ),
         ),
-        [(1, "void", 1, 2, "voided", 10, None), (1, "fix", 1, 2, "corrected", 20, 21), (1, "late", 1, 2, "late", None, 40)],
+        [
+            (1, "void", 1, 2, "voided", 10, None),
+            (1, "fix", 1, 2, "corrected", 20, 21),
+            (1, "late", 1, 2, "late", None, 40),
+        ],
     ),
     "revenue_reconciliation": (
         {
@@ -226,8 +236,16 @@ CASES = {
         [(1, 1, 3, 0.04, 0.0), (2, 1, 3, 0.04, 0.0), (3, 1, 3, 0.04, 0.0), (4, 4, 1, 0.125, 0.0)],
     ),
     "revenue_factor_cube": (
-        {"revenue_daily": took({5: 9, 6: None}) + took({5: -2}, 2), "weather_hourly": rained({5: 5.1}, temperature=28.1)},
-        [(kind, rain, warmth, 2, 2, 1, 7, 3.5) for kind in (WEEKDAY, "ALL") for rain in (HEAVY, "ALL") for warmth in (HOT, "ALL")],
+        {
+            "revenue_daily": took({5: 9, 6: None}) + took({5: -2}, 2),
+            "weather_hourly": rained({5: 5.1}, temperature=28.1),
+        },
+        [
+            (kind, rain, warmth, 2, 2, 1, 7, 3.5)
+            for kind in (WEEKDAY, "ALL")
+            for rain in (HEAVY, "ALL")
+            for warmth in (HOT, "ALL")
+        ],
     ),
     "revenue_by_condition": (
         {
@@ -271,7 +289,10 @@ CASES = {
         [(1, jan(1), WEEKDAY, 4, 10.0, -6.0, None, None)],
     ),
     "weekday_profile": (
-        {"revenue_daily": took({2: 30, 5: 10, 6: 99, 7: None, 12: 30}) + took({2: 1, 5: 0}, 2), "calendar_days": calendar(holidays=(6,))},
+        {
+            "revenue_daily": took({2: 30, 5: 10, 6: 99, 7: None, 12: 30}) + took({2: 1, 5: 0}, 2),
+            "calendar_days": calendar(holidays=(6,)),
+        },
         [(1, 3, 20.0, None, None, None, 30.0, None, None, 1.5), (2, 2, 0.0, None, None, None, 1.0, None, None, None)],
     ),
     "holiday_uplift": (
@@ -282,11 +303,17 @@ CASES = {
         [(1, jan(1), "", False, 30, 2, 20.0, 1.5), (2, jan(1), "", False, 5, 0, None, None)],
     ),
     "holiday_proximity": (
-        {"revenue_daily": took({3: 30, 8: 7, 9: 7, 17: 10}) + took({3: 0}, 2), "calendar_days": calendar(holidays=(1, 5))},
+        {
+            "revenue_daily": took({3: 30, 8: 7, 9: 7, 17: 10}) + took({3: 0}, 2),
+            "calendar_days": calendar(holidays=(1, 5)),
+        },
         [(-2, 1, 1, 1.5), (3, 1, 1, 1.0)],
     ),
     "day_off_runs": (
-        {"revenue_daily": took({1: None, 2: 4, 3: 4, 4: 1, 5: 99, 11: 2}), "calendar_days": calendar(2, 3, 4, 5, 9, 11, holidays=(1,))},
+        {
+            "revenue_daily": took({1: None, 2: 4, 3: 4, 4: 1, 5: 99, 11: 2}),
+            "calendar_days": calendar(2, 3, 4, 5, 9, 11, holidays=(1,)),
+        },
         [(1, jan(1), 4, 1, 3, 9, 3.0, jan(2)), (1, jan(11), 1, 0, 1, 2, 2.0, jan(11))],
     ),
     "revenue_rolling_trend": (
@@ -299,7 +326,10 @@ CASES = {
         ],
     ),
     "revenue_gaps": (
-        {"revenue_daily": took({0: None, 1: 0, 3: None, 6: -1, 7: 1, 9: 1, 11: None}), "calendar_days": calendar(2, 3, 5)},
+        {
+            "revenue_daily": took({0: None, 1: 0, 3: None, 6: -1, 7: 1, 9: 1, 11: None}),
+            "calendar_days": calendar(2, 3, 5),
+        },
         [(1, jan(2), jan(5), 4, 2), (1, jan(8), jan(8), 1, 0)],
     ),
     "monthly_site_ranking": (
@@ -317,7 +347,10 @@ CASES = {
             "revenue_daily": took({1: 99, 2: 10, 3: 20, 4: None}),
             "weather_hourly": [
                 *rained({1: 1.0, 2: 2.0, 3: 0.1, 4: 1.0}),
-                *[hour(number, temperature=degrees) for number, degrees in {5: 25.9, 6: 26.0, 7: 27.0, 8: 28.0}.items()],
+                *[
+                    hour(number, temperature=degrees)
+                    for number, degrees in {5: 25.9, 6: 26.0, 7: 27.0, 8: 28.0}.items()
+                ],
                 hour(9, rain=1.0),
             ],
             "holidays": [{"local_date": jan(5), "holiday_name": ""}],
@@ -346,7 +379,10 @@ CASES = {
             "weather_hourly": [hour(1, rain=9.0), hour(1, rain=1.0), hour(1, "15:30", rain=2.0)],
             **till_tables(export(1, 5, (1, "13:59", 9), (1, "14:00", 5), (1, "14:59", -2))),
         },
-        [(1, at(1, "14:00"), 2, 3, None, 1.0, None), *[(1, at(1, f"{n}:00"), 0, 0, None, None, None) for n in range(15, 24)]],
+        [
+            (1, at(1, "14:00"), 2, 3, None, 1.0, None),
+            *[(1, at(1, f"{n}:00"), 0, 0, None, None, None) for n in range(15, 24)],
+        ],
     ),
     "order_hour_profile": (
         till_tables(export(1, 20, (5, "09:00", 2**63 - 1), (5, "09:59", 1), (12, "09:00", 5), (19, "10:00", 0))),
@@ -377,9 +413,14 @@ CASES = {
     "rain_spell_orders": (
         {
             "weather_hourly": [hour(1, "23:00", rain=0.1), hour(2, "00:00", rain=0.2), hour(2, "02:00", rain=1.0)],
-            **till_tables(export(1, 5, (1, "20:59", 1), (1, "21:00", 1), (1, "23:00", 1), (2, "01:00", 1), (2, "03:00", 1))),
+            **till_tables(
+                export(1, 5, (1, "20:59", 1), (1, "21:00", 1), (1, "23:00", 1), (2, "01:00", 1), (2, "03:00", 1))
+            ),
         },
-        [(1, at(1, "23:00"), at(2, "01:00"), 0.3, 0.2, 1, 1, 1), (1, at(2, "02:00"), at(2, "03:00"), 1.0, 1.0, 1, 0, 1)],
+        [
+            (1, at(1, "23:00"), at(2, "01:00"), 0.3, 0.2, 1, 1, 1),
+            (1, at(2, "02:00"), at(2, "03:00"), 1.0, 1.0, 1, 0, 1),
+        ],
     ),
 }
 

@@ -57,11 +57,15 @@ def test_replacing_a_month_spares_other_months_and_sites(spark, revenue):
 
 def test_a_batch_rewrites_only_its_own_bucket_and_repeating_it_leaves_no_trace(spark, tmp_path):
     stored = StoredTable(spark, str(tmp_path), layouts.REVENUE_DAILY)
-    stored.overwrite(days(spark, *[taking(date, 1, site) for date in ("2026-04-01", "2026-05-01") for site in range(40)]))
+    stored.overwrite(
+        days(spark, *[taking(date, 1, site) for date in ("2026-04-01", "2026-05-01") for site in range(40)])
+    )
     before, batch = stored.revisions(), days(spark, taking("2026-05-10", 9))
     replace_months(stored, batch)
     assert len(before) == 16
-    assert [part for part, revision in stored.revisions().items() if revision != before[part]] == [*stored.parts_of(batch)]
+    assert [
+        part for part, revision in stored.revisions().items() if revision != before[part]
+    ] == [*stored.parts_of(batch)]
     files = files_in(tmp_path)
     for _ in range(10):
         replace_months(stored, batch)

@@ -93,11 +93,15 @@ def test_a_repeated_refresh_writes_nothing_and_a_later_delivery_joins_the_archiv
 def test_an_import_by_name_keeps_shops_apart_and_can_be_repeated(spark, tmp_path):
     names = {1: "Harbour ", 2: "Hill", 3: "Twin", 4: "twin"}
     sites = write_file(tmp_path / "sites.parquet", "sites", [{"site_id": n, "site_name": names[n]} for n in names])
-    lines = [f"2026-01-05T14:00,{name},{n}" for n, name in enumerate(["harbour", " HILL", "Harbour", "Twin", "", "Lake"])]
+    lines = [
+        f"2026-01-05T14:00,{name},{n}" for n, name in enumerate(["harbour", " HILL", "Harbour", "Twin", "", "Lake"])
+    ]
     write_text(tmp_path / "archive/all.csv", "waktu,kota,curah_hujan", *lines, "noon,Hill,9")
     places = str(tmp_path / "archive"), sites, str(tmp_path / "hourly"), str(tmp_path / "quarantine")
     for _ in range(2):
-        assert_same_rows(weather.import_named_archive(spark, *places).rows.select("site_id", "rain"), [(1, 2.0), (2, 1.0)])
+        assert_same_rows(
+            weather.import_named_archive(spark, *places).rows.select("site_id", "rain"), [(1, 2.0), (2, 1.0)]
+        )
     assert_same_rows(
         Quarantine(spark, places[3]).read("named_archive_lines").select("site_name", "reason"),
         [("Twin", "ambiguous_name"), (None, "no_name"), ("Lake", "unknown_name"), ("Hill", "bad_time")],
