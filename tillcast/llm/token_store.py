@@ -44,7 +44,8 @@ MAGIC = b"TILLTOK1"
 _ENTRY = "doc_id long, n_tokens long, file string, offset long, length long"
 _SAMPLE_CHARACTERS = 4096
 _READ_BYTES = 1 << 21
-_ENCODED_BYTES, _TOKENIZER_BYTES, _REMEMBERED_BYTES = 6 << 20, 1 << 14, 48 << 20
+_ENCODED_BYTES, _REMEMBERED_BYTES = 6 << 20, 48 << 20
+_WORDS_AT_ONCE, _SEPARATOR = 256, " \x01 "
 _SPACING_PROBE = " It's  two\twords,\n\nnot 1 2 - . e ́x ΟΔΟΣ Σ\r\n'll\x0b\x0c end "
 
 
@@ -62,6 +63,7 @@ class TextEncoder:
         self.id_type = "<u2" if max(end_id, *self._tokenizer.get_vocab().values()) < 1 << 16 else "<u4"
         self._end, self._by_word = np.array([end_id], self.id_type).tobytes(), by_word
         self._words, self._word_ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        self._separator_ids = self._ids([_SEPARATOR])[0]
         if by_word and self._word_by_word(pa.array([_SPACING_PROBE])) != self._serialised(pa.array([_SPACING_PROBE])):
             raise ValueError("This tokenizer encodes white space, so it cannot be applied word by word.")
 
@@ -69,11 +71,27 @@ class TextEncoder:
         bodies = self._word_by_word(texts.cast(pa.string())) if self._by_word else self._serialised(texts)
         return [body + self._end for body in bodies.to_pylist()]
 
+    def _ids(self, texts: Sequence[str]) -> list[np.ndarray]:
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(encoding.ids, self.id_type) for encoding in encodings]
+
     def _serialised(self, texts: pa.Array) -> pa.Array:
-        parts = [pa.array([], pa.binary())]
-        for chunk in in_chunks([pa.record_batch({"text": texts})], "text", _TOKENIZER_BYTES):
-            encodings = self._tokenizer.encode_batch_fast(strings(chunk["text"]), add_special_tokens=False)
-            parts.append(pa.array([np.array(encoding.ids, self.id_type).tobytes() for encoding in encodings]))
+        return pa.array([self._ids([text])[0].tobytes() for text in strings(texts)], pa.binary())
+
+    def _serialised_words(self, words: pa.Array) -> pa.Array:
+        """Encode many words as one text, with a separator after each; singly where a word holds the separator too."""
+        parts = [self._word_ids[:0]]
+        for first in range(0, len(words), _WORDS_AT_ONCE):
+            some = words[first : first + _WORDS_AT_ONCE]
+            joined = pc.binary_join(pa.ListArray.from_arrays([0, len(some)], some), _SEPARATOR)
+            ids = self._ids([strings(joined)[0] + _SEPARATOR])[0]
+            separates = np.isin(ids, self._separator_ids)
+            if len(self._separator_ids) != 1 or separates.sum() != len(some):
+                parts.append(self._serialised(some))
+                continue
+            offsets = np.append(0, np.flatnonzero(separates) - np.arange(len(some))).astype(np.int32) * ids.itemsize
+            buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids[~separates])]
+            parts.append(pa.Array.from_buffers(pa.binary(), len(some), buffers))
         return pa.concat_arrays(parts)
 
     def _word_by_word(self, texts: pa.Array) -> pa.Array:
@@ -84,7 +102,7 @@ class TextEncoder:
         place[met.drop_null()] = np.flatnonzero(met.is_valid())
         new = coded.dictionary.filter(place < 0)
         place[place < 0] = len(self._words) + np.arange(len(new))
-        word_ids = pa.concat_arrays([self._word_ids, self._serialised(new)])
+        word_ids = pa.concat_arrays([self._word_ids, self._serialised_words(new)])
         self._words, self._word_ids = pa.concat_arrays([self._words, new]), word_ids
         # The words met first are the frequent ones, so it is the later half that is forgotten.
         while self._words.nbytes + self._word_ids.nbytes > _REMEMBERED_BYTES:
