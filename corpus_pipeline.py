@@ -1,39 +1,59 @@
 """From raw documents to a token store: language filter, near-duplicate removal, decontamination, mixing, encoding.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All but the last
-return rows with the columns that they were given. Null, empty and very long texts, repeated rows, extra columns
-and empty tables are treated as the stage's operator describes.
+return rows with the columns that they were given, extra ones included. Texts are always processed in full, and no
+documents give no documents.
 """
 
+import sys
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.llm import decontamination, language_id, mixing, near_duplicates, queries
 from tillcast.operators.evaluation import new_work_folder
+from tillcast.session import build_session
 from tillcast.sources import filesystem
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the documents' own labels, and drop the texts that fit none or have no letter."""
+    """Learn the languages from the documents' own labels, and drop the texts that fit none.
+
+    Null, empty and letterless texts go too. A missing label drops nothing, and repeated rows are judged alike.
+    """
     return language_id.drop_rejected(docs, language_id.train_languages(docs))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by a similarity of 0.8 or more in five-word shingles, keep the one with the least id."""
+    """Of documents linked by a similarity of 0.8 or more in five-word shingles, keep the one with the least id.
+
+    Of rows that share an id one stays. Rows without an id or without words all stay.
+    """
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's benchmark, as written or with other slot values."""
+    """Drop the documents that hold an item of the folder's benchmark, as written or with other slot values.
+
+    Null and empty texts stay, and every row is judged by its own text whatever its id.
+    """
     return decontamination.drop_contaminated(docs, queries.read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until the sources have their target sizes. A repeat keeps its `doc_id`."""
+    """Leave out or repeat documents until the sources have their target sizes. A repeat keeps its `doc_id`.
+
+    Null is a source like any other, a null text has no words, and repeated rows each count.
+    """
     return mixing.mix_sources(docs, queries.RECIPE)
 
 
 def write_token_store(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the token store, and return for each document its place in it, its checksum and the store's path."""
+    """Write the token store, and return for each document its place in it, its checksum and the store's path.
+
+    Every row is stored, also under a repeated or null id. A null text is stored as the end id alone.
+    """
     return queries.stored_and_read_back(docs)
 
 
@@ -54,11 +74,12 @@ def run(spark: SparkSession, sf_dir: str, work_folder: str | None = None) -> Dat
     work_folder = work_folder or new_work_folder(spark)
     docs = queries.read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = spark.read.parquet(_stage_output(spark, f"{work_folder}/{name}", lambda: stage(spark, docs, sf_dir)))
+        path = _stage_output(spark, f"{work_folder}/{name}", partial(stage, spark, docs, sf_dir))
+        docs = spark.read.parquet(path)
     return docs
 
 
-def _stage_output(spark: SparkSession, folder: str, compute) -> str:
+def _stage_output(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> str:
     """The path of a finished attempt inside `folder`, made now if there is none."""
     attempts = filesystem.list_names(spark, folder)
     for attempt in attempts:
@@ -67,3 +88,7 @@ def _stage_output(spark: SparkSession, folder: str, compute) -> str:
     path = f"{folder}/attempt-{len(attempts) + 1}"
     compute().write.parquet(path)
     return path
+
+
+if __name__ == "__main__":
+    run(build_session(), *sys.argv[1:]).groupBy("store").sum("n_tokens").show(truncate=False)
