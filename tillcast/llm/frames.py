@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.columns import ColumnOrName
@@ -43,6 +43,11 @@ def bounded_sample(rows: DataFrame, key: ColumnOrName, size: int) -> DataFrame:
     return rows.where(draw < share).orderBy(draw).limit(size)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session's owner wants a large step to have."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def settled(rows: DataFrame) -> DataFrame:
     """Write `rows` to a reliable checkpoint and let Spark free the shuffle files behind them at once.
 

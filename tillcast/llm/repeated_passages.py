@@ -28,7 +28,15 @@ from pyspark.sql import functions as F
 
 from tillcast.llm.arrays import GOLDEN, changes, list_array, numbers, offsets_of, owners, ranges
 from tillcast.llm.external_queue import ExternalQueue, Workspace
-from tillcast.llm.frames import digest, join_to_groups, row_key, settled, text_or_empty, with_group_values
+from tillcast.llm.frames import (
+    digest,
+    join_to_groups,
+    row_key,
+    settled,
+    shuffle_partitions,
+    text_or_empty,
+    with_group_values,
+)
 from tillcast.llm.induced_sorting import sorted_suffixes, stored_text
 from tillcast.llm.texts import in_chunks
 from tillcast.operators.evaluation import shared_folder
@@ -41,8 +49,9 @@ class Sharding:
     """How the work is cut up. None of this changes the result.
 
     An anchor is frequent beyond `frequent_anchor` occurrences, and a route is split beyond `route_pieces` pieces.
-    A shard holds about `shard_bytes`. Its task keeps `memory_bytes` of queues in memory, works on `block_rows` rows
-    at a time, and spills the rest into `spill_folder`, by default the cluster's shared folder.
+    A shard holds about `shard_bytes` until there are four for each shuffle partition; from then on shards grow.
+    A shard's task keeps `memory_bytes` of queues in memory, works on `block_rows` rows at a time, and spills the
+    rest into `spill_folder`, by default the cluster's shared folder.
     """
 
     frequent_anchor: int = 256
@@ -85,7 +94,7 @@ def _repeated_spans(texts: DataFrame, length: int, slack: int, sharding: Shardin
     volumes = dict(routes.groupBy("crowded").agg(F.sum("bytes")).collect())
     undecided = join_to_groups(pieces.drop("count"), routes, ["route"], ["piece"])
     if False in volumes:
-        shards = math.ceil(volumes[False] / sharding.shard_bytes)
+        shards = min(math.ceil(volumes[False] / sharding.shard_bytes), 4 * shuffle_partitions(texts.sparkSession))
         sharded = undecided.where(~F.col("crowded")).repartition(shards, "route")
         sort = partial(_shard_spans, length, sharding, sharding.spill_folder or shared_folder(texts.sparkSession))
         found = found.union(sharded.select("key", "start", "data").mapInArrow(sort, "key binary, start long, end long"))

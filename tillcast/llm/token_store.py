@@ -36,7 +36,7 @@ from tokenizers import Tokenizer
 
 from tillcast.llm.arrays import changes, list_array, numbers, offsets_of
 from tillcast.llm.folders import Folder
-from tillcast.llm.frames import bounded_sample, settled, text_or_empty
+from tillcast.llm.frames import bounded_sample, settled, shuffle_partitions, text_or_empty
 from tillcast.llm.texts import in_chunks, strings
 from tillcast.operators.ranking import with_total_before
 
@@ -164,8 +164,7 @@ def read_tokens(spark: SparkSession, path: str, where: Column | None = None, pac
     index = spark.read.schema(f"{_ENTRY}, start long").parquet(f"{path}/index")
     wanted = index if where is None else index.where(where)
     # The index is tiny beside the frames that it names, so Spark must not size the tasks by it.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    in_order = wanted.repartitionByRange(tasks, "start").sortWithinPartitions("start")
+    in_order = wanted.repartitionByRange(shuffle_partitions(spark), "start").sortWithinPartitions("start")
     schema = f"doc_id long, start long, ids {'binary' if packed else 'array<long>'}"
     return in_order.mapInArrow(partial(_read_frames, path, dictionary, manifest["id_type"], packed), schema)
 
