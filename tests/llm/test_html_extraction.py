@@ -28,6 +28,10 @@ LAYOUTS = {
     f'<div class="comment-list"><div class="comment"><div class="content">{CHATTER * 4}</div></div></div>',
     "unmarked": f'<div class="a1">{MENU}</div><div class="b2"><h1>{HEAD}</h1>{BODY}</div>'
     f'<div class="c3"><h3>More</h3>{MENU}</div><div class="d4">&copy; 2026 Example</div>',
+    "unmarked with comments": f"<div>{MENU}</div><div><div><h1>{HEAD}</h1>{BODY}</div><div><h3>Comments</h3>"
+    f"{f'<div><span>Ann says</span>{CHATTER}</div>' * 5}</div></div><div><h3>About</h3>{CHATTER}{MENU}</div>",
+    "sections": f"<div>{MENU}</div><div><h1>{HEAD}</h1><div><p>{ONE}<p>{TWO}</div><div><p>{THREE}</div></div>"
+    "<div><p>All rights reserved.</p></div>",
     "table": f"<table><tr><td>{MENU}<td><h1>{HEAD}</h1>{BODY}<tr><td>&copy; 2026</table>",
     "interrupted": f'<form><nav>{MENU}</nav><article><h1>{HEAD}</h1><p>{ONE}<div class="ad">{CHATTER}</div><p>{TWO}'
     f"<aside>{CHATTER}</aside><div hidden>Gone</div><p>{THREE}</article></form>",

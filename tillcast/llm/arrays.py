@@ -46,12 +46,6 @@ def changes(*columns: np.ndarray) -> np.ndarray:
     return changed
 
 
-def true_runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The starts and exclusive ends of the unbroken runs of true values."""
-    edges = np.flatnonzero(np.diff(flags, prepend=False, append=False))
-    return edges[::2], edges[1::2]
-
-
 def stable_order(keys: np.ndarray) -> np.ndarray:
     """A stable argsort of signed integers. Packing each key with its place allows the much faster plain sort."""
     bits = len(keys).bit_length()

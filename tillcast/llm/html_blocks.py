@@ -56,7 +56,7 @@ class Element:
 
     tag: str
     parent: "Element | None"
-    tags: frozenset[str]
+    tags: tuple[str, ...]
     marked: str = "nothing"
     in_article: bool = False
     furniture: "Element | None" = None
@@ -89,10 +89,10 @@ class Page:
 
     def __init__(self, html: str):
         self.title, self.blocks = "", []
-        self._open = [Element("page", None, frozenset())]
+        self._open = [Element("page", None, ())]
         self._elements, self._depths = self._open[:], Counter()
         self._pieces, self._linked, self._in_link = [], 0, False
-        parts = _MARKUP.split(html.lstrip("﻿"))
+        parts = _MARKUP.split(html.lstrip("\N{BYTE ORDER MARK}"))
         self._add_text(parts[0])
         for raw, body, closes, tag, attributes, text in zip(*[iter(parts[1:])] * 6):
             if tag and closes:
@@ -113,7 +113,7 @@ class Page:
         total = max(self._elements[0].characters, 1)
         fullest = max(self._elements, key=lambda element: element.child_characters * (not element.furniture))
         has_article = any(block.element.in_article and not block.element.furniture for block in self.blocks)
-        described, after_headline = [], False
+        described, after_headline, openers = [], False, {}
         for block in self.blocks:
             element, text = block.element, block.text
             if element.furniture:
@@ -130,7 +130,8 @@ class Page:
                 f"headline={place} in_article={element.in_article}",
                 f"words={(text.count(' ') + 1).bit_length()}",
                 f"share={4 * block.container.child_characters // total}",
-                f"fullest={block.container is fullest} in_story={element.in_story}",
+                f"fullest={_kinship(block, fullest)} in_story={element.in_story} headline={bool(headline)}",
+                f"opens_with={openers.setdefault(block.container, _shape(block))}",
                 links,
                 rights,
             ]
@@ -224,8 +225,27 @@ class Page:
             self._depths[self._open.pop().tag] -= 1
 
 
+def _kinship(block: Block, fullest: Element) -> str:
+    """Where a block stands to the element whose children hold the most text."""
+    container = block.container
+    if container is fullest:
+        return "in"
+    if fullest in (container.parent, container.parent and container.parent.parent):
+        return "below"
+    return "above" if container is fullest.parent else "beside" if container.parent is fullest.parent else "away"
+
+
+def _shape(block: Block) -> str:
+    """Sections open with a heading or with prose; comments open with a name, and teasers with a link."""
+    if block.linked > block.unlinked:
+        return "link"
+    if block.element.tag in ("h1", "h2", "h3", "h4", "h5", "h6"):
+        return "heading"
+    return "prose" if block.text.count(" ") > 3 else "label"
+
+
 def _decoded(text: str) -> str:
-    return unescape(_HUGE_REFERENCE.sub("�", text)) if "&" in text else text
+    return unescape(_HUGE_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text)) if "&" in text else text
 
 
 def _element(tag: str, attributes: str, parent: Element) -> Element:
@@ -235,7 +255,7 @@ def _element(tag: str, attributes: str, parent: Element) -> Element:
         names = " ".join(values.get(name, "") for name in ("class", "id", "itemprop", "role"))
         words = {word.lower() for word in _NAME_PART.findall(names)}
         hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
-    tags = parent.tags if tag in parent.tags or len(parent.tags) > 32 else parent.tags | {tag}
+    tags = parent.tags if tag in parent.tags or len(parent.tags) > 32 else (*parent.tags, tag)
     element = Element(tag, parent, tags, parent.marked, parent.in_article, parent.furniture)
     if hidden or tag in FURNITURE_TAGS or words & FURNITURE_WORDS:
         element.marked, element.furniture = "furniture", element

@@ -39,7 +39,8 @@ def labelled_pages(pages: DataFrame, max_pages: int = 300, layouts: int = 1500)
 
 def _examples(html: str, layouts: int) -> Iterator[tuple[str, list[str]]]:
     blocks = Page(html).blocks
-    marked = [block.text for block in blocks if block.element.tags & ARTICLE_TAGS and not block.element.furniture]
+    in_article = [block for block in blocks if ARTICLE_TAGS.intersection(block.element.tags)]
+    marked = [block.text for block in in_article if not block.element.furniture]
     if marked:
         yield html, marked
     if paragraphs := marked or [block.text for block in blocks]:
@@ -54,7 +55,7 @@ class _Layout:
 
     def __init__(self, draw: random.Random, paragraphs: list[str]):
         self.draw, self.main_blocks, self.naming = draw, [], 1.0
-        self.style = draw.choice(["tags", "tags", "names", "names", "bare"])
+        self.style = draw.choice(["tags", "names", "bare"])
         self.paragraphs = draw.choices(paragraphs, k=draw.randint(1, draw.choice([3, 8, _MOST_PARAGRAPHS])))
         self.vocabulary = " ".join(self.paragraphs).split()
 
@@ -83,7 +84,11 @@ class _Layout:
         if self.style != "bare" and self.chance(0.25):
             headline = self.furniture("header", f'{headline}<p class="byline">{self.filler(2, 6)}</p>')
         inserts = [] if self.style == "bare" else [self.advert, self.links, self.form]
-        body = "".join(self.passage(text) + self.some(0.06, *inserts) for text in self.paragraphs)
+        passages = [self.passage(text) + self.some(0.06, *inserts) for text in self.paragraphs]
+        if self.chance(0.2):
+            tag, size = "section" if self.style == "tags" else "div", self.draw.randint(1, 4)
+            passages = [f"<{tag}>{''.join(passages[n : n + size])}</{tag}>" for n in range(0, len(passages), size)]
+        body = "".join(passages)
         if self.chance(0.3):
             body = self.marked_as_article(self.draw.choice(["div", "section"]), body)
         whole = headline + body + ("" if self.style == "bare" else self.some(0.1, self.footer, self.comments))
@@ -138,7 +143,8 @@ class _Layout:
         return f"<form><p>{self.filler(4, 20)}.</p>{fields}</form>"
 
     def comments(self) -> str:
-        posts = [f"<div><b>{self.filler(1, 3)}</b></div>" * self.chance(0.6) + self.chatter() for _ in self.times(1, 4)]
+        signature = self.draw.choice(["", "<div><b>{}</b></div>", "<span>{}</span>", "<p>{}</p>", '<a href="/">{}</a>'])
+        posts = [signature.format(self.filler(1, 3)) + self.chatter() for _ in self.times(1, 4)]
         wrapped = [
             self.marked_as_article("article", post) if self.chance(0.3) else f"<div>{post}</div>" for post in posts
         ]
