@@ -31,7 +31,7 @@ class Database:
     def create(self, table: str, rows: DataFrame) -> None:
         """Create a table with the columns and rows of a DataFrame. Tasks commit one by one."""
         writer = rows.repartition(self.connections).write
-        writer.save(format="jdbc", batchsize=_ROWS_PER_CALL, **self._options(table))
+        writer.save(format="jdbc", **{"batchsize": _ROWS_PER_CALL, **self._options(table)})
 
     def read(self, spark: SparkSession, table: str, split_by: str | None = None) -> DataFrame:
         """A table or a named subquery. With `split_by`, a column of integers, it is shared among the connections."""
@@ -41,7 +41,7 @@ class Database:
             low, high = self.read(spark, f"(SELECT MIN({column}) AS low, MAX({column}) AS high FROM {table}) t").first()
             if low != high:
                 options |= {"partitionColumn": split_by, "lowerBound": low, "upperBound": high}
-        return spark.read.load(format="jdbc", numPartitions=self.connections, **options)
+        return spark.read.load(format="jdbc", **{"numPartitions": self.connections, **options})
 
     def transact(self, spark: SparkSession, *statements: str) -> None:
         """Run the statements in one transaction: all of them take effect, or none."""

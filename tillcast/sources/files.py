@@ -75,7 +75,7 @@ def read_till_files(
         }
         return files.withColumns(columns).withColumnRenamed("header", "header_line")
 
-    files = text_files.survey(spark, paths)
+    files = text_files.file_summaries(spark, paths)
     _require_sites(as_exports(files))
     _require_unique(as_exports(files), "export_id")
     lines = text_files.text_lines(spark, paths, files, lambda some: with_field_positions(as_exports(some)))
@@ -103,7 +103,7 @@ def read_csv(
         raise FileNotFoundError(", ".join(paths))
     aliases = F.create_map(*[F.lit(name) for pair in HEADER_ALIASES.items() for name in pair])
     names = F.transform(header_names("header", ","), lambda name: F.coalesce(aliases[name], name))
-    files = text_files.survey(spark, paths).withColumn("header", names)
+    files = text_files.file_summaries(spark, paths).withColumn("header", names)
     least, greatest, width, spans_lines = files.agg(
         F.min("header"), F.max("header"), F.max(F.size("header")), F.bool_or("has_open_quote")
     ).first()

@@ -13,6 +13,7 @@ that comes out as it was is not swapped, so repeating a load leaves no trace. A
 
 import json
 from collections.abc import Collection, Mapping, Sequence
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,7 +26,7 @@ from tillcast.sources.literals import empty_frame
 from tillcast.sources.swap import finish_swap, swap
 
 # Into how many buckets a new table deals its sites. Aim at a few hundred megabytes per part.
-BUCKETS_SETTING, DEFAULT_BUCKETS = "spark.tillcast.siteBuckets", 8
+BUCKETS_SETTING = "spark.tillcast.siteBuckets"
 
 _NOTES = "_table.json"
 _ONLY_PART = "period=none/bucket=0"
@@ -48,7 +49,7 @@ class StoredTable:
         finish_swap(spark, self.path)
         notes = self._notes()
         self.version, self.marks = notes.get("version", 0), notes.get("marks", {})
-        self.buckets = notes.get("buckets") or buckets or int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+        self.buckets = notes.get("buckets") or buckets or _buckets_of_new_tables(spark)
         if buckets not in (None, self.buckets):
             raise ValueError(f"{path} has {self.buckets} buckets, and the table that it belongs with has {buckets}.")
 
@@ -72,9 +73,9 @@ class StoredTable:
         return {part_name(period, bucket): count for period, bucket, count in counts}
 
     def parts_of_sites(self, rows: DataFrame) -> list[str]:
-        """The stored parts, of any period, that can hold the sites of `rows`."""
-        endings = tuple(f"/bucket={row[0]}" for row in rows.select(self._bucket()).distinct().collect())
-        return [part for part in self._entries(self.path) if part.endswith(endings)]
+        """The parts, of any stored period, that can hold the sites of `rows`."""
+        buckets = [row[0] for row in rows.select(self._bucket()).distinct().collect()]
+        return [f"{period}/bucket={bucket}" for period in self._periods(self.path) for bucket in buckets]
 
     def revisions(self) -> dict[str, str]:
         """For each stored part, a text that changes whenever the part does."""
@@ -130,20 +131,20 @@ class StoredTable:
     def _loose_parquet(self) -> list[str]:
         return self.loose_names() if self.layout.file_format == "parquet" else []
 
+    def _periods(self, root: str) -> list[str]:
+        return [name for name in filesystem.visible_names(self.spark, root) if name.startswith("period=")]
+
     def _entries(self, root: str, parts: Collection[str] | None = None) -> dict[str, list[str]]:
         """Those of `parts`, or all parts, that are under `root`, each with the relative paths that hold it."""
-        names = filesystem.visible_names(self.spark, root)
-        if self.layout.period_by:
-            wanted = set(names) if parts is None else {part.partition("/")[0] for part in parts}
-            held = {
-                f"{period}/{bucket}": [f"{period}/{bucket}"]
-                for period in wanted.intersection(names)
-                if period.startswith("period=")
-                for bucket in filesystem.visible_names(self.spark, f"{root}/{period}")
-            }
+        listed = partial(filesystem.visible_names, self.spark)
+        if not self.layout.period_by:
+            names = listed(root) if parts is None or _ONLY_PART in parts else []
+            return {_ONLY_PART: names} if names else {}
+        if parts is None:
+            found = [f"{period}/{bucket}" for period in self._periods(root) for bucket in listed(f"{root}/{period}")]
         else:
-            held = {_ONLY_PART: names} if names else {}
-        return {part: paths for part, paths in held.items() if parts is None or part in parts}
+            found = [part for part in parts if filesystem.exists(self.spark, f"{root}/{part}")]
+        return {part: [part] for part in found}
 
     def _load(self, root: str, names: Collection[str]) -> DataFrame:
         layout = self.layout
@@ -210,3 +211,9 @@ class StoredTable:
 
 def part_name(period: object, bucket: int = 0) -> str:
     return f"period={period}/bucket={bucket}"
+
+
+def _buckets_of_new_tables(spark: SparkSession) -> int:
+    """Unless it is set, eight, or more where the session's shuffle partitions point to large data."""
+    fitting = max(8, int(spark.conf.get("spark.sql.shuffle.partitions")) // 32)
+    return int(spark.conf.get(BUCKETS_SETTING, str(fitting)))

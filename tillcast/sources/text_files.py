@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillcast.operators.evaluation import pinned, with_columns_once
+from tillcast.operators.evaluation import pinned
 from tillcast.operators.joins import broadcast_if_small
 
 WHOLE_FILE_BYTES = 1 << 24
@@ -18,17 +18,19 @@ WHOLE_FILE_BYTES = 1 << 24
 Describer = Callable[[DataFrame], DataFrame]
 
 _FILE = ["path", "written_at", "header", "content_hash"]
+_LINE_END = r"\r\n?|\n"
+_LINE_WITH_ODD_QUOTES = r'(?dm)^[^"\n]*+(?:"[^"\n]*+"[^"\n]*+)*+"'
 
 
-def survey(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+def file_summaries(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """One row per file, in one pass: `path`, `written_at`, `header`, `content_hash`, `size` and `has_open_quote`.
 
     The last tells whether a quoted field may span lines.
     """
-    quotes = F.length("record") - F.length(F.replace("record", F.lit('"')))
-    is_open = F.col("record").contains('"') & (quotes % 2 == 1)
-    return pinned(
-        _records(spark.read.text(list(paths), recursiveFileLookup=True), F.col("value"))
+    is_open = F.col("record").contains('"') & F.col("record").rlike(_LINE_WITH_ODD_QUOTES)
+    small = _small_files(spark, paths).select(*_FILE, "size", is_open.alias("has_open_quote"))
+    large = (
+        _records(_large_files(spark, paths), F.col("value"))
         .groupBy("path", "written_at", "size")
         .agg(
             F.min_by("record", F.struct("block", "serial")).alias("header"),
@@ -36,28 +38,24 @@ def survey(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
             F.bool_or(is_open).alias("has_open_quote"),
         )
     )
+    return pinned(small.unionByName(large))
 
 
 def text_lines(spark: SparkSession, paths: Sequence[str], files: DataFrame, describe: Describer) -> DataFrame:
-    """Each line after the header of the surveyed `files` as `record`, with its `line_no` and its file's description.
+    """Each line after the header of the summarised `files` as `record`, with its `line_no` and its file's description.
 
     A file of ordinary size is one row until it is described, so its lines are never copied, joined or shuffled.
     """
-    is_small = F.col("_metadata.file_size") <= WHOLE_FILE_BYTES
-    whole = spark.read.text(list(paths), wholetext=True, recursiveFileLookup=True).where(is_small)
-    content = F.regexp_replace("record", r"\A\x{FEFF}|(\r\n?|\n)\z", "")
-    split = with_columns_once(_records(whole, F.col("value")), record=F.split(content, r"\r\n?|\n"))
-    content_hash = F.aggregate("record", F.lit(0).cast("long"), lambda total, line: total + F.crc32(line))
-    small = split.withColumns({"header": F.get("record", 0), "content_hash": content_hash})
-    described = describe(small.select(*_FILE, "record"))
+    described = describe(_small_files(spark, paths).select(*_FILE, "record"))
     carried = [name for name in described.columns if name != "record"]
-    lines = described.select(*carried, F.posexplode("record").alias("line_no", "record")).where(F.col("line_no") > 0)
+    split = F.split(F.regexp_replace("record", rf"({_LINE_END})\z", ""), _LINE_END)
+    lines = described.select(*carried, F.posexplode(split).alias("line_no", "record")).where(F.col("line_no") > 0)
     lines = lines.withColumn("line_no", F.col("line_no").cast("long"))
     large = files.where(F.col("size") > WHOLE_FILE_BYTES)
     if large.isEmpty():
         return lines
-    scan = spark.read.text(list(paths), recursiveFileLookup=True).where(~is_small)
-    return lines.union(numbered(scan, F.col("value"), describe(large.select(_FILE))).select(lines.columns))
+    in_blocks = numbered(_large_files(spark, paths), F.col("value"), describe(large.select(_FILE)))
+    return lines.union(in_blocks.select(lines.columns))
 
 
 def numbered(scan: DataFrame, record: Column, files: DataFrame) -> DataFrame:
@@ -77,6 +75,20 @@ def numbered(scan: DataFrame, record: Column, files: DataFrame) -> DataFrame:
     return lines.withColumn("line_no", F.col("shift") + F.col("serial")).where(F.col("line_no") > 0)
 
 
+def _small_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """One row for each file of ordinary size, with all its text as `record`."""
+    scan = spark.read.text(list(paths), wholetext=True, recursiveFileLookup=True)
+    whole = _records(scan.where(F.col("_metadata.file_size") <= WHOLE_FILE_BYTES), F.col("value"))
+    header = F.regexp_extract("record", r"\A\x{FEFF}?([^\r\n]*)", 1)
+    return whole.withColumns({"header": header, "content_hash": F.xxhash64("record")})
+
+
+def _large_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """A scan of the lines of all other files."""
+    scan = spark.read.text(list(paths), recursiveFileLookup=True)
+    return scan.where(F.col("_metadata.file_size") > WHOLE_FILE_BYTES)
+
+
 def _records(scan: DataFrame, record: Column) -> DataFrame:
     return scan.select(
         F.col("_metadata.file_path").alias("path"),

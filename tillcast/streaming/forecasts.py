@@ -39,6 +39,7 @@ def follow_forecasts(
     quarantine: str,
     codes: str | None = None,
     archive: str | None = None,
+    payload_format: str = "parquet",
     pace: Pace = Pace(),
 ) -> DataFrame:
     """Fold forecasts into the hourly table as they land. A late old forecast never overwrites a newer one."""
@@ -48,7 +49,7 @@ def follow_forecasts(
         archived = open_archive(spark, archive, refused) if archive else None
         load_payloads(hourly, forecasts.each_fetch_once(batch), read_weather_codes(spark, codes), archived, refused)
 
-    payloads = watch(spark, landing, schemas.FORECAST_PAYLOADS, pace)
+    payloads = watch(spark, landing, schemas.FORECAST_PAYLOADS, pace, payload_format)
     return maintain(payloads, table, layouts.WEATHER_HOURLY, write, pace)
 
 

@@ -123,14 +123,6 @@ class TillExports:
         orders = self.orders(months.withColumnRenamed("month_start", "_month"))
         return orders.where(F.col("month_start") == F.col("_month")).drop("_month")
 
-    def current_orders(self) -> DataFrame:
-        """The orders of the newest snapshot of each site and month.
-
-        A first pass reads only dates, to find those snapshots; the second reads only their lines. To get a
-        summary of these orders, `current_summary` needs just one pass.
-        """
-        return self.orders_in(self.current_summary().select("export_id", "month_start"))
-
     def snapshot_summary(self, by: Sequence[ColumnOrName] = (), totals: Sequence[Column] = ()) -> DataFrame:
         """Aggregate every export's own month, by default into `order_totals`."""
         return latest_month(self.orders().groupBy(*SNAPSHOT, *by).agg(*(totals or order_totals())))
