@@ -39,7 +39,7 @@ def textbook_entropy(taught: list[str], text: str, order: int) -> float:
 @pytest.fixture(scope="module")
 def languages(spark):
     rows = [(n, prose(n, 60, letters), lang) for n, (lang, letters) in enumerate([*ALPHABETS.items()] * 100)]
-    return train_languages(with_clashing_columns(documents(spark, [*rows, *odd_rows()])), order=3, max_ngrams=2000)
+    return train_languages(with_clashing_columns(documents(spark, [*rows, *odd_rows()])), order=3, max_ngrams=6000)
 
 
 def verdicts(docs, languages) -> list:

@@ -114,14 +114,14 @@ class LanguageModels:
 def train_languages(
     docs: DataFrame,
     order: int = 5,
-    max_ngrams: int = 300_000,
+    max_ngrams: int = 1_200_000,
     calibration_documents: int = 2000,
     false_rejections: float = 0.001,
 ) -> LanguageModels:
     """Learn the languages of `docs` (`doc_id`, `text`, `lang`).
 
-    Each model keeps at most `max_ngrams` n-grams, the most frequent ones. Of each language with twenty documents or
-    more, a tenth but at most about `calibration_documents`, picked by `doc_id`, calibrate instead of being counted.
+    The models share `max_ngrams` evenly, and each keeps its most frequent ones. Of a language with twenty documents
+    or more, a tenth but at most about `calibration_documents`, picked by `doc_id`, calibrate and are not counted.
     The margin of rejection is set so that at most the share `false_rejections` of these would be rejected.
     """
     labelled = docs.select("doc_id", "text", "lang").where(F.col("lang").isNotNull())
@@ -129,7 +129,7 @@ def train_languages(
     share = F.when(F.col("count") >= 20, F.least(F.lit(0.1), calibration_documents / F.col("count"))).otherwise(0)
     split = labelled.join(broadcast_if_small(sizes), "lang").withColumn("calibrates", uniform("doc_id") < share)
     counted, held_back = (split.where(F.col("calibrates") == flag).select("lang", "text") for flag in (False, True))
-    entries = _pruned(settled(_kneser_ney_counts(counted, order)), max_ngrams)
+    entries = _pruned(settled(_kneser_ney_counts(counted, order)), max_ngrams // max(sizes.count(), 1))
     languages = LanguageModels(order, {lang: _character_model(rows) for lang, rows in entries.groupby("lang")})
     return _calibrated(languages, held_back.where(F.col("lang").isin(*languages.models)), false_rejections)
 
@@ -213,10 +213,14 @@ def _kneser_ney_counts(docs: DataFrame, order: int) -> DataFrame:
 
 
 def _pruned(counts: DataFrame, max_ngrams: int) -> pd.DataFrame:
-    """Each language's most frequent n-grams, with their discounted `share` of their context."""
+    """Each language's `max_ngrams` most frequent n-grams at most, with their discounted `share` of their context.
+
+    Discounts and the least count that is kept come from a histogram whose bins double in width: 1, 2, 3 to 4, ...
+    """
     counts = counts.withColumn("length", F.length("gram"))
-    histogram = settled(counts.groupBy("lang", "length", "count").agg(F.count("*").alias("grams")))
-    as_frequent = F.sum("grams").over(Window.partitionBy("lang").orderBy(F.desc("count"), "length"))
+    bins = counts.groupBy("lang", "length", F.ceil(F.log2("count")).alias("bin"))
+    histogram = settled(bins.agg(F.count("*").alias("grams"), F.min("count").alias("count")))
+    as_frequent = F.sum("grams").over(Window.partitionBy("lang").orderBy(F.desc("bin"), "length"))
     once, twice = (F.sum(F.when(F.col("count") == count, F.col("grams")).otherwise(0)) + 1 for count in (1, 2))
     rules = (
         histogram.withColumn("fits", as_frequent <= max_ngrams)
