@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm.arrays import distinct_places, list_array, mix, numbers, offsets_of, owners
-from tillcast.llm.frames import row_key, settled, text_or_empty
+from tillcast.llm.frames import row_key, settled, text_or_empty, use_small_batches
 from tillcast.llm.texts import Characters, Words, around, in_chunks, in_word, strings, unspaced, window_hashes
 from tillcast.operators.joins import broadcast_if_small
 
@@ -73,6 +73,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     Returns the document's row `key`, `item_id`, the share of the item's words that is `covered`, and whether any
     slot has another value, as `reparameterised`.
     """
+    use_small_batches(docs.sparkSession)
     items = benchmark.select(F.col("item_id").alias("doc_id"), text_or_empty().alias("text")).distinct()
     items = items.withColumn("key", row_key("text"))
     item_windows = settled(items.select("key", "text").mapInArrow(partial(_item_windows, matching.window), _WINDOW))

@@ -9,6 +9,7 @@ from tillcast.functions.columns import ColumnOrName
 from tillcast.operators.evaluation import pinned
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FRACTION_BITS = 53
 _SALTED_GROUPS, _ROWS_PER_SALT, _MOST_SALTS = 2000, 128, 4096
 
@@ -48,6 +49,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python 4 MB at a time, unless the session has a setting of its own.
+
+    A task holds several copies of a batch outside the heap, which at the default of 64 MB add up to hundreds.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "4m")
+
+
 def settled(rows: DataFrame) -> DataFrame:
     """Write `rows` to a reliable checkpoint and let Spark free the shuffle files behind them at once.
 

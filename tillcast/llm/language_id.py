@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.llm.arrays import GOLDEN, distinct_places, find, numbers, offsets_of, owners
-from tillcast.llm.frames import settled, uniform
+from tillcast.llm.frames import settled, uniform, use_small_batches
 from tillcast.llm.texts import Characters, in_chunks, in_word, strings, window_hashes
 from tillcast.operators.joins import broadcast_if_small
 
@@ -124,6 +124,7 @@ def train_languages(
     or more, a tenth but at most about `calibration_documents`, picked by `doc_id`, calibrate and are not counted.
     The margin of rejection is set so that at most the share `false_rejections` of these would be rejected.
     """
+    use_small_batches(docs.sparkSession)
     labelled = docs.select("doc_id", "text", "lang").where(F.col("lang").isNotNull())
     sizes = settled(labelled.where(F.col("text").rlike(r"\p{L}")).groupBy("lang").count())
     share = F.when(F.col("count") >= 20, F.least(F.lit(0.1), calibration_documents / F.col("count"))).otherwise(0)

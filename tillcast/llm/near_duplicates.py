@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm.arrays import GOLDEN, list_array, mix, numbers, offsets_of, owners
-from tillcast.llm.frames import join_to_groups, settled, text_or_empty, with_group_values
+from tillcast.llm.frames import join_to_groups, settled, text_or_empty, use_small_batches, with_group_values
 from tillcast.llm.similarity_sketch import shingle_sets, sketches
 from tillcast.llm.texts import in_chunks, strings
 from tillcast.operators.components import with_components
@@ -66,6 +66,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
     `kept` is true for that smallest document. `text_hash` tells which text stood for a repeated id.
     """
+    use_small_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), _text_hash().alias("text_hash"), "text").dropna(subset="doc_id")
     sketched = settled(keep_last(texts.mapInArrow(partial(_sketch, similarity), _SKETCHED), ["doc_id"], ["text_hash"]))
     first = F.min_by(F.struct("doc_id", "text_hash", "n_shingles", "buckets"), "doc_id")

@@ -35,6 +35,7 @@ from tillcast.llm.frames import (
     settled,
     shuffle_partitions,
     text_or_empty,
+    use_small_batches,
     with_group_values,
 )
 from tillcast.llm.induced_sorting import sorted_suffixes, stored_text
@@ -68,6 +69,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, sharding: Sharding = Shar
     Returns `doc_id`, `n_bytes`, the maximal removed `spans` (`start`, exclusive `end`) and the remaining bytes as
     `kept`. A span may end inside a character, so `kept` need not be valid UTF-8.
     """
+    use_small_batches(docs.sparkSession)
     texts = docs.select("doc_id", row_key("text").alias("key"), text_or_empty().cast("binary").alias("data"))
     spans = settled(_merged(_repeated_spans(texts.select("key", "data"), length, length // 3, sharding)))
     marked = texts.join(spans.hint("shuffle_hash"), "key", "left").withColumn("spans", F.ifnull("spans", F.array()))

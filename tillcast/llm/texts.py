@@ -15,11 +15,16 @@ CHUNK_BYTES = 1 << 18
 
 
 def in_chunks(batches: Iterable[pa.RecordBatch], name: str, size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that column `name` holds at most `size` bytes plus one value."""
+    """Cut batches so that column `name` holds at most `size` bytes plus one value.
+
+    Workers outlive their tasks, so what the work on a batch has freed is handed back to the system after it.
+    """
     for batch in batches:
         starts = offsets_of(pc.binary_length(batch[name]).fill_null(0).to_numpy())[:-1]
         for first, end in pairwise([*np.flatnonzero(changes(starts // size)), len(batch)]):
             yield batch.slice(first, end - first)
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
 
 def strings(column: pa.Array | pa.ChunkedArray) -> list[str]:

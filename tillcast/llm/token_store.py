@@ -36,7 +36,7 @@ from tokenizers import Tokenizer
 
 from tillcast.llm.arrays import changes, list_array, numbers, offsets_of
 from tillcast.llm.folders import Folder
-from tillcast.llm.frames import bounded_sample, settled, shuffle_partitions, text_or_empty
+from tillcast.llm.frames import bounded_sample, settled, shuffle_partitions, text_or_empty, use_small_batches
 from tillcast.llm.texts import in_chunks, strings
 from tillcast.operators.ranking import with_total_before
 
@@ -44,7 +44,7 @@ MAGIC = b"TILLTOK1"
 _ENTRY = "doc_id long, n_tokens long, file string, offset long, length long"
 _SAMPLE_CHARACTERS = 4096
 _READ_BYTES = 1 << 21
-_ENCODED_BYTES, _REMEMBERED_BYTES = 6 << 20, 48 << 20
+_ENCODED_BYTES, _REMEMBERED_BYTES = 4 << 20, 48 << 20
 _WORDS_AT_ONCE, _SEPARATOR = 256, " \x01 "
 _SPACING_PROBE = " It's  two\twords,\n\nnot 1 2 - . e ́x ΟΔΟΣ Σ\r\n'll\x0b\x0c end "
 
@@ -62,7 +62,7 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self.id_type = "<u2" if max(end_id, *self._tokenizer.get_vocab().values()) < 1 << 16 else "<u4"
         self._end, self._by_word = np.array([end_id], self.id_type).tobytes(), by_word
-        self._words, self._word_ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        self._known = pa.schema({"word": pa.string(), "ids": pa.binary()}).empty_table()
         self._separator_ids = self._ids([_SEPARATOR])[0]
         if by_word and self._word_by_word(pa.array([_SPACING_PROBE])) != self._serialised(pa.array([_SPACING_PROBE])):
             raise ValueError("This tokenizer encodes white space, so it cannot be applied word by word.")
@@ -80,7 +80,7 @@ class TextEncoder:
 
     def _serialised_words(self, words: pa.Array) -> pa.Array:
         """Encode many words as one text, with a separator after each; singly where a word holds the separator too."""
-        parts = [self._word_ids[:0]]
+        parts = [pa.array([], pa.binary())]
         for first in range(0, len(words), _WORDS_AT_ONCE):
             some = words[first : first + _WORDS_AT_ONCE]
             joined = pc.binary_join(pa.ListArray.from_arrays([0, len(some)], some), _SEPARATOR)
@@ -97,17 +97,18 @@ class TextEncoder:
     def _word_by_word(self, texts: pa.Array) -> pa.Array:
         split = pc.ascii_split_whitespace(texts)
         coded = split.flatten().dictionary_encode()
-        met = pc.index_in(self._words, coded.dictionary)
-        place = np.full(len(coded.dictionary), -1, np.int32)
-        place[met.drop_null()] = np.flatnonzero(met.is_valid())
-        new = coded.dictionary.filter(place < 0)
-        place[place < 0] = len(self._words) + np.arange(len(new))
-        word_ids = pa.concat_arrays([self._word_ids, self._serialised_words(new)])
-        self._words, self._word_ids = pa.concat_arrays([self._words, new]), word_ids
+        place = pc.index_in(self._known["word"], coded.dictionary)
+        met = place.drop_null().to_numpy()
+        unmet = np.setdiff1d(np.arange(len(coded.dictionary)), met, assume_unique=True)
+        new_words = coded.dictionary.take(unmet)
+        new = pa.table({"word": new_words, "ids": self._serialised_words(new_words)})
+        ids = pa.concat_arrays([*self._known["ids"].filter(place.is_valid()).chunks, *new["ids"].chunks])
+        self._known = pa.concat_tables([self._known, new])
         # The words met first are the frequent ones, so it is the later half that is forgotten.
-        while self._words.nbytes + self._word_ids.nbytes > _REMEMBERED_BYTES:
-            self._words, self._word_ids = (known[: len(known) // 2] for known in (self._words, self._word_ids))
-        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, word_ids.take(place).take(coded.indices)), b"")
+        while self._known.nbytes > _REMEMBERED_BYTES:
+            self._known = self._known[: len(self._known) // 2]
+        in_text_order = ids.take(np.argsort(np.append(met, unmet))).take(coded.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, in_text_order), b"")
 
 
 def write_tokens(
@@ -125,6 +126,7 @@ def write_tokens(
     The dictionary is trained on the openings of at most `dictionary_documents` documents. It affects the size of
     the store and never its content. See `TextEncoder` for `by_word`.
     """
+    use_small_batches(docs.sparkSession)
     folder = Folder(path)
     if folder.holds("manifest.json"):
         raise FileExistsError(f"{path} already holds a token store")

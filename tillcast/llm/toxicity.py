@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm.arrays import GOLDEN, distinct_places, find, list_array, numbers, offsets_of, owners, ranges
-from tillcast.llm.frames import bounded_sample, settled, text_or_empty
+from tillcast.llm.frames import bounded_sample, settled, text_or_empty, use_small_batches
 from tillcast.llm.optimise import minimise
 from tillcast.llm.texts import Characters, Words, around, in_chunks, in_word, strings, unspaced
 from tillcast.operators.ranking import keep_last
@@ -60,6 +60,7 @@ def train_severity(
 
     Texts stay on the executors; only their values for the `max_features` chosen features are collected.
     """
+    use_small_batches(docs.sparkSession)
     known = labels.select("doc_id", F.col("grade").cast("long")).dropna().join(docs.select("doc_id"), "doc_id", "semi")
     chosen = bounded_sample(known.groupBy("doc_id").agg(F.max("grade").alias("grade")), "doc_id", max_documents)
     graded = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(chosen), "doc_id")
