@@ -42,7 +42,7 @@ def languages(spark):
     return train_languages(with_clashing_columns(documents(spark, [*rows, *odd_rows()])), order=3, max_ngrams=6000)
 
 
-def verdicts(docs, languages) -> list:
+def identified(docs, languages) -> list:
     return [row[0] for row in docs.select(language_of(F.col("text"), languages)).collect()]
 
 
@@ -64,7 +64,7 @@ def test_pruned_models_are_bounded_and_still_sum_to_one(languages):
 
 def test_known_languages_are_named_and_others_rejected(spark, languages):
     texts = [*(prose(999, 20, letters) for letters in ALPHABETS.values()), prose(1, 20, "абвгдеж"), "123 !", None]
-    found = verdicts(documents(spark, list(enumerate(texts))), languages)
+    found = identified(documents(spark, list(enumerate(texts))), languages)
     assert [(one.lang, one.rejected) for one in found[:3]] == [(lang, False) for lang in ALPHABETS]
     assert all(one.score > 0.9 for one in found[:3])
     assert found[3].rejected and found[3].lang in ALPHABETS
@@ -80,8 +80,10 @@ def test_of_the_odd_rows_only_those_without_letters_go(spark, languages):
 
 def test_without_anything_to_learn_from_no_text_is_rejected(spark):
     nothing = train_languages(documents(spark, []))
-    assert [(one.lang, one.rejected) for one in verdicts(documents(spark, [(1, "words")]), nothing)] == [("und", False)]
-    assert verdicts(documents(spark, []), nothing) == []
+    assert [
+        (one.lang, one.rejected) for one in identified(documents(spark, [(1, "words")]), nothing)
+    ] == [("und", False)]
+    assert identified(documents(spark, []), nothing) == []
 
 
 def test_query_is_right_on_held_out_documents(spark, medium_data):

@@ -7,7 +7,7 @@ from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
 from tillcast.llm.mixing import Recipe, mix_sources, plan_mix
 
 RECIPE = Recipe((5, 2, 1), budget_share=1.5, max_epochs=2)
-SOURCES = ["hot"] * 6 + ["Z", "a", "é", "￿", "😀", None]
+SOURCES = ["hot"] * 6 + ["Z", "a", "é", "\uffff", "😀", None]
 ROWS = [(n, prose(n, 1 + n * 7 % 90), "en", SOURCES[n % len(SOURCES)]) for n in range(600)]
 
 

@@ -26,7 +26,7 @@ def encoders():
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.text(max_size=4) | st.sampled_from([*" \n\t\x01\x1c\x85\xa0́Σİ'", "'s", "<|endoftext|>"])))
+@given(st.lists(st.text(max_size=4) | st.sampled_from([*" \n\t\x01\x1c\x85\xa0\u0301Σİ'", "'s", "<|endoftext|>"])))
 def test_encoding_by_word_changes_no_id(encoders, parts):
     whole, by_word = encoders
     assert by_word.encode(pa.array(["".join(parts)])) == whole.encode(pa.array(["".join(parts)]))

@@ -26,7 +26,7 @@ from tillcast.llm.texts import Characters, in_chunks, in_word, strings, window_h
 from tillcast.operators.joins import broadcast_if_small
 
 UNDETERMINED = "und"
-_VERDICT = "lang string, score double, cross_entropy double, characters long, rejected boolean"
+_FINDING = "lang string, score double, cross_entropy double, characters long, rejected boolean"
 _SPACE = ord(" ")
 # The characters among which a model shares what is left for those that it has never seen.
 _ALPHABET_SIZE = 1 << 16
@@ -94,21 +94,21 @@ class LanguageModels:
         totals = np.array([np.add.reduceat(row[gram_of], starts) for row in bits]).reshape(len(bits), len(texts))
         return (totals / np.maximum(lengths, 1)).T, lengths
 
-    def judge(self, texts: Sequence[str]) -> pa.StructArray:
+    def identify(self, texts: Sequence[str]) -> pa.StructArray:
         entropies, lengths = self.cross_entropies(texts)
         if not self.models:
             entropies = np.zeros((len(texts), 1))
         unknown = (lengths == 0) | (not self.models)
         best, lowest = np.where(unknown, -1, entropies.argmin(axis=1)), entropies.min(axis=1)
         usual = np.array([*(model.usual_entropy for model in self.models.values()), np.inf])
-        verdict = {
+        finding = {
             "lang": np.array([*self.models, UNDETERMINED], object)[best],
             "score": np.where(unknown, 0.0, _posteriors(entropies, lengths, self.sharpness).max(axis=1)),
             "cross_entropy": pa.array(lowest, mask=unknown),
             "characters": lengths,
             "rejected": (lengths == 0) | (_excess(lowest, usual[best], lengths) > self.margin),
         }
-        return pa.record_batch(verdict).to_struct_array()
+        return pa.record_batch(finding).to_struct_array()
 
 
 def train_languages(
@@ -125,7 +125,7 @@ def train_languages(
     The margin of rejection is set so that at most the share `false_rejections` of these would be rejected.
     """
     use_small_batches(docs.sparkSession)
-    labelled = docs.select("doc_id", "text", "lang").where(F.col("lang").isNotNull())
+    labelled = docs.select("doc_id", text_or_empty().alias("text"), F.col("lang").cast("string")).dropna(subset="lang")
     sizes = settled(labelled.where(F.col("text").rlike(r"\p{L}")).groupBy("lang").count())
     share = F.when(F.col("count") >= 20, F.least(F.lit(0.1), calibration_documents / F.col("count"))).otherwise(0)
     split = labelled.join(broadcast_if_small(sizes), "lang").withColumn("calibrates", uniform("doc_id") < share)
@@ -138,12 +138,12 @@ def train_languages(
 def language_of(text: Column, languages: LanguageModels) -> Column:
     """A struct of `lang`, its probability `score`, `cross_entropy` in bits, `characters` scored, and `rejected`."""
 
-    @F.arrow_udf(_VERDICT)
-    def judged(texts: pa.Array) -> pa.Array:
+    @F.arrow_udf(_FINDING)
+    def identified(texts: pa.Array) -> pa.Array:
         chunks = in_chunks([pa.record_batch({"text": texts})], "text", _CHUNK_BYTES)
-        return pa.concat_arrays([languages.judge(strings(chunk["text"])) for chunk in chunks])
+        return pa.concat_arrays([languages.identify(strings(chunk["text"])) for chunk in chunks])
 
-    return judged(text.cast("string"))
+    return identified(text.cast("string"))
 
 
 def drop_rejected(docs: DataFrame, languages: LanguageModels) -> DataFrame:

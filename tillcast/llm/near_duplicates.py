@@ -67,7 +67,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     `kept` is true for that smallest document. `text_hash` tells which text stood for a repeated id.
     """
     use_small_batches(docs.sparkSession)
-    texts = docs.select(F.col("doc_id").cast("long"), _text_hash().alias("text_hash"), "text").dropna(subset="doc_id")
+    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")).dropna(subset="doc_id")
+    texts = texts.withColumn("text_hash", _text_hash())
     sketched = settled(keep_last(texts.mapInArrow(partial(_sketch, similarity), _SKETCHED), ["doc_id"], ["text_hash"]))
     first = F.min_by(F.struct("doc_id", "text_hash", "n_shingles", "buckets"), "doc_id")
     sets = sketched.groupBy("fingerprint").agg(F.count("*").alias("count"), first.alias("first"))

@@ -32,7 +32,10 @@ _QUERIES_AT_ONCE = 128
 
 
 def build_index(vectors: DataFrame, shard_values: int = 1 << 19, degree: int = 16, beam: int = 100) -> DataFrame:
-    """Index every usable row of `vectors` (`vec_id`, `embedding`), in shards of about `shard_values` numbers."""
+    """Index every usable row of `vectors` (`vec_id`, `embedding`), in shards of about `shard_values` numbers.
+
+    Every query visits every shard, so larger shards make searches cheaper, but need a wider beam for equal recall.
+    """
 
     def shard_row(rows: pa.Table) -> pa.Table:
         distinct, node_of = np.unique(_matrix(rows), axis=0, return_inverse=True)

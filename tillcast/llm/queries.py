@@ -109,8 +109,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_corpus_table(spark, folder, "documents")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
     language = language_id.language_of(F.col("text"), language_id.train_languages(docs.where(~held_out)))
-    judged = docs.select("doc_id", held_out.alias("held_out"), language.alias("found"))
-    return judged.select("doc_id", "held_out", "found.*").withColumnRenamed("lang", "lang_pred").drop("characters")
+    identified = docs.select("doc_id", held_out.alias("held_out"), language.alias("found"))
+    return identified.select("doc_id", "held_out", "found.*").withColumnRenamed("lang", "lang_pred").drop("characters")
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

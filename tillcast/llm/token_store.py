@@ -46,7 +46,7 @@ _SAMPLE_CHARACTERS = 4096
 _READ_BYTES = 1 << 21
 _ENCODED_BYTES, _REMEMBERED_BYTES = 4 << 20, 48 << 20
 _WORDS_AT_ONCE, _SEPARATOR = 256, " \x01 "
-_SPACING_PROBE = " It's  two\twords,\n\nnot 1 2 - . e ́x ΟΔΟΣ Σ\r\n'll\x0b\x0c end "
+_SPACING_PROBE = " It's  two\twords,\n\nnot 1 2 - . e \N{COMBINING ACUTE ACCENT}x ΟΔΟΣ Σ\r\n'll\x0b\x0c end "
 
 
 class TextEncoder:

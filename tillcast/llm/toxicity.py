@@ -40,7 +40,7 @@ class SeverityModel:
     features: np.ndarray
     weights: np.ndarray
 
-    def judge(self, texts: Sequence[str]) -> pa.StructArray:
+    def assess(self, texts: Sequence[str]) -> pa.StructArray:
         rows, columns, values = _Vocabulary(texts).matrix(self.features)
         scores = np.bincount(rows, values * self.weights[columns], len(texts))
         at_most = _sigmoid(self.thresholds - scores[:, None])
@@ -81,11 +81,11 @@ def severity_of(text: Column, model: SeverityModel) -> Column:
     """A struct of `expected_severity`, the median `grade`, and `grade_probabilities` in the order of the grades."""
 
     @F.arrow_udf(_SEVERITY)
-    def judged(texts: pa.Array) -> pa.Array:
+    def assessed(texts: pa.Array) -> pa.Array:
         chunks = in_chunks([pa.record_batch({"text": texts})], "text")
-        return pa.concat_arrays([model.judge(strings(chunk["text"])) for chunk in chunks])
+        return pa.concat_arrays([model.assess(strings(chunk["text"])) for chunk in chunks])
 
-    return judged(text.cast("string"))
+    return assessed(text.cast("string"))
 
 
 def fit_cumulative_link(
