@@ -11,6 +11,8 @@ from tillcast.llm.arrays import changes, offsets_of
 
 _BATCH = 256
 _EXPANDED_PER_STEP = 4
+# So few that their vectors stay in the processor's cache.
+_PAIRS_AT_ONCE = 1024
 # A candidate is one integer that sorts by nearness: the bits of its squared distance, its node, and a bit that
 # tells whether its neighbours were visited. This one stands for no node.
 _NOBODY = np.iinfo(np.int64).max
@@ -58,29 +60,34 @@ class Graph:
 
     def _candidates(self, points: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         """Measure each point against its row of nodes."""
-        rows, places = np.nonzero(nodes >= 0)
-        wanted = nodes[rows, places].astype(np.int64)
-        gaps = self.vectors.take(wanted, axis=0)
-        gaps -= points.take(rows, axis=0)
-        candidates = np.full(nodes.shape, _NOBODY)
-        candidates[rows, places] = np.einsum("ij,ij->i", gaps, gaps).view(np.int32).astype(np.int64) << 32 | wanted << 1
-        return candidates
+        places = np.flatnonzero(nodes >= 0)
+        wanted, rows = nodes.take(places).astype(np.int64), places // max(nodes.shape[1], 1)
+        distances = np.empty(len(places), np.float32)
+        for first in range(0, len(places), _PAIRS_AT_ONCE):
+            some = slice(first, first + _PAIRS_AT_ONCE)
+            gaps = self.vectors.take(wanted[some], axis=0)
+            gaps -= points.take(rows[some], axis=0)
+            np.einsum("ij,ij->i", gaps, gaps, out=distances[some])
+        candidates = np.full(nodes.size, _NOBODY)
+        candidates[places] = distances.view(np.int32).astype(np.int64) << 32 | wanted << 1
+        return candidates.reshape(nodes.shape)
 
     def _walk(self, points: np.ndarray, entries: np.ndarray, level: int, width: int) -> np.ndarray:
         """Beam search in one layer: visit the neighbours of the nearest candidates until all have been expanded."""
         links, walking = self.layer(level), np.arange(len(points))
-        # The last column takes the -1 of unused places.
-        visited = np.zeros((len(points), len(links) + 1), bool)
-        visited[walking[:, None], entries] = True
+        # Each walk has a flag for every node, after one that takes the -1 of unused places.
+        visited, flags_at = np.zeros(len(points) * (len(links) + 1), bool), walking[:, None] * (len(links) + 1) + 1
+        visited[flags_at + entries] = True
         beams = _nearest(width, self._candidates(points, entries), np.full((len(points), width), _NOBODY))
         while len(walking):
             beam, rows, reached = beams[walking], np.arange(len(walking)), []
             waiting = (beam & 1) == 0
             for _ in range(_EXPANDED_PER_STEP):
                 best = waiting.argmax(axis=1)
-                neighbours = links[_nodes(beam[rows, best])]
-                reached.append(np.where(visited[walking[:, None], neighbours], -1, neighbours))
-                visited[walking[:, None], neighbours], waiting[rows, best] = True, False
+                neighbours = links.take(_nodes(beam[rows, best]), axis=0)
+                flags = flags_at[walking] + neighbours
+                reached.append(np.where(visited.take(flags), -1, neighbours))
+                visited[flags], waiting[rows, best] = True, False
                 beam[rows, best] |= 1
             beams[walking] = beam = _nearest(width, beam, self._candidates(points[walking], np.hstack(reached)))
             walking = walking[~(beam & 1).all(axis=1)]
