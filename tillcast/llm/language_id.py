@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.llm.arrays import GOLDEN, distinct_places, find, numbers, offsets_of, owners
-from tillcast.llm.frames import settled, uniform, use_small_batches
+from tillcast.llm.frames import settled, text_or_empty, uniform, use_small_batches
 from tillcast.llm.texts import Characters, in_chunks, in_word, strings, window_hashes
 from tillcast.operators.joins import broadcast_if_small
 
