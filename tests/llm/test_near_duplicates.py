@@ -31,6 +31,7 @@ def edited(draw: random.Random, text: str, edits: int) -> str:
 
 def test_groups_equal_those_of_all_pairs_when_homes_are_cut_into_many_slices(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "_SLICE_SHINGLES", 4096)
+    monkeypatch.setattr(near_duplicates, "_CROWDED_SLICES", 3)
     draw, chain = random.Random(0), [prose(1, 150)]
     while len(chain) < 60:
         chain.append(edited(draw, chain[-1], 2))
@@ -44,6 +45,17 @@ def test_groups_equal_those_of_all_pairs_when_homes_are_cut_into_many_slices(spa
     assert sorted(map(tuple, groups.collect())) == by_all_pairs(texts, 85)
 
 
+def test_pages_that_only_share_a_template_are_not_tiled_against_each_other(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_CROWDED_SLICES", 0)
+    tiled, meeting_tiles = [], near_duplicates._meeting_tiles
+    monkeypatch.setattr(near_duplicates, "_meeting_tiles", lambda rows: tiled.append(rows) or meeting_tiles(rows))
+    texts = [f"{prose(0, 160)} {prose(n, 40)}" for n in range(1, 1501)]
+    rows = list(enumerate([*texts, *(text + " again" for text in texts[:20])]))
+    dropped = near_duplicate_groups(documents(spark, rows), Similarity(0.85)).where("NOT kept").collect()
+    assert sorted((row.doc_id, row.component_id) for row in dropped) == [(1500 + n, n) for n in range(20)]
+    assert tiled[0].select("doc_id").distinct().count() <= 40
+
+
 def test_one_row_of_each_group_stays_among_odd_rows(spark):
     rows = [*odd_rows(), (950, edited(random.Random(0), prose(904, 60_000), 500))]
     docs = with_clashing_columns(documents(spark, rows))

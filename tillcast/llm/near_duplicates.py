@@ -7,8 +7,9 @@
 4. Where a bucket still holds more than one component, its documents meet in further tiles until no two that share
    it are unconnected and unmeasured. So no bucket is capped and no link between candidates is lost.
 
-A huge group of copies costs work in proportion to its size. Only documents that share buckets yet stay unlinked
-cost more, in step 4, and that work is spread over as many tiles as it needs.
+A huge group of copies costs work in proportion to its size. So do pages that share a template: where many meet,
+step 4 first rules out, exactly, each one with too many shingles that no other has. Only documents that share buckets
+and nearly all their shingles, yet stay unlinked, cost more, and that work is spread over as many tiles as it needs.
 
 Odd input: a null or wordless text has an empty set and is linked with nothing. Rows that share a `doc_id` are one
 document, for which the text with the greatest hash stands. Rows without an id take no part. No rows give no rows.
@@ -39,6 +40,8 @@ _SKETCHED = "doc_id long, text_hash long, n_shingles long, fingerprint binary, b
 _SLICE_SHINGLES = 1 << 16
 _LIGHTEST, _HEAVIEST = _SLICE_SHINGLES // 256, _SLICE_SHINGLES // 4
 _LARGE_COMPONENT = 64
+# Beyond this many tiles for each document, counting its shingles first is the cheaper way.
+_CROWDED_SLICES = 16
 _COLUMNS_AT_ONCE = 1 << 13
 
 
@@ -60,6 +63,11 @@ class Similarity:
         needed = 1 - self.miss_probability ** (1 / self.bands)
         return max(1, math.floor(math.log(needed, min(self.threshold, 0.95))))
 
+    def is_reached(self, common, union):
+        """Whether sizes, given as arrays or as columns, reach the threshold, in exact integer arithmetic."""
+        ratio = Fraction(self.threshold).limit_denominator(10**6)
+        return common * ratio.denominator >= union * ratio.numerator
+
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """For each document (`doc_id`, `text`): `n_shingles`, the smallest id it reaches as `component_id`, and `kept`.
@@ -116,14 +124,19 @@ def _linked_components(sets: DataFrame, texts: DataFrame, similarity: Similarity
     members = settled(with_group_values(placed, ["bucket"], ["doc_id"], F.col("count") > 1, leader=F.min("doc_id")))
     weight = F.least(F.greatest("n_shingles", F.lit(_LIGHTEST)), F.lit(_HEAVIEST))
     homed = members.groupBy("doc_id").agg(F.min("leader").alias("home"))
-    homed = homed.join(sets.select("doc_id", "text_hash", weight.alias("weight")), "doc_id")
+    homed = homed.join(sets.select("doc_id", "text_hash", "n_shingles", weight.alias("weight")), "doc_id")
     candidates = settled(with_group_values(homed, ["home"], ["doc_id"], slices=_slices()))
     wanted = candidates.select("doc_id", "text_hash").hint("shuffle_hash")
     texts = settled(texts.join(wanted, ["doc_id", "text_hash"]).dropDuplicates(["doc_id", "text_hash"]))
 
     grouped = settled(with_components(candidates, "doc_id", _links(_home_tiles(candidates), texts, similarity)))
     labels = grouped.select("doc_id", F.col("component").alias("label"))
-    further = _links(_remaining_tiles(grouped, members).join(labels, "doc_id"), texts, similarity)
+    meetings = _sliced(_meetings(grouped, members))
+    crowded = meetings.where(F.least("slices", "other_slices") > _CROWDED_SLICES)
+    if not crowded.isEmpty():
+        futile = crowded.join(_loners(texts.join(crowded, "doc_id", "left_semi"), grouped, similarity), "doc_id")
+        meetings = _sliced(meetings.join(futile, ["doc_id", "other"], "left_anti"))
+    further = _links(_meeting_tiles(meetings).join(labels, "doc_id"), texts, similarity)
     merged = settled(with_components(labels, "label", further))
     named = with_group_values(merged, ["component"], ["doc_id"], component_id=F.min("doc_id"))
     return named.select("doc_id", "component_id")
@@ -144,11 +157,11 @@ def _home_tiles(candidates: DataFrame) -> DataFrame:
     return candidates.select("doc_id", F.col("doc_id").alias("label"), F.explode(tiles).alias("tile"))
 
 
-def _remaining_tiles(grouped: DataFrame, members: DataFrame) -> DataFrame:
-    """Tiles in which any two documents meet that share a bucket but are neither connected nor measured yet.
+def _meetings(grouped: DataFrame, members: DataFrame) -> DataFrame:
+    """Whom each document must still meet, so that no two that share a bucket stay unconnected and unmeasured.
 
-    Documents travel in parties: a large component is one, and the rest of a home is one. A document meets every
-    slice of each party that it finds in a bucket, and its own party only if that is the rest of a sliced home.
+    Documents travel in parties: a large component is one, and the rest of a home is one. A document meets each
+    `other` party that it finds in a bucket, and its own `party` only if that is the rest of a sliced home.
     """
     sized = with_group_values(grouped, ["component"], ["doc_id"], large=F.count("*") > _LARGE_COMPONENT)
     parties = sized.select(
@@ -166,16 +179,42 @@ def _remaining_tiles(grouped: DataFrame, members: DataFrame) -> DataFrame:
         divided=F.min("component") < F.max("component"),
         others=F.collect_set("party"),
     )
-    meetings = settled(
+    return (
         in_buckets.groupBy("doc_id", "weight", "party", "unmeasured")
         .agg(F.array_distinct(F.flatten(F.collect_set("others"))).alias("others"))
         .select("doc_id", "weight", "party", "unmeasured", F.explode("others").alias("other"))
         .where(F.col("unmeasured") | (F.col("other") != F.col("party")))
     )
+
+
+def _loners(texts: DataFrame, sizes: DataFrame, similarity: Similarity) -> DataFrame:
+    """The texts that could not reach the threshold even if one other held all the shingles that any other has."""
+
+    def held_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in in_chunks(batches, "text"):
+            shingles, counts = shingle_sets(strings(chunk["text"]), similarity.shingle_words)
+            distinct, first, holders = np.unique(shingles.view(np.int64), return_index=True, return_counts=True)
+            holder = chunk["doc_id"].take(owners(counts)[first])
+            yield pa.record_batch({"shingle": distinct, "holders": holders, "doc_id": holder})
+
+    held = texts.select("doc_id", "text").mapInArrow(held_shingles, "shingle long, holders long, doc_id long")
+    totals = held.groupBy("shingle").agg(F.sum("holders").alias("holders"), F.min("doc_id").alias("doc_id"))
+    unshared = totals.where(F.col("holders") == 1).groupBy("doc_id").count().join(sizes, "doc_id")
+    size = F.col("n_shingles")
+    return unshared.where(~similarity.is_reached(size - F.col("count"), size)).select("doc_id")
+
+
+def _sliced(meetings: DataFrame) -> DataFrame:
+    """Add into how many `slices` a document's side of the meeting is cut, and the `other_slices` that face them."""
+    meetings = settled(meetings.select("doc_id", "weight", "party", "other"))
     sides = settled(meetings.groupBy("party", "other").agg(F.count("*").alias("count"), _slices().alias("slices")))
     facing = sides.select("other", "party", "slices").toDF("party", "other", "other_slices")
-    sliced = join_to_groups(meetings, sides.join(facing, ["party", "other"]), ["party", "other"], ["doc_id"])
-    paired = sliced.withColumn("other_slice", F.explode(F.sequence(F.lit(0), F.col("other_slices") - 1)))
+    return settled(join_to_groups(meetings, sides.join(facing, ["party", "other"]), ["party", "other"], ["doc_id"]))
+
+
+def _meeting_tiles(meetings: DataFrame) -> DataFrame:
+    """A tile for each slice of a party and each slice of the other party that it meets."""
+    paired = meetings.withColumn("other_slice", F.explode(F.sequence(F.lit(0), F.col("other_slices") - 1)))
     own, other = F.xxhash64("party", _slice()), F.xxhash64("other", "other_slice")
     return paired.select("doc_id", F.xxhash64(F.least(own, other), F.greatest(own, other)).alias("tile"))
 
@@ -185,14 +224,14 @@ def _links(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
 
     def forest(tile: pa.Table) -> pa.Table:
         labels = numbers(tile, "label")
-        roots = _roots(_linked(*shingle_sets(strings(tile["text"]), similarity.shingle_words), similarity.threshold))
+        roots = _roots(_linked(*shingle_sets(strings(tile["text"]), similarity.shingle_words), similarity))
         return pa.table({"a": labels[roots], "b": labels}).filter(labels[roots] != labels)
 
     filled = tiles.join(texts, "doc_id").select("tile", "label", "text")
     return filled.groupBy("tile").applyInArrow(lambda tile: forest(tile.sort_by("label")), "a long, b long")
 
 
-def _linked(shingles: np.ndarray, sizes: np.ndarray, threshold: float) -> np.ndarray:
+def _linked(shingles: np.ndarray, sizes: np.ndarray, similarity: Similarity) -> np.ndarray:
     """Which sets reach the threshold with which. Only shingles that occur twice can add to an intersection."""
     _, distinct_of, counts = np.unique(shingles, return_inverse=True, return_counts=True)
     shared = counts[distinct_of] > 1
@@ -203,8 +242,7 @@ def _linked(shingles: np.ndarray, sizes: np.ndarray, threshold: float) -> np.nda
         holds = np.zeros((len(sizes), min(width - first, _COLUMNS_AT_ONCE)), np.float32)
         holds[rows[here], columns[here] - first] = 1
         common += (holds @ holds.T).astype(np.int64)
-    ratio = Fraction(threshold).limit_denominator(10**6)
-    return common * ratio.denominator >= (sizes[:, None] + sizes - common) * ratio.numerator
+    return similarity.is_reached(common, sizes[:, None] + sizes - common)
 
 
 def _roots(linked: np.ndarray) -> np.ndarray:
