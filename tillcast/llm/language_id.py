@@ -17,12 +17,13 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.llm.arrays import GOLDEN, distinct_places, find, numbers, offsets_of, owners
 from tillcast.llm.frames import settled, text_or_empty, uniform, use_small_batches
-from tillcast.llm.texts import Characters, in_chunks, in_word, strings, window_hashes
+from tillcast.llm.texts import Characters, code_points, in_chunks, in_word, strings, window_hashes
 from tillcast.operators.joins import broadcast_if_small
 
 UNDETERMINED = "und"
@@ -47,9 +48,8 @@ class HashTable:
     values: np.ndarray
 
     @classmethod
-    def of(cls, values: pd.Series, default: float) -> "HashTable":
-        ordered = values.sort_index()
-        return cls(ordered.index.to_numpy(np.uint64), np.append(ordered.to_numpy(), default).astype(np.float32))
+    def of(cls, sorted_keys: np.ndarray, values: np.ndarray, default: float) -> "HashTable":
+        return cls(sorted_keys, np.append(values, default).astype(np.float32))
 
     def __getitem__(self, keys: np.ndarray) -> np.ndarray:
         return self.values[find(self.keys, keys)]
@@ -130,9 +130,11 @@ def train_languages(
     share = F.when(F.col("count") >= 20, F.least(F.lit(0.1), calibration_documents / F.col("count"))).otherwise(0)
     split = labelled.join(broadcast_if_small(sizes), "lang").withColumn("calibrates", uniform("doc_id") < share)
     counted, held_back = (split.where(F.col("calibrates") == flag).select("lang", "text") for flag in (False, True))
-    entries = _pruned(settled(_kneser_ney_counts(counted, order)), max_ngrams // max(sizes.count(), 1))
-    languages = LanguageModels(order, {lang: _character_model(rows) for lang, rows in entries.groupby("lang")})
-    return _calibrated(languages, held_back.where(F.col("lang").isin(*languages.models)), false_rejections)
+    pruned = _pruned(settled(_kneser_ney_counts(counted, order)), max_ngrams // max(sizes.count(), 1))
+    entries = pruned.mapInArrow(_hashed, "lang string, key long, context long, share double").toArrow()
+    names = sorted(entries["lang"].unique().to_pylist())
+    models = {name: _character_model(entries.filter(pc.equal(entries["lang"], name))) for name in names}
+    return _calibrated(LanguageModels(order, models), held_back.where(F.col("lang").isin(names)), false_rejections)
 
 
 def language_of(text: Column, languages: LanguageModels) -> Column:
@@ -213,7 +215,7 @@ def _kneser_ney_counts(docs: DataFrame, order: int) -> DataFrame:
     return longest.unionByName(shorter).withColumn("total", F.sum("count").over(same_context))
 
 
-def _pruned(counts: DataFrame, max_ngrams: int) -> pd.DataFrame:
+def _pruned(counts: DataFrame, max_ngrams: int) -> DataFrame:
     """Each language's `max_ngrams` most frequent n-grams at most, with their discounted `share` of their context.
 
     Discounts and the least count that is kept come from a histogram whose bins double in width: 1, 2, 3 to 4, ...
@@ -230,18 +232,26 @@ def _pruned(counts: DataFrame, max_ngrams: int) -> pd.DataFrame:
     )
     ruled = counts.join(broadcast_if_small(rules), ["lang", "length"])
     share = (F.col("count") - F.col("discount")) / F.col("total")
-    kept = ruled.where(F.col("count") >= F.col("least")).select("lang", "length", "gram", share.alias("share"))
-    return kept.toArrow().to_pandas()
+    return ruled.where(F.col("count") >= F.col("least")).select("lang", "length", "gram", share.alias("share"))
 
 
-def _character_model(entries: pd.DataFrame) -> CharacterModel:
+def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each n-gram by its hash and that of its context."""
+    for batch in batches:
+        for length in np.unique(numbers(batch, "length")):
+            rows = batch.filter(numbers(batch, "length") == length)
+            grams = code_points("".join(strings(rows["gram"]))).reshape(-1, length).astype(np.uint64)
+            key, context = (_hashes(symbols).view(np.int64) for symbols in (grams, grams[:, :-1]))
+            yield pa.record_batch({"lang": rows["lang"], "key": key, "context": context, "share": rows["share"]})
+
+
+def _character_model(entries: pa.Table) -> CharacterModel:
     """Whatever discounting and pruning take from a context goes to its backoff, so probabilities sum to one."""
-    shares, spent = [], []
-    for length, rows in entries.sort_values("gram").groupby("length"):
-        grams = rows["gram"].to_numpy(f"<U{length}").view("<u4").reshape(-1, length).astype(np.uint64)
-        shares.append(rows["share"].set_axis(_hashes(grams)))
-        spent.append(rows["share"].groupby(_hashes(grams[:, :-1])).sum())
-    return CharacterModel(HashTable.of(pd.concat(shares), 0.0), HashTable.of(1 - pd.concat(spent), 1.0))
+    keys, contexts = (numbers(entries, name).view(np.uint64) for name in ("key", "context"))
+    order = np.argsort(keys)
+    shares, (contexts, context_of) = numbers(entries, "share")[order], np.unique(contexts[order], return_inverse=True)
+    backoffs = 1 - np.bincount(context_of, shares)
+    return CharacterModel(HashTable.of(keys[order], shares, 0.0), HashTable.of(contexts, backoffs, 1.0))
 
 
 def _posteriors(entropies: np.ndarray, lengths: np.ndarray, sharpness: float) -> np.ndarray:
