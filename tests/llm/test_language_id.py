@@ -39,7 +39,7 @@ def textbook_entropy(taught: list[str], text: str, order: int) -> float:
 @pytest.fixture(scope="module")
 def languages(spark):
     rows = [(n, prose(n, 60, letters), lang) for n, (lang, letters) in enumerate([*ALPHABETS.items()] * 100)]
-    return train_languages(with_clashing_columns(documents(spark, [*rows, *odd_rows()])), order=3, max_ngrams=6000)
+    return train_languages(with_clashing_columns(documents(spark, [*rows, *odd_rows()])), order=3)
 
 
 def identified(docs, languages) -> list:
@@ -55,8 +55,25 @@ def test_cross_entropy_equals_the_textbook_formula(spark):
     )
 
 
-def test_pruned_models_are_bounded_and_still_sum_to_one(languages):
-    assert all(len(model.shares.keys) <= 2000 for model in languages.models.values())
+def test_a_long_tail_of_labels_costs_a_language_no_ngram(spark):
+    taught = [prose(n, 400) for n in range(5)]
+    tail = [(100 + n, prose(n, 2), f"rare-{n}") for n in range(300)]
+    trained = train_languages(documents(spark, [*enumerate(taught), *tail]))
+    text = prose(9, 4)
+    assert trained.cross_entropies([text])[0][0, 0] == pytest.approx(textbook_entropy(taught, text, 5), 1e-5)
+    seen = {gram[first:] for one in taught for gram in grams_of(one, 5) for first in range(5)}
+    assert sum(shard.ngrams for shard in trained.models["en"].shards.values()) == len(seen)
+
+
+def test_the_number_of_shards_changes_no_score(spark):
+    taught, text = [prose(n, 30, "abcé") for n in range(6)], prose(9, 12, "abcéz")
+    trained = train_languages(documents(spark, list(enumerate(taught))), shard_ngrams=8)
+    assert 50 < len(trained.models["en"].shards) < trained.models["en"].shard_count
+    [found] = identified(documents(spark, [(1, text)]), trained)
+    assert found.cross_entropy == pytest.approx(textbook_entropy(taught, text, 5), 1e-5)
+
+
+def test_probabilities_sum_to_one(languages):
     for context in ("ae", " α", "??"):
         grams = np.array([[*map(ord, context), point] for point in range(65536)], np.uint64)
         assert languages.probabilities(grams).sum(axis=1) == pytest.approx(1, 1e-5)

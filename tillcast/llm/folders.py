@@ -2,6 +2,8 @@
 
 import os
 import posixpath
+import shutil
+import tempfile
 from urllib.parse import urlparse
 
 import pyarrow as pa
@@ -35,3 +37,17 @@ class Folder:
     def read(self, name: str) -> bytes:
         with self.open(name) as file:
             return file.read()
+
+    def mapped(self, name: str) -> pa.Buffer:
+        """A file's bytes, which the system pages in as they are used. A remote file is first copied to local disk."""
+        if isinstance(self.system, fs.LocalFileSystem):
+            return _mapped(f"{self.path}/{name}")
+        with self.open(name) as file, tempfile.NamedTemporaryFile() as copy:
+            shutil.copyfileobj(file, copy)
+            copy.flush()
+            return _mapped(copy.name)
+
+
+def _mapped(path: str) -> pa.Buffer:
+    with pa.memory_map(path) as file:
+        return file.read_buffer()

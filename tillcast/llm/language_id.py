@@ -2,14 +2,16 @@
 
 A text is read as its lower-case letters with one space between words. It gets the language under whose model it
 has the lowest cross-entropy per character, and is rejected if even that is implausibly high for the language.
-Spark counts the n-grams of all training texts; the models are pruned to a fixed size and kept as sorted arrays of
-n-gram hashes. Confidence and rejection are calibrated on documents that the counts leave out.
+Spark counts the n-grams of all training texts, and every one is kept: tasks write them to the shared folder as
+sorted arrays of hashes, in as many shards as a language needs, and scoring maps those files rather than loading them.
+Confidence and rejection are calibrated on documents that the counts leave out.
 
 Odd input: a text that is null or has no letter is `und` with score 0, and is rejected. Where nothing could be
 learned, any other text is `und` but not rejected. Rows with a null language teach nothing. Ties go to the first
 language by code point. Every row is scored by itself and in full, however long, repeated or lacking an id.
 """
 
+import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
@@ -17,17 +19,19 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcast.llm.arrays import GOLDEN, distinct_places, find, numbers, offsets_of, owners
+from tillcast.llm.arrays import GOLDEN, distinct_places, find, numbers, offsets_of, owners, stable_order
+from tillcast.llm.folders import Folder
 from tillcast.llm.frames import settled, text_or_empty, uniform, use_small_batches
 from tillcast.llm.texts import Characters, code_points, in_chunks, in_word, strings, window_hashes
+from tillcast.operators.evaluation import new_work_folder
 from tillcast.operators.joins import broadcast_if_small
 
 UNDETERMINED = "und"
 _FINDING = "lang string, score double, cross_entropy double, characters long, rejected boolean"
+_SHARD = "lang string, shard long, shards long, file string, ngrams long, contexts long"
 _SPACE = ord(" ")
 # The characters among which a model shares what is left for those that it has never seen.
 _ALPHABET_SIZE = 1 << 16
@@ -47,22 +51,53 @@ class HashTable:
     keys: np.ndarray
     values: np.ndarray
 
-    @classmethod
-    def of(cls, sorted_keys: np.ndarray, values: np.ndarray, default: float) -> "HashTable":
-        return cls(sorted_keys, np.append(values, default).astype(np.float32))
-
     def __getitem__(self, keys: np.ndarray) -> np.ndarray:
         return self.values[find(self.keys, keys)]
 
 
+class Shard:
+    """A file with all n-grams of some contexts: sorted hashes of both, then their shares and their backoffs."""
+
+    def __init__(self, folder: str, file: str, ngrams: int, contexts: int):
+        self.folder, self.file, self.ngrams, self.contexts = folder, file, ngrams, contexts
+        self._content = None
+
+    def __getstate__(self) -> dict:
+        return {**vars(self), "_content": None}
+
+    def tables(self) -> tuple[HashTable, HashTable]:
+        """The shares by n-gram and the backoffs by context."""
+        if self._content is None:
+            self._content = Folder(self.folder).mapped(self.file)
+        hashes = np.frombuffer(self._content, "<u8", self.ngrams + self.contexts)
+        keys, contexts = np.split(hashes, [self.ngrams])
+        shares, backoffs = np.split(np.frombuffer(self._content, "<f4", offset=hashes.nbytes), [self.ngrams + 1])
+        return HashTable(keys, shares), HashTable(contexts, backoffs)
+
+
 @dataclass(frozen=True)
 class CharacterModel:
-    """P(character | context) = shares[context + character] + backoffs[context] * P(character | shorter context)."""
+    """P(character | context) = shares[context + character] + backoffs[context] * P(character | shorter context).
+
+    The hash of a context tells which of `shard_count` shards holds it. `shards` has those that are not empty.
+    """
 
-    shares: HashTable
-    backoffs: HashTable
+    shard_count: int
+    shards: dict[int, Shard]
     usual_entropy: float = np.inf
 
+    def look_up(self, keys: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The share of each n-gram and the backoff of its context, given the hashes of both."""
+        shares, backoffs = np.zeros(len(keys)), np.ones(len(keys))
+        shard_of = (contexts >> np.uint64(32)).view(np.int64) % self.shard_count
+        by_shard, bounds = stable_order(shard_of), offsets_of(np.bincount(shard_of, minlength=self.shard_count))
+        for number, shard in self.shards.items():
+            own = by_shard[bounds[number] : bounds[number + 1]]
+            if len(own):
+                share_table, backoff_table = shard.tables()
+                shares[own], backoffs[own] = share_table[keys[own]], backoff_table[contexts[own]]
+        return shares, backoffs
+
 
 @dataclass(frozen=True)
 class LanguageModels:
@@ -75,24 +110,34 @@ class LanguageModels:
 
     def probabilities(self, grams: np.ndarray) -> np.ndarray:
         """For each language and each row of code points, the probability of the last after the others."""
-        found = np.full((len(self.models), len(grams)), 1 / _ALPHABET_SIZE)
+        return np.array([*self._probabilities(grams)]).reshape(len(self.models), len(grams))
+
+    def _probabilities(self, grams: np.ndarray) -> Iterator[np.ndarray]:
+        """One language at a time, so that a long tail of labels does not multiply the memory that a chunk takes."""
+        endings = []
         for first in reversed(range(self.order)):
             keys, key_of = np.unique(_hashes(grams[:, first:]), return_inverse=True)
-            contexts, context_of = np.unique(_hashes(grams[:, first:-1]), return_inverse=True)
-            for row, model in zip(found, self.models.values()):
-                row *= model.backoffs[contexts][context_of]
-                row += model.shares[keys][key_of]
-        return found
+            contexts = np.empty_like(keys)
+            contexts[key_of] = _hashes(grams[:, first:-1])
+            endings.append((keys, contexts, key_of))
+        for model in self.models.values():
+            found = np.full(len(grams), 1 / _ALPHABET_SIZE)
+            for keys, contexts, key_of in endings:
+                shares, backoffs = model.look_up(keys, contexts)
+                found *= backoffs[key_of]
+                found += shares[key_of]
+            yield found
 
     def cross_entropies(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """Bits per character by text and language, and the number of characters scored in each text."""
         symbols, lengths = _symbols(texts, self.order)
         places, gram_of = distinct_places(window_hashes(symbols, self.order))
         grams = symbols[places[:, None] + np.arange(self.order)]
-        bits = np.where(_is_padding(grams), 0, -np.log2(self.probabilities(grams)))
+        padding = _is_padding(grams)
+        bits = (np.where(padding, 0, -np.log2(row)) for row in self._probabilities(grams))
         starts = offsets_of(lengths + self.order - 1)[:-1]
-        totals = np.array([np.add.reduceat(row[gram_of], starts) for row in bits]).reshape(len(bits), len(texts))
-        return (totals / np.maximum(lengths, 1)).T, lengths
+        totals = np.array([np.add.reduceat(row[gram_of], starts) for row in bits])
+        return (totals.reshape(len(self.models), len(texts)) / np.maximum(lengths, 1)).T, lengths
 
     def identify(self, texts: Sequence[str]) -> pa.StructArray:
         entropies, lengths = self.cross_entropies(texts)
@@ -114,14 +159,16 @@ class LanguageModels:
 def train_languages(
     docs: DataFrame,
     order: int = 5,
-    max_ngrams: int = 1_200_000,
+    *,
     calibration_documents: int = 2000,
     false_rejections: float = 0.001,
+    shard_ngrams: int = 1 << 18,
 ) -> LanguageModels:
     """Learn the languages of `docs` (`doc_id`, `text`, `lang`).
 
-    The models share `max_ngrams` evenly, and each keeps its most frequent ones. Of a language with twenty documents
-    or more, a tenth but at most about `calibration_documents`, picked by `doc_id`, calibrate and are not counted.
+    The models keep all their n-grams, in files of about `shard_ngrams` in a new part of the shared folder, and can
+    be used for as long as those are there. Of a language with twenty documents or more, a tenth but at most about
+    `calibration_documents`, picked by `doc_id`, calibrate and are not counted.
     The margin of rejection is set so that at most the share `false_rejections` of these would be rejected.
     """
     use_small_batches(docs.sparkSession)
@@ -130,11 +177,9 @@ def train_languages(
     share = F.when(F.col("count") >= 20, F.least(F.lit(0.1), calibration_documents / F.col("count"))).otherwise(0)
     split = labelled.join(broadcast_if_small(sizes), "lang").withColumn("calibrates", uniform("doc_id") < share)
     counted, held_back = (split.where(F.col("calibrates") == flag).select("lang", "text") for flag in (False, True))
-    pruned = _pruned(settled(_kneser_ney_counts(counted, order)), max_ngrams // max(sizes.count(), 1))
-    entries = pruned.mapInArrow(_hashed, "lang string, key long, context long, share double").toArrow()
-    names = sorted(entries["lang"].unique().to_pylist())
-    models = {name: _character_model(entries.filter(pc.equal(entries["lang"], name))) for name in names}
-    return _calibrated(LanguageModels(order, models), held_back.where(F.col("lang").isin(names)), false_rejections)
+    counts = settled(_kneser_ney_counts(counted, order))
+    models = _stored_models(_discounted(counts, shard_ngrams))
+    return _calibrated(LanguageModels(order, models), held_back.where(F.col("lang").isin([*models])), false_rejections)
 
 
 def language_of(text: Column, languages: LanguageModels) -> Column:
@@ -215,24 +260,16 @@ def _kneser_ney_counts(docs: DataFrame, order: int) -> DataFrame:
     return longest.unionByName(shorter).withColumn("total", F.sum("count").over(same_context))
 
 
-def _pruned(counts: DataFrame, max_ngrams: int) -> DataFrame:
-    """Each language's `max_ngrams` most frequent n-grams at most, with their discounted `share` of their context.
-
-    Discounts and the least count that is kept come from a histogram whose bins double in width: 1, 2, 3 to 4, ...
-    """
+def _discounted(counts: DataFrame, shard_ngrams: int) -> DataFrame:
+    """Every n-gram with its discounted `share` of its context, and the number of `shards` that its language needs."""
     counts = counts.withColumn("length", F.length("gram"))
-    bins = counts.groupBy("lang", "length", F.ceil(F.log2("count")).alias("bin"))
-    histogram = settled(bins.agg(F.count("*").alias("grams"), F.min("count").alias("count")))
-    as_frequent = F.sum("grams").over(Window.partitionBy("lang").orderBy(F.desc("bin"), "length"))
-    once, twice = (F.sum(F.when(F.col("count") == count, F.col("grams")).otherwise(0)) + 1 for count in (1, 2))
-    rules = (
-        histogram.withColumn("fits", as_frequent <= max_ngrams)
-        .groupBy("lang", "length")
-        .agg((once / (once + 2 * twice)).alias("discount"), F.min(F.when(F.col("fits"), F.col("count"))).alias("least"))
-    )
-    ruled = counts.join(broadcast_if_small(rules), ["lang", "length"])
+    once, twice = (F.count_if(F.col("count") == count) + 1 for count in (1, 2))
+    discount = once / (once + 2 * twice)
+    rules = counts.groupBy("lang", "length").agg(discount.alias("discount"), F.count("*").alias("grams"))
+    shards = F.ceil(F.sum("grams").over(Window.partitionBy("lang")) / shard_ngrams)
+    ruled = counts.join(broadcast_if_small(settled(rules.withColumn("shards", shards))), ["lang", "length"])
     share = (F.col("count") - F.col("discount")) / F.col("total")
-    return ruled.where(F.col("count") >= F.col("least")).select("lang", "length", "gram", share.alias("share"))
+    return ruled.select("lang", "shards", "length", "gram", share.alias("share"))
 
 
 def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -242,16 +279,35 @@ def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = batch.filter(numbers(batch, "length") == length)
             grams = code_points("".join(strings(rows["gram"]))).reshape(-1, length).astype(np.uint64)
             key, context = (_hashes(symbols).view(np.int64) for symbols in (grams, grams[:, :-1]))
-            yield pa.record_batch({"lang": rows["lang"], "key": key, "context": context, "share": rows["share"]})
+            unchanged = {name: rows[name] for name in ("lang", "shards", "share")}
+            yield pa.record_batch({**unchanged, "key": key, "context": context})
+
+
+def _stored_models(ngrams: DataFrame) -> dict[str, CharacterModel]:
+    """Have tasks write the shards of all languages. Only the list of their files is collected."""
+    folder = new_work_folder(ngrams.sparkSession)
+    entries = ngrams.mapInArrow(_hashed, "lang string, shards long, share double, key long, context long")
+    sharded = entries.withColumn("shard", F.shiftrightunsigned("context", 32) % F.col("shards"))
+    written = sharded.groupBy("lang", "shard").applyInArrow(lambda rows: _write_shard(folder, rows), _SHARD)
+    models = {}
+    for row in sorted(written.collect()):
+        model = models.setdefault(row.lang, CharacterModel(row.shards, {}))
+        model.shards[row.shard] = Shard(folder, row.file, row.ngrams, row.contexts)
+    return models
 
 
-def _character_model(entries: pa.Table) -> CharacterModel:
-    """Whatever discounting and pruning take from a context goes to its backoff, so probabilities sum to one."""
+def _write_shard(folder: str, entries: pa.Table) -> pa.Table:
+    """Whatever discounting takes from a context goes to its backoff, so probabilities sum to one."""
     keys, contexts = (numbers(entries, name).view(np.uint64) for name in ("key", "context"))
     order = np.argsort(keys)
     shares, (contexts, context_of) = numbers(entries, "share")[order], np.unique(contexts[order], return_inverse=True)
     backoffs = 1 - np.bincount(context_of, shares)
-    return CharacterModel(HashTable.of(keys[order], shares, 0.0), HashTable.of(contexts, backoffs, 1.0))
+    hashes, values = np.concatenate([keys[order], contexts]), np.concatenate([shares, [0.0], backoffs, [1.0]])
+    # Every attempt of a task writes a file of its own, so a late one cannot damage a file that is in use.
+    file = f"{uuid.uuid4().hex}.bin"
+    Folder(folder).write(file, hashes.astype("<u8").tobytes() + values.astype("<f4").tobytes())
+    place = {name: entries[name][:1] for name in ("lang", "shard", "shards")}
+    return pa.table({**place, "file": [file], "ngrams": [len(keys)], "contexts": [len(contexts)]})
 
 
 def _posteriors(entropies: np.ndarray, lengths: np.ndarray, sharpness: float) -> np.ndarray:
