@@ -88,6 +88,17 @@ def test_known_languages_are_named_and_others_rejected(spark, languages):
     assert [(one.lang, one.score, one.rejected) for one in found[4:]] == [("und", 0, True)] * 2
 
 
+@pytest.mark.parametrize("common_documents", [100, 10])
+def test_a_label_of_one_document_lets_no_foreign_text_through(spark, common_documents):
+    # Made up for the test.
+    rare = "Il gatto dorme sul divano mentre fuori piove."
+    rows = [*((n, prose(n, 60), "en") for n in range(common_documents)), (500, rare, "it")]
+    trained = train_languages(documents(spark, rows))
+    texts = [prose(1, 20, "абвгдеж"), rare, prose(999, 40)]
+    found = identified(documents(spark, list(enumerate(texts))), trained)
+    assert [(one.lang, one.rejected) for one in found] == [("it", True), ("it", False), ("en", False)]
+
+
 def test_of_the_odd_rows_only_those_without_letters_go(spark, languages):
     docs = with_clashing_columns(documents(spark, odd_rows()))
     kept = drop_rejected(docs, languages)

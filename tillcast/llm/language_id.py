@@ -4,7 +4,8 @@ A text is read as its lower-case letters with one space between words. It gets t
 has the lowest cross-entropy per character, and is rejected if even that is implausibly high for the language.
 Spark counts the n-grams of all training texts, and every one is kept: tasks write them to the shared folder as
 sorted arrays of hashes, in as many shards as a language needs, and scoring maps those files rather than loading them.
-Confidence and rejection are calibrated on documents that the counts leave out.
+Confidence and rejection are calibrated on documents that the counts leave out. A language too rare to spare any is
+held to the usual cross-entropy of the others or, if none has any, to the entropy of its own letter frequencies.
 
 Odd input: a text that is null or has no letter is `und` with score 0, and is rejected. Where nothing could be
 learned, any other text is `und` but not rejected. Rows with a null language teach nothing. Ties go to the first
@@ -84,7 +85,7 @@ class CharacterModel:
 
     shard_count: int
     shards: dict[int, Shard]
-    usual_entropy: float = np.inf
+    usual_entropy: float
 
     def look_up(self, keys: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The share of each n-gram and the backoff of its context, given the hashes of both."""
@@ -178,7 +179,7 @@ def train_languages(
     split = labelled.join(broadcast_if_small(sizes), "lang").withColumn("calibrates", uniform("doc_id") < share)
     counted, held_back = (split.where(F.col("calibrates") == flag).select("lang", "text") for flag in (False, True))
     counts = settled(_kneser_ney_counts(counted, order))
-    models = _stored_models(_discounted(counts, shard_ngrams))
+    models = _stored_models(_discounted(counts, shard_ngrams), _letter_entropies(counts, order))
     return _calibrated(LanguageModels(order, models), held_back.where(F.col("lang").isin([*models])), false_rejections)
 
 
@@ -260,6 +261,14 @@ def _kneser_ney_counts(docs: DataFrame, order: int) -> DataFrame:
     return longest.unionByName(shorter).withColumn("total", F.sum("count").over(same_context))
 
 
+def _letter_entropies(counts: DataFrame, order: int) -> dict[str, float]:
+    """Each language's bits per character when nothing but the frequencies of its characters is known."""
+    by_letter = counts.where(F.length("gram") == order).groupBy("lang", F.right("gram", F.lit(1)))
+    letters, count = by_letter.agg(F.sum("count").alias("count")), F.col("count")
+    bits = F.log2(F.sum(count)) - F.sum(count * F.log2(count)) / F.sum(count)
+    return dict(letters.groupBy("lang").agg(bits).collect())
+
+
 def _discounted(counts: DataFrame, shard_ngrams: int) -> DataFrame:
     """Every n-gram with its discounted `share` of its context, and the number of `shards` that its language needs."""
     counts = counts.withColumn("length", F.length("gram"))
@@ -283,7 +292,7 @@ def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({**unchanged, "key": key, "context": context})
 
 
-def _stored_models(ngrams: DataFrame) -> dict[str, CharacterModel]:
+def _stored_models(ngrams: DataFrame, usual_entropies: dict[str, float]) -> dict[str, CharacterModel]:
     """Have tasks write the shards of all languages. Only the list of their files is collected."""
     folder = new_work_folder(ngrams.sparkSession)
     entries = ngrams.mapInArrow(_hashed, "lang string, shards long, share double, key long, context long")
@@ -291,7 +300,7 @@ def _stored_models(ngrams: DataFrame) -> dict[str, CharacterModel]:
     written = sharded.groupBy("lang", "shard").applyInArrow(lambda rows: _write_shard(folder, rows), _SHARD)
     models = {}
     for row in sorted(written.collect()):
-        model = models.setdefault(row.lang, CharacterModel(row.shards, {}))
+        model = models.setdefault(row.lang, CharacterModel(row.shards, {}, usual_entropies[row.lang]))
         model.shards[row.shard] = Shard(folder, row.file, row.ngrams, row.contexts)
     return models
 
@@ -331,7 +340,8 @@ def _measure(languages: LanguageModels, batches: Iterator[pa.RecordBatch]) -> It
 def _calibrated(languages: LanguageModels, docs: DataFrame, false_rejections: float) -> LanguageModels:
     """Fit sharpness by log loss, and the usual entropies and the margin on the correctly identified documents.
 
-    A language without such documents rejects nothing.
+    A language without such documents takes the median over those of all languages. If there are none at all, the
+    usual entropies stay as they are.
     """
     schema = "truth long, length long, entropies array<double>"
     measured = docs.mapInArrow(partial(_measure, languages), schema).toArrow()
@@ -347,7 +357,9 @@ def _calibrated(languages: LanguageModels, docs: DataFrame, false_rejections: fl
     best, lowest = entropies.argmin(axis=1), entropies.min(axis=1)
     right = best == truth
     medians = pd.Series(lowest[right]).groupby(truth[right]).median()
-    usual = medians.reindex(range(len(languages.models)), fill_value=np.inf).to_numpy()
+    usual = np.array([model.usual_entropy for model in languages.models.values()])
+    if right.any():
+        usual = medians.reindex(range(len(usual)), fill_value=np.median(lowest[right])).to_numpy()
     excess = np.append(_excess(lowest, usual[best], lengths)[right], 0)
     return LanguageModels(
         languages.order,
