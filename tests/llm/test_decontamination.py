@@ -37,6 +37,39 @@ def test_items_are_found_under_consistent_changes_only(spark, benchmark_items):
     assert dict(zip(CASES, found, strict=True)) == {name: leaks for name, (_, leaks) in CASES.items()}
 
 
+def leaks_in(spark, texts, items) -> list[list[tuple]]:
+    rows = [(n, f"{prose(n, 30)} {text} {prose(-n, 9)}") for n, text in enumerate(texts)]
+    flagged = sorted(flag_contaminated(documents(spark, rows), frame(spark, list(enumerate(items)), ITEMS)).collect())
+    return [[tuple(leak) for leak in row.leaks] for row in flagged]
+
+
+def test_items_that_are_mostly_slots_are_found_with_other_values(spark):
+    def series(first: int, count: int) -> str:
+        return ", ".join(map(str, range(first, first + count)))
+
+    items = [
+        "Tom has 3 kg and Ann has 5 kg. How much in total?",
+        "What is 12 + 7 + 3 + 9?",
+        f"Find {series(1, 14)} summed",
+        f"Find the mean of {series(1, 20)} and round it down",
+        series(1, 6),
+    ]
+    cases = {
+        "Eva has 4 lb and Bob has 9 lb. How much in total?": [(0, 1, True)],
+        "Eva has 4 lb and Eva has 9 oz. How much in total?": [],
+        "Eva has 4 lb and Bob has 9 lb of flour in stock.": [],
+        "What is 5 + 8 + 21 + 6?": [(1, 1, True)],
+        "What was 5 + 8 + 21 + 6?": [],
+        f"Find {series(50, 14)} summed": [(2, 1, True)],
+        f"Find the mean of {series(50, 20)} and round it down": [(3, 1, True)],
+        f"Find the mean of {series(50, 10)}": [(3, 0.5, True)],
+        f"{series(50, 10)} and round it down": [(3, 0.5, True)],
+        series(50, 40): [],
+        series(1, 6): [(4, 1, False)],
+    }
+    assert dict(zip(cases, leaks_in(spark, cases, items), strict=True)) == cases
+
+
 def test_odd_rows_stay_unless_they_hold_an_item(spark, benchmark_items):
     leaked = [(906, ITEM), (None, ITEM), (1, f"{prose(1, 60_000)} {ITEM}"), (2, f"{ITEM} " * 500)]
     halves = [(3, ITEM[:50]), (4, ITEM[50:])]

@@ -6,6 +6,10 @@ then give a mapping from the item's slot values to the document's, and count onl
 "Ann ... Bob ... Ann" matches "Eva ... Tom ... Eva" but not "Eva ... Tom ... Tom". A Bloom filter of fixed size
 keeps nearly all windows of clean text out of the shuffle; it never loses a match.
 
+A window that is mostly placeholders says too little, so it is lengthened until it holds enough literal words, up to
+the item's whole template. An item of nothing but numbers, or nothing but names, has no wording that would outlast a
+change of them, and is found as written.
+
 Odd input: null and empty texts, and items of fewer than `SHORTEST_ITEM` words, match nothing. Rows are judged one
 by one, whether their ids are repeated or null; repeated items count once. An empty benchmark flags nothing.
 """
@@ -20,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.arrays import distinct_places, list_array, mix, numbers, offsets_of, owners
+from tillcast.llm.arrays import GOLDEN, distinct_places, list_array, mix, numbers, offsets_of, owners, ranges
 from tillcast.llm.frames import row_key, settled, text_or_empty, use_small_batches
 from tillcast.llm.texts import Characters, Words, around, in_chunks, in_word, strings, unspaced, window_hashes
 from tillcast.operators.joins import broadcast_if_small
@@ -49,6 +53,7 @@ when where which while who why with you
 
 _LITERAL, _NUMBER, _UNIT, _NAME = range(4)
 _WINDOW = "key binary, position long, words long, template long, values array<long>, is_slot array<boolean>"
+_ITEM_WINDOW = f"{_WINDOW}, opening long"
 _FILTER_BITS = 26
 _PROBE_SHIFTS = (64 - _FILTER_BITS, 64 - 2 * _FILTER_BITS)
 
@@ -57,9 +62,10 @@ _PROBE_SHIFTS = (64 - _FILTER_BITS, 64 - 2 * _FILTER_BITS)
 class Matching:
     """When a document holds an item.
 
-    Windows are `window` words long, or as long as a shorter item. Consistent windows must cover `min_words` words
-    of the item, or all of a shorter one. Consistency is the number of different slot values on the poorer side
-    over the number of different pairs of values, so 1 means one to one.
+    Windows are `window` words long, or as long as a shorter item, and grow until they hold half that many literal
+    words. Consistent windows must cover `min_words` words of the item, or all of a shorter one. Consistency is the
+    number of different slot values on the poorer side over the number of different pairs of values, so 1 means one
+    to one.
     """
 
     window: int = 8
@@ -76,10 +82,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     use_small_batches(docs.sparkSession)
     items = benchmark.select(F.col("item_id").alias("doc_id"), text_or_empty().alias("text")).distinct()
     items = items.withColumn("key", row_key("text"))
-    item_windows = settled(items.select("key", "text").mapInArrow(partial(_item_windows, matching.window), _WINDOW))
+    item_texts = items.select("key", "text")
+    item_windows = settled(item_texts.mapInArrow(partial(_item_windows, matching.window), _ITEM_WINDOW))
     lengths = sorted(row[0] for row in item_windows.select(F.size("values")).distinct().collect())
     texts = docs.select(row_key("text").alias("key"), text_or_empty().alias("text"))
-    doc_windows = texts.mapInArrow(partial(_document_windows, lengths, _bloom_filter(item_windows)), _WINDOW)
+    bloom_filter = _bloom_filter(item_windows)
+    doc_windows = texts.mapInArrow(partial(_document_windows, matching.window, lengths, bloom_filter), _WINDOW)
 
     by_template = item_windows.select("template", F.struct("*").alias("item"))
     hits, item = doc_windows.join(broadcast_if_small(by_template), "template"), F.col("item")
@@ -141,26 +149,42 @@ class Templates:
         self.kinds = np.select([digits[words.starts] | is_number, is_unit, is_name], [_NUMBER, _UNIT, _NAME], _LITERAL)
         self.text_of = owners(np.diff(self.offsets))
 
-    def windows(self, length: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Starts and hashes of the windows: as written, with numbers and units replaced, and with names as well.
+    def forms(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The words' hashes: as written, with numbers and units replaced, and with names as well.
 
-        Capitals are the only sign of a name, so the first two forms keep a copy in other case findable. A window
-        that is more than half placeholders says too little and is left out.
+        Capitals are the only sign of a name, so the first two forms keep a copy in other case findable. Each form
+        comes with a running count of the words that are new in it; a window without any repeats the form before.
         """
-        previous = window_hashes(self.values, length)
-        in_one_text = self.text_of[: len(previous)] == self.text_of[length - 1 :]
-        yield np.flatnonzero(in_one_text), previous[in_one_text]
+        previous = self.values
+        yield previous, np.arange(len(previous) + 1)
         placeholders = mix(np.arange(_NAME + 1, dtype=np.uint64))[self.kinds]
         for last_kind in (_UNIT, _NAME):
-            replaced = (self.kinds != _LITERAL) & (self.kinds <= last_kind)
-            hashes, so_far = window_hashes(np.where(replaced, placeholders, self.values), length), offsets_of(replaced)
-            telling = in_one_text & (hashes != previous) & (2 * (so_far[length:] - so_far[: len(hashes)]) <= length)
-            yield np.flatnonzero(telling), hashes[telling]
-            previous = hashes
-
-    def rows(self, keys: pa.Array, starts: np.ndarray, hashes: np.ndarray, length: int) -> pa.RecordBatch:
-        texts, places = self.text_of[starts], (starts[:, None] + np.arange(length)).ravel()
-        sizes = np.full(len(starts), length)
+            form = np.where((self.kinds != _LITERAL) & (self.kinds <= last_kind), placeholders, self.values)
+            yield form, offsets_of(form != previous)
+            previous = form
+
+    def telling_windows(self, form: np.ndarray, window: int) -> np.ndarray:
+        """Starts and ends of the windows by which the texts, as items in this form, are recognised.
+
+        One with too few literal words is lengthened forwards and also backwards, because an excerpt may stop on
+        either side of it. An item that has too few altogether is one window.
+        """
+        starts, literal = np.arange(len(form)), form == self.values
+        firsts, limits = self.offsets[self.text_of], self.offsets[self.text_of + 1]
+        sizes = np.minimum(limits - firsts, window)
+        literals, wording = offsets_of(literal), offsets_of(literal | (form != form[firsts]))
+        fits = (sizes >= min(SHORTEST_ITEM, window)) & (starts + sizes <= limits) & (wording[limits] > wording[firsts])
+        starts, sizes, firsts, limits = starts[fits], sizes[fits], firsts[fits], limits[fits]
+        ends, needed = starts + sizes, (sizes + 1) // 2
+        later = np.maximum(ends, np.searchsorted(literals, literals[starts] + needed))
+        earlier = np.minimum(starts, np.searchsorted(literals, literals[ends] - needed, "right") - 1)
+        forwards = np.stack([starts, later])[:, later <= limits]
+        backwards = np.stack([earlier, ends])[:, earlier >= firsts]
+        whole = np.stack([firsts, limits])[:, literals[limits] - literals[firsts] < needed]
+        return np.unique(np.hstack([forwards, backwards, whole]), axis=1)
+
+    def rows(self, keys: pa.Array, starts: np.ndarray, sizes: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
+        texts, places = self.text_of[starts], ranges(starts, sizes)
         return pa.record_batch(
             {
                 "key": keys.take(texts),
@@ -183,33 +207,78 @@ def _templates(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, Te
         yield chunk["key"], Templates(strings(chunk["text"]), lexicon)
 
 
+def _hashes(form: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """What `window_hashes` gives, for chosen windows of any sizes."""
+    hashes, growing = np.full(len(starts), GOLDEN), np.arange(len(starts))
+    for place in range(sizes.max(initial=0)):
+        growing = growing[sizes[growing] > place]
+        hashes[growing] = (hashes[growing] + form[starts[growing] + place]) * GOLDEN
+    return hashes
+
+
 def _item_windows(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A lengthened window also has an `opening`: the inverted hash of its first `window` words."""
     for keys, templates in _templates(batches):
-        own_length = np.minimum(np.diff(templates.offsets), window)
-        for length in np.unique(own_length[own_length >= min(SHORTEST_ITEM, window)]):
-            for starts, hashes in templates.windows(length):
-                fitting = own_length[templates.text_of[starts]] == length
-                yield templates.rows(keys, starts[fitting], hashes[fitting], length)
+        for form, new_words in templates.forms():
+            starts, ends = templates.telling_windows(form, window)
+            is_new = new_words[ends] > new_words[starts]
+            starts, sizes = starts[is_new], (ends - starts)[is_new]
+            if len(starts):
+                rows = templates.rows(keys, starts, sizes, _hashes(form, starts, sizes))
+                openings = ~_hashes(form, starts, np.minimum(sizes, window))
+                yield rows.append_column("opening", pa.array(openings.view(np.int64), mask=sizes <= window))
 
 
 def _document_windows(
-    lengths: Sequence[int], bloom_filter: np.ndarray, batches: Iterator[pa.RecordBatch]
+    window: int, lengths: Sequence[int], bloom_filter: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for keys, templates in _templates(batches):
-        for length in lengths:
-            for starts, hashes in templates.windows(length):
-                for shift in _PROBE_SHIFTS:
-                    bits = (hashes >> np.uint64(shift)).view(np.int64) & ((1 << _FILTER_BITS) - 1)
-                    possible = np.flatnonzero(bloom_filter[bits >> 6] >> (bits & 63) & 1)
-                    starts, hashes = starts[possible], hashes[possible]
-                if len(starts):
-                    yield templates.rows(keys, starts, hashes, length)
+        for form, new_words in templates.forms():
+            for starts, length, hashes in _candidates(form, window, lengths, bloom_filter):
+                in_one_text = templates.text_of[starts] == templates.text_of[starts + length - 1]
+                kept = np.flatnonzero(in_one_text & (new_words[starts + length] > new_words[starts]))
+                if len(kept):
+                    yield templates.rows(keys, starts[kept], np.full(len(kept), length), hashes[kept])
+
+
+def _candidates(
+    form: np.ndarray, window: int, lengths: Sequence[int], bloom_filter: np.ndarray
+) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
+    """Starts, length and hashes of the windows that pass the filter. Only those with a known opening are lengthened."""
+    for length in sorted({min(length, window) for length in lengths}):
+        hashes = window_hashes(form, length)
+        starts = _passing(bloom_filter, hashes)
+        yield starts, length, hashes[starts]
+    longer = {length for length in lengths if length > window}
+    if not longer:
+        return
+    starts = _passing(bloom_filter, ~hashes)
+    hashes = hashes[starts]
+    for length in range(window + 1, max(longer) + 1):
+        starts = starts[starts + length <= len(form)]
+        if not len(starts):
+            return
+        hashes = (hashes[: len(starts)] + form[starts + length - 1]) * GOLDEN
+        if length in longer:
+            found = _passing(bloom_filter, hashes)
+            yield starts[found], length, hashes[found]
+
+
+def _passing(bloom_filter: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """The places, in ascending order, of the hashes that the filter may hold."""
+    places = np.arange(len(hashes))
+    for shift in _PROBE_SHIFTS:
+        bits = (hashes >> np.uint64(shift)).view(np.int64) & ((1 << _FILTER_BITS) - 1)
+        possible = np.flatnonzero(bloom_filter[bits >> 6] >> (bits & 63) & 1)
+        places, hashes = places[possible], hashes[possible]
+    return places
 
 
 def _bloom_filter(windows: DataFrame) -> np.ndarray:
     """8 MB whatever the benchmark's size. Beyond some ten million windows it lets more through to the join."""
-    probes = [F.shiftrightunsigned("template", shift) % (1 << _FILTER_BITS) for shift in _PROBE_SHIFTS]
-    bits = windows.select(F.explode(F.array(*probes)).alias("bit"))
+    hashes = windows.select(F.explode(F.array("template", "opening")).alias("hash")).dropna()
+    probes = [F.shiftrightunsigned("hash", shift) % (1 << _FILTER_BITS) for shift in _PROBE_SHIFTS]
+    bits = hashes.select(F.explode(F.array(*probes)).alias("bit"))
     mask = F.bit_or(F.expr("shiftleft(1L, int(bit % 64))"))
     filled = bits.groupBy(F.shiftright("bit", 6).alias("word")).agg(mask.alias("mask")).toArrow()
     bloom_filter = np.zeros(1 << (_FILTER_BITS - 6), np.int64)
