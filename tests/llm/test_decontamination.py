@@ -70,6 +70,14 @@ def test_items_that_are_mostly_slots_are_found_with_other_values(spark):
     assert dict(zip(cases, leaks_in(spark, cases, items), strict=True)) == cases
 
 
+def test_a_clash_of_slots_does_not_hide_the_words_copied_as_written(spark):
+    late_clash = QUESTION.format("Ann", 3, "miles", "Bob", "twelve", "Bob")
+    early_clash = QUESTION.format("Bob", 3, "miles", "Bob", "twelve", "Ann")
+    too_little_as_written = QUESTION.format("Ann", 3, "miles", "Tom", 9, "Tom")
+    found = leaks_in(spark, [late_clash, early_clash, too_little_as_written], [ITEM])
+    assert found == [[(0, 19 / 23, False)], [(0, 22 / 23, False)], []]
+
+
 def test_odd_rows_stay_unless_they_hold_an_item(spark, benchmark_items):
     leaked = [(906, ITEM), (None, ITEM), (1, f"{prose(1, 60_000)} {ITEM}"), (2, f"{ITEM} " * 500)]
     halves = [(3, ITEM[:50]), (4, ITEM[50:])]

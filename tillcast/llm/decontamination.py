@@ -3,8 +3,9 @@
 Both sides are read as words without case or punctuation. Numbers, names and units become typed placeholders, and
 every window of such a template is hashed. Documents and items are joined on those hashes. Windows that line up
 then give a mapping from the item's slot values to the document's, and count only if it is close to one to one:
-"Ann ... Bob ... Ann" matches "Eva ... Tom ... Eva" but not "Eva ... Tom ... Tom". A Bloom filter of fixed size
-keeps nearly all windows of clean text out of the shuffle; it never loses a match.
+"Ann ... Bob ... Ann" matches "Eva ... Tom ... Eva" but not "Eva ... Tom ... Tom". Windows that are equal word for
+word always count. A Bloom filter of fixed size keeps nearly all windows of clean text out of the shuffle; it never
+loses a match.
 
 A window that is mostly placeholders says too little, so it is lengthened until it holds enough literal words, up to
 the item's whole template. An item of nothing but numbers, or nothing but names, has no wording that would outlast a
@@ -63,9 +64,9 @@ class Matching:
     """When a document holds an item.
 
     Windows are `window` words long, or as long as a shorter item, and grow until they hold half that many literal
-    words. Consistent windows must cover `min_words` words of the item, or all of a shorter one. Consistency is the
-    number of different slot values on the poorer side over the number of different pairs of values, so 1 means one
-    to one.
+    words. Windows that are as written or consistent must cover `min_words` words of the item, or all of a shorter
+    one. Consistency is the number of different slot values on the poorer side over the number of different pairs
+    of values, in all windows that line up, so 1 means one to one.
     """
 
     window: int = 8
@@ -77,7 +78,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     """One row per document (`doc_id`, `text`) and item (`item_id`, `text`) that it holds.
 
     Returns the document's row `key`, `item_id`, the share of the item's words that is `covered`, and whether any
-    slot has another value, as `reparameterised`.
+    slot in that share has another value, as `reparameterised`.
     """
     use_small_batches(docs.sparkSession)
     items = benchmark.select(F.col("item_id").alias("doc_id"), text_or_empty().alias("text")).distinct()
@@ -93,19 +94,22 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     hits, item = doc_windows.join(broadcast_if_small(by_template), "template"), F.col("item")
     old, new = item["values"].alias("old"), F.col("values").alias("new")
     side_by_side = F.arrays_zip(old, new, item.is_slot.alias("is_slot"))
+    places = F.sequence(item.position, item.position + F.size("values") - 1)
     alignments = hits.groupBy(
         "key", item.key.alias("item_key"), item.words.alias("item_words"), F.col("position") - item.position
     ).agg(
-        _union(F.sequence(item.position, item.position + F.size("values") - 1)).alias("places"),
+        _union(places).alias("places"),
+        _union(F.when(item["values"] == F.col("values"), places)).alias("as_written"),
         _union(F.filter(side_by_side, lambda pair: pair.is_slot)).alias("slots"),
     )
     different = F.least(F.size(F.array_distinct("slots.old")), F.size(F.array_distinct("slots.new")))
+    consistent = different >= matching.min_consistency * F.size("slots")
     matches = (
-        alignments.where(different >= matching.min_consistency * F.size("slots"))
+        alignments.where(consistent | (F.size("as_written") > 0))
         .groupBy("key", "item_key", "item_words")
         .agg(
-            F.size(_union(F.col("places"))).alias("matched"),
-            F.bool_or(F.exists("slots", lambda pair: pair.old != pair.new)).alias("reparameterised"),
+            F.size(_union(F.when(consistent, F.col("places")).otherwise(F.col("as_written")))).alias("matched"),
+            F.bool_or(consistent & F.exists("slots", lambda pair: pair.old != pair.new)).alias("reparameterised"),
         )
         .where(F.col("matched") >= F.least(F.lit(matching.min_words), "item_words"))
     )
