@@ -8,6 +8,7 @@ from tests.building import write_text
 from tests.conditions import settings
 from tillcast.cli import QUERIES
 from tillcast.operators import joins
+from tillcast.reports import export_audits
 from tillcast.sources.files import read_exports
 from tillcast.sources.tables import read_table
 from tillcast.transforms.folder import till_exports
@@ -66,6 +67,25 @@ def test_many_exports_are_joined_by_slices_and_not_broadcast(spark, small_data,
     assert re.search(r"ShuffledHashJoin \[export_id#\w+, _slice", plan)
 
 
+def test_snapshots_are_compared_in_tasks_of_a_bounded_number_of_orders(spark, small_data, plan_of, monkeypatch):
+    tills = till_exports(spark, small_data)
+    order_count = sum(row.order_count for row in tills.snapshot_summary().collect())
+    monkeypatch.setattr(export_audits, "ORDERS_PER_TASK", order_count // 50, raising=False)
+    checkpoint, steps = type(tills.lines).checkpoint, []
+
+    def noted(rows):
+        steps.append((plan_of(rows), int(spark.conf.get("spark.sql.files.minPartitionNum", "1"))))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(type(tills.lines), "checkpoint", noted)
+    noted(export_audits.snapshot_changes(tills))
+    plan, scan_tasks = next(step for step in steps if "max_by" in step[0])
+    _, shuffle, below = re.split(r"(Exchange .*)", plan, maxsplit=1)
+    assert not re.search(r"Aggregate\(key.*order_no", below)
+    assert int(re.search(r"order_no#\d+, (\d+)\)", shuffle)[1]) >= 50
+    assert scan_tasks >= 50
+
+
 def test_only_sums_of_till_files_are_shuffled(spark, tmp_path, plan_of):
     write_text(tmp_path / "site_id=1/may.csv", "order date;total amount", "2026-05-01;5")
     plan = plan_of(read_exports(spark, str(tmp_path)).daily_revenue())

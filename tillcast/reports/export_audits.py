@@ -1,11 +1,13 @@
 """Where the lines of till exports and staged files went, and how their figures differ."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.clock import day_of, month_of
 from tillcast.functions.columns import all_known
-from tillcast.operators.evaluation import pinned, run_together
+from tillcast.operators.evaluation import pinned, run_together, session_defaults
 from tillcast.transforms import calendar, revenue
 from tillcast.transforms.orders import (
     SITE_MONTH,
@@ -17,6 +19,9 @@ from tillcast.transforms.orders import (
 )
 from tillcast.transforms.weather import SITE_DAY
 
+# About how many orders one task holds in memory while it compares snapshots.
+ORDERS_PER_TASK = 1 << 18
+
 
 def line_accounts(tills: TillExports) -> DataFrame:
     """All lines in one pass: orders counted by export and month, and every other line by itself as `dropped`."""
@@ -71,8 +76,13 @@ def snapshot_changes(tills: TillExports) -> DataFrame:
     """The orders that were `voided`, `corrected` or synced `late` from one export of a month to the next.
 
     A line is the new side of its own export's comparison and the old side of its successor's. Emitting it
-    once for each lets a single aggregation do all comparisons.
+    once for each lets a single aggregation do all comparisons. That has about as many groups as there are lines,
+    so they are read, and dealt out by order, in a number of tasks that grows with them.
     """
+    spark, summary = tills.lines.sparkSession, pinned(tills.snapshot_summary())
+    order_count = summary.agg(F.zeroifnull(F.sum("order_count"))).first()[0]
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(order_count / ORDERS_PER_TASK))
+    order = [*SITE_MONTH, "order_no"]
     as_new = F.struct("export_id", "previous_export_id", "previous_exported_at", F.lit(True).alias("is_new"))
     as_old = F.struct(
         F.col("next_export_id").alias("export_id"),
@@ -85,10 +95,11 @@ def snapshot_changes(tills: TillExports) -> DataFrame:
         return F.max_by(name, F.when(side, F.col("line_no")))
 
     compared = (
-        tills.orders_in(_linked_snapshots(tills))
-        .select("site_id", "order_no", "line_no", "ordered_at", "amount", F.inline(F.array(as_new, as_old)))
+        tills.orders_in(_linked_snapshots(summary))
+        .repartition(tasks, *order)
+        .select(*order, "line_no", "ordered_at", "amount", F.inline(F.array(as_new, as_old)))
         .where(all_known("order_no", "export_id", "previous_export_id"))
-        .groupBy("export_id", "order_no", "site_id", "previous_export_id", "previous_exported_at")
+        .groupBy(*order, "export_id", "previous_export_id", "previous_exported_at")
         .agg(
             on_last_line("amount", ~F.col("is_new")).alias("old_amount"),
             on_last_line("amount", F.col("is_new")).alias("new_amount"),
@@ -100,16 +111,19 @@ def snapshot_changes(tills: TillExports) -> DataFrame:
         .when(F.col("old_amount") != F.col("new_amount"), "corrected")
         .when(F.isnull("old_amount") & (F.col("ordered_at") <= F.col("previous_exported_at")), "late")
     )
-    return (
+    changes = (
         compared.withColumn("change_type", change)
         .where(all_known("change_type"))
         .select("export_id", "order_no", "site_id", "previous_export_id", "change_type", "old_amount", "new_amount")
     )
+    # Lines compress so well that a split of the usual size holds many millions.
+    with session_defaults(spark, {"spark.sql.files.minPartitionNum": str(tasks)}):
+        return pinned(changes)
 
 
-def _linked_snapshots(tills: TillExports) -> DataFrame:
+def _linked_snapshots(summary: DataFrame) -> DataFrame:
     """The exports that share their month with another, each with the one before it and the one after it."""
-    snapshots = numbered_snapshots(tills.snapshot_summary())
+    snapshots = numbered_snapshots(summary)
     before = snapshots.select(
         *SITE_MONTH,
         (F.col("snapshot_no") + 1).alias("snapshot_no"),
