@@ -4,6 +4,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from tests.comparing import assert_same_rows, estimated_bytes
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
 from tillcast.llm import near_duplicates
 from tillcast.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
@@ -56,6 +57,14 @@ def test_pages_that_only_share_a_template_are_not_tiled_against_each_other(spark
     assert tiled[0].select("doc_id").distinct().count() <= 40
 
 
+def test_a_long_chain_is_one_group_and_its_steps_do_not_inflate_the_size_estimate(spark):
+    words, ids = prose(4, 700).split(), random.Random(0).sample(range(60), 60)
+    chain = [(doc_id, " ".join(words[8 * n : 8 * n + 150])) for n, doc_id in enumerate(ids)]
+    groups = near_duplicate_groups(documents(spark, chain), Similarity(0.85))
+    assert estimated_bytes(groups) < 10**100
+    assert_same_rows(groups.drop("text_hash"), [(n, 146, 0, n == 0) for n in range(60)])
+
+
 def test_one_row_of_each_group_stays_among_odd_rows(spark):
     rows = [*odd_rows(), (950, edited(random.Random(0), prose(904, 60_000), 500))]
     docs = with_clashing_columns(documents(spark, rows))
