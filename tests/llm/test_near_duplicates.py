@@ -1,4 +1,5 @@
 import random
+import re
 from itertools import combinations
 
 import numpy as np
@@ -65,6 +66,20 @@ def test_a_long_chain_is_one_group_and_its_steps_do_not_inflate_the_size_estimat
     assert_same_rows(groups.drop("text_hash"), [(n, 146, 0, n == 0) for n in range(60)])
 
 
+def test_only_the_bounded_lists_of_large_groups_are_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_CROWDED_SLICES", 0)
+    texts = [f"{prose(0, 160)} {prose(n, 40)}" for n in range(1, 41)]
+    docs = documents(spark, list(enumerate([*texts, texts[0] + " again"])))
+    steps, checkpoint = [], type(docs).checkpoint
+    monkeypatch.setattr(type(docs), "checkpoint", lambda rows: steps.append(rows) or checkpoint(rows))
+    groups = near_duplicate_groups(docs, Similarity(0.85))
+    assert [(row.doc_id, row.component_id) for row in groups.collect() if not row.kept] == [(40, 0)]
+    plans = "\n".join(step._jdf.queryExecution().executedPlan().toString() for step in [*steps, groups])
+    broadcast = re.findall(r"- BroadcastExchange .*\n(?:.* Filter .*\n)?(.*)", plans)
+    assert broadcast and "held_shingles" in plans
+    assert [source for source in broadcast if "_salts" not in source] == []
+
+
 def test_one_row_of_each_group_stays_among_odd_rows(spark):
     rows = [*odd_rows(), (950, edited(random.Random(0), prose(904, 60_000), 500))]
     docs = with_clashing_columns(documents(spark, rows))

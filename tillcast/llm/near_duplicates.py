@@ -33,6 +33,7 @@ from tillcast.llm.frames import join_to_groups, settled, text_or_empty, use_smal
 from tillcast.llm.similarity_sketch import shingle_sets, sketches
 from tillcast.llm.texts import in_chunks, strings
 from tillcast.operators.components import with_components
+from tillcast.operators.joins import join_without_broadcast
 from tillcast.operators.ranking import keep_last
 
 _SKETCHED = "doc_id long, text_hash long, n_shingles long, fingerprint binary, buckets array<long>"
@@ -81,7 +82,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     first = F.min_by(F.struct("doc_id", "text_hash", "n_shingles", "buckets"), "doc_id")
     sets = sketched.groupBy("fingerprint").agg(F.count("*").alias("count"), first.alias("first"))
     sets = settled(sets.select("fingerprint", "count", "first.*"))
-    linked = sets.join(_linked_components(sets, texts, similarity), "doc_id", "left")
+    linked = join_without_broadcast(sets, _linked_components(sets, texts, similarity), "doc_id", "left")
     classes = settled(linked.select("fingerprint", "count", F.coalesce("component_id", "doc_id").alias("component_id")))
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
     grouped, kept = join_to_groups(sketched, classes, ["fingerprint"], ["doc_id"]), component == F.col("doc_id")
@@ -124,7 +125,8 @@ def _linked_components(sets: DataFrame, texts: DataFrame, similarity: Similarity
     members = settled(with_group_values(placed, ["bucket"], ["doc_id"], F.col("count") > 1, leader=F.min("doc_id")))
     weight = F.least(F.greatest("n_shingles", F.lit(_LIGHTEST)), F.lit(_HEAVIEST))
     homed = members.groupBy("doc_id").agg(F.min("leader").alias("home"))
-    homed = homed.join(sets.select("doc_id", "text_hash", "n_shingles", weight.alias("weight")), "doc_id")
+    weighed = sets.select("doc_id", "text_hash", "n_shingles", weight.alias("weight"))
+    homed = join_without_broadcast(homed, weighed, "doc_id")
     candidates = settled(with_group_values(homed, ["home"], ["doc_id"], slices=_slices()))
     wanted = candidates.select("doc_id", "text_hash").hint("shuffle_hash")
     texts = settled(texts.join(wanted, ["doc_id", "text_hash"]).dropDuplicates(["doc_id", "text_hash"]))
@@ -134,9 +136,10 @@ def _linked_components(sets: DataFrame, texts: DataFrame, similarity: Similarity
     meetings = _sliced(_meetings(grouped, members))
     crowded = meetings.where(F.least("slices", "other_slices") > _CROWDED_SLICES)
     if not crowded.isEmpty():
-        futile = crowded.join(_loners(texts.join(crowded, "doc_id", "left_semi"), grouped, similarity), "doc_id")
-        meetings = _sliced(meetings.join(futile, ["doc_id", "other"], "left_anti"))
-    further = _links(_meeting_tiles(meetings).join(labels, "doc_id"), texts, similarity)
+        crowded_texts = join_without_broadcast(texts, crowded, "doc_id", "left_semi")
+        futile = join_without_broadcast(crowded, _loners(crowded_texts, grouped, similarity), "doc_id")
+        meetings = _sliced(join_without_broadcast(meetings, futile, ["doc_id", "other"], "left_anti"))
+    further = _links(join_without_broadcast(_meeting_tiles(meetings), labels, "doc_id"), texts, similarity)
     merged = settled(with_components(labels, "label", further))
     named = with_group_values(merged, ["component"], ["doc_id"], component_id=F.min("doc_id"))
     return named.select("doc_id", "component_id")
@@ -172,7 +175,7 @@ def _meetings(grouped: DataFrame, members: DataFrame) -> DataFrame:
         (~F.col("large") & (F.col("slices") > 1)).alias("unmeasured"),
     )
     in_buckets = with_group_values(
-        settled(members.join(parties, "doc_id")),
+        settled(join_without_broadcast(members, parties, "doc_id")),
         ["bucket"],
         ["doc_id"],
         having=F.col("divided"),
@@ -199,7 +202,7 @@ def _loners(texts: DataFrame, sizes: DataFrame, similarity: Similarity) -> DataF
 
     held = texts.select("doc_id", "text").mapInArrow(held_shingles, "shingle long, holders long, doc_id long")
     totals = held.groupBy("shingle").agg(F.sum("holders").alias("holders"), F.min("doc_id").alias("doc_id"))
-    unshared = totals.where(F.col("holders") == 1).groupBy("doc_id").count().join(sizes, "doc_id")
+    unshared = join_without_broadcast(totals.where(F.col("holders") == 1).groupBy("doc_id").count(), sizes, "doc_id")
     size = F.col("n_shingles")
     return unshared.where(~similarity.is_reached(size - F.col("count"), size)).select("doc_id")
 
@@ -209,7 +212,8 @@ def _sliced(meetings: DataFrame) -> DataFrame:
     meetings = settled(meetings.select("doc_id", "weight", "party", "other"))
     sides = settled(meetings.groupBy("party", "other").agg(F.count("*").alias("count"), _slices().alias("slices")))
     facing = sides.select("other", "party", "slices").toDF("party", "other", "other_slices")
-    return settled(join_to_groups(meetings, sides.join(facing, ["party", "other"]), ["party", "other"], ["doc_id"]))
+    sides = join_without_broadcast(sides, facing, ["party", "other"])
+    return settled(join_to_groups(meetings, sides, ["party", "other"], ["doc_id"]))
 
 
 def _meeting_tiles(meetings: DataFrame) -> DataFrame:
@@ -227,7 +231,7 @@ def _links(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
         roots = _roots(_linked(*shingle_sets(strings(tile["text"]), similarity.shingle_words), similarity))
         return pa.table({"a": labels[roots], "b": labels}).filter(labels[roots] != labels)
 
-    filled = tiles.join(texts, "doc_id").select("tile", "label", "text")
+    filled = join_without_broadcast(tiles, texts, "doc_id").select("tile", "label", "text")
     return filled.groupBy("tile").applyInArrow(lambda tile: forest(tile.sort_by("label")), "a long, b long")
 
 

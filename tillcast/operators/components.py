@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.operators.evaluation import pinned
+from tillcast.operators.joins import join_without_broadcast
 
 
 def with_components(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
@@ -35,5 +36,5 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _relabelled(rows: DataFrame, name: str, merges: DataFrame) -> DataFrame:
-    joined = rows.join(merges.withColumnRenamed("component", name), name, "left")
+    joined = join_without_broadcast(rows, merges.withColumnRenamed("component", name), name, "left")
     return joined.withColumn(name, F.coalesce("merged", name)).drop("merged")

@@ -25,6 +25,15 @@ def broadcast_if_small(rows: DataFrame, row_count: int | None = None) -> DataFra
     return F.broadcast(rows) if fits_broadcast(rows.count() if row_count is None else row_count) else rows
 
 
+def join_without_broadcast(left: DataFrame, right: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Join two tables that both grow with the input, by sorting them on the executors, which can spill.
+
+    Left to itself, Spark collects a whole side whenever its shuffle is under the session's broadcast threshold, and
+    builds from it a hash table of several times that size. One plan can hold many of those at once.
+    """
+    return left.join(right.hint("merge"), on, how)
+
+
 def join_lines_to_files(lines: DataFrame, files: DataFrame, key: str, broadcast: bool) -> DataFrame:
     """Inner join of numbered lines to the one row that describes their file.
 
