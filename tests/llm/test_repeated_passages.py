@@ -3,8 +3,11 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
+
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
-from tillcast.llm import queries
+from tillcast.llm import queries, repeated_passages
+from tillcast.llm.induced_sorting import stored_text
 from tillcast.llm.repeated_passages import Sharding, remove_repeats
 
 
@@ -22,6 +25,20 @@ def by_counting_windows(texts: list[str | None], length: int) -> list[tuple[list
     return results
 
 
+def by_counting_passages(texts: list[str | None], length: int) -> list[list[tuple[int, int]]]:
+    split = [tuple((text or "").encode().split()) for text in texts]
+    windows = [[words[n : n + length] for n in range(len(words) - length + 1)] for words in split]
+    holders = Counter(window for own in windows for window in set(own))
+    results = []
+    for words, own in zip(split, windows):
+        shared = bytearray(len(words))
+        for n, window in enumerate(own):
+            if holders[window] > 1:
+                shared[n : n + length] = b"\1" * length
+        results.append([match.span() for match in re.finditer(b"\1+", shared)])
+    return results
+
+
 def assert_exact(spark, rows: list[tuple], length: int, sharding: Sharding = Sharding()) -> None:
     cleaned = remove_repeats(with_clashing_columns(documents(spark, rows)), length, sharding).collect()
     expected = by_counting_windows([row[1] for row in rows], length)
@@ -51,14 +68,65 @@ def test_odd_rows_overlaps_and_the_exact_length(spark):
     assert_exact(spark, [*odd_rows(), *enumerate(texts, 1)], 400)
 
 
+def test_a_shard_sorts_no_unique_window_and_one_copy_of_each_passage(tmp_path, monkeypatch):
+    passage, stored = prose(1, 200)[:600], []
+
+    def recorded(blocks, space):
+        stored.extend(blocks)
+        return stored_text(stored, space)
+
+    monkeypatch.setattr(repeated_passages, "stored_text", recorded)
+    texts = [f"<{passage}>", f"[{passage}]", f"({passage[50:500]})", f"{passage[:399]}!{prose(2, 90)}"]
+    pieces = pa.record_batch({"key": range(4), "start": [10] * 4, "data": [text.encode() for text in texts]})
+    found = repeated_passages._shard_spans(400, Sharding(), str(tmp_path), iter([pieces]))
+    spans = {tuple(span.values()) for batch in found for span in batch.to_pylist()}
+    assert spans == {(0, 11, 611), (1, 11, 611), (1, 61, 511), (2, 11, 461)}
+    assert stored == [[passage.encode(), passage[50:500].encode()]]
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 
 
+def test_texts_without_words_share_nothing(spark):
+    assert remove_repeats(documents(spark, []), passage_words=51).collect() == []
+    blank = documents(spark, [(1, None), (2, " "), (3, " ")])
+    assert [row.shared for row in remove_repeats(blank, passage_words=51).collect()] == [[], [], []]
+
+
+def test_shared_passages_equal_a_count_of_all_word_windows(spark):
+    draw = random.Random(1)
+    passages = [prose(n, 60, "abcdé😀").split() for n in range(30)]
+
+    def part() -> str:
+        excerpt = draw.choice(passages)[draw.randrange(40) :][: draw.randrange(40)]
+        return draw.choice([" ", "\n", " \t"]).join([*excerpt, prose(draw.random(), 2)])
+
+    texts = [" ".join(part() for _ in range(draw.randint(1, 3))) for _ in range(120)]
+    texts += ["to " * 12, "to " * 500, "so " * 11, "so " * 500, "up down " * 90, "down up " * 6]
+    texts += [f"{prose(n, 3)} {prose(-1, 30)}" for n in range(300)]
+    rows = [*odd_rows(), *enumerate(texts, 1)]
+    found = remove_repeats(with_clashing_columns(documents(spark, rows)), passage_words=12).collect()
+    expected = by_counting_passages([row[1] for row in rows], 12)
+    assert sorted((row.doc_id or 0, [tuple(span) for span in row.shared]) for row in found) == sorted(
+        (row[0] or 0, spans) for row, spans in zip(rows, expected)
+    )
+
+
+def test_query_reports_a_shared_passage_that_is_too_short_to_remove(spark, tmp_path):
+    over, at, own = prose(1, 51), prose(2, 50), prose(3, 51)
+    texts = [f"a {over} b", f"c {over} d", f"e {at} f", f"g {at} h", f"{own} i {own}"]
+    documents(spark, list(enumerate(texts))).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = queries.repeated_bytes(spark, str(tmp_path)).orderBy("doc_id").select("n_removed", "n_shared_words")
+    assert rows.collect() == [(0, 51), (0, 51), (0, 0), (0, 0), (0, 0)]
+
+
 def test_query_digests_what_is_left(spark, small_data):
     ids, texts = zip(*queries.read_corpus_table(spark, small_data, "documents").select("doc_id", "text").collect())
     expected = [
         (doc_id, len(text.encode()), len(text.encode()) - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for doc_id, text, (spans, kept) in zip(ids, texts, by_counting_windows(texts, 400))
     ]
+    shared_words = [sum(end - start for start, end in spans) for spans in by_counting_passages(texts, 51)]
+    expected = [(*row, words) for row, words in zip(expected, shared_words)]
     assert sorted(map(tuple, queries.repeated_bytes(spark, small_data).collect())) == sorted(expected)

@@ -48,8 +48,12 @@ def changes(*columns: np.ndarray) -> np.ndarray:
 
 def stable_order(keys: np.ndarray) -> np.ndarray:
     """A stable argsort of signed integers. Packing each key with its place allows the much faster plain sort."""
+    low, high = (int(keys.min()), int(keys.max())) if len(keys) else (0, 0)
+    # Faster still is numpy's radix sort, which it uses for keys of 16 bits.
+    if high - low < 1 << 16:
+        return np.argsort((keys - low).astype(np.uint16), kind="stable")
     bits = len(keys).bit_length()
-    if not len(keys) or max(int(keys.max()), -int(keys.min())) >> (62 - bits):
+    if max(high, -low) >> (62 - bits):
         return np.argsort(keys, kind="stable")
     packed = keys.astype(np.int64) << bits
     packed |= np.arange(len(keys))

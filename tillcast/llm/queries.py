@@ -44,14 +44,20 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of each document lies in a repeated string of 400 bytes, with a digest of the rest."""
-    cleaned = repeated_passages.remove_repeats(read_corpus_table(spark, folder, "documents"), length=400)
+    """How much of each document lies in a repeated string of 400 bytes, with a digest of the rest.
+
+    `n_shared_words` counts its words in passages of over 50 words that another document has too, removed or not.
+    """
+    docs = read_corpus_table(spark, folder, "documents")
+    cleaned = repeated_passages.remove_repeats(docs, length=400, passage_words=51)
+    shared_words = F.aggregate("shared", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
     return cleaned.select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        shared_words.alias("n_shared_words"),
     )
 
 

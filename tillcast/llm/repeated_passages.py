@@ -9,7 +9,8 @@ corpus would be one task, so the corpus is cut into shards such that equal windo
    choose the same place, so their windows travel as one *piece*. A frequent anchor is a route of its own.
 3. Pieces that are equal as a whole are repeats as they stand, and one of them goes on as the witness for all. A
    route that still has too many pieces is split by going back to step 1 with longer anchors.
-4. Routes are dealt into shards, and each shard's suffix array is built in external memory (`induced_sorting`).
+4. Routes are dealt into shards. A shard trims off the windows whose own hash occurs once, which makes more pieces
+   equal, and the suffix array of all witnesses is built in external memory (`induced_sorting`).
 
 Odd input: a null text is empty. Matches never cross texts, but may overlap within one. Every row is a document,
 whether its `doc_id` is repeated or null, so two equal rows remove each other's text. No rows give no rows.
@@ -26,8 +27,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcast.llm.arrays import GOLDEN, changes, list_array, numbers, offsets_of, owners, ranges
-from tillcast.llm.external_queue import ExternalQueue, Workspace
+from tillcast.llm.arrays import changes, distinct_places, list_array, numbers, offsets_of, owners, ranges
+from tillcast.llm.external_queue import ExternalQueue, Run, Workspace
 from tillcast.llm.frames import (
     digest,
     join_to_groups,
@@ -39,10 +40,13 @@ from tillcast.llm.frames import (
     with_group_values,
 )
 from tillcast.llm.induced_sorting import sorted_suffixes, stored_text
-from tillcast.llm.texts import in_chunks
+from tillcast.llm.shared_passages import shared_spans
+from tillcast.llm.texts import in_chunks, substring_hashes
 from tillcast.operators.evaluation import shared_folder
 
 _PIECE_WINDOWS = 4096
+# Keys that leave room for a row number in 64 bits sort much faster.
+_SORT_KEY_BITS = 42
 
 
 @dataclass(frozen=True)
@@ -63,18 +67,33 @@ class Sharding:
     spill_folder: str | None = None
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, sharding: Sharding = Sharding()) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, length: int = 400, sharding: Sharding = Sharding(), passage_words: int | None = None
+) -> DataFrame:
     """For each row of `docs` (`doc_id`, `text`), what is left without the repeated windows of `length` bytes.
 
     Returns `doc_id`, `n_bytes`, the maximal removed `spans` (`start`, exclusive `end`) and the remaining bytes as
     `kept`. A span may end inside a character, so `kept` need not be valid UTF-8.
+
+    A copied passage of short words can stay under `length` bytes. With `passage_words`, the column `shared` lists the
+    maximal spans, counted in words of the input, of all passages of at least so many words that another row has too.
+    That changes nothing of what is removed.
     """
     use_small_batches(docs.sparkSession)
     texts = docs.select("doc_id", row_key("text").alias("key"), text_or_empty().cast("binary").alias("data"))
-    spans = settled(_merged(_repeated_spans(texts.select("key", "data"), length, length // 3, sharding)))
-    marked = texts.join(spans.hint("shuffle_hash"), "key", "left").withColumn("spans", F.ifnull("spans", F.array()))
+    marked = _with_spans(texts, "spans", _repeated_spans(texts.select("key", "data"), length, length // 3, sharding))
     size, kept = F.length("data").cast("long"), _outside(F.col("data"), F.col("spans"))
-    return marked.select("doc_id", size.alias("n_bytes"), "spans", kept.alias("kept"))
+    columns = ["doc_id", size.alias("n_bytes"), "spans", kept.alias("kept")]
+    if passage_words is not None:
+        marked = _with_spans(marked, "shared", shared_spans(texts.select("key", "data"), passage_words))
+        columns.append("shared")
+    return marked.select(columns)
+
+
+def _with_spans(texts: DataFrame, name: str, spans: DataFrame) -> DataFrame:
+    """Give each text the merged `spans` of its key, which may be none, as column `name`."""
+    merged = settled(_merged(spans)).withColumnRenamed("spans", name)
+    return texts.join(merged.hint("shuffle_hash"), "key", "left").withColumn(name, F.ifnull(name, F.array()))
 
 
 def _repeated_spans(texts: DataFrame, length: int, slack: int, sharding: Sharding) -> DataFrame:
@@ -97,7 +116,7 @@ def _repeated_spans(texts: DataFrame, length: int, slack: int, sharding: Shardin
     undecided = join_to_groups(pieces.drop("count"), routes, ["route"], ["piece"])
     if False in volumes:
         shards = min(math.ceil(volumes[False] / sharding.shard_bytes), 4 * shuffle_partitions(texts.sparkSession))
-        sharded = undecided.where(~F.col("crowded")).repartition(shards, "route")
+        sharded = undecided.where(~F.col("crowded")).repartition(shards, "route").sortWithinPartitions("route")
         sort = partial(_shard_spans, length, sharding, sharding.spill_folder or shared_folder(texts.sparkSession))
         found = found.union(sharded.select("key", "start", "data").mapInArrow(sort, "key binary, start long, end long"))
     if True in volumes:
@@ -133,7 +152,7 @@ def _anchors(length: int, slack: int, batches: Iterator[pa.RecordBatch]) -> Iter
     for chunk in in_chunks(batches, "data", 1 << 16):
         texts = chunk["data"].to_pylist()
         offsets = offsets_of(np.array([len(text) for text in texts]))
-        hashes = _substring_hashes(np.frombuffer(b"".join(texts), np.uint8), length - slack)
+        hashes = substring_hashes(np.frombuffer(b"".join(texts), np.uint8), length - slack)
         least = hashes
         while (covered := len(hashes) - len(least) + 1) <= slack:
             step = min(covered, slack + 1 - covered)
@@ -161,19 +180,6 @@ def _anchors(length: int, slack: int, batches: Iterator[pa.RecordBatch]) -> Iter
         )
 
 
-def _substring_hashes(data: np.ndarray, length: int) -> np.ndarray:
-    """A hash of the `length` bytes from each position, built by doubling the length covered."""
-    hashes, covered = (data + np.uint64(1)) * GOLDEN, 1
-    while covered < length:
-        step = min(covered, length - covered)
-        longer = hashes[:-step] >> np.uint64(29)
-        longer ^= hashes[:-step]
-        longer *= GOLDEN
-        longer += hashes[step:]
-        hashes, covered = longer, covered + step
-    return hashes
-
-
 def _cut(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join adjoining runs of one route into pieces of bounded length, and cut them out of their texts."""
     for chunk in in_chunks(batches, "data", 1 << 20):
@@ -192,29 +198,67 @@ def _shard_spans(
 ) -> Iterator[pa.RecordBatch]:
     """Sort the suffixes of a shard's pieces, and report the spans of those that share `length` bytes with another."""
     with Workspace(spill_folder, sharding.memory_bytes, sharding.block_rows) as space:
-        origins = []
-
-        def blocks() -> Iterator[list[bytes]]:
-            for chunk in in_chunks(batches, "data", sharding.block_rows):
-                origin = chunk.select(["key", "start"]).take(np.arange(len(chunk)))
-                origins.append(space.keep(origin.append_column("size", pc.binary_length(chunk["data"]))))
-                yield chunk["data"].to_pylist()
+        blocks = []
+        for pieces in _trimmed(length, space, batches):
+            witnesses, codes = distinct_places(numbers(pieces, "data"))
+            copied = pieces.filter(np.bincount(codes)[codes] > 1)
+            yield _in_texts(copied, 0, numbers(copied, "size"))
+            blocks += map(space.keep, in_chunks([pieces.take(witnesses)], "data", sharding.block_rows))
 
         repeated = ExternalQueue(space)
-        for rows in sorted_suffixes(stored_text(blocks(), space), space):
+        for rows in sorted_suffixes(stored_text((block.read()["data"].to_pylist() for block in blocks), space), space):
             shared = np.maximum(numbers(rows, "lcp"), numbers(rows, "lcp_next"))
             repeated.push(pa.record_batch({"key": numbers(rows, "position")[shared >= length]}))
-
-        offsets = np.zeros(1, np.int64)
-        for origin in (run.read() for run in origins):
-            offsets = offsets[-1] + offsets_of(numbers(origin, "size") + 1)
-            if found := [numbers(rows, "key") for rows in repeated.drain(offsets[-1])]:
-                windows = np.concatenate(found)
-                opens = np.diff(windows, prepend=-length - 1) > length
-                piece = offsets.searchsorted(windows[opens], "right") - 1
-                shift = numbers(origin, "start")[piece] - offsets[piece]
-                starts, ends = windows[opens] + shift, windows[np.roll(opens, -1)] + length + shift
-                yield pa.record_batch({"key": origin["key"].take(piece), "start": starts, "end": ends})
+        for pieces, low, high in _covered(length, repeated, blocks):
+            yield _in_texts(pieces, low, high)
+
+
+def _in_texts(pieces: pa.RecordBatch, low: np.ndarray | int, high: np.ndarray) -> pa.RecordBatch:
+    """Bounds within pieces, as spans of the texts that the pieces were cut from."""
+    starts = numbers(pieces, "start")
+    return pa.record_batch({"key": pieces["key"], "start": starts + low, "end": starts + high})
+
+
+def _trimmed(length: int, space: Workspace, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A shard's pieces, cut down to the windows whose hash occurs again. No other can repeat, and sorting is costly."""
+    by_hash, recurring, stored, offsets = ExternalQueue(space), ExternalQueue(space), [], np.zeros(1, np.int64)
+    for chunk in in_chunks(batches, "data", 4 * space.block_rows):
+        sizes = pc.binary_length(chunk["data"])
+        stored.append(space.keep(chunk.take(np.arange(len(chunk))).append_column("size", sizes)))
+        offsets = offsets[-1] + offsets_of(sizes.to_numpy() + 1)
+        windows = ranges(offsets[:-1], sizes.to_numpy() - length + 1)
+        hashes = substring_hashes(np.frombuffer(b"\0".join(chunk["data"].to_pylist()), np.uint8), length)
+        keys = hashes[windows - offsets[0]].view(np.int64) >> (64 - _SORT_KEY_BITS)
+        by_hash.push(pa.record_batch({"key": keys, "window": windows}))
+
+    keys = windows = np.zeros(0, np.int64)
+    for rows in by_hash.drain():
+        keys, windows = np.append(keys[-1:], numbers(rows, "key")), np.append(windows[-1:], numbers(rows, "window"))
+        again = ~changes(keys)
+        recurring.push(pa.record_batch({"key": windows[again | np.roll(again, -1)]}))
+
+    for pieces, low, high in _covered(length, recurring, stored):
+        data = [text[start:end] for text, start, end in zip(pieces["data"].to_pylist(), low.tolist(), high.tolist())]
+        starts = numbers(pieces, "start") + low
+        yield pa.record_batch({"key": pieces["key"], "start": starts, "data": data, "size": high - low})
+
+
+def _covered(
+    length: int, queue: ExternalQueue, blocks: list[Run]
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """The spans that the queued windows cover, each as its piece and its bounds within that piece.
+
+    A window's position counts through the `size` of all pieces in `blocks`, and one more after each.
+    """
+    offsets = np.zeros(1, np.int64)
+    for pieces in (block.read() for block in blocks):
+        offsets = offsets[-1] + offsets_of(numbers(pieces, "size") + 1)
+        if found := [numbers(rows, "key") for rows in queue.drain(offsets[-1])]:
+            windows = np.concatenate(found)
+            opens = np.diff(windows, prepend=-length - 1) > length
+            starts, ends = windows[opens], windows[np.roll(opens, -1)] + length
+            piece = offsets.searchsorted(starts, "right") - 1
+            yield pieces.take(piece), starts - offsets[piece], ends - offsets[piece]
 
 
 def _merged(spans: DataFrame) -> DataFrame:

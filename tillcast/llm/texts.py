@@ -107,3 +107,16 @@ def window_hashes(values: np.ndarray, length: int) -> np.ndarray:
         hashes += values[place : place + count]
         hashes *= GOLDEN
     return hashes
+
+
+def substring_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the `length` unsigned values from each position, built by doubling the length covered."""
+    hashes, covered = (data + np.uint64(1)) * GOLDEN, 1
+    while covered < length:
+        step = min(covered, length - covered)
+        longer = hashes[:-step] >> np.uint64(29)
+        longer ^= hashes[:-step]
+        longer *= GOLDEN
+        longer += hashes[step:]
+        hashes, covered = longer, covered + step
+    return hashes
