@@ -113,6 +113,14 @@ def test_shared_passages_equal_a_count_of_all_word_windows(spark):
     )
 
 
+def test_excerpts_beside_a_shared_passage_are_shared_too(spark):
+    words = prose(1, 40).split()
+    excerpts = [word for n in range(20) for word in (str(n), *words[n : n + 12])]
+    texts = [" ".join(words + excerpts), " ".join(words)]
+    found = remove_repeats(documents(spark, list(enumerate(texts))), passage_words=12).orderBy("doc_id").collect()
+    assert [row.shared for row in found] == [[(0, 40), *[(41 + 13 * n, 53 + 13 * n) for n in range(20)]], [(0, 40)]]
+
+
 def test_query_reports_a_shared_passage_that_is_too_short_to_remove(spark, tmp_path):
     over, at, own = prose(1, 51), prose(2, 50), prose(3, 51)
     texts = [f"a {over} b", f"c {over} d", f"e {at} f", f"g {at} h", f"{own} i {own}"]

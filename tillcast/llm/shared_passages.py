@@ -20,6 +20,9 @@ from tillcast.llm.arrays import changes, list_array, mix, offsets_of, owners, ra
 from tillcast.llm.frames import settled, with_group_values
 from tillcast.llm.texts import in_chunks, substring_hashes
 
+# The row of a witness. It stands for several rows, so it must differ even from the one that it was taken from.
+_SEVERAL_ROWS = -1
+
 
 def shared_spans(texts: DataFrame, length: int) -> DataFrame:
     """Spans of words (`key`, `start`, `end`) that cover the windows which several rows of `texts` (`key`, `data`) have.
@@ -40,11 +43,12 @@ def shared_spans(texts: DataFrame, length: int) -> DataFrame:
 
     witnesses = runs.where(F.col("row") == F.col("witness"))
     undecided = with_group_values(witnesses, ["anchor"], place, having=~F.col("done"), done=F.bool_and("copied"))
-    wanted = undecided.groupBy("key", "row").agg(F.collect_list(F.struct("first", "windows")).alias("runs"))
+    row = F.when(F.col("copied"), _SEVERAL_ROWS).otherwise(F.col("row")).alias("row")
+    wanted = undecided.groupBy("key").agg(F.collect_list(F.struct(row, "first", "windows")).alias("runs"))
     joined = texts.join(settled(wanted).hint("shuffle_hash"), "key")
-    schema = "key binary, row long, first array<int>, content array<long>"
+    schema = "key binary, row array<long>, first array<int>, content array<long>"
     hashed = settled(joined.mapInArrow(partial(_windows, length), schema))
-    windows = shared_by(hashed.select("key", "row", F.inline(F.arrays_zip("first", "content"))), "content")
+    windows = shared_by(hashed.select("key", F.inline(F.arrays_zip("row", "first", "content"))), "content")
 
     found = runs.where("copied").select("key", "first", "windows").union(windows.select("key", "first", F.lit(1)))
     start = F.col("first").cast("long")
@@ -76,16 +80,18 @@ def _runs(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 
 def _windows(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each text, the first word and the hash of every window in its `runs`."""
+    """For each text, the row, the first word and the hash of every window in its `runs`."""
     for chunk in in_chunks(batches, "data"):
         words, offsets = _word_hashes(chunk["data"].to_pylist())
-        first, windows = (field.to_numpy() for field in chunk["runs"].flatten().flatten())
+        row, first, windows = (field.to_numpy() for field in chunk["runs"].flatten().flatten())
         firsts = ranges(first, windows)
         text_of = np.repeat(owners(chunk["runs"].value_lengths().to_numpy()), windows)
         hashes = substring_hashes(words, length)[offsets[text_of] + firsts].view(np.int64)
         sizes = np.bincount(text_of, minlength=len(chunk))
-        lists = {"first": list_array(firsts.astype(np.int32), sizes), "content": list_array(hashes, sizes)}
-        yield pa.record_batch({"key": chunk["key"], "row": chunk["row"]} | lists)
+        columns = {"row": np.repeat(row, windows), "first": firsts.astype(np.int32), "content": hashes}
+        yield pa.record_batch(
+            {"key": chunk["key"]} | {name: list_array(values, sizes) for name, values in columns.items()}
+        )
 
 
 def _word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
